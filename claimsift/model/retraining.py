@@ -1,0 +1,52 @@
+"""The daily retraining job."""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from claimsift import schemas
+from claimsift.model.registry import SavedModel
+from claimsift.model.training import Recipe, train
+from claimsift.plans import drift
+from claimsift.sources.scratch import materialize
+from claimsift.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+_OUTCOME = schemas.columns(
+    run_date=schemas.DAY,
+    outcome=schemas.TEXT,
+    reason=schemas.TEXT,
+    gate_message=schemas.TEXT,
+    training_rows=schemas.INTEGER,
+    roc_auc=schemas.NUMBER,
+    model_valid=schemas.FLAG,
+)
+
+
+def retrain_if_needed(
+    claims: DataFrame, target: SavedModel, now: datetime, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Replace the saved model if the data calls for it and suffices, and say what happened.
+
+    The ``outcome`` is skipped, gate_failed or retrained; only the last touches the saved model.
+    """
+    tests = materialize(drift.drift_tests(claims, now))
+    for test in tests.collect():
+        log.info("Drift test: %s", test.asDict())
+    decision = drift.decision(claims, now, tests).first()
+
+    def report(outcome: str, **details: object) -> DataFrame:
+        record = {"run_date": decision.run_date, "outcome": outcome, "reason": decision.reason, **details}
+        log.info("Retraining: %s", record)
+        return small_table(claims.sparkSession, [record], _OUTCOME)
+
+    if not decision.should_retrain:
+        return report("skipped")
+    gate = drift.data_gate(claims, now).first()
+    if not gate.passed:
+        return report("gate_failed", gate_message=gate.message)
+    run = train(claims, target, recipe)
+    target.validate()
+    return report("retrained", training_rows=run.data.row_count, roc_auc=run.roc_auc, model_valid=True)

@@ -1,0 +1,81 @@
+"""Hourly landing folders of raw claim files: filling them, and loading from them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimsift import schemas
+from claimsift.functions.json_values import JsonField
+from claimsift.functions.text import readable_text
+from claimsift.operators.documents import DOCUMENT
+from claimsift.plans.messages import is_readable, parse_messages
+from claimsift.sources.versions import VersionedFolder
+
+_HOUR_FORMAT = "yyyy-MM-dd'T'HH"
+_LINES = schemas.columns(value=schemas.TEXT, hour=schemas.TEXT)
+_BYTE_ORDER_MARK = "﻿"
+
+
+@dataclass(frozen=True)
+class LoadedLines:
+    """Every line of the landing files, as a typed claim or set aside with its file name."""
+
+    lines: DataFrame
+
+    @property
+    def claims(self) -> DataFrame:
+        """The lines that hold one JSON object, in the claim schema. Unreadable values are null."""
+        return self.lines.where(is_readable()).select(*schemas.INCOMING_CLAIMS.names)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """All other lines, with where they lie and what is wrong."""
+        broken = self.lines.where(~is_readable())
+        return broken.select("landing_hour", "file_name", "parse_status", "raw_line")
+
+    def summary(self) -> DataFrame:
+        """Per folder: its lines, claims and malformed lines, and the amounts sent as numbers."""
+        amount = F.when(F.col("amount_is_number"), F.col("claim_amount")).otherwise(0.0)
+        return self.lines.groupBy("landing_hour").agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_readable()).alias("claim_count"),
+            F.count_if(~is_readable()).alias("malformed_count"),
+            F.sum(amount).alias("total_amount"),
+        )
+
+
+def land_messages(messages: DataFrame, folder: str) -> None:
+    """Append each delivery's bytes as one line, in a folder for its UTC hour of publication."""
+    line = F.col("payload").cast("string")
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    # Readers swallow a byte order mark that opens a file, which would mend a malformed line.
+    line = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+    since_epoch = F.make_dt_interval(hours=F.floor(F.unix_seconds("publish_time") / 3600))
+    hour = F.date_format(F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch, _HOUR_FORMAT)
+    lines = messages.select(line.alias("value"), hour.alias("hour"))
+    lines.hint("rebalance", "hour").write.mode("append").partitionBy("hour").text(folder)
+
+
+def load_landing_folder(spark: SparkSession, folder: str, target: VersionedFolder) -> LoadedLines:
+    """Parse all landed lines once, into a table with a partition for each ``parse_status``."""
+    raw = spark.read.schema(_LINES).text(folder).select(
+        F.to_timestamp(F.concat("hour", F.lit(":00:00Z"))).alias("landing_hour"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+    claim = [
+        JsonField(DOCUMENT, column.name).read_as(column.dataType).alias(column.name)
+        for column in schemas.INCOMING_CLAIMS
+    ]
+    lines = parse_messages(raw).select(
+        "landing_hour",
+        "file_name",
+        *claim,
+        JsonField(DOCUMENT, "claim_amount").is_a("number").alias("amount_is_number"),
+        F.when(~is_readable(), readable_text(F.col("payload"))).alias("raw_line"),
+        "parse_status",
+    )
+    target.write({"lines": lines.write.partitionBy("parse_status")}, replace=True)
+    return LoadedLines(target.read("lines", lines.schema))

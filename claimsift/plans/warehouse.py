@@ -1,0 +1,138 @@
+"""Jobs that fill and tidy the warehouse's tables."""
+
+import logging
+from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimsift import schemas
+from claimsift.functions.aggregates import lowest_first
+from claimsift.operators.constraints import REFUSAL, missing_value, split_refused
+from claimsift.operators.ranking import RANK, descending, first_per_group, rank_all
+from claimsift.plans.claims import warehouse_rows
+from claimsift.plans.messages import check_messages, clean_claims, error_rows
+from claimsift.session import side_by_side
+from claimsift.sources.day_table import DayTable, write_by_day
+from claimsift.sources.versions import VersionedFolder
+
+log = logging.getLogger(__name__)
+
+# Which of a claim's rows was received first.
+ARRIVAL_ORDER = (
+    "ingest_ts",
+    "processing_timestamp",
+    "claim_amount",
+    "claim_status",
+    "patient_id",
+    "provider_id",
+)
+
+# Which of the messages about a claim was published first.
+PUBLISH_ORDER = ("processing_timestamp", "message_id")
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """How a bulk load went. The two numbers add up to its input."""
+
+    loaded: int
+    refused: int
+
+
+def import_history(
+    claims: DataFrame, errors: DataFrame, claims_table: DayTable, errors_table: DayTable
+) -> None:
+    """Create the two tables where missing and copy the history in. A second run doubles nothing."""
+    copies = [
+        partial(table.create_if_missing().append, rows, "history")
+        for table, rows in ((claims_table, claims), (errors_table, errors))
+    ]
+    side_by_side(claims.sparkSession, copies)
+
+
+def partition_listing(claims_table: DayTable, errors_table: DayTable) -> DataFrame:
+    """The days that each of the two tables holds rows for."""
+    claims, errors = (
+        table.partitions().select(F.lit(name).alias("table_name"), "*")
+        for name, table in (("claims", claims_table), ("errors", errors_table))
+    )
+    return claims.unionByName(errors)
+
+
+def refused_loads_table(table: DayTable) -> DayTable:
+    """Where bulk loads into ``table`` set rows aside, by the day they were handed in."""
+    schema = schemas.extended(schemas.INCOMING_CLAIMS, **{REFUSAL: schemas.TEXT})
+    return DayTable(table.spark, f"{table.path.rstrip('/')}_refused", schema, "ingest_ts")
+
+
+def bulk_load(incoming: DataFrame, table: DayTable, load_id: str | None = None) -> LoadReport:
+    """Append claims to the claims table, setting aside those that lack a required value.
+
+    Run a failed load again under the same ``load_id`` to complete it without doubling rows.
+    """
+    load_id = load_id or f"load-{uuid4().hex}"
+    screened = incoming.withColumn(REFUSAL, missing_value(schemas.CLAIM_REQUIRED_VALUES))
+    complete, incomplete = split_refused(screened)
+    actions = [
+        partial(table.create_if_missing().append, warehouse_rows(complete), load_id),
+        partial(refused_loads_table(table).create_if_missing().append, incomplete, load_id),
+        screened.select(F.count_if(F.isnull(REFUSAL)), F.count(REFUSAL)).first,
+    ]
+    *_, counts = side_by_side(incoming.sparkSession, actions)
+    report = LoadReport(*counts)
+    log.info("Load %s: %d claims loaded, %d refused", load_id, report.loaded, report.refused)
+    return report
+
+
+def earliest_per_claim(claims: DataFrame) -> DataFrame:
+    """Of the claims read from messages, the first one published for each claim id."""
+    return first_per_group(claims, ["claim_id"], PUBLISH_ORDER)
+
+
+def curate(messages: DataFrame, target: VersionedFolder) -> DataFrame:
+    """Rebuild the tables ``claims`` and ``errors`` from raw messages, and return the claims.
+
+    Unlike the ingest this keeps one row per claim, leaves nulls as nulls and scores every claim.
+    """
+    checked = check_messages(messages, curating=True)
+    claims = earliest_per_claim(clean_claims(checked)).select(*schemas.CLAIMS.names)
+    tables = {
+        "claims": write_by_day(claims, "processing_timestamp"),
+        "errors": write_by_day(error_rows(checked), "error_timestamp"),
+    }
+    target.write(tables, replace=True)
+    return target.read("claims", schemas.CLAIMS).select(*schemas.CLAIMS.names)
+
+
+def first_received(claims: DataFrame) -> DataFrame:
+    """Each claim's first row by ``ARRIVAL_ORDER``, with the ``row_count`` of all its rows."""
+    # The other columns settle remaining ties, so the order of the input never matters.
+    others = [name for name in schemas.CLAIMS.names if name not in ("claim_id", *ARRIVAL_ORDER)]
+    first = F.min(F.struct(*lowest_first(*ARRIVAL_ORDER), *others))
+    return (
+        claims.groupBy("claim_id")
+        .agg(first.alias("first"), F.count("*").alias("row_count"))
+        .select("claim_id", "first.*", "row_count")
+        .select(*schemas.CLAIMS.names, "row_count")
+    )
+
+
+def deduplicate(claims: DataFrame, target: VersionedFolder) -> DataFrame:
+    """Write the ``first_received`` rows as the table ``claims``, by day, and return them."""
+    kept = first_received(claims)
+    target.write({"claims": write_by_day(kept, "processing_timestamp")}, replace=True)
+    return target.read("claims", kept.schema).select(*kept.columns)
+
+
+def export_high_risk(claims: DataFrame, folder: str) -> DataFrame:
+    """Write all flagged claims to a new folder, riskiest first in file order, and return them."""
+    flagged = claims.where("high_risk_flag").select(
+        "claim_id", "claim_amount", "fraud_risk_score", "provider_region"
+    )
+    order = descending("fraud_risk_score", "claim_id", "claim_amount", "provider_region")
+    ranked = rank_all(flagged, order)
+    ranked.orderBy(RANK).write.parquet(folder)
+    return claims.sparkSession.read.schema(ranked.schema).parquet(folder)
