@@ -13,8 +13,7 @@ from claimsift.plans.messages import is_readable, parse_messages
 from claimsift.sources.versions import VersionedFolder
 
 _HOUR_FORMAT = "yyyy-MM-dd'T'HH"
-_LINES = schemas.columns(value=schemas.TEXT, hour=schemas.TEXT)
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)
@@ -60,9 +59,11 @@ def land_messages(messages: DataFrame, folder: str) -> None:
 
 def load_landing_folder(spark: SparkSession, folder: str, target: VersionedFolder) -> LoadedLines:
     """Parse all landed lines once, into a table with a partition for each ``parse_status``."""
-    raw = spark.read.schema(_LINES).text(folder).select(
-        F.to_timestamp(F.concat("hour", F.lit(":00:00Z"))).alias("landing_hour"),
-        F.col("_metadata.file_path").alias("file_name"),
+    file_name = F.col("_metadata.file_path")
+    hour = F.regexp_extract(file_name, r"hour=([^/]+)/[^/]+\z", 1)
+    raw = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.to_timestamp(F.concat(hour, F.lit(":00:00Z"))).alias("landing_hour"),
+        file_name.alias("file_name"),
         F.col("value").cast("binary").alias("payload"),
     )
     claim = [

@@ -1,7 +1,6 @@
 """Queries that replay a table through a streaming job and return the table that the job keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.plans.store import with_code_lists
@@ -55,9 +54,9 @@ def store_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ClaimStore(spark, f"{folder}/store").replace(read_store_tables(spark, data_dir))
     messages = stream_table(spark, data_dir, "claim_messages")
     refused = errors_table(spark, f"{folder}/errors")
+    before = store.version()
     ingest.start_store_feed(messages, store, refused, runner).awaitTermination()
-    added = with_code_lists(store.read()).where(F.col("stream_id") == runner.stream_id(spark))
-    return added.select(
+    return with_code_lists(store.read(after_version=before)).select(
         "claim_id",
         "patient_id",
         "provider_id",

@@ -36,9 +36,16 @@ class ClaimStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.versions = VersionedFolder(spark, path)
 
-    def read(self) -> StoreTables:
-        """The three tables as of one version. Each row carries the version that wrote it."""
-        current = self.versions.current()
+    def version(self) -> int:
+        """The number of the latest write; 0 if there was none."""
+        return max(self.versions.current(), default=0)
+
+    def read(self, after_version: int = 0) -> StoreTables:
+        """The three tables as they are now, or just what was written after a version.
+
+        Each row carries the version that wrote it. Later writes don't affect the DataFrames.
+        """
+        current = [version for version in self.versions.current() if version > after_version]
         superseded = self.versions.read("superseded", _SUPERSEDED, current).select(
             "claim_id", F.col("old_version").alias(VERSION)
         )
