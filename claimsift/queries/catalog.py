@@ -1,0 +1,17 @@
+"""All queries by name, for the command line."""
+
+import inspect
+
+from pyspark.sql import DataFrame
+
+from claimsift.queries import intake, learning, monitoring, operations, patterns, streams
+
+QUERIES = {
+    name: member
+    for module in (intake, operations, monitoring, patterns, learning, streams)
+    for name, member in vars(module).items()
+    if inspect.isfunction(member)
+    and member.__module__ == module.__name__
+    and not name.startswith("_")
+    and member.__annotations__["return"] is DataFrame
+}
