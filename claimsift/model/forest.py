@@ -1,49 +1,67 @@
-"""The fraud forest: fitted by MLlib on counts per cell, and applied as a table of scores."""
+"""The fraud forest: grown on counts per cell, and applied as a table of scores.
 
-from collections.abc import Mapping, Sequence
+Spark reduces the training rows to counts per cell in one pass. The grid bounds that table, so from
+there on the work is the same for a million rows as for a trillion. MLlib's forest cannot start from
+counts, as it would draw and count cells instead of rows, and on the rows themselves it takes a pass
+for every level of every batch of trees. The trees are therefore grown by NumPy, in tasks.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift import schemas
 from claimsift.functions.features import FEATURES
-from claimsift.model.grid import CELL, MAX_BINS, FeatureGrid
+from claimsift.model import trees
+from claimsift.model.grid import CELL, FeatureGrid
 from claimsift.model.training_set import SEED, TARGET
+from claimsift.model.trees import VOTE_UNIT, TreeLimits, grow_tree, votes_per_cell
+from claimsift.schemas import INTEGER, NUMBER
 from claimsift.session import side_by_side
 from claimsift.sources.scratch import materialize
 
 SCORE = "fraud_score"
 
-# Trees are independent, so the forest is fitted as this many groves at once. Each takes a job per
-# tree level, and one after the other they would leave most cores idle.
-GROVES = 8
+CELL_SCORES = schemas.columns(**{CELL: INTEGER, SCORE: NUMBER})
+
+# One row per node of every tree. ``split_feature`` is a position in ``FEATURES``, null in a leaf.
+NODES = schemas.columns(
+    tree=INTEGER,
+    depth=INTEGER,
+    first_cell=INTEGER,
+    last_cell=INTEGER,
+    rows=INTEGER,
+    fraud_share=NUMBER,
+    split_feature=INTEGER,
+    gain=NUMBER,
+)
 
-_CELLS_PER_TASK = 100_000
-# Tells MLlib that there are two classes, even if the rows show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Tasks receive the module's code, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(trees)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Leaves of five rows also keep nodes under ten rows from splitting."""
+    """The shape of a forest. The defaults make the production model."""
 
     trees: int = 200
-    max_depth: int = 15
-    min_leaf_rows: int = 5
+    limits: TreeLimits = TreeLimits()
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A forest in the form that scores claims: its fraud probability for every cell of its grid."""
+    """A forest: its ``NODES``, and its fraud probability for every cell of its grid."""
 
     grid: FeatureGrid
+    nodes: DataFrame
     cell_scores: DataFrame
     importances: Mapping[str, float]
 
@@ -54,63 +72,80 @@ class FraudModel:
         return rows.withColumn(CELL, self.grid.cell()).join(scores, CELL, "left").drop(CELL)
 
 
-@dataclass(frozen=True)
-class FittedForest:
-    """The model, and the MLlib groves whose mean prediction it holds."""
-
-    model: FraudModel
-    groves: Sequence[RandomForestClassificationModel]
+def cell_counts(rows: DataFrame, grid: FeatureGrid) -> DataFrame:
+    """The number of ``rows`` of each ``cell`` and ``label``. Tasks count before they shuffle."""
+    cells = rows.groupBy(grid.cell().alias(CELL), F.col(TARGET).alias("label"))
+    return materialize(cells.agg(F.count("*").alias("rows")))
+
+
+def fit_forest(
+    counts: DataFrame,
+    grid: FeatureGrid,
+    settings: ForestSettings,
+    class_weights: tuple[float, float] = (1.0, 1.0),
+) -> FraudModel:
+    """Fit a random forest on ``cell_counts``. The size of the cluster doesn't affect the result."""
+    nodes = materialize(_grown_nodes(counts, grid, settings, class_weights))
+    cell_scores, importances = side_by_side(
+        counts.sparkSession,
+        [partial(_cell_scores, nodes, grid, settings.trees), partial(_importances, nodes)],
+    )
+    return FraudModel(grid, nodes, cell_scores, importances)
+
+
+def _grown_nodes(
+    counts: DataFrame,
+    grid: FeatureGrid,
+    settings: ForestSettings,
+    class_weights: tuple[float, float],
+) -> DataFrame:
+    """Share out the trees as one grove per core, and hand each grove the counts."""
+    tree_count, limits, seed, shape = settings.trees, settings.limits, settings.seed, grid.shape
+    groves = min(tree_count, counts.sparkSession.sparkContext.defaultParallelism)
+
+    def grow(grove: pa.Table) -> pa.Table:
+        cells = grove.sort_by([(CELL, "ascending"), ("label", "ascending")])
+        return pa.concat_tables(
+            pa.table({"tree": np.full(len(level["depth"]), tree), **level})
+            for tree in range(grove["grove"][0].as_py(), tree_count, groves)
+            for level in grow_tree(
+                cells, shape, limits, class_weights, np.random.default_rng([seed, tree])
+            )
+        )
+
+    handed_out = counts.withColumn("grove", F.explode(F.lit(list(range(groves)))))
+    return handed_out.repartitionById(groves, "grove").groupBy("grove").applyInArrow(grow, NODES)
+
+
+def _cell_scores(nodes: DataFrame, grid: FeatureGrid, tree_count: int) -> DataFrame:
+    """For every possible cell, the mean over the trees of its leaf's share of fraud."""
+    shape = grid.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.arange(math.prod(shape))
+        votes = sum((votes_per_cell(leaves, shape) for leaves in batches), np.zeros_like(cells))
+        yield pa.record_batch({CELL: cells, "votes": votes})
+
+    leaves = nodes.where(F.isnull("split_feature")).select("first_cell", "last_cell", "fraud_share")
+    return materialize(
+        leaves.mapInArrow(add_up, schemas.columns(**{CELL: INTEGER}, votes=INTEGER))
+        .where(grid.is_possible())
+        .groupBy(CELL)
+        .agg((F.sum("votes") * VOTE_UNIT / tree_count).alias(SCORE))
+    )
 
 
-def cell_counts(rows: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """The number of rows, as ``weight``, in each cell and class. Tasks count before they shuffle."""
-    cells = rows.groupBy(grid.cell().alias(CELL), TARGET)
-    return materialize(cells.agg(F.count("*").alias("weight")))
-
-
-def with_bin_vector(cells: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """Add ``features``, the input of the groves."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(cells.withColumns(grid.bins())).drop(*FEATURES)
-
-
-def fit_forest(counts: DataFrame, grid: FeatureGrid, settings: ForestSettings) -> FittedForest:
-    """Fit a random forest on weighted cells, and tabulate its prediction for every possible cell."""
-    spark = counts.sparkSession
-    # Sorted cells fit repeatably, and faster too, as neighbours take the same way down a tree.
-    ordered = counts.repartition(1 + counts.count() // _CELLS_PER_TASK, CELL).sortWithinPartitions(CELL, TARGET)
-    examples = with_bin_vector(ordered, grid).withMetadata(TARGET, _TWO_CLASSES).persist()
-    cells = grid.possible_cells(spark)
-    inputs = with_bin_vector(cells, grid)
-
-    def fit_grove(number: int, trees: int) -> tuple[RandomForestClassificationModel, np.ndarray]:
-        # The copy leaves behind the training summary, whose session cannot be sent to tasks.
-        grove = _classifier(settings, number, trees).fit(examples).copy()
-        fraud_probability = vector_to_array(F.col("probability"))[1]
-        return grove, grove.transform(inputs).select(fraud_probability).toArrow()[0].to_numpy()
-
-    sizes = [len(part) for part in np.array_split(range(settings.trees), GROVES) if len(part)]
-    try:
-        groves, scores = zip(*side_by_side(spark, [partial(fit_grove, *g) for g in enumerate(sizes)]))
-    finally:
-        examples.unpersist()
-
-    table = cells.toArrow().append_column(SCORE, pa.array(np.average(scores, axis=0, weights=sizes)))
-    gains = np.average([g.featureImportances.toArray() for g in groves], axis=0, weights=sizes)
-    importances = dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist()))
-    return FittedForest(FraudModel(grid, materialize(spark.createDataFrame(table)), importances), groves)
-
-
-def _classifier(settings: ForestSettings, grove: int, trees: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        labelCol=TARGET,
-        weightCol="weight",
-        numTrees=trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=MAX_BINS,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed * GROVES + grove,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
+def _importances(nodes: DataFrame) -> dict[str, float]:
+    """Each feature's share of the decrease in Gini impurity, with every tree counting alike."""
+    gain = F.col("gain")
+    shares = dict(
+        nodes.where(gain > 0)
+        .groupBy("tree", "split_feature")
+        .agg(F.sum(gain).alias("gain"))
+        .withColumn("share", gain / F.sum(gain).over(Window.partitionBy("tree")))
+        .groupBy("split_feature")
+        .sum("share")
+        .collect()
     )
+    total = sum(shares.values()) or 1.0
+    return {name: shares.get(number, 0.0) / total for number, name in enumerate(FEATURES)}

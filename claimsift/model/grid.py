@@ -9,13 +9,14 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
 from claimsift.model.training_set import TARGET
-from claimsift.operators.cumulative import exact_quantiles
 from claimsift.operators.distributions import long_form
 
 CELL = "cell"
@@ -23,6 +24,10 @@ CELL = "cell"
 # Three features with this many bins and four with two make at most 524,288 cells.
 MAX_BINS = 32
 
+# Borders have this many significant digits. That leaves 900 candidates per power of ten, however
+# many rows there are.
+_BORDER_DIGITS = 3
+
 # Synthetic rows have fractional flags, which count as the nearer of 0 and 1.
 _FLAG_BORDERS = [0.5]
 
@@ -35,25 +40,35 @@ class FeatureGrid:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureGrid":
-        """Take half the borders from each class's quantiles, so that rare fraud gets fine bins too."""
-        steps = MAX_BINS // 2
-        quantiles = exact_quantiles(
-            long_form(rows, [TARGET], NUMERIC_FEATURES),
-            ["feature", TARGET],
-            "value",
-            [step / steps for step in range(1, steps)],
-        ).collect()
+        """Take half the borders from each class's quantiles, so rare fraud gets fine bins too."""
+        group = Window.partitionBy("feature", TARGET)
+        total = F.sum("count").over(group)
+        so_far = F.sum("count").over(group.orderBy("border"))
+        step, step_before = (
+            F.floor(rows_passed * (MAX_BINS // 2) / (total + 1))
+            for rows_passed in (so_far, so_far - F.col("count"))
+        )
+        quantiles = (
+            long_form(rows, [TARGET], NUMERIC_FEATURES)
+            .groupBy("feature", TARGET, _rounded_up(F.col("value")).alias("border"))
+            .count()
+            .select("feature", "border", (step > step_before).alias("is_quantile"))
+            .where("is_quantile")
+            .collect()
+        )
         numeric = {
-            name: sorted({quantile.lower for quantile in quantiles if quantile.feature == name})
+            name: sorted({quantile.border for quantile in quantiles if quantile.feature == name})
             for name in NUMERIC_FEATURES
         }
         return cls({**numeric, **dict.fromkeys(FLAG_FEATURES, _FLAG_BORDERS)})
 
-    def _size(self, name: str) -> int:
-        return len(self.borders[name]) + 1
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The number of bins of each feature."""
+        return tuple(len(self.borders[name]) + 1 for name in FEATURES)
 
     def _stride(self, name: str) -> int:
-        return math.prod(map(self._size, FEATURES[FEATURES.index(name) + 1 :]))
+        return math.prod(self.shape[FEATURES.index(name) + 1 :])
 
     def cell(self) -> Column:
         """The number of the cell that a row's features fall in. A missing number counts as 0."""
@@ -64,21 +79,20 @@ class FeatureGrid:
             )
         )
 
-    def bins(self) -> dict[str, Column]:
-        """Each feature's bin, from the column ``CELL``."""
-        return {
-            name: F.floor(F.col(CELL) / self._stride(name)) % self._size(name) for name in FEATURES
-        }
-
-    def possible_cells(self, spark: SparkSession) -> DataFrame:
-        """Every ``CELL`` that a claim can fall in, ascending: flags of one column exclude each other."""
-        cells = spark.range(math.prod(map(self._size, FEATURES)), numPartitions=1).toDF(CELL)
-        bins, rivals = self.bins(), defaultdict(list)
+    def is_possible(self) -> Column:
+        """Whether a claim can fall in ``CELL`` at all: flags of one column exclude each other."""
+        rivals = defaultdict(list)
         for flag, (column, _) in FLAG_FEATURES.items():
-            rivals[column].append(bins[flag])
-        for flags in rivals.values():
-            cells = cells.where(sum(flags) <= 1)
-        return cells
+            rivals[column].append(F.floor(F.col(CELL) / self._stride(flag)) % 2)
+        return reduce(and_, (sum(flags) <= 1 for flags in rivals.values()))
+
+
+def _rounded_up(value: Column) -> Column:
+    """The least number with ``_BORDER_DIGITS`` significant digits that is not below ``value``."""
+    exponent = F.zeroifnull(F.floor(F.log10(F.abs(value)))) + 1 - _BORDER_DIGITS
+    # Whole powers of ten are exact and their inverses are not, hence the two directions.
+    unit = F.pow(10.0, F.least(F.abs(exponent), F.lit(300)))
+    return F.when(exponent < 0, F.ceil(value * unit) / unit).otherwise(F.ceil(value / unit) * unit)
 
 
 def _bin_search(value: str, borders: Sequence[float], first_bin: int = 0) -> str:
@@ -88,4 +102,4 @@ def _bin_search(value: str, borders: Sequence[float], first_bin: int = 0) -> str
     middle = len(borders) // 2
     below = _bin_search(value, borders[:middle], first_bin)
     above = _bin_search(value, borders[middle + 1 :], first_bin + middle + 1)
-    return f"if({value} <= {borders[middle]!r}D, {below}, {above})"
+    return f"if({value} <= double('{borders[middle]!r}'), {below}, {above})"

@@ -1,17 +1,16 @@
 """Saved models, by name."""
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from claimsift import schemas
-from claimsift.model.forest import SCORE, FittedForest, FraudModel
+from claimsift.model.forest import CELL_SCORES, NODES, SCORE, FraudModel
 from claimsift.model.grid import CELL, FeatureGrid
 from claimsift.session import side_by_side
 from claimsift.sources.files import Location
@@ -20,8 +19,6 @@ from claimsift.sources.versions import VersionedFolder
 DEFAULT_MODEL_NAME = "fraud-forest"
 MIN_MODEL_BYTES = 1024
 
-_CELL_SCORES = schemas.columns(**{CELL: schemas.INTEGER, SCORE: schemas.NUMBER})
-
 
 class UnusableModelError(RuntimeError):
     """A saved model is missing or damaged."""
@@ -54,30 +51,29 @@ class SavedModel:
             raise UnusableModelError(f"There is no model {self.name} in {self.model_dir}")
         return Location(self.spark, self._versions.folder("model", current[-1]))
 
-    def save(self, forest: FittedForest, metrics: Mapping[str, Any]) -> None:
-        """Save the score table, the groves and the metrics in place of any earlier model."""
-        model = forest.model
+    def save(self, model: FraudModel, metrics: Mapping[str, Any]) -> None:
+        """Save the trees, the score table and the metrics in place of any earlier model."""
         description = {"borders": model.grid.borders, "importances": model.importances}
         with self._versions.new_version(replace=True) as version:
             folder = Location(self.spark, self._versions.folder("model", version))
-            (folder / "model.json").create_with(json.dumps(description, indent=2))
-            (folder / "metrics.json").create_with(json.dumps(metrics, indent=2))
-            writes = [partial(g.save, f"{folder}/groves/{n}") for n, g in enumerate(forest.groves)]
-            writes.append(partial(model.cell_scores.write.parquet, f"{folder}/cell_scores"))
+            writes = [
+                partial((folder / "model.json").create_with, json.dumps(description, indent=2)),
+                partial((folder / "metrics.json").create_with, json.dumps(metrics, indent=2)),
+                partial(model.nodes.write.parquet, f"{folder}/nodes"),
+                partial(model.cell_scores.write.parquet, f"{folder}/cell_scores"),
+            ]
             side_by_side(self.spark, writes)
 
     def load(self) -> FraudModel:
         """The model, from the saved files alone."""
         folder = self.location()
         description = json.loads((folder / "model.json").read_text())
-        cell_scores = self.spark.read.schema(_CELL_SCORES).parquet(f"{folder}/cell_scores")
-        return FraudModel(FeatureGrid(description["borders"]), cell_scores, description["importances"])
-
-    def load_groves(self) -> list[RandomForestClassificationModel]:
-        """The trees behind the score table, for inspection. Scoring doesn't need them."""
-        folder = self.location() / "groves"
-        load = RandomForestClassificationModel.load
-        return [load(f"{folder}/{name}") for name in sorted(folder.names(), key=int)]
+        return FraudModel(
+            FeatureGrid(description["borders"]),
+            self.spark.read.schema(NODES).parquet(f"{folder}/nodes"),
+            self.spark.read.schema(CELL_SCORES).parquet(f"{folder}/cell_scores"),
+            description["importances"],
+        )
 
     def metrics(self) -> dict[str, Any]:
         """What was measured on the held-out claims when the model was trained."""
@@ -93,6 +89,7 @@ class SavedModel:
             scored_cells = model.cell_scores.where(F.col(SCORE).between(0, 1)).count()
         except Exception as error:
             raise UnusableModelError(f"{folder} cannot be loaded") from error
-        if scored_cells != model.grid.possible_cells(self.spark).count():
+        cells = self.spark.range(math.prod(model.grid.shape)).toDF(CELL)
+        if scored_cells != cells.where(model.grid.is_possible()).count():
             raise UnusableModelError(f"{folder} lacks a probability for some claims")
         return model

@@ -18,6 +18,7 @@ from claimsift.model.forest import ForestSettings, FraudModel, cell_counts, fit_
 from claimsift.model.grid import FeatureGrid
 from claimsift.model.registry import SavedModel
 from claimsift.model.training_set import TARGET
+from claimsift.model.trees import TreeLimits
 from claimsift.operators.classification import OUTCOMES, classification_report, outcome_counts, roc_auc
 from claimsift.operators.ranking import RANK
 from claimsift.session import side_by_side
@@ -44,7 +45,7 @@ class Recipe:
 
 
 MODEL_VERSIONS = {
-    "v1": Recipe(ForestSettings(trees=100, max_depth=10, min_leaf_rows=1), Balancing.NONE),
+    "v1": Recipe(ForestSettings(100, TreeLimits(10, 1, 20)), Balancing.NONE),
     "v2": Recipe(balancing=Balancing.CLASS_WEIGHTS),
     "v3": Recipe(),
 }
@@ -114,24 +115,24 @@ def prepare(claims: DataFrame) -> Split:
 def train_on(data: Split, target: SavedModel, recipe: Recipe) -> TrainingRun:
     """Fit on one side of the split, evaluate on the other, and save."""
     spark = data.train.sparkSession
-    grid, counts, balanced_rows = _weighted_cells(data.train, recipe)
-    forest = fit_forest(counts, grid, recipe.forest)
+    grid, counts, balanced_rows, weights = _weighted_cells(data.train, recipe)
+    model = fit_forest(counts, grid, recipe.forest, weights)
 
-    scored = forest.model.score(data.test, "score").withColumnRenamed(TARGET, "label")
+    scored = model.score(data.test, "score").withColumnRenamed(TARGET, "label")
     outcomes, area = side_by_side(
         spark, [lambda: materialize(outcome_counts(scored)), lambda: roc_auc(scored).first()]
     )
     for line in classification_report(outcomes).collect():
         log.info("Held out: %s", line.asDict())
-    log.info("ROC AUC %s; feature importances %s", area.roc_auc, forest.model.importances)
+    log.info("ROC AUC %s; feature importances %s", area.roc_auc, model.importances)
 
     metrics = {
         "roc_auc": area.roc_auc,
         "test_size": area.fraud_rows + area.other_rows,
         "optimal_threshold": REVIEW_THRESHOLD.value,
     }
-    target.save(forest, metrics)
-    return TrainingRun(forest.model, data, balanced_rows, outcomes, area.roc_auc)
+    target.save(model, metrics)
+    return TrainingRun(model, data, balanced_rows, outcomes, area.roc_auc)
 
 
 def _weighted_cells(rows: DataFrame, recipe: Recipe) -> tuple[FeatureGrid, DataFrame, int]:
@@ -147,13 +148,13 @@ def _weighted_cells(rows: DataFrame, recipe: Recipe) -> tuple[FeatureGrid, DataF
         [partial(FeatureGrid.fit, rows), examples, rows.groupBy(TARGET).count().collect],
     )
     counts = cell_counts(balanced, grid)
-    after = dict(counts.groupBy(TARGET).sum("weight").collect())
+    after = dict(counts.groupBy("label").sum("rows").collect())
     total = sum(after.values())
     log.info("Rows per class: %s, after balancing by %s: %s", dict(before), recipe.balancing.value, after)
+    weights = (1.0, 1.0)
     if recipe.balancing is Balancing.CLASS_WEIGHTS:
-        factors = (F.when(F.col(TARGET) == label, total / (2 * n)) for label, n in after.items())
-        counts = counts.withColumn("weight", F.col("weight") * F.coalesce(*factors))
-    return grid, counts, total
+        weights = tuple(total / (2 * after.get(label, 1)) for label in (0, 1))
+    return grid, counts, total, weights
 
 
 def ranked_importances(model: FraudModel) -> DataFrame:

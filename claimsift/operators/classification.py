@@ -74,7 +74,7 @@ def score_steps(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("fraud"),
         F.count_if(F.col("label") == 0).alias("other"),
     )
-    return running_totals(counts, keys, [F.desc("score")], ["fraud", "other"])
+    return running_totals(counts, keys, "score", ["fraud", "other"], descending=True)
 
 
 def area_under_curve() -> Column:

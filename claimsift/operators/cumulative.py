@@ -1,68 +1,97 @@
-"""Running totals and exact quantiles that never put a whole group into one task."""
+"""Running totals and exact medians that never put a large group into one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimsift.session import rows_per_task
 from claimsift.sources.scratch import materialize
 
+SLICE = "slice"
+
+# Bounds the list of borders; beyond it the slices grow instead.
+_MAX_SLICES = 2**14
 _PIECE = "_piece"
-_SLICE = "_slice"
+
+
+def in_slices(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """The rows with a ``SLICE`` that never falls as ``value`` rises, and the number of slices.
+
+    The slices are about equally large, and there is just one if the rows are few. Equal values
+    share a slice, so they should have been counted before.
+    """
+    stored = materialize(rows)
+    slices = min(math.ceil(stored.count() / rows_per_task(rows.sparkSession)), _MAX_SLICES)
+    if slices <= 1:
+        return stored.withColumn(SLICE, F.lit(0.0)), 1
+    slicer = QuantileDiscretizer(
+        numBuckets=slices, inputCol=value, outputCol=SLICE, relativeError=0.1 / slices
+    )
+    return slicer.fit(stored).transform(stored).withMetadata(SLICE, {}), slices
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    amounts: Sequence[str],
+    *,
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``<amount>_so_far``, up to and including the row, and the group's ``<amount>_total``.
 
-    The rows are cut into equal slices along ``keys`` and ``order``; a piece is the part of one
-    group in one slice. Each piece is summed up on its own and then shifted by the totals of the
+    ``rows`` has one row per group and non-null ``value``. A piece is the part of one group in one
+    slice of the values. Each piece is summed up on its own and then shifted by the totals of the
     pieces before it, so no window spans more than one slice, or one row per slice.
     """
-    piece = F.struct(*keys, F.spark_partition_id().alias(_SLICE))
-    # Slice borders come from a sample, so they are pinned before the slices are read twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_PIECE, piece))
-
-    pieces = Window.partitionBy(*(F.col(_PIECE)[key] for key in keys)).orderBy(F.col(_PIECE)[_SLICE])
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    every = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(_PIECE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            _PIECE,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in amounts),
-            *(F.sum(name).over(every).alias(f"{name}_total") for name in amounts),
-        )
+    direction = F.desc if descending else F.asc
+    sliced, slices = in_slices(rows, value)
+    if slices == 1:
+        group = Window.partitionBy(*keys).orderBy(direction(value))
+        return _summed_up(sliced.drop(SLICE), group, amounts)
+
+    piece = F.struct(*keys, SLICE)
+    sums = sliced.groupBy(*keys, SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = _summed_up(sums, Window.partitionBy(*keys).orderBy(direction(SLICE)), amounts).select(
+        piece.alias(_PIECE),
+        *((F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_so_far") for name in amounts),
+        *(f"{name}_total" for name in amounts),
     )
+    within = Window.partitionBy(_PIECE).orderBy(direction(value))
+    so_far = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(_up_to_here(within))
+        for name in amounts
+    }
+    placed = sliced.withColumn(_PIECE, piece).join(offsets, _PIECE)
+    return placed.withColumns(so_far).drop(_PIECE, SLICE)
 
-    within = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
-    return sliced.join(offsets, _PIECE).withColumns(so_far).drop(_PIECE)
 
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]
-) -> DataFrame:
-    """For each group and ``fraction``, the values just ``lower`` and ``upper`` of that quantile.
 
-    They are the same value where the quantile falls on one. Nulls are ignored, and groups without
-    values give no rows. Equal values are counted before anything is sorted.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    position = F.col("fraction") * (F.col("count_total") - 1)
-    first, last = F.col("count_so_far") - F.col("count"), F.col("count_so_far") - 1
-    return (
-        running_totals(counts, keys, [value], ["count"])
-        .withColumn("fraction", F.explode(F.lit(list(fractions))))
-        .where((first <= F.ceil(position)) & (last >= F.floor(position)))
-        .groupBy(*keys, "fraction")
-        .agg(F.min(value).alias("lower"), F.max(value).alias("upper"))
+def _summed_up(rows: DataFrame, window: WindowSpec, amounts: Sequence[str]) -> DataFrame:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(name).over(_up_to_here(window)).alias(f"{name}_so_far") for name in amounts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group with values: its middle one, or the mean of the middle two."""
-    middle = F.col("lower") / 2 + F.col("upper") / 2
-    return exact_quantiles(rows, keys, value, [0.5]).select(*keys, middle.alias("median"))
+    """The ``median`` of each group with values: its middle one, or the mean of the middle two.
+
+    Nulls are ignored, and equal values are counted before anything is sorted.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    so_far, total = F.col("count_so_far"), F.col("count_total")
+    return (
+        running_totals(counts, keys, value, ["count"])
+        .where((2 * so_far >= total) & (2 * (so_far - F.col("count")) <= total))
+        .groupBy(*keys)
+        .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+    )

@@ -25,7 +25,7 @@ def ks_test(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``counts`` has one row per group and distinct ``value``, telling how often it occurs in the
     ``baseline`` and in the ``recent`` sample. Groups with an empty sample give no row.
     """
-    steps = running_totals(counts, keys, ["value"], ["baseline", "recent"])
+    steps = running_totals(counts, keys, "value", ["baseline", "recent"])
     gap = F.try_divide("baseline_so_far", "baseline_total") - F.try_divide(
         "recent_so_far", "recent_total"
     )

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.operators.cumulative import running_totals
 from claimsift.operators.joins import lookup
+from claimsift.session import rows_per_task
 from claimsift.sources.scratch import materialize
 
 RANK = "row_rank"
 
-# A group with more rows than this is not ranked by a single task.
-HOT_GROUP_ROWS = 100_000
-
 Order = Sequence[Column | str]
 
 
@@ -49,15 +46,14 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     return _ranked_in_slices(rows, [], order)
 
 
-def rank_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Order, hot_group_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def rank_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """All rows with their ``RANK`` within their group, from 1 without gaps.
 
     Ordinary groups take one shuffle and a window. Hot groups, found by counting the keys first,
     are ranked in slices.
     """
-    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > hot_group_rows))
+    is_hot = F.col("count") > rows_per_task(rows.sparkSession)
+    hot_keys = materialize(rows.groupBy(*keys).count().where(is_hot))
     if hot_keys.isEmpty():
         return _ranked_in_one_task(rows, keys, order)
     ordinary = _ranked_in_one_task(lookup(rows, hot_keys, keys, "left_anti"), keys, order)
@@ -71,7 +67,19 @@ def _ranked_in_one_task(rows: DataFrame, keys: Sequence[str], order: Order) -> D
 
 
 def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort across the cluster, number each slice on its own, and shift by the slices before it."""
     # Ordering last by the partition a row came from lets a mass of tied rows span several slices.
-    counted = rows.withColumns({"_origin": F.spark_partition_id(), "_row": F.lit(1)})
-    ranked = running_totals(counted, keys, [*order, "_origin"], ["_row"])
-    return ranked.select(*rows.columns, F.col("_row_so_far").alias(RANK))
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, *order, "_origin")
+    place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Slice borders come from a sample, so they are pinned before the slices are read twice.
+    sliced = materialize(ordered.drop("_origin").withColumns(place))
+
+    pieces = sliced.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
+    )
+    last_rank = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = pieces.select(*keys, "_slice", (last_rank - F.col("_last_place")).alias("_shift"))
+    # Without keys there is one shift per shuffle partition; with them, their size decides.
+    shifts = materialize(shifts) if keys else F.broadcast(shifts)
+    rank = F.col("_place") + F.col("_shift")
+    return lookup(sliced, shifts, [*keys, "_slice"]).select(*rows.columns, rank.alias(RANK))

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many rows of one group a single task may sort. Larger groups are cut into slices.
+ROWS_PER_TASK_SETTING = "spark.claimsift.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 100_000
+
 
 def build_session(
     app_name: str = "claimsift", settings: Mapping[str, str] | None = None
@@ -27,6 +31,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The session's value of ``ROWS_PER_TASK_SETTING``."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 
