@@ -21,6 +21,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def or_now(moment: datetime | None) -> datetime:
+    """``moment``, or the present if there is none."""
+    return moment or datetime.now(timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp literal."""
     return F.lit(as_utc(moment))

@@ -1,101 +1,63 @@
-"""Reading parsed JSON so that an absent key, a null and a value of the wrong type stay apart.
-
-``from_json`` cannot make those distinctions, so documents are parsed to VARIANT.
-"""
+"""Reading JSON values so that an absent key, a null and a value of the wrong type stay apart."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from claimsift import schemas
-from claimsift.functions.clock import iso_date, iso_instant
 
-# How the name of a VARIANT value's type starts, for each JSON type.
+# For each JSON type, the first four letters of the VARIANT types that it is parsed to.
 JSON_TYPES = {
-    "null": "VOID",
-    "string": "STRING",
-    "number": "BIGINT|DECIMAL|DOUBLE",
-    "boolean": "BOOLEAN",
-    "array": "ARRAY",
-    "object": "OBJECT",
+    "null": ["VOID"],
+    "string": ["STRI"],
+    "number": ["BIGI", "DECI", "DOUB"],
+    "boolean": ["BOOL"],
+    "array": ["ARRA"],
+    "object": ["OBJE"],
 }
 
 _PLAIN_DECIMAL = r"\A *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
 _PLAIN_INTEGER = r"\A *[+-]?\d+ *\z"
 
 
-def opens_object(text: Column) -> Column:
-    """Whether valid JSON text is an object. Cheaper than inspecting the parsed value."""
-    return text.rlike(r"\A\s*\{")
-
-
-def has_type(value: Column, json_type: str) -> Column:
-    """Whether a VARIANT value is of one of the ``JSON_TYPES``; false for an absent value."""
-    return value.isNotNull() & F.schema_of_variant(value).rlike(rf"\A({JSON_TYPES[json_type]})")
-
+class JsonValue:
+    """The value of one key, held as a VARIANT. The readers give null for what they cannot read."""
 
-def members(document: Column) -> Column:
-    """The top-level keys and values of an object as a map; null for any other value."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+    def __init__(self, value: Column) -> None:
+        self._value = value
 
-
-class JsonField:
-    """One top-level key of a parsed object. The readers give null for what they cannot read."""
-
-    def __init__(self, document: Column | str, key: str) -> None:
-        self._document = document
-        self._path = f"$.{key}"
-        self._value = self._get("variant")
-
-    def _get(self, sql_type: str) -> Column:
-        return F.try_variant_get(self._document, self._path, sql_type)
+    def _as(self, data_type: DataType) -> Column:
+        return F.try_variant_get(self._value, "$", data_type.simpleString())
 
     def is_absent(self) -> Column:
         """Whether the key is missing. A key whose value is null is not."""
         return self._value.isNull()
 
-    def is_null(self) -> Column:
-        """Whether the key is there with the value null."""
-        return F.is_variant_null(self._value)
+    def type_code(self) -> Column:
+        """The letters that stand for the value's type in ``JSON_TYPES``."""
+        return F.substring(F.schema_of_variant(self._value), 1, 4)
 
     def is_a(self, json_type: str) -> Column:
-        """Whether the key is there with a value of the given JSON type."""
-        return has_type(self._value, json_type)
-
-    def text(self) -> Column:
-        """A string as it is, any other value as its JSON text."""
-        return self._get("string")
-
-    def items(self) -> Column:
-        """The items of a list, each still a VARIANT."""
-        return self._get("array<variant>")
-
-    def number(self) -> Column:
-        """A number, or a string that spells a plain decimal."""
-        return F.when(self.text().rlike(_PLAIN_DECIMAL) | self.is_a("number"), self._get("double"))
+        """Whether the key is there with a value of one of the ``JSON_TYPES``."""
+        return ~self.is_absent() & self.type_code().isin(JSON_TYPES[json_type])
 
     def is_integer(self) -> Column:
-        """Whether the value reads as an integer, however large."""
-        return (self.text().rlike(_PLAIN_INTEGER) | self.is_a("number")).eqNullSafe(True)
+        """Whether the value is a number or a string that spells an integer, however large."""
+        return self.is_a("number") | self.text().rlike(_PLAIN_INTEGER)
 
-    def integer(self) -> Column:
-        """A number cut toward zero, or a string that spells an integer, if it fits 64 bits."""
-        return F.when(self.is_integer(), self._get("bigint"))
-
-    def read_as(self, data_type: DataType) -> Column:
-        """The value as a table column of the given type."""
-        match data_type:
-            case schemas.NUMBER:
-                return self.number()
-            case schemas.INTEGER:
-                return self.integer()
-            case schemas.DAY:
-                return iso_date(self.text())
-            case schemas.INSTANT:
-                return iso_instant(self.text())
-            case _:
-                return self._get(data_type.simpleString())
-
-    def unless_absent(self, value: Column, default: Column | str | float) -> Column:
-        """``value``, or ``default`` if the key is missing."""
-        return F.coalesce(value, F.when(self.is_absent(), default))
+    def text(self) -> Column:
+        """A string as it is, any other value as its JSON text."""
+        return self._as(schemas.TEXT)
+
+    def read_as(self, data_type: DataType, if_absent: str | int | None = None) -> Column:
+        """The value as a table column.
+
+        A number may also be spelled as a plain decimal string. An integer is a number cut toward
+        zero or a string without a fraction, and must fit 64 bits.
+        """
+        value = self._as(data_type)
+        if data_type == schemas.NUMBER:
+            value = F.when(self.is_a("number") | self.text().rlike(_PLAIN_DECIMAL), value)
+        elif data_type == schemas.INTEGER:
+            value = F.when(self.is_integer(), value)
+        return value if if_absent is None else F.when(self.is_absent(), if_absent).otherwise(value)

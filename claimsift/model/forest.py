@@ -6,7 +6,6 @@ counts, as it would draw and count cells instead of rows, and on the rows themse
 for every level of every batch of trees. The trees are therefore grown by NumPy, in tasks.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -122,9 +121,8 @@ def _cell_scores(nodes: DataFrame, grid: FeatureGrid, tree_count: int) -> DataFr
     shape = grid.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.arange(math.prod(shape))
-        votes = sum((votes_per_cell(leaves, shape) for leaves in batches), np.zeros_like(cells))
-        yield pa.record_batch({CELL: cells, "votes": votes})
+        votes = votes_per_cell(batches, shape)
+        yield pa.record_batch({CELL: np.arange(len(votes)), "votes": votes})
 
     leaves = nodes.where(F.isnull("split_feature")).select("first_cell", "last_cell", "fraud_share")
     return materialize(

@@ -2,71 +2,78 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from claimsift import schemas
+from claimsift.functions.aggregates import named
 from claimsift.functions.features import FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, flag_features
-from claimsift.functions.json_values import JsonField, has_type
+from claimsift.functions.json_values import JsonValue
 from claimsift.model.forest import SCORE, FraudModel
 from claimsift.model.scoring import UNNAMED_CLAIM, verdict_columns
-from claimsift.operators.documents import DOCUMENT, with_json_document
+from claimsift.operators.documents import DOCUMENT, with_json_object
 
-_KEYS = ("request_id", "claim_index", "ok", "claim_id")
+# What the service assumes for a key that a claim lacks.
+_DEFAULTS = {"claim_id": UNNAMED_CLAIM, **dict.fromkeys(NUMERIC_FEATURES, 0)}
+_TEXTS = {column: schemas.TEXT for column, _ in FLAG_FEATURES.values()}
+_CLAIM_KEYS = schemas.columns(**dict.fromkeys(_DEFAULTS, schemas.ANY_JSON), **_TEXTS)
+_BODY_KEYS = schemas.extended(_CLAIM_KEYS, claims=schemas.ANY_JSON)
+
+_IDENTITY = ("request_id", "claim_index", "ok", "claim_id")
 
 
 def request_features(requests: DataFrame) -> DataFrame:
-    """One row of features per claim of each request; one row with ``ok`` false per failed request."""
+    """One row of features per requested claim; one row with ``ok`` false per failed request."""
     return _unpack(requests).drop("error")
 
 
 def answer_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
     """Probability, verdict and risk level for each requested claim, or why the request failed."""
-    answers = {SCORE: F.col(SCORE), **verdict_columns()}
-    return model.score(_unpack(requests)).select(
-        *_KEYS, *(F.when(F.col("ok"), value).alias(name) for name, value in answers.items()), "error"
-    )
-
-
-def _number(claim: Column, name: str) -> Column:
-    """A numeric feature: 0 if it is absent, null if it is unreadable."""
-    field = JsonField(claim, name)
-    return field.unless_absent(field.read_as(schemas.CLAIMS[name].dataType), 0)
-
+    answers = _if_ok({SCORE: F.col(SCORE), **verdict_columns()})
+    return model.score(_unpack(requests)).select(*_IDENTITY, *named(answers), "error")
 
-def _request_error() -> Column:
-    """Why a request fails. One bad claim fails all of its request."""
-
-    def unreadable(name: str) -> Column:
-        return F.when(F.exists("claims", lambda c: _number(c, name).isNull()), f"Unreadable {name}")
 
-    has_a_key = F.col("request_body").rlike(r'\A\s*\{\s*"')
-    return F.coalesce(
-        F.when(~F.col("endpoint").isin("single", "batch"), "Unknown endpoint"),
-        F.when(F.isnull(DOCUMENT) | ~has_a_key, "The body is not one JSON object with content"),
-        F.when(F.zeroifnull(F.array_size("claims")) == 0, "No claims provided"),
-        F.when(F.exists("claims", lambda c: ~has_type(c, "object")), "A claim is not an object"),
-        *map(unreadable, NUMERIC_FEATURES),
-    )
+def _if_ok(columns: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.when(F.col("ok"), value) for name, value in columns.items()}
 
 
 def _unpack(requests: DataFrame) -> DataFrame:
-    claims = F.when(F.col("endpoint") == "single", F.array(DOCUMENT)).otherwise(
-        JsonField(DOCUMENT, "claims").items()
+    body = F.col(DOCUMENT)
+    listed = JsonValue(body["claims"]).read_as(ArrayType(_CLAIM_KEYS))
+    claims = F.when(F.col("endpoint") == "single", F.array(_read_claim(body))).otherwise(
+        F.transform(listed, _read_claim)
     )
-    ok, claim = F.isnull("error"), F.col("claim")
-    claim_id = JsonField(claim, "claim_id")
-    sent = {
-        "ok": ok,
-        "claim_index": F.zeroifnull("position"),
-        "claim_id": F.when(ok, claim_id.unless_absent(claim_id.text(), UNNAMED_CLAIM)),
-        **{name: _number(claim, name) for name in NUMERIC_FEATURES},
-        **{name: JsonField(claim, name).text() for name, _ in FLAG_FEATURES.values()},
-    }
+    each_claim = F.posexplode_outer(F.when(F.isnull("error"), F.col("claims")))
     return (
-        with_json_document(requests, F.col("request_body"))
+        with_json_object(requests, F.col("request_body"), _BODY_KEYS)
         .withColumn("claims", claims)
         .withColumn("error", _request_error())
-        .select("request_id", "error", F.posexplode_outer(F.when(ok, F.col("claims"))).alias("position", "claim"))
-        .withColumns(sent)
-        .withColumns(flag_features())
-        .select(*_KEYS, *(F.when(ok, F.col(name)).alias(name) for name in FEATURES), "error")
+        .select("request_id", "error", each_claim.alias("position", "claim"))
+        .withColumns({"claim_index": F.zeroifnull("position"), "ok": F.isnull("error")})
+        .select("*", "claim.*")
+        .withColumns(_if_ok(flag_features()))
+        .select(*_IDENTITY, *FEATURES, "error")
+    )
+
+
+def _read_claim(sent: Column) -> Column:
+    """A claim's values with their defaults, null where unreadable; null for what is no object."""
+    values = {
+        name: JsonValue(sent[name]).read_as(schemas.CLAIMS[name].dataType, if_absent=default)
+        for name, default in _DEFAULTS.items()
+    }
+    values.update({name: sent[name] for name in _TEXTS})
+    return F.when(sent.isNotNull(), F.struct(*named(values)))
+
+
+def _request_error() -> Column:
+    """Why a request fails. One bad claim fails all of its request."""
+    has_a_key = F.col("request_body").rlike(r'\A\s*\{\s*"')
+    error = (
+        F.when(~F.col("endpoint").isin("single", "batch"), "Unknown endpoint")
+        .when(F.isnull(DOCUMENT) | ~has_a_key, "The body is not one JSON object with content")
+        .when(F.zeroifnull(F.array_size("claims")) == 0, "No claims provided")
+        .when(F.exists("claims", F.isnull), "A claim is not an object")
     )
+    for name in NUMERIC_FEATURES:
+        error = error.when(F.exists(f"claims.{name}", F.isnull), f"Unreadable {name}")
+    return error

@@ -1,6 +1,4 @@
-"""Scoring claims with a saved model."""
-
-import logging
+"""Scoring claims with the fraud model."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +8,9 @@ from claimsift.functions.draws import uniform
 from claimsift.functions.features import NUMERIC_FEATURES, flag_features, is_labelled
 from claimsift.functions.risk import FRAUD_THRESHOLD, REVIEW_THRESHOLD, risk_level, rule_score
 from claimsift.model.forest import SCORE, FraudModel
-from claimsift.model.registry import SavedModel
 from claimsift.model.training_set import SEED, TARGET
 from claimsift.plans.claims import with_dates
 from claimsift.schemas import LABEL
-from claimsift.sources.versions import VersionedFolder
-
-log = logging.getLogger(__name__)
 
 UNNAMED_CLAIM = "unknown"
 TRIAL_MODEL_SHARE = 0.2
@@ -44,28 +38,17 @@ def score_incoming(incoming: DataFrame, model: FraudModel) -> DataFrame:
     )
 
 
-def write_predictions(claims: DataFrame, saved: SavedModel, predictions_dir: str) -> DataFrame:
-    """Score the claims into a table that replaces this model's earlier predictions, and return it.
-
-    Each model's predictions lie in a folder of their own, so those of other models stay.
-    """
-    predictions = score_claims(claims, saved.load()).select(
-        F.lit(saved.name).alias("model_name"),
-        "claim_id",
-        "processing_timestamp",
-        F.col(LABEL).alias("label"),
-        SCORE,
-        *verdict_columns(),
+def score_processed(claims: DataFrame, model: FraudModel) -> DataFrame:
+    """Predictions for the rows of the claims table."""
+    return score_claims(claims, model).select(
+        "claim_id", "processing_timestamp", F.col(LABEL).alias("label"), SCORE, *verdict_columns()
     )
-    target = VersionedFolder(claims.sparkSession, f"{predictions_dir}/{saved.name}")
-    target.write({"predictions": predictions.write}, replace=True)
-    return target.read("predictions", predictions.schema).select(*predictions.columns)
 
 
-def run_trial(
+def trial(
     incoming: DataFrame, model: FraudModel, model_share: float = TRIAL_MODEL_SHARE
 ) -> DataFrame:
-    """Let the model judge a share of the labelled claims and the rules the rest; log how each did.
+    """The labelled claims, a share of them judged by the model and the rest by the rules.
 
     A claim's arm depends on its id alone, so it is the same on every run, and raising the share
     only moves claims over to the model.
@@ -82,17 +65,14 @@ def run_trial(
         "model_score": F.when(by_model, F.col(SCORE)),
         "flagged": flagged,
     }
-    trial = score_claims(labelled, model).select("claim_id", *named(outcome))
-    for arm in trial_summary(trial).collect():
-        log.info("Trial: %s", arm.asDict())
-    return trial
+    return score_claims(labelled, model).select("claim_id", *named(outcome))
 
 
-def trial_summary(trial: DataFrame) -> DataFrame:
+def trial_summary(judged: DataFrame) -> DataFrame:
     """The size, precision and recall of each arm of a trial."""
     flagged, fraud = F.col("flagged"), F.col(TARGET) == 1
     caught = F.count_if(flagged & fraud)
-    return trial.groupBy("arm").agg(
+    return judged.groupBy("arm").agg(
         F.count("*").alias("claim_count"),
         F.count_if(flagged).alias("flagged_count"),
         ratio_or_zero(caught, F.count_if(flagged)).alias("precision_score"),

@@ -17,10 +17,11 @@ from claimsift.model import training_set
 from claimsift.model.forest import ForestSettings, FraudModel, cell_counts, fit_forest
 from claimsift.model.grid import FeatureGrid
 from claimsift.model.registry import SavedModel
-from claimsift.model.training_set import TARGET
+from claimsift.model.training_set import SEED, TARGET
 from claimsift.model.trees import TreeLimits
 from claimsift.operators.classification import OUTCOMES, classification_report, outcome_counts, roc_auc
 from claimsift.operators.ranking import RANK
+from claimsift.operators.sampling import fixed_size_samples
 from claimsift.session import side_by_side
 from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import small_table
@@ -49,6 +50,7 @@ MODEL_VERSIONS = {
     "v2": Recipe(balancing=Balancing.CLASS_WEIGHTS),
     "v3": Recipe(),
 }
+PRODUCTION_VERSION = "v3"
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,11 @@ def train(claims: DataFrame, target: SavedModel, recipe: Recipe = Recipe()) -> T
     return train_on(prepare(claims), target, recipe)
 
 
-def prepare(claims: DataFrame) -> Split:
-    """Take the training rows from the claims, fill their gaps and split them."""
+def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
+    """Take all training rows of the claims, or a sample of them, fill their gaps and split them."""
     rows = training_set.training_rows(claims)
+    if sample_rows is not None:
+        rows = fixed_size_samples(rows, [sample_rows], SEED).select(*rows.columns)
     counts = rows.select(F.count("*"), *(F.count_if(F.isnull(name)) for name in FEATURES))
     (row_count, *missing), medians, sided = side_by_side(
         claims.sparkSession,

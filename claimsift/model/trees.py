@@ -5,7 +5,7 @@ together, from histograms of their bins.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,11 +113,20 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, np.finfo(float).tiny)
 
 
-def votes_per_cell(leaves: pa.RecordBatch, shape: tuple[int, ...]) -> np.ndarray:
+def votes_per_cell(batches: Iterable[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
     """For every cell, the summed ``fraud_share`` of the leaves that hold it, in ``VOTE_UNIT``.
 
     A leaf marks only the corners of its box; running sums along each axis then fill all boxes.
     """
+    votes = np.zeros(shape, dtype=np.int64)
+    for leaves in batches:
+        np.add.at(votes.ravel(), *_corner_marks(leaves, shape))
+    for axis in range(len(shape)):
+        votes = votes.cumsum(axis=axis)
+    return votes.ravel()
+
+
+def _corner_marks(leaves: pa.RecordBatch, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     corner = np.array(np.unravel_index(leaves["first_cell"].to_numpy(), shape))
     beyond = np.array(np.unravel_index(leaves["last_cell"].to_numpy(), shape)) + 1
     leaf, cell = np.arange(len(leaves)), leaves["first_cell"].to_numpy()
@@ -127,8 +136,4 @@ def votes_per_cell(leaves: pa.RecordBatch, shape: tuple[int, ...]) -> np.ndarray
         width = (beyond[axis] - corner[axis]) * math.prod(shape[axis + 1 :])
         cell = np.concatenate([cell, cell[ends] + width[leaf[ends]]])
         leaf, mark = np.concatenate([leaf, leaf[ends]]), np.concatenate([mark, -mark[ends]])
-    votes = np.zeros(shape, dtype=np.int64)
-    np.add.at(votes.ravel(), cell, mark)
-    for axis in range(len(shape)):
-        votes = votes.cumsum(axis=axis)
-    return votes.ravel()
+    return cell, mark

@@ -36,8 +36,11 @@ class Boxes:
                 groups += [group[is_low], group[~is_low]]
         return cls(*map(np.array, zip(*nodes)))
 
+    def __len__(self) -> int:
+        return int((self.low_child == _LEAF).sum())
+
     def near(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point numbers and boxes, pairing each point with its own box and all inside its radius."""
+        """Point and box numbers, pairing each point with its own box and all inside its radius."""
         point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         found = [(point[:0], node[:0])]
         while len(point):
@@ -48,10 +51,11 @@ class Boxes:
             low, is_high, crosses = self.low_child[node], offset > 0, offset**2 < radii[point]
             point = np.concatenate([point, point[crosses]])
             node = np.concatenate([low + is_high, (low + ~is_high)[crosses]])
-        return tuple(map(np.concatenate, zip(*found)))
+        point, leaf = map(np.concatenate, zip(*found))
+        return point, np.cumsum(self.low_child == _LEAF, dtype=np.int32)[leaf] - 1
 
     def home(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point numbers and boxes, pairing each point with its own box."""
+        """Point and box numbers, pairing each point with its own box."""
         return self.near(points, np.zeros(len(points)))
 
 

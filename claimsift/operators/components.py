@@ -1,19 +1,29 @@
 """Connected components of an undirected graph."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift import schemas
 from claimsift.operators.joins import lookup
 from claimsift.sources.scratch import materialize
 
+# Tasks receive this module's code, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that an edge (``source``, ``target``) links to another.
 
     A component is named after one of its nodes. The graph is contracted until no edge is left:
-    each step orders the nodes at random and merges every node into the first of itself and its
-    neighbours. A step removes a constant share of the nodes on average, so even a long chain takes
-    only logarithmically many (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    each step orders the nodes at random and merges every node into the first of those it is seen
+    to be linked with. A step removes a constant share of the nodes on average, so even a long chain
+    takes only logarithmically many (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges = _simplified(edges)
     merges = []
@@ -37,18 +47,48 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in this step's random order."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
+    """For each node, the first in this step's random order that any batch of edges links it to."""
+    node = edges.schema["source"].dataType
+    turns = {f"{end}_turn": F.xxhash64(F.lit(step), end) for end in ("source", "target")}
+    linked = schemas.columns(node=node, leader=node, turn=schemas.INTEGER)
     return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("end"))
+        edges.withColumns(turns)
+        .mapInArrow(_batch_leaders, linked)
         .groupBy("node")
-        .agg(F.min("end")["node"].alias("component"))
+        .agg(F.min_by("leader", "turn").alias("component"))
     )
 
 
+def _batch_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow chains of edges as far as each batch has them, which saves steps and shuffled rows."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["source"], batch["target"]])
+        turns = np.concatenate([batch["source_turn"], batch["target_turn"]])
+        order = np.argsort(turns)
+        # Numbered in order of turn, so that the lowest number of a group is its leader.
+        nodes = ends.take(order).dictionary_encode()
+        source, target = nodes.indices.to_numpy()[np.argsort(order)].reshape(2, -1)
+        leader = _lowest_linked(source, target, len(nodes.dictionary))
+        _, first_mention = np.unique(nodes.indices, return_index=True)
+        yield pa.record_batch(
+            {
+                "node": nodes.dictionary,
+                "leader": nodes.dictionary.take(leader),
+                "turn": turns[order][first_mention][leader],
+            }
+        )
+
+
+def _lowest_linked(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+    leader = np.arange(nodes)
+    while (leader[source] != leader[target]).any():
+        ends = leader[source], leader[target]
+        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     moved = lookup(rows, merges.toDF(column, "_merged"), [column], "left")

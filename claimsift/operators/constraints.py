@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from claimsift.operators.ranking import Order
-
-REFUSAL = "refusal"
+from claimsift.schemas import REFUSAL
 
 _LANE = "_lane"
 _FINAL_LANE = -1

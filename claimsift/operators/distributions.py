@@ -34,9 +34,14 @@ def ks_test(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("recent").alias("recent_count"),
         F.max(F.abs(gap)).alias("ks_statistic"),
     )
+    return with_p_value(statistics.where(F.col("ks_statistic").isNotNull()))
+
+
+def with_p_value(statistics: DataFrame) -> DataFrame:
+    """Add the asymptotic ``p_value`` of a ``ks_statistic`` and its two sample sizes."""
     n, m = F.col("baseline_count").cast("double"), F.col("recent_count")
-    p_value = kolmogorov_tail(F.col("ks_statistic") * F.sqrt(n * m / (n + m)))
-    return statistics.where(F.col("ks_statistic").isNotNull()).withColumn("p_value", p_value)
+    scaled_gap = F.col("ks_statistic") * F.sqrt(n * m / (n + m))
+    return statistics.withColumn("p_value", kolmogorov_tail(scaled_gap))
 
 
 def kolmogorov_tail(scaled_gap: Column) -> Column:

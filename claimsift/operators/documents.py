@@ -1,26 +1,49 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing.
+
+Spark's parsers stop after the first value and ignore what follows. Text is therefore parsed as the
+first item of a list whose second item is a seal that no sender can guess: the parser finds the seal
+in second place only if exactly one value stood before it.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from claimsift.operators.filters import with_costly_columns
+from claimsift import schemas
+from claimsift.operators.filters import computed_once
 
 DOCUMENT = "document"
 
+_SEAL = f"seal_{uuid4().hex}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def with_json_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``DOCUMENT``: the one JSON value in ``text``, or null if it holds less or more than that.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first item of a list whose second item is the text's own hash: the parser finds
-    that hash in second place only if nothing else stood in between.
+def with_json_object(rows: DataFrame, text: Column, keys: StructType) -> DataFrame:
+    """Add ``DOCUMENT``: the ``keys`` of the object in ``text``; null if it holds anything else.
 
-    Of a repeated key the last value counts. Spark offers that only as a session setting, which
+    Keys are declared as text or as VARIANT, both of which take a value of any type. Of a repeated
+    key the last value counts. Inside a VARIANT Spark offers that only as a session setting, which
     this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_sealed = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-    document = F.when(is_sealed, F.try_variant_get("_pair", "$[0]", "variant"))
-    return with_costly_columns(rows.withColumn("_pair", pair), {DOCUMENT: document}).drop("_pair")
+    item = schemas.extended(keys, **{_SEAL: schemas.FLAG})
+    envelope = schemas.columns(**{_SEAL: ArrayType(item)}, broken=schemas.TEXT)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    items = F.col("_envelope")[_SEAL]
+    is_whole = F.isnull("_envelope.broken") & F.get(items, 1)[_SEAL]
+    parsed = rows.withColumn("_envelope", F.from_json(sealed, envelope, _STRICT))
+    return parsed.withColumn(DOCUMENT, computed_once(F.when(is_whole, items[0]))).drop("_envelope")
+
+
+def is_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, of any type."""
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)

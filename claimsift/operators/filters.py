@@ -1,13 +1,11 @@
 """Filters that read as little as possible, and compute nothing twice."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.aggregates import as_rows
 from claimsift.functions.clock import Period
 from claimsift.schemas import DAY_COLUMNS
 
@@ -24,11 +22,11 @@ def during(rows: DataFrame, time_column: str, *periods: Period) -> DataFrame:
     return rows.where(reduce(or_, (period.covers(time_column) for period in periods)))
 
 
-def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are computed once per row, however they are filtered on later.
+def computed_once(value: Column) -> Column:
+    """``value`` for a new column that is computed once per row, however it is filtered on later.
 
     The optimizer pushes a filter below a projection by pasting in the projected expression, once
-    for every mention; a message would be parsed dozens of times. It cannot push through a
-    generator, so the columns are produced by one that yields a single row.
+    for every mention; a message would be parsed dozens of times. It leaves alone what depends on
+    the task, so the value is put behind such a condition that always holds.
     """
-    return rows.select("*", as_rows([columns]))
+    return F.when(F.spark_partition_id() >= 0, value)

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from claimsift import schemas
 from claimsift.functions.draws import uniform
@@ -30,7 +31,8 @@ from claimsift.sources.scratch import materialize
 
 REGION_POINTS = 50_000
 
-_MIN_REGIONS = 8
+# Regions are made smaller, down to this size, if that gives every core one.
+_MIN_REGION_POINTS = 1_000
 # Bounds the sample from which region borders are drawn; beyond it the regions grow instead.
 _MAX_REGIONS = 2**17
 _SAMPLE_PER_REGION = 32
@@ -59,27 +61,28 @@ def nearest_neighbours(
     point = F.array(*(F.col(name).cast("double") for name in features))
     points = rows.select(F.col(id_column).alias("id"), point.alias("point"))
     # One more than asked for is found throughout, as a row finds itself too.
-    candidates = materialize(top_per_group(points, ["point"], ["id"], count + 1))
-    search = _Search(_regions(candidates, count + 1, region_points), count + 1, reach)
+    wanted = count + 1
+    candidates = materialize(top_per_group(points, ["point"], ["id"], wanted))
+    search = _Search(_regions(candidates, wanted, region_points), wanted, reach)
 
     id_type, point_type = (candidates.schema[name].dataType for name in ("id", "point"))
-    placed = schemas.extended(candidates.schema, region=schemas.INTEGER)
-    probe = schemas.columns(region=schemas.INTEGER, point=point_type, radius=schemas.NUMBER)
-    find = schemas.columns(query=point_type, distance=schemas.NUMBER, id=id_type, point=point_type)
-    by_region = candidates.mapInArrow(search.place, placed).groupBy("region")
-    probes = by_region.applyInArrow(lambda region: search.probe(region), probe)
-    finds = (
-        probes.groupBy("region")
-        .cogroup(by_region)
-        .applyInArrow(lambda visitors, region: search.find(visitors, region), find)
+    placed = schemas.extended(candidates.schema, region=IntegerType())
+    probe = schemas.columns(region=IntegerType(), point=point_type, radius=schemas.NUMBER)
+    neighbour = schemas.columns(distance=schemas.NUMBER, id=id_type, point=point_type)
+    find = schemas.columns(point=point_type, found=ArrayType(neighbour))
+
+    def by_region(table: DataFrame) -> GroupedData:
+        return table.repartitionById(len(search.regions), "region").groupBy("region")
+
+    regions = by_region(candidates.mapInArrow(search.place, placed))
+    probes = by_region(regions.applyInArrow(lambda region: search.probe(region), probe))
+    finds = probes.cogroup(regions).applyInArrow(
+        lambda visitors, region: search.find(visitors, region), find
     )
-
-    best = top_per_group(finds, ["query"], ["distance", "id"], count + 1)
-    nearest = best.groupBy("query").agg(
-        F.sort_array(F.collect_list(F.struct("distance", "id", "point"))).alias("found")
-    )
-    others = F.filter("found", lambda neighbour: neighbour["id"] != F.col("id"))
-    return lookup(points, nearest.withColumnRenamed("query", "point"), ["point"]).select(
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
+    nearest = finds.groupBy("point").agg(merged.alias("found"))
+    others = F.filter("found", lambda found: found["id"] != F.col("id"))
+    return lookup(points, nearest, ["point"]).select(
         "id", "point", F.slice(others, 1, count).alias("neighbours")
     )
 
@@ -87,7 +90,9 @@ def nearest_neighbours(
 def _regions(candidates: DataFrame, wanted: int, region_points: int) -> Boxes:
     """Region borders from a bounded sample. They only balance the work; any would be correct."""
     total = candidates.count()
-    regions = min(max(total // region_points, _MIN_REGIONS), _MAX_REGIONS)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    size = min(region_points, max(total // cores, _MIN_REGION_POINTS))
+    regions = min(1 + total // size, _MAX_REGIONS)
     per_region = max(_SAMPLE_PER_REGION, 4 * wanted)
     drawn = uniform(0, "region borders", "point", RANK) * total < regions * per_region
     return Boxes.around(_points_of(candidates.where(drawn).select("point").toArrow()), per_region)
@@ -128,7 +133,8 @@ class _Search:
         distinct = np.flatnonzero(region[RANK].to_numpy() == 1)
         reaching, reached = self.regions.near(points[distinct], radii[distinct] * self.reach**2)
         row = distinct[reaching]
-        return pa.table({"region": reached, "point": region["point"].take(row), "radius": radii[row]})
+        visits = {"region": reached, "point": region["point"].take(row), "radius": radii[row]}
+        return pa.table(visits)
 
     def find(self, visitors: pa.Table, region: pa.Table) -> pa.Table:
         """The closest candidates of this region that lie inside each visiting point's radius."""
@@ -142,14 +148,14 @@ class _Search:
             inside = np.nonzero(distances <= radii[asking, None])
             finds.append((asking[inside[0]], distances[inside], members[block][best[inside]]))
         query, distance, found = map(np.concatenate, zip(*finds))
-        return pa.table(
-            {
-                "query": visitors["point"].take(query),
-                "distance": np.sqrt(distance),
-                "id": region["id"].take(found),
-                "point": region["point"].take(found),
-            }
-        )
+        order = np.lexsort((found, distance, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept = order[place < self.wanted]
+        neighbours = region.select(["id", "point"]).take(found[kept]).combine_chunks()
+        entries = neighbours.add_column(0, "distance", [np.sqrt(distance[kept])]).to_struct_array()
+        starts = np.searchsorted(query[kept], np.arange(len(visitors) + 1))
+        lists = pa.ListArray.from_arrays(starts, entries.combine_chunks())
+        return pa.table({"point": visitors["point"], "found": lists})
 
     def _blocks(self, points: np.ndarray) -> Boxes:
         return Boxes.around(points, max(_BLOCK_POINTS, 4 * self.wanted))

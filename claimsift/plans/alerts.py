@@ -9,12 +9,10 @@ from claimsift import schemas
 from claimsift.functions.clock import elapsed, instant, shifted
 from claimsift.functions.draws import stable_id
 from claimsift.functions.risk import FRAUD_THRESHOLD, review_queue, risk_level
-from claimsift.operators.constraints import Constraints, screen_inserts, split_refused
+from claimsift.operators.constraints import Constraints, screen_inserts
 from claimsift.operators.cumulative import exact_medians
 from claimsift.operators.joins import lookup
 from claimsift.operators.ranking import first_per_group
-from claimsift.sources.keyed_table import KeyedTable
-from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import padded
 
 SCORE_ALERT = "MODEL_SCORE"
@@ -58,41 +56,37 @@ def _as_open_alerts(rows: DataFrame, written_at: Column) -> DataFrame:
     return padded(alerts, schemas.ALERTS)
 
 
-def create_alerts(requests: DataFrame, alerts: KeyedTable, run_time: datetime) -> DataFrame:
-    """Insert the requested alerts and return the refused requests.
-
-    Stored alerts never change. Refused requests also go to the side table ``refused``.
-    """
+def screen_creations(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each request for a new alert, once, with the reason for refusing it if there is one."""
     wanted = requests.where(is_creation()).distinct()
-    screened = screen_inserts(wanted, alerts.keys(), ALERT_CONSTRAINTS, ["request_ts", "request_id"])
-    accepted, refused = split_refused(materialize(screened))
-    raised = accepted.withColumnRenamed("request_ts", "alert_timestamp")
-    alerts.upsert(_as_open_alerts(raised, instant(run_time)), refused=refused)
-    return refused
+    return screen_inserts(wanted, alerts, ALERT_CONSTRAINTS, ["request_ts", "request_id"])
 
 
-def merge_resolutions(requests: DataFrame, alerts: KeyedTable) -> DataFrame:
-    """Close alerts with their latest verdict, unless they changed since, and return stray verdicts.
+def requested_alerts(creations: DataFrame, now: datetime) -> DataFrame:
+    """The alerts that accepted requests ask for."""
+    raised = creations.withColumnRenamed("request_ts", "alert_timestamp")
+    return _as_open_alerts(raised, instant(now))
 
-    Verdicts that name no stored alert also go to the side table ``unmatched``.
-    """
-    stored = alerts.read()
-    verdicts = requests.where(is_verdict()).select(
-        "alert_id", "request_id", "request_ts", "investigator_id", "resolution"
-    )
+
+def closed_alerts(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The alerts whose latest verdict is newer than their last change, with it applied."""
     latest = first_per_group(verdicts, ["alert_id"], [F.desc("request_ts"), F.desc("request_id")])
+    findings = ("investigator_id", "resolution")
     decided = F.col("request_ts")
-    closed = (
-        stored.drop("investigator_id", "resolution")
-        .join(latest, "alert_id")
+    return (
+        alerts.drop(*findings)
+        .join(latest.select("alert_id", decided, *findings), "alert_id")
         .where(decided > F.col("last_updated"))
         .withColumns(
             {"investigated": F.lit(True), "resolution_timestamp": decided, "last_updated": decided}
         )
     )
-    unmatched = verdicts.join(alerts.keys(), "alert_id", "left_anti")
-    alerts.upsert(closed, unmatched=unmatched)
-    return unmatched
+
+
+def stray_verdicts(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The verdicts that name no stored alert, once each, with that as their refusal."""
+    strays = verdicts.join(alerts.select("alert_id"), "alert_id", "left_anti").distinct()
+    return strays.withColumn(schemas.REFUSAL, F.lit("alert_id is not stored"))
 
 
 def score_alert_id(cause: str) -> Column:
@@ -114,13 +108,11 @@ def score_alerts(scored: DataFrame, cause: str, raised_at: Column) -> DataFrame:
     return _as_open_alerts(frauds.withColumns(details), raised_at)
 
 
-def raise_missing_score_alerts(claims: DataFrame, alerts: KeyedTable, run_time: datetime) -> DataFrame:
-    """Give each claim scored as fraud a score alert unless it has had one; return those added."""
-    alerted = alerts.read().where(F.col("alert_type") == SCORE_ALERT).select("claim_id").distinct()
+def missing_score_alerts(claims: DataFrame, alerts: DataFrame, now: datetime) -> DataFrame:
+    """A score alert for each stored claim that is scored as fraud and has never had one."""
+    alerted = alerts.where(F.col("alert_type") == SCORE_ALERT).select("claim_id").distinct()
     scored = claims.select("claim_id", F.col("fraud_risk_score").alias("fraud_score"))
-    unalerted = scored.join(alerted, "claim_id", "left_anti")
-    alerts.upsert(score_alerts(unalerted, "claim_id", instant(run_time)))
-    return alerts.last_written()
+    return score_alerts(scored.join(alerted, "claim_id", "left_anti"), "claim_id", instant(now))
 
 
 def turnaround(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from claimsift.functions.clock import Period, as_utc, day_of, shifted, utc_day
 from claimsift.functions.features import FEATURES, flag_features, is_labelled_fraud
 from claimsift.operators.distributions import ks_estimate, ks_test, long_form
 from claimsift.operators.filters import during
+from claimsift.operators.sliding_ks import sliding_ks_tests
 from claimsift.sources.scratch import materialize
 
 # The two cohorts, as the days before now at which each starts and ends.
@@ -47,25 +48,18 @@ def cohorts(claims: DataFrame, now: datetime) -> DataFrame:
 def drift_tests(claims: DataFrame, now: datetime) -> DataFrame:
     """The exact Kolmogorov-Smirnov test of each feature between the two cohorts."""
     values = long_form(cohorts(claims, now).withColumns(flag_features()), ["is_recent"], FEATURES)
-    return _tested(values.withColumn("count", F.lit(1)), ["feature"])
-
-
-def _by_cohort(amount: str, baseline_name: str, recent_name: str) -> list[Column]:
-    recent = F.col("is_recent")
-    return [
-        F.zeroifnull(F.sum(F.when(in_cohort, F.col(amount)))).alias(name)
-        for in_cohort, name in ((~recent, baseline_name), (recent, recent_name))
-    ]
+    counts = values.groupBy("feature", "value").agg(
+        F.count_if(~F.col("is_recent")).alias("baseline"), F.count_if("is_recent").alias("recent")
+    )
+    return _judged(ks_test(counts, ["feature"]))
 
 
 def _has_enough_values() -> Column:
     return F.least("baseline_count", "recent_count") >= MIN_VALUES
 
 
-def _tested(values: DataFrame, keys: list[str]) -> DataFrame:
-    counts = values.groupBy(*keys, "value").agg(*_by_cohort("count", "baseline", "recent"))
-    tests = ks_test(counts, keys).where(_has_enough_values())
-    return tests.withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
+def _judged(tests: DataFrame) -> DataFrame:
+    return tests.where(_has_enough_values()).withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
 
 
 def drift_estimates(claims: DataFrame, now: datetime, max_error: float = 0.005) -> DataFrame:
@@ -87,9 +81,14 @@ def _claim_counts() -> list[Column]:
 
 
 def _cohort_sizes() -> list[Column]:
+    def total(amount: str, in_cohort: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(in_cohort, F.col(amount))))
+
+    recent = F.col("is_recent")
     return [
-        *_by_cohort("count", "baseline_rows", "recent_rows"),
-        *_by_cohort("frauds", "old_fraud_cases", "new_fraud_cases"),
+        total("count", ~recent).alias("baseline_rows"),
+        total("count", recent).alias("recent_rows"),
+        total("frauds", recent).alias("new_fraud_cases"),
     ]
 
 
@@ -114,35 +113,40 @@ def _decided(days: DataFrame) -> DataFrame:
 def decisions_for_every_day(claims: DataFrame, run_time: timedelta = DAILY_RUN_TIME) -> DataFrame:
     """The ``decision`` as it would have been at ``run_time`` of each day that has claims.
 
-    All claims between two runs belong to the same cohorts. They are counted by that interval first,
-    and only the counts are handed to the runs that see them; no day is computed on its own.
+    Time is counted in moments, two to a day: an even one for the very instant of a run, and an odd
+    one for the stretch up to the next. All claims of a moment belong to the same cohorts, so they
+    are counted by moment first, and no day is computed on its own.
     """
-    interval = {
-        "run_before": utc_day(shifted(_PROCESSED, -run_time)),
-        "run_after": utc_day(shifted(_PROCESSED, timedelta(days=1, microseconds=-1) - run_time)),
-    }
-    dated = claims.where(F.col(_PROCESSED).isNotNull()).withColumns({**interval, **flag_features()})
-    counts = materialize(dated.groupBy(*interval, utc_day(_PROCESSED).alias("day")).agg(*_claim_counts()))
-    runs = counts.select(F.col("day").alias("run_date")).distinct()
+    run_before = utc_day(shifted(_PROCESSED, -run_time))
+    run_after = utc_day(shifted(_PROCESSED, timedelta(days=1, microseconds=-1) - run_time))
+    dated = claims.where(F.col(_PROCESSED).isNotNull()).withColumns(
+        {"moment": F.unix_date(run_before) + F.unix_date(run_after), **flag_features()}
+    )
+    counts = materialize(
+        dated.groupBy("moment", utc_day(_PROCESSED).alias("day")).agg(*_claim_counts())
+    )
+    runs = counts.select(F.col("day").alias("run_date"), (2 * F.unix_date("day")).alias("moment"))
+    runs = runs.distinct()
     sizes = _for_each_run(counts).groupBy("run_date").agg(*_cohort_sizes())
 
-    values = long_form(dated, interval, FEATURES).groupBy(*interval, "feature", "value").count()
-    # There is one run per calendar day, which bounds the broadcast.
-    seen = _for_each_run(values).join(F.broadcast(runs), "run_date", "left_semi")
-    drift = _tested(seen, ["run_date", "feature"]).groupBy("run_date").agg(F.count_if("drifted").alias("drifted"))
-    return _decided(runs.join(sizes, "run_date", "left").join(drift, "run_date", "left").fillna(0))
+    tests = sliding_ks_tests(
+        long_form(dated, ["moment"], FEATURES).groupBy("moment", "feature", "value").count(),
+        [run.moment for run in runs.collect()],
+        *((2 * start, 2 * end) for start, end in (BASELINE_DAYS, RECENT_DAYS)),
+    )
+    drift = _judged(tests).groupBy("moment").agg(F.count_if("drifted").alias("drifted"))
+    return _decided(runs.join(sizes, "run_date", "left").join(drift, "moment", "left").fillna(0))
 
 
-def _for_each_run(intervals: DataFrame) -> DataFrame:
-    """Repeat each row for every ``run_date`` and cohort that takes in its interval."""
+def _for_each_run(moments: DataFrame) -> DataFrame:
+    """Repeat each row for every ``run_date`` and cohort that takes in its moment."""
+    day = F.col("moment") / 2
     spans = (
-        {
-            "is_recent": is_recent,
-            "runs": F.sequence(F.date_add("run_after", end), F.date_add("run_before", start)),
-        }
+        {"is_recent": is_recent, "days": F.sequence(F.ceil(day) + end, F.floor(day) + start)}
         for is_recent, (start, end) in ((False, BASELINE_DAYS), (True, RECENT_DAYS))
     )
-    return intervals.select("*", as_rows(spans)).withColumn("run_date", F.explode("runs"))
+    repeated = moments.select("*", as_rows(spans)).withColumn("run_day", F.explode("days"))
+    return repeated.withColumn("run_date", F.date_from_unix_date(F.col("run_day").cast("int")))
 
 
 def data_gate(claims: DataFrame, now: datetime) -> DataFrame:

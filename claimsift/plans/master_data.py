@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimsift.functions.aggregates import latest_first
 from claimsift.functions.clock import instant
 from claimsift.operators.ranking import RANK, top_rows
-from claimsift.sources.keyed_table import KeyedTable
 
 # Mean scores that differ only beyond this decimal tie, as that is down to the order of summation.
 _SCORE_DECIMALS = 9
@@ -29,16 +28,16 @@ def _of_latest_claim(value: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), recency))
 
 
-def _last_updated(run_time: datetime) -> Column:
+def _last_updated(now: datetime) -> Column:
     has_claims = F.col("total_claims").isNotNull()
-    return F.when(has_claims, instant(run_time)).otherwise(F.col("last_updated"))
+    return F.when(has_claims, instant(now)).otherwise(F.col("last_updated"))
 
 
-def refresh_providers(providers: KeyedTable, claims: DataFrame, run_time: datetime) -> None:
-    """Set every provider's totals from ``claims``, and add providers that only appear there."""
+def providers_with_totals(providers: DataFrame, claims: DataFrame, now: datetime) -> DataFrame:
+    """Every provider with its totals from ``claims``, including those that only appear there."""
     billing = _of_latest_claim(F.struct("billing_npi", "provider_region")).alias("billing")
     totals = claims.groupBy("provider_id").agg(*provider_measures(), billing)
-    listed = providers.read().drop("total_claims", "flagged_claims", "risk_score")
+    listed = providers.drop("total_claims", "flagged_claims", "risk_score")
     is_new = F.isnull("is_listed")
     merged = listed.withColumn("is_listed", F.lit(True)).join(totals, "provider_id", "full")
     updates = {
@@ -46,13 +45,13 @@ def refresh_providers(providers: KeyedTable, claims: DataFrame, run_time: dateti
         "region": F.when(is_new, F.col("billing.provider_region")).otherwise(F.col("region")),
         "total_claims": F.zeroifnull("total_claims"),
         "flagged_claims": F.zeroifnull("flagged_claims"),
-        "last_updated": _last_updated(run_time),
+        "last_updated": _last_updated(now),
     }
-    providers.replace(merged.withColumns(updates))
+    return merged.withColumns(updates)
 
 
-def refresh_patients(patients: KeyedTable, claims: DataFrame, run_time: datetime) -> None:
-    """Set every patient's totals, age and gender from ``claims``, and add unlisted patients."""
+def patients_with_totals(patients: DataFrame, claims: DataFrame, now: datetime) -> DataFrame:
+    """Every patient with totals, age and gender from ``claims``, including unlisted patients."""
     sums = {
         "total_claims": F.count("*"),
         "total_claim_amount": F.sum("claim_amount"),
@@ -66,10 +65,9 @@ def refresh_patients(patients: KeyedTable, claims: DataFrame, run_time: datetime
     updates = {
         **{name: F.zeroifnull(name) for name in sums},
         **{name: F.coalesce(f"latest_{name}", name) for name in traits},
-        "last_updated": _last_updated(run_time),
+        "last_updated": _last_updated(now),
     }
-    merged = patients.read().drop(*sums).join(totals, "patient_id", "full")
-    patients.replace(merged.withColumns(updates))
+    return patients.drop(*sums).join(totals, "patient_id", "full").withColumns(updates)
 
 
 def riskiest_providers(claims: DataFrame, providers: DataFrame, limit: int = 100) -> DataFrame:

@@ -5,16 +5,17 @@ Every step works row by row in the JVM, without a shuffle, on a batch or a strea
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsift import schemas
-from claimsift.functions.clock import days_between
-from claimsift.functions.json_values import JSON_TYPES, JsonField, has_type, members, opens_object
+from claimsift.functions.clock import iso_instant
+from claimsift.functions.json_values import JsonValue
 from claimsift.functions.risk import FRAUD_THRESHOLD, rule_score
 from claimsift.functions.text import ABSENT_STAND_IN, NULL_STAND_IN, number_text, readable_text
-from claimsift.operators.documents import DOCUMENT, with_json_document
-from claimsift.operators.filters import with_costly_columns
-from claimsift.schemas import LABEL
-from claimsift.sources.scratch import materialize
+from claimsift.operators.documents import DOCUMENT, is_json_value, with_json_object
+from claimsift.operators.filters import computed_once
+from claimsift.plans.claims import with_dates
+from claimsift.schemas import CODE_LISTS, LABEL
 
 # The keys that every message must have, in the order in which missing ones are reported.
 REQUIRED_KEYS = (
@@ -35,8 +36,15 @@ UNKNOWN_CLAIM_ID = "UNKNOWN"
 VALID = "valid"
 
 _ID_KEYS = ("claim_id", "patient_id", "provider_id")
-_SENT_COLUMNS = [schemas.CLAIMS[name] for name in schemas.INCOMING_CLAIMS.names]
-_CODE_LISTS = [column.name for column in _SENT_COLUMNS if column.dataType == schemas.CODES]
+_OPTIONAL_INTEGERS = ("patient_age", LABEL)
+# Of these values the JSON type matters. All others are taken as text, which is much cheaper.
+_TYPED_KEYS = ("claim_amount", *_OPTIONAL_INTEGERS, *CODE_LISTS)
+_CLAIM_KEYS = schemas.columns(
+    **{
+        key: schemas.ANY_JSON if key in _TYPED_KEYS else schemas.TEXT
+        for key in schemas.INCOMING_CLAIMS.names
+    }
+)
 _PARSE_ERRORS = {
     "bad_encoding": "The message is not valid UTF-8",
     "bad_json": "The message is not exactly one JSON value",
@@ -44,21 +52,21 @@ _PARSE_ERRORS = {
 }
 
 
-def _field(key: str) -> JsonField:
-    return JsonField(DOCUMENT, key)
+def payload_text() -> Column:
+    """A message's bytes as text."""
+    return F.col("payload").cast("string")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the parsed ``payload`` and ``parse_status``: ok, bad_encoding, bad_json or not_object."""
-    text = F.col("_text")
+def parse_messages(messages: DataFrame, keys: StructType = _CLAIM_KEYS) -> DataFrame:
+    """Add the payload's ``keys`` and ``parse_status``: ok, bad_encoding, bad_json or not_object."""
     status = (
-        F.when(text.isNull(), "bad_encoding")
-        .when(F.isnull(DOCUMENT), "bad_json")
-        .when(~opens_object(text), "not_object")
-        .otherwise("ok")
+        F.when(F.col(DOCUMENT).isNotNull(), "ok")
+        .when(~F.is_valid_utf8(payload_text()), "bad_encoding")
+        .when(is_json_value(payload_text()), "not_object")
+        .otherwise("bad_json")
     )
-    decoded = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
-    return with_json_document(decoded, text).withColumn("parse_status", status).drop("_text")
+    parsed = with_json_object(messages, F.try_validate_utf8(payload_text()), keys)
+    return parsed.withColumn("parse_status", status)
 
 
 def is_readable() -> Column:
@@ -66,43 +74,81 @@ def is_readable() -> Column:
     return F.col("parse_status") == "ok"
 
 
+def unreadable_text() -> Column:
+    """What can be shown of a parsed message that is not readable; null for one that is."""
+    return F.when(~is_readable(), readable_text(F.col("payload")))
+
+
+def sent_value(key: str) -> JsonValue:
+    """A number or code list of a parsed message, as it was sent."""
+    return JsonValue(F.col(f"{DOCUMENT}.{key}"))
+
+
+def read_claims(messages: DataFrame) -> DataFrame:
+    """Parse the messages and add the columns of an incoming claim; null where they can't be read."""
+    claim = {
+        column.name: sent_value(column.name).read_as(column.dataType)
+        if column.name in _TYPED_KEYS
+        else F.col(f"{DOCUMENT}.{column.name}")
+        for column in schemas.INCOMING_CLAIMS
+    }
+    claim["ingest_ts"] = iso_instant(claim["ingest_ts"])
+    return parse_messages(messages).withColumns(claim)
+
+
 def check_messages(messages: DataFrame, *, curating: bool = False) -> DataFrame:
-    """Parse the messages and add a ``verdict``: ``VALID``, or the first check that fails.
+    """Read the claims and add a ``verdict``: ``VALID``, or the first check that fails.
 
     The ingest only asks whether keys are there, so it takes a null id and rejects a null age or
     label as unreadable. When ``curating``, nulls mean what they say: a null id is rejected, and a
-    null age or label is as good as an absent one. Only rejected messages keep their payload.
+    null age or label is as good as an absent one. Only rejected messages keep what was sent.
     """
+    amount, age = sent_value("claim_amount"), sent_value("patient_age")
+    read = read_claims(messages).withColumns(
+        {"absent_keys": _absent_keys(), "sent_as_text": amount.is_a("string") | age.is_a("string")}
+    )
+    checked = read.withColumn("verdict", computed_once(_verdict(curating)))
+    evidence = {name: F.when(~is_valid(), F.col(name)) for name in ("payload", DOCUMENT)}
+    return checked.withColumns(evidence)
 
-    def unreadable_integer(key: str) -> Column:
-        field = _field(key)
-        given = field.text().isNotNull() if curating else ~field.is_absent()
-        return given & ~field.is_integer()
-
-    age, label = _field("patient_age"), _field(LABEL)
-    failures = {
-        "malformed": ~is_readable(),
-        "missing_fields": F.col("_missing") != "",
-        "amount_unreadable": F.isnull("_amount"),
-        "amount_out_of_range": ~F.col("_amount").between(*AMOUNT_RANGE),
-        "age_unreadable": unreadable_integer("patient_age"),
-        "age_out_of_range": ~age.integer().between(*AGE_RANGE).eqNullSafe(True) & age.is_integer(),
-        "label_unreadable": F.isnull(label.integer()) & (unreadable_integer(LABEL) | label.is_integer()),
-    }
-    if curating:
-        failures["null_id"] = F.greatest(*(_field(key).is_null() for key in _ID_KEYS))
-    verdict = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()), F.lit(VALID))
-    absent_keys = F.concat_ws(",", *(F.when(_field(key).is_absent(), key) for key in REQUIRED_KEYS))
 
-    read = parse_messages(messages).withColumns(
-        {"_missing": absent_keys, "_amount": _field("claim_amount").number()}
+def _absent_keys() -> Column:
+    """Null text looks like absent text, so messages that have any are searched for their keys."""
+    keys = [key for key in _CLAIM_KEYS.names if key not in _OPTIONAL_INTEGERS]
+    has_gaps = F.greatest(*(F.isnull(f"{DOCUMENT}.{key}") for key in keys))
+    absent = F.array_except(F.lit(keys), F.json_object_keys(payload_text()))
+    return F.when(is_readable() & has_gaps, absent).otherwise(F.array())
+
+
+def _is_absent(key: str) -> Column:
+    return F.array_contains("absent_keys", key)
+
+
+def missing_keys() -> Column:
+    """Those of the ``REQUIRED_KEYS`` that a checked message lacks."""
+    return F.array_intersect(F.lit(list(REQUIRED_KEYS)), "absent_keys")
+
+
+def _verdict(curating: bool) -> Column:
+    def unreadable(key: str) -> Column:
+        given = ~sent_value(key).is_absent()
+        if curating:
+            given &= ~sent_value(key).is_a("null")
+        return F.isnull(key) & given
+
+    age_overflows = F.isnull("patient_age") & sent_value("patient_age").is_integer()
+    verdict = (
+        F.when(~is_readable(), "malformed")
+        .when(F.array_size(missing_keys()) > 0, "missing_fields")
+        .when(F.isnull("claim_amount"), "amount_unreadable")
+        .when(~F.col("claim_amount").between(*AMOUNT_RANGE), "amount_out_of_range")
+        .when(~F.col("patient_age").between(*AGE_RANGE) | age_overflows, "age_out_of_range")
+        .when(unreadable("patient_age"), "age_unreadable")
+        .when(unreadable(LABEL), "label_unreadable")
     )
-    evidence = {
-        "missing_fields": F.when(F.col("verdict") == "missing_fields", F.split("_missing", ",")),
-        "payload": F.when(~is_valid(), F.col("payload")),
-    }
-    checked = with_costly_columns(read, {"verdict": verdict})
-    return checked.withColumns(evidence).drop("_missing", "_amount")
+    if curating:
+        verdict = verdict.when(F.greatest(*map(F.isnull, _ID_KEYS)), "null_id")
+    return verdict.otherwise(VALID)
 
 
 def is_valid() -> Column:
@@ -111,24 +157,25 @@ def is_valid() -> Column:
 
 
 def with_ingested_columns(checked: DataFrame) -> DataFrame:
-    """Add the claim columns as the ingest stores them. They mean something for valid messages only.
+    """Make the claim columns what the ingest stores. They mean something for valid messages only.
 
     Missing values get stand-ins: 'None' for null text, and '', 0 or an empty list for absent keys.
     A claim is ``scored`` only if both dates are readable and amount and age were sent as numbers;
     otherwise its score is 0.
     """
-    sent_as_text = _field("claim_amount").is_a("string") | _field("patient_age").is_a("string")
-    stand_ins = {name: F.zeroifnull(name) for name in ("patient_age", LABEL)}
-    for name in _CODE_LISTS:
-        stand_ins[name] = _field(name).unless_absent(F.col(name), F.array())
-    for name in (column.name for column in _SENT_COLUMNS if column.dataType == schemas.TEXT):
-        text = _field(name).unless_absent(F.col(name), ABSENT_STAND_IN)
-        stand_ins[name] = F.coalesce(text, F.lit(NULL_STAND_IN))
-    typed = _with_sent_columns(checked).withColumn(
-        "scored", F.col("days_to_submission").isNotNull() & ~sent_as_text
-    )
-    score = F.when(F.col("scored"), _label_or_rule_score()).otherwise(0.0)
-    return _with_score(typed, score).withColumns(stand_ins)
+    stand_ins = {
+        **{name: F.lit(0) for name in _OPTIONAL_INTEGERS},
+        **{name: F.when(_is_absent(name), F.array()) for name in CODE_LISTS},
+        **{
+            column.name: F.when(_is_absent(column.name), ABSENT_STAND_IN).otherwise(NULL_STAND_IN)
+            for column in schemas.CLAIMS
+            if column.dataType == schemas.TEXT
+        },
+    }
+    scored = F.col("days_to_submission").isNotNull() & ~F.col("sent_as_text")
+    claims = _enriched(checked, F.when(scored, _label_or_rule_score()).otherwise(0.0))
+    filled = {name: F.coalesce(name, stand_in) for name, stand_in in stand_ins.items()}
+    return claims.withColumns({"scored": scored, **filled})
 
 
 def ingested_claims(checked: DataFrame) -> DataFrame:
@@ -139,122 +186,55 @@ def ingested_claims(checked: DataFrame) -> DataFrame:
 
 def clean_claims(checked: DataFrame) -> DataFrame:
     """The valid messages as claims without stand-ins, all scored, with their ``message_id``."""
-    claims = _with_score(_with_sent_columns(checked.where(is_valid())), _label_or_rule_score())
-    lists = {name: F.coalesce(name, F.array()) for name in _CODE_LISTS}
+    claims = _enriched(checked.where(is_valid()), _label_or_rule_score())
+    lists = {name: F.coalesce(name, F.array()) for name in CODE_LISTS}
     return claims.withColumns(lists).select("message_id", *schemas.CLAIMS.names)
 
 
-def _with_sent_columns(checked: DataFrame) -> DataFrame:
-    sent = {column.name: _field(column.name).read_as(column.dataType) for column in _SENT_COLUMNS}
-    derived = {
-        "processing_timestamp": F.col("publish_time"),
-        "days_to_submission": days_between(F.col("service_date"), F.col("submission_date")),
-    }
-    return checked.withColumns(sent).withColumns(derived)
-
-
 def _label_or_rule_score() -> Column:
     return F.when(F.isnull(LABEL), rule_score()).otherwise(F.least(LABEL, F.lit(1)).cast("double"))
 
 
-def _with_score(claims: DataFrame, score: Column) -> DataFrame:
-    flag = FRAUD_THRESHOLD.passed_by(F.col("fraud_risk_score"))
-    return claims.withColumn("fraud_risk_score", score).withColumn("high_risk_flag", flag)
+def _enriched(checked: DataFrame, score: Column) -> DataFrame:
+    return (
+        with_dates(checked)
+        .withColumns({"processing_timestamp": F.col("publish_time"), "fraud_risk_score": score})
+        .withColumn("high_risk_flag", FRAUD_THRESHOLD.passed_by(F.col("fraud_risk_score")))
+    )
 
 
 def error_rows(checked: DataFrame) -> DataFrame:
     """The rejected messages, unreadable and invalid alike, as rows of the error table."""
-    verdict, payload = F.col("verdict"), F.col("payload")
     return checked.where(~is_valid()).select(
-        _reported_claim_id().alias("claim_id"),
+        reported_claim_id().alias("claim_id"),
         _error_text().alias("error"),
         F.col("publish_time").alias("error_timestamp"),
-        F.when(verdict == "missing_fields", payload.cast("string")).alias("raw_claim"),
-        F.when(verdict == "malformed", readable_text(payload)).alias("raw_message"),
+        F.when(F.col("verdict") == "missing_fields", payload_text()).alias("raw_claim"),
+        unreadable_text().alias("raw_message"),
     )
 
 
-def _reported_claim_id() -> Column:
-    claim_id = _field("claim_id")
-    text = claim_id.unless_absent(claim_id.text(), UNKNOWN_CLAIM_ID)
-    return F.when(F.col("verdict") != "malformed", text)
+def reported_claim_id() -> Column:
+    """The id under which a checked message is reported."""
+    return F.when(_is_absent("claim_id"), UNKNOWN_CLAIM_ID).otherwise(F.col("claim_id"))
 
 
 def _error_text() -> Column:
     def unreadable(key: str) -> Column:
-        return F.format_string(f"Unreadable {key}: %s", _field(key).text())
+        return F.format_string(f"Unreadable {key}: %s", sent_value(key).text())
 
-    amount, age = _field("claim_amount"), _field("patient_age")
     parse_errors = (F.when(F.col("parse_status") == s, text) for s, text in _PARSE_ERRORS.items())
-    missing_keys = F.array_join("missing_fields", "', '")
-    age_read = F.coalesce(age.integer().cast("string"), F.trim(age.text()))
+    missing = F.array_join(missing_keys(), "', '")
+    amount = number_text(F.col("claim_amount"))
+    age = F.coalesce(F.col("patient_age").cast("string"), F.trim(sent_value("patient_age").text()))
     texts = {
         "malformed": F.coalesce(*parse_errors),
-        "missing_fields": F.format_string("Missing required fields: ['%s']", missing_keys),
+        "missing_fields": F.format_string("Missing required fields: ['%s']", missing),
         "amount_unreadable": unreadable("claim_amount"),
-        "amount_out_of_range": F.format_string("Invalid claim_amount: %s", number_text(amount.number())),
+        "amount_out_of_range": F.format_string("Invalid claim_amount: %s", amount),
         "age_unreadable": unreadable("patient_age"),
-        "age_out_of_range": F.format_string("Invalid patient_age: %s", age_read),
+        "age_out_of_range": F.format_string("Invalid patient_age: %s", age),
         "label_unreadable": unreadable(LABEL),
         "null_id": F.lit(f"None of {', '.join(_ID_KEYS)} may be null"),
     }
     return F.coalesce(*(F.when(F.col("verdict") == name, text) for name, text in texts.items()))
-
-
-# Deliveries of one message are equal, and so are their results. The reports below drop repeats from
-# the narrow results, which keeps the payloads out of the shuffle.
-
-
-def parse_report(messages: DataFrame) -> DataFrame:
-    """Per message: whether it is readable, and its keys if so, else its text."""
-    report = parse_messages(messages).select(
-        "message_id",
-        "parse_status",
-        F.when(is_readable(), F.sort_array(F.map_keys(members(DOCUMENT)))).alias("field_names"),
-        F.when(~is_readable(), readable_text(F.col("payload"))).alias("raw_message"),
-    )
-    return report.distinct()
-
-
-def verdict_report(messages: DataFrame) -> DataFrame:
-    """Per message: its claim id, the ingest's verdict and any missing keys."""
-    report = check_messages(messages).select(
-        "message_id", _reported_claim_id().alias("claim_id"), "verdict", "missing_fields"
-    )
-    return report.distinct()
-
-
-def enrichment_report(messages: DataFrame) -> DataFrame:
-    """Per valid message: the submission delay, risk score and flag that the ingest adds."""
-    report = ingested_claims(check_messages(messages)).select(
-        "message_id", "days_to_submission", "scored", "fraud_risk_score", "high_risk_flag"
-    )
-    return report.distinct()
-
-
-def field_profile(messages: DataFrame) -> DataFrame:
-    """Per top-level key: in how many readable messages it is absent, and of each JSON type.
-
-    Most messages have the same keys and types, so they are counted by that shape before the shapes
-    are taken apart.
-    """
-
-    def json_type(_: Column, value: Column) -> Column:
-        return F.coalesce(*(F.when(has_type(value, name), name) for name in JSON_TYPES))
-
-    shape = F.map_entries(F.transform_values(members(DOCUMENT), json_type))
-    readable = parse_messages(messages).where(is_readable())
-    shapes = materialize(
-        readable.select("message_id", shape.alias("shape")).distinct().groupBy("shape").count()
-    )
-    by_type = {
-        f"{name}_count": F.sum(F.when(F.col("value") == name, F.col("count")).otherwise(0))
-        for name in JSON_TYPES
-    }
-    absent = shapes.select(F.sum("count")).scalar() - F.col("present")
-    return (
-        shapes.select("count", F.inline("shape"))
-        .groupBy(F.col("key").alias("field_name"))
-        .agg(F.sum("count").alias("present"), *(n.alias(name) for name, n in by_type.items()))
-        .select("field_name", absent.alias("absent_count"), *by_type)
-    )

@@ -1,6 +1,5 @@
 """Monitoring the warehouse: is data arriving, how fast, and how much of it is broken?"""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +17,6 @@ from claimsift.plans.messages import UNKNOWN_CLAIM_ID
 from claimsift.schemas import LABEL
 from claimsift.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A day with fewer claims, or a higher percentage of errors, draws a warning.
 LOW_VOLUME = 10
 MAX_ERROR_RATE_PCT = 5
@@ -34,19 +31,14 @@ _PROCESSED = "processing_timestamp"
 _DAILY_COUNTS = ("claim_count", "error_count", "high_risk_count")
 
 
-def run_daily_checks(claims: DataFrame, errors: DataFrame, now: datetime) -> DataFrame:
-    """Check today's volume and error rate. Findings are logged as warnings and fail nothing."""
+def checks_for_today(claims: DataFrame, errors: DataFrame, now: datetime) -> DataFrame:
+    """One row with today's volume, error rate and high-risk claims, even without any data."""
     today = Period.today(now)
-    counts = _daily_counts(during(claims, _PROCESSED, today), during(errors, "error_timestamp", today))
+    counts = _daily_counts(
+        during(claims, _PROCESSED, today), during(errors, "error_timestamp", today)
+    )
     one_row = counts.agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
-    report = materialize(_judged(one_row.withColumn("report_date", day_of(now))))
-    day = report.first()
-    log.info("%s: %d high-risk and %d normal claims", day.report_date, day.high_risk_count, day.normal_count)
-    if day.volume_status != "OK":
-        log.warning("%s: volume is %s, %d claims", day.report_date, day.volume_status, day.claim_count)
-    if day.error_warning:
-        log.warning("%s: %.2f%% of messages were rejected", day.report_date, day.error_rate_pct)
-    return report
+    return _judged(one_row.withColumn("report_date", day_of(now)))
 
 
 def checks_for_every_day(claims: DataFrame, errors: DataFrame) -> DataFrame:

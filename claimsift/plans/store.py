@@ -1,4 +1,4 @@
-"""Jobs that write to the operational store, and checks of what it holds."""
+"""What the operational store accepts, and checks of what it holds."""
 
 from datetime import datetime
 from functools import reduce
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from claimsift import schemas
 from claimsift.functions.aggregates import as_rows, latest_first, lowest_first
 from claimsift.functions.clock import instant
-from claimsift.operators.constraints import REFUSAL, Constraints, screen_inserts, split_refused
+from claimsift.operators.constraints import Constraints, screen_inserts, split_refused
 from claimsift.plans.claims import as_unscored, with_dates
-from claimsift.sources.claim_store import ClaimStore, StoreTables
-from claimsift.sources.scratch import materialize
+from claimsift.sources.claim_store import StoreTables
 
 # What the store demands of a claim. Lengths are in characters.
 CLAIM_CONSTRAINTS = Constraints(
@@ -33,30 +32,25 @@ CLAIM_CONSTRAINTS = Constraints(
 )
 
 
-def insert_claims(incoming: DataFrame, store: ClaimStore, run_time: datetime) -> DataFrame:
-    """Add the new claims with their codes, all or nothing, and return the refused rows.
+def screen_claims(incoming: DataFrame, store_claims: DataFrame) -> DataFrame:
+    """Each incoming row with the reason for refusing it, if there is one."""
+    preference = [F.asc_nulls_last("ingest_ts"), F.asc("claim_amount")]
+    return screen_inserts(incoming, store_claims, CLAIM_CONSTRAINTS, preference)
 
-    Stored claims never change. Refused rows also go to the store's side table ``refused``.
-    """
-    accepted, refused = split_refused(materialize(_screened(incoming, store.read().claims)))
-    claims = as_unscored(with_dates(accepted)).withColumn("last_updated", instant(run_time))
-    store.add(claims, refused=refused)
-    return refused
+
+def new_store_rows(accepted: DataFrame, now: datetime) -> DataFrame:
+    """Accepted incoming claims as the store holds them, still with their code lists."""
+    return as_unscored(with_dates(accepted)).withColumn("last_updated", instant(now))
 
 
 def refusal_counts(incoming: DataFrame, store_claims: DataFrame) -> DataFrame:
-    """For each reason, the rows that ``insert_claims`` would refuse and one of their ids."""
-    _, refused = split_refused(_screened(incoming, store_claims))
-    return refused.groupBy(REFUSAL).agg(
+    """For each reason, the incoming rows that the store would refuse and one of their ids."""
+    _, refused = split_refused(screen_claims(incoming, store_claims))
+    return refused.groupBy(schemas.REFUSAL).agg(
         F.count("*").alias("row_count"), F.min("claim_id").alias("example_claim_id")
     )
 
 
-def _screened(incoming: DataFrame, store_claims: DataFrame) -> DataFrame:
-    preference = [F.asc_nulls_last("ingest_ts"), F.asc("claim_amount")]
-    return screen_inserts(incoming, store_claims, CLAIM_CONSTRAINTS, preference)
-
-
 def _all_codes(store: StoreTables) -> DataFrame:
     """Both code tables as one, so that one shuffle serves both and they are never paired."""
     tables = (

@@ -1,6 +1,6 @@
 """Every job and report as a function of a session and a data folder.
 
-The folder holds the tables listed in ``claimsift.sources.tables.TABLES`` and is only read. A job
+The folder holds the tables listed in ``claimsift.sources.catalog.TABLES`` and is only read. A job
 that changes tables works on a copy in a new folder under ``spark.checkpoint.dir``, and returns what
-it wrote there. To run a job on tables of your choice, call it directly or use the command line.
+it wrote there. To run a job on tables of your choice, see ``claimsift.jobs``.
 """

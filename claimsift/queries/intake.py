@@ -5,64 +5,64 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.plans import claims, landing, messages, warehouse
+from claimsift.jobs import feeds, warehouse
+from claimsift.plans import claims, message_reports
+from claimsift.plans.history import ARRIVAL_ORDER
 from claimsift.queries.defaults import RUN_TIME
+from claimsift.schemas import CLAIMS
+from claimsift.sources.catalog import read_table, table_path
 from claimsift.sources.claim_store import code_rows
-from claimsift.sources.day_table import claims_table, errors_table
-from claimsift.sources.feeds import publish
+from claimsift.sources.day_table import claims_table
 from claimsift.sources.scratch import new_folder
 from claimsift.sources.synthetic import ClaimGenerator
-from claimsift.sources.tables import read_table
-from claimsift.sources.versions import VersionedFolder
 
 
 def parse_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which messages are readable, with their keys, and the text of those that are not."""
-    return messages.parse_report(read_table(spark, data_dir, "claim_messages"))
+    return message_reports.parse_report(read_table(spark, data_dir, "claim_messages"))
 
 
 def validate_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's verdict: valid, or the first check that it fails."""
-    return messages.verdict_report(read_table(spark, data_dir, "claim_messages"))
+    return message_reports.verdict_report(read_table(spark, data_dir, "claim_messages"))
 
 
 def enrich_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay, risk score and flag that the ingest gives each valid message."""
-    return messages.enrichment_report(read_table(spark, data_dir, "claim_messages"))
+    return message_reports.enrichment_report(read_table(spark, data_dir, "claim_messages"))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each message key is absent or of each JSON type, to spot senders going astray."""
-    return messages.field_profile(read_table(spark, data_dir, "claim_messages"))
+    return message_reports.field_profile(read_table(spark, data_dir, "claim_messages"))
 
 
 def curate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean claims table rebuilt from the raw messages, one row per claim."""
-    target = VersionedFolder(spark, new_folder(spark, "curated"))
-    return warehouse.curate(read_table(spark, data_dir, "claim_messages"), target)
+    messages = table_path(data_dir, "claim_messages")
+    return warehouse.curate(spark, messages, new_folder(spark, "curated")).select(*CLAIMS.names)
 
 
 def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the messages as hourly files, load those, and account for every line by hour."""
-    folder = new_folder(spark, "landing")
-    landing.land_messages(read_table(spark, data_dir, "claim_messages"), f"{folder}/raw")
-    target = VersionedFolder(spark, f"{folder}/loaded")
-    return landing.load_landing_folder(spark, f"{folder}/raw", target).summary()
+    """Archive the messages as hourly files, load those, and account for every line by hour."""
+    landing = new_folder(spark, "landing")
+    feeds.land_messages(spark, table_path(data_dir, "claim_messages"), landing)
+    return feeds.load_landing(spark, landing, new_folder(spark, "loaded"))
 
 
 def publish_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the incoming claims as JSON lines, and read the published messages back."""
-    folder = new_folder(spark, "published")
-    publish(claims.as_messages(read_table(spark, data_dir, "incoming_claims")), folder)
+    feed = new_folder(spark, "feed")
+    feeds.publish_claims(spark, table_path(data_dir, "incoming_claims"), feed)
     claim_id = F.from_json("value", "claim_id string")["claim_id"]
-    return spark.read.text(folder).select(claim_id.alias("claim_id"), F.col("value").alias("message"))
+    return spark.read.text(feed).select(claim_id.alias("claim_id"), F.col("value").alias("message"))
 
 
 def generate_synthetic_claims(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:
     """A made-up labelled claim in place of each stored one: test traffic without member data."""
-    return ClaimGenerator().twins(read_table(spark, data_dir, "store_claims"), run_time)
+    return ClaimGenerator().twins(read_table(spark, data_dir, "store_claims"), now)
 
 
 def score_claims_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,28 +77,27 @@ def normalize_claim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new claims table after the incoming claims were loaded into it."""
-    table = claims_table(spark, f"{new_folder(spark, 'bulk-load')}/claims")
-    warehouse.bulk_load(read_table(spark, data_dir, "incoming_claims"), table)
-    return table.read()
+    target = new_folder(spark, "claims")
+    warehouse.bulk_load(spark, table_path(data_dir, "incoming_claims"), target)
+    return claims_table(spark, target).read()
 
 
 def setup_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of new claims and error tables, after filling them and creating them again."""
-    folder = new_folder(spark, "warehouse")
-    tables = claims_table(spark, f"{folder}/claims"), errors_table(spark, f"{folder}/errors")
-    history = (read_table(spark, data_dir, name) for name in ("warehouse_claims", "processing_errors"))
-    warehouse.import_history(*history, *tables)
-    return warehouse.partition_listing(*(table.create_if_missing() for table in tables))
+    tables = new_folder(spark, "claims"), new_folder(spark, "errors")
+    history = table_path(data_dir, "warehouse_claims"), table_path(data_dir, "processing_errors")
+    warehouse.setup_warehouse(spark, *tables, *history)
+    return warehouse.setup_warehouse(spark, *tables)
 
 
 def dedup_warehouse_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first received row of each claim in the history, and how many rows the claim had."""
-    target = VersionedFolder(spark, new_folder(spark, "deduplicated"))
-    kept = warehouse.deduplicate(read_table(spark, data_dir, "warehouse_claims"), target)
-    return kept.select("claim_id", *warehouse.ARRIVAL_ORDER, "row_count")
+    history = table_path(data_dir, "warehouse_claims")
+    kept = warehouse.deduplicate(spark, history, new_folder(spark, "deduplicated"))
+    return kept.select("claim_id", *ARRIVAL_ORDER, "row_count")
 
 
 def export_high_risk_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged claims of the history, exported in order of risk."""
-    history = read_table(spark, data_dir, "warehouse_claims")
-    return warehouse.export_high_risk(history, new_folder(spark, "high-risk"))
+    history = table_path(data_dir, "warehouse_claims")
+    return warehouse.export_high_risk(spark, history, new_folder(spark, "high-risk"))

@@ -1,18 +1,19 @@
 """Queries that build the training set, train the fraud model and score with it."""
 
 from datetime import datetime
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.model import requests, retraining, scoring, training, training_set
+from claimsift.jobs import scoring as scoring_jobs
+from claimsift.jobs import training as training_jobs
+from claimsift.model import requests, scoring, training, training_set
 from claimsift.model.registry import SavedModel
 from claimsift.model.training_set import SEED, TARGET
 from claimsift.operators.sampling import fixed_size_samples
 from claimsift.queries.defaults import REPORT_TIME
-from claimsift.sources.files import Location
-from claimsift.sources.scratch import application_folder, new_folder
-from claimsift.sources.tables import read_table, table_path
+from claimsift.queries.workspace import current_model, model_folder
+from claimsift.sources.catalog import read_table, table_path
+from claimsift.sources.scratch import new_folder
 
 SAMPLE_SIZES = (5_000, 20_000, 50_000)
 
@@ -23,23 +24,12 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_claims")
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set.training_rows(_claims(spark, data_dir))
-
+def _claims_path(data_dir: str) -> str:
+    return table_path(data_dir, "warehouse_claims")
 
-def _model_of(spark: SparkSession, data_dir: str) -> SavedModel:
-    """Where this application keeps the model for the folder's claims in their present state."""
-    claims = Location(spark, table_path(data_dir, "warehouse_claims"))
-    state = sha256(f"{claims} {claims.size()} {claims.modified()}".encode()).hexdigest()[:16]
-    return SavedModel(spark, f"{application_folder(spark)}/models-{state}")
 
-
-def current_model(spark: SparkSession, data_dir: str) -> SavedModel:
-    """The model that ``train_fraud_model`` saved. It is trained first if that hasn't run yet."""
-    saved = _model_of(spark, data_dir)
-    if not saved.exists():
-        training.train(_claims(spark, data_dir), saved)
-    return saved
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_set.training_rows(_claims(spark, data_dir))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +74,23 @@ def balance_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the fraud model, and report its held-out results at both thresholds."""
-    return training.train(_claims(spark, data_dir), _model_of(spark, data_dir)).evaluation()
+    return training_jobs.train(spark, _claims_path(data_dir), model_folder(spark, data_dir))
 
 
 def validate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and load the model, and score the held-out claims before and after."""
-    saved = _model_of(spark, data_dir)
+    saved = SavedModel(spark, model_folder(spark, data_dir))
     return training.reload_check(training.train(_claims(spark, data_dir), saved), saved)
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain, the class-weighted and the oversampled forest on the same held-out claims."""
-    return training.compare_versions(_claims(spark, data_dir), new_folder(spark, "model-versions"))
+    return training_jobs.compare_versions(spark, _claims_path(data_dir), new_folder(spark, "models"))
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Run the daily retraining job, and report whether it replaced the model and why."""
-    return retraining.retrain_if_needed(_claims(spark, data_dir), _model_of(spark, data_dir), now)
+    return training_jobs.retrain(spark, _claims_path(data_dir), model_folder(spark, data_dir), now)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,24 +105,28 @@ def scoring_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_claim_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's answer to every scoring request."""
-    model = current_model(spark, data_dir).load()
-    return requests.answer_requests(read_table(spark, data_dir, "score_requests"), model)
+    saved, calls = current_model(spark, data_dir), table_path(data_dir, "score_requests")
+    return scoring_jobs.score_requests(spark, calls, saved.model_dir, saved.name)
 
 
 def score_warehouse_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table after scoring the whole history with the saved model."""
-    saved, folder = current_model(spark, data_dir), new_folder(spark, "predictions")
-    return scoring.write_predictions(_claims(spark, data_dir), saved, folder).drop("model_name")
+    saved, target = current_model(spark, data_dir), new_folder(spark, "predictions")
+    predictions = scoring_jobs.score_history(
+        spark, _claims_path(data_dir), target, saved.model_dir, saved.name
+    )
+    return predictions.drop("model_name")
 
 
 def model_vs_rules_trial(
     spark: SparkSession, data_dir: str, model_share: float = scoring.TRIAL_MODEL_SHARE
 ) -> DataFrame:
     """The labelled incoming claims, judged in part by the saved model and in part by the rules."""
-    model = current_model(spark, data_dir).load()
-    return scoring.run_trial(read_table(spark, data_dir, "incoming_claims"), model, model_share)
+    saved, source = current_model(spark, data_dir), table_path(data_dir, "incoming_claims")
+    return scoring_jobs.run_trial(spark, source, saved.model_dir, saved.name, model_share)
 
 
 def trial_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, precision and recall of the model's and the rules' arm of the trial."""
-    return scoring.trial_summary(model_vs_rules_trial(spark, data_dir))
+    incoming = read_table(spark, data_dir, "incoming_claims")
+    return scoring.trial_summary(scoring.trial(incoming, current_model(spark, data_dir).load()))

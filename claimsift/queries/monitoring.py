@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.jobs.monitoring import check_drift, check_performance, check_quality
 from claimsift.operators import classification
 from claimsift.plans import drift, performance, quality
 from claimsift.queries.defaults import REPORT_TIME
-from claimsift.sources.tables import read_table
+from claimsift.sources.catalog import read_table, table_path
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def daily_quality_checks(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
 ) -> DataFrame:
     """Today's claim volume, error rate and high-risk claims, with warnings."""
-    return quality.run_daily_checks(_claims(spark, data_dir), _errors(spark, data_dir), now)
+    claims = table_path(data_dir, "warehouse_claims")
+    return check_quality(spark, claims, table_path(data_dir, "processing_errors"), now)
 
 
 def quality_checks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +113,12 @@ def performance_drop_check(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
 ) -> DataFrame:
     """Whether the stored score has lately lost enough ROC AUC to call for retraining."""
-    return performance.drop_check(_claims(spark, data_dir), now)
+    return check_performance(spark, table_path(data_dir, "warehouse_claims"), now)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The drift test of each feature, between the baseline month and the last week."""
-    return drift.drift_tests(_claims(spark, data_dir), now)
+    return check_drift(spark, table_path(data_dir, "warehouse_claims"), now)
 
 
 def feature_drift_approx(

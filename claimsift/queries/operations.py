@@ -4,26 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.jobs import store as jobs
 from claimsift.plans import alerts, lookups, master_data, store
 from claimsift.queries.defaults import REPORT_TIME, RUN_TIME
-from claimsift.sources.claim_store import ClaimStore, read_store_tables
-from claimsift.sources.keyed_table import KeyedTable, alerts_table, patients_table, providers_table
-from claimsift.sources.scratch import new_folder
-from claimsift.sources.tables import read_table
+from claimsift.queries.workspace import copy_of_store, copy_of_table
+from claimsift.schemas import CODE_LISTS
+from claimsift.sources.catalog import read_path, read_store_tables, read_table, table_path
+from claimsift.sources.claim_store import ClaimStore
 
 
-def _copy_of_alerts(spark: SparkSession, data_dir: str) -> KeyedTable:
-    copy = alerts_table(spark, new_folder(spark, "alerts"))
-    return copy.replace(read_table(spark, data_dir, "fraud_alerts"))
-
-
-def insert_store_claims(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def insert_store_claims(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The store's claims with their numbers of codes, after inserting the incoming claims."""
-    copy = ClaimStore(spark, new_folder(spark, "store")).replace(read_store_tables(spark, data_dir))
-    store.insert_claims(read_table(spark, data_dir, "incoming_claims"), copy, run_time)
-    return store.with_code_counts(copy.read())
+    copy = copy_of_store(spark, data_dir)
+    jobs.insert_claims(spark, table_path(data_dir, "incoming_claims"), copy, now)
+    return store.with_code_counts(ClaimStore(spark, copy).read())
 
 
 def store_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +30,7 @@ def store_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored claims put back together with their code lists."""
     return store.with_code_lists(read_store_tables(spark, data_dir)).select(
-        "claim_id", "patient_id", "provider_id", "claim_amount", "diagnosis_codes", "procedure_codes"
+        "claim_id", "patient_id", "provider_id", "claim_amount", *CODE_LISTS
     )
 
 
@@ -54,23 +48,21 @@ def store_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_provider_rollup(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:
     """The provider table after merging in the totals of the stored claims."""
-    copy = providers_table(spark, new_folder(spark, "providers"))
-    copy.replace(read_table(spark, data_dir, "providers"))
-    master_data.refresh_providers(copy, read_table(spark, data_dir, "store_claims"), run_time)
-    return copy.read()
+    copy = copy_of_table(spark, data_dir, "providers")
+    jobs.refresh_providers(spark, table_path(data_dir, "store_claims"), copy, now)
+    return read_path(spark, copy, "providers")
 
 
 def upsert_patient_rollup(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:
     """The patient table after merging in the totals, age and gender from the stored claims."""
-    copy = patients_table(spark, new_folder(spark, "patients"))
-    copy.replace(read_table(spark, data_dir, "patients"))
-    master_data.refresh_patients(copy, read_table(spark, data_dir, "store_claims"), run_time)
-    return copy.read()
+    copy = copy_of_table(spark, data_dir, "patients")
+    jobs.refresh_patients(spark, table_path(data_dir, "store_claims"), copy, now)
+    return read_path(spark, copy, "patients")
 
 
 def providers_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,28 +72,24 @@ def providers_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def create_fraud_alerts(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def create_fraud_alerts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The alert table after inserting the requested alerts."""
-    copy = _copy_of_alerts(spark, data_dir)
-    alerts.create_alerts(read_table(spark, data_dir, "alert_requests"), copy, run_time)
-    return copy.read()
+    copy = copy_of_table(spark, data_dir, "fraud_alerts")
+    jobs.create_alerts(spark, table_path(data_dir, "alert_requests"), copy, now)
+    return read_path(spark, copy, "fraud_alerts")
 
 
 def merge_alert_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after merging in the investigators' verdicts."""
-    copy = _copy_of_alerts(spark, data_dir)
-    alerts.merge_resolutions(read_table(spark, data_dir, "alert_requests"), copy)
-    return copy.read()
+    copy = copy_of_table(spark, data_dir, "fraud_alerts")
+    jobs.resolve_alerts(spark, table_path(data_dir, "alert_requests"), copy)
+    return read_path(spark, copy, "fraud_alerts")
 
 
-def raise_score_alerts(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def raise_score_alerts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The alerts added for stored claims that score as fraud and had no score alert."""
-    claims = read_table(spark, data_dir, "store_claims")
-    added = alerts.raise_missing_score_alerts(claims, _copy_of_alerts(spark, data_dir), run_time)
+    copy = copy_of_table(spark, data_dir, "fraud_alerts")
+    added = jobs.raise_alerts(spark, table_path(data_dir, "store_claims"), copy, now)
     details = ("alert_timestamp", "alert_type", "severity", "fraud_score", "reason", "investigated")
     return added.select("claim_id", "alert_id", *details)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.plans import anomalies, trends
-from claimsift.sources.tables import read_table
+from claimsift.sources.catalog import read_table
 
 
 def fraud_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:

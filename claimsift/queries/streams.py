@@ -3,59 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift import schemas
+from claimsift.jobs import streams as jobs
 from claimsift.plans.store import with_code_lists
-from claimsift.queries.learning import current_model
-from claimsift.sources.claim_store import ClaimStore, read_store_tables
-from claimsift.sources.day_table import DayTable, claims_table, errors_table
-from claimsift.sources.keyed_table import alerts_table
+from claimsift.queries.workspace import copy_of_store, current_model
+from claimsift.sources.catalog import table_path
+from claimsift.sources.claim_store import ClaimStore
+from claimsift.sources.day_table import claims_table, errors_table
 from claimsift.sources.scratch import new_folder
-from claimsift.sources.tables import stream_table
-from claimsift.streaming import dashboards, dedup, ingest, scoring
-from claimsift.streaming.runner import StreamRunner
+from claimsift.streaming import dashboards, scoring
 
 
-def _new_stream(spark: SparkSession, purpose: str) -> tuple[str, StreamRunner]:
-    folder = new_folder(spark, purpose)
-    return folder, StreamRunner(f"{folder}/checkpoint")
-
-
-def _ingested(spark: SparkSession, data_dir: str) -> tuple[DayTable, DayTable]:
-    folder, runner = _new_stream(spark, "ingest")
-    tables = claims_table(spark, f"{folder}/claims"), errors_table(spark, f"{folder}/errors")
-    messages = stream_table(spark, data_dir, "claim_messages")
-    ingest.start_ingest(messages, *tables, runner).awaitTermination()
-    return tables
+def _new_paths(spark: SparkSession, *tables: str) -> dict[str, str]:
+    """Unused paths for a stream's tables and its checkpoint, named like the job's parameters."""
+    folder = new_folder(spark, "stream")
+    return {name: f"{folder}/{name}" for name in (*tables, "checkpoint")}
 
 
 def ingest_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims table that the streaming ingest makes of the messages."""
-    claims, _ = _ingested(spark, data_dir)
-    return claims.read()
+    paths = _new_paths(spark, "claims", "errors")
+    jobs.ingest(spark, table_path(data_dir, "claim_messages"), **paths)
+    return claims_table(spark, paths["claims"]).read()
 
 
 def ingest_dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error table that the streaming ingest makes of the messages."""
-    _, errors = _ingested(spark, data_dir)
-    return errors.read()
+    paths = _new_paths(spark, "claims", "errors")
+    jobs.ingest(spark, table_path(data_dir, "claim_messages"), **paths)
+    return errors_table(spark, paths["errors"]).read()
 
 
 def dedup_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming claims that were passed on, each id once."""
-    folder, runner = _new_stream(spark, "dedup")
-    incoming = stream_table(spark, data_dir, "incoming_claims")
-    dedup.start_claim_dedup(incoming, f"{folder}/claims", runner).awaitTermination()
-    passed = spark.read.schema(schemas.INCOMING_CLAIMS).parquet(f"{folder}/claims")
+    paths = _new_paths(spark, "target")
+    jobs.pass_new_claims(spark, table_path(data_dir, "incoming_claims"), **paths)
+    passed = spark.read.schema(schemas.INCOMING_CLAIMS).parquet(paths["target"])
     return passed.select("claim_id", "patient_id", "provider_id", "claim_amount", "ingest_ts")
 
 
 def store_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims, with their codes, that the message stream added to the operational store."""
-    folder, runner = _new_stream(spark, "store-feed")
-    store = ClaimStore(spark, f"{folder}/store").replace(read_store_tables(spark, data_dir))
-    messages = stream_table(spark, data_dir, "claim_messages")
-    refused = errors_table(spark, f"{folder}/errors")
+    paths = {"store": copy_of_store(spark, data_dir), **_new_paths(spark, "errors")}
+    store = ClaimStore(spark, paths["store"])
     before = store.version()
-    ingest.start_store_feed(messages, store, refused, runner).awaitTermination()
+    jobs.feed_store(spark, table_path(data_dir, "claim_messages"), **paths)
     return with_code_lists(store.read(after_version=before)).select(
         "claim_id",
         "patient_id",
@@ -65,60 +56,45 @@ def store_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "processing_timestamp",
         "fraud_risk_score",
         "high_risk_flag",
-        "diagnosis_codes",
-        "procedure_codes",
+        *schemas.CODE_LISTS,
     )
 
 
 def score_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's predictions for the incoming claims, made as they arrive."""
-    folder, runner = _new_stream(spark, "scoring")
-    incoming = stream_table(spark, data_dir, "incoming_claims")
-    saved = current_model(spark, data_dir)
-    scoring.start_scoring(incoming, saved, f"{folder}/predictions", runner).awaitTermination()
-    return spark.read.schema(scoring.CLAIM_PREDICTIONS).parquet(f"{folder}/predictions")
+    paths = _new_paths(spark, "predictions")
+    paths["model_dir"] = current_model(spark, data_dir).model_dir
+    jobs.score_arrivals(spark, table_path(data_dir, "incoming_claims"), **paths)
+    return spark.read.schema(scoring.CLAIM_PREDICTIONS).parquet(paths["predictions"])
 
 
 def claims_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each valid message and the alert it raised, from the whole live flow."""
-    folder, runner = _new_stream(spark, "alerting")
-    predictions = scoring.predictions_table(spark, f"{folder}/predictions")
-    scoring.start_alerting(
-        stream_table(spark, data_dir, "claim_messages"),
-        current_model(spark, data_dir),
-        runner,
-        claims=claims_table(spark, f"{folder}/claims"),
-        errors=errors_table(spark, f"{folder}/errors"),
-        predictions=predictions,
-        alerts=alerts_table(spark, f"{folder}/alerts"),
-    ).awaitTermination()
-    return predictions.read()
+    paths = _new_paths(spark, "claims", "errors", "predictions", "alerts")
+    paths["model_dir"] = current_model(spark, data_dir).model_dir
+    jobs.ingest_and_alert(spark, table_path(data_dir, "claim_messages"), **paths)
+    return scoring.predictions_table(spark, paths["predictions"]).read()
 
 
 def minute_counts_stream(
     spark: SparkSession, data_dir: str, seconds: int = dashboards.WINDOW_SECONDS
 ) -> DataFrame:
     """The accepted, rejected and high-risk deliveries of each minute."""
-    folder, runner = _new_stream(spark, "window-counts")
-    table = dashboards.window_counts_table(spark, f"{folder}/counts")
-    messages = stream_table(spark, data_dir, "claim_messages")
-    dashboards.start_window_counts(messages, table, runner, seconds).awaitTermination()
-    return table.read()
+    paths = _new_paths(spark, "counts")
+    messages = table_path(data_dir, "claim_messages")
+    jobs.count_messages(spark, messages, **paths, window_seconds=seconds)
+    return dashboards.window_counts_table(spark, paths["counts"]).read()
 
 
 def provider_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's running totals once the whole history has streamed by."""
-    folder, runner = _new_stream(spark, "provider-totals")
-    table = dashboards.provider_totals_table(spark, f"{folder}/totals")
-    claims = stream_table(spark, data_dir, "warehouse_claims")
-    dashboards.start_provider_totals(claims, table, runner).awaitTermination()
-    return table.read()
+    paths = _new_paths(spark, "totals")
+    jobs.track_providers(spark, table_path(data_dir, "warehouse_claims"), **paths)
+    return dashboards.provider_totals_table(spark, paths["totals"]).read()
 
 
 def alert_turnaround_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert of the request feed got its verdict within a day."""
-    folder, runner = _new_stream(spark, "turnaround")
-    table = dashboards.alert_states_table(spark, f"{folder}/states")
-    requests = stream_table(spark, data_dir, "alert_requests")
-    dashboards.start_alert_turnaround(requests, table, runner).awaitTermination()
-    return table.read()
+    paths = _new_paths(spark, "states")
+    jobs.track_alerts(spark, table_path(data_dir, "alert_requests"), **paths)
+    return dashboards.alert_states_table(spark, paths["states"]).read()

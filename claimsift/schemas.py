@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -21,9 +22,12 @@ FLAG = BooleanType()
 DAY = DateType()
 INSTANT = TimestampType()
 CODES = ArrayType(TEXT)
+ANY_JSON = VariantType()
 
 LABEL = "synthetic_label_is_fraud"
+REFUSAL = "refusal"
 CODE_KINDS = ("diagnosis", "procedure")
+CODE_LISTS = tuple(f"{kind}_codes" for kind in CODE_KINDS)
 
 # The partition column that holds the UTC day of each partitioning timestamp.
 DAY_COLUMNS = {

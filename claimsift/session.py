@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and training repeat a few hundred plans; the default keeps the code of only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,6 +24,8 @@ SETTINGS = {
 ROWS_PER_TASK_SETTING = "spark.claimsift.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
+_ACTIONS_AT_ONCE = 16
+
 
 def build_session(
     app_name: str = "claimsift", settings: Mapping[str, str] | None = None
@@ -43,6 +47,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     fails, its error is raised after the others have ended.
     """
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(target) for target in targets]
     return [action.result() for action in running]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift import schemas
-from claimsift.sources.tables import conform, padded, read_table
+from claimsift.sources.tables import conform, padded
 from claimsift.sources.versions import VERSION, VersionedFolder
 
 # Claims that came through a stream remember which stream and which message that was.
@@ -24,12 +24,6 @@ class StoreTables:
     codes: Mapping[str, DataFrame]
 
 
-def read_store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
-    """The three store tables of a data folder."""
-    codes = {kind: read_table(spark, data_dir, f"store_{kind}_codes") for kind in schemas.CODE_KINDS}
-    return StoreTables(read_table(spark, data_dir, "store_claims"), codes)
-
-
 class ClaimStore:
     """Adding claims writes only those claims and their codes; stored files are never rewritten."""
 
@@ -64,23 +58,19 @@ class ClaimStore:
         self._write(tables, {}, replace=True)
         return self
 
-    def add(
-        self, claims: DataFrame, superseded: DataFrame | None = None, **set_aside: DataFrame
-    ) -> None:
+    def add(self, claims: DataFrame, superseded: DataFrame | None = None) -> None:
         """Store claims that carry their code lists, as claim rows and code rows.
 
-        ``superseded`` names the stored claims, by ``claim_id`` and version, that go away with their
-        codes. Each ``set_aside`` DataFrame goes to a side table of that name in the same version.
+        ``superseded`` names stored claims, by ``claim_id`` and version, that go with their codes.
         """
+        others = {}
         if superseded is not None:
-            set_aside["superseded"] = superseded.select(
-                "claim_id", F.col(VERSION).alias("old_version")
-            )
+            others["superseded"] = superseded.select("claim_id", VERSION).toDF(*_SUPERSEDED.names)
         codes = {
             kind: code_rows(claims, [kind]).dropna().withColumnRenamed("code", f"{kind}_code")
             for kind in schemas.CODE_KINDS
         }
-        self._write(StoreTables(claims, codes), set_aside, replace=False)
+        self._write(StoreTables(claims, codes), others, replace=False)
 
     def compact(self) -> None:
         """Rewrite the many small versions that a stream leaves as one."""

@@ -1,6 +1,7 @@
 """Append-only Parquet tables partitioned by UTC day."""
 
 import json
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,15 +10,12 @@ from pyspark.sql.types import StructType
 
 from claimsift import schemas
 from claimsift.functions.clock import utc_day
+from claimsift.session import side_by_side
 from claimsift.sources.files import Location
 from claimsift.sources.tables import conform
 
-_LOAD = "load_id"
 
-
-def write_by_day(
-    rows: DataFrame, time_column: str, *inner_partitions: str, gather: bool = True
-) -> DataFrameWriter:
+def write_by_day(rows: DataFrame, time_column: str, *, gather: bool = True) -> DataFrameWriter:
     """A writer that partitions ``rows`` by the UTC day of ``time_column``.
 
     With ``gather`` each day's rows are first brought together, and large days split again, so that
@@ -27,42 +25,55 @@ def write_by_day(
     dated = rows.withColumn(day, utc_day(time_column))
     if gather:
         dated = dated.hint("rebalance", day)
-    return dated.write.partitionBy(day, *inner_partitions)
+    return dated.write.partitionBy(day)
 
 
 class DayTable:
-    """A table laid out as ``<day column>=.../load_id=.../*.parquet``.
-
-    Every append has a folder of its own inside each day. Repeating an append under the same load
-    id, as a restarted stream does, fills the same folders again and so doubles nothing.
-    """
+    """A plain partitioned table, ``<day column>=.../*.parquet``, whose appends can be repeated."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, time_column: str
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.time_column = time_column
         self.day_column = schemas.DAY_COLUMNS[time_column]
+        self._root = Location(spark, path)
 
     def create_if_missing(self) -> "DayTable":
         """Create the table. One that exists is left as it is, but must have the same schema."""
-        declaration = Location(self.spark, f"{self.path}/_schema.json")
+        declaration = self._root / "_schema.json"
         if not declaration.exists():
             declaration.create_with(self.schema.json())
         elif StructType.fromJson(json.loads(declaration.read_text())) != self.schema:
             raise ValueError(f"{self.path} holds a table with another schema")
         return self
 
-    def append(self, rows: DataFrame, load_id: str | None = None, *, gather: bool = True) -> None:
-        """Add rows. See ``write_by_day`` for ``gather``."""
-        load = conform(rows, self.schema).withColumn(_LOAD, F.lit(load_id or f"load-{uuid4().hex}"))
-        writer = write_by_day(load, self.time_column, _LOAD, gather=gather)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def append(self, rows: DataFrame, load_id: str, *, gather: bool = True) -> None:
+        """Add rows, once for each ``load_id``. See ``write_by_day`` for ``gather``.
+
+        The files are written to a hidden folder, which is recorded under the load id, and are then
+        moved into their days. A repeat, as by a restarted stream, only moves what is still there.
+        """
+        record = self._root / f"_loads/{load_id}"
+        if not record.exists():
+            attempt = f"_staging/{uuid4().hex}"
+            writer = write_by_day(conform(rows, self.schema), self.time_column, gather=gather)
+            writer.parquet(f"{self._root}/{attempt}")
+            record.create_with(attempt)
+        staged = self._root / record.read_text()
+
+        def move(day: str) -> None:
+            (staged / day).move_files_to(self._root / day)
+
+        days = [name for name in staged.names() if name.startswith(self.day_column)]
+        side_by_side(self.spark, [partial(move, day) for day in days])
 
     def read_with_day(self) -> DataFrame:
         """All rows with the partition column, through which time filters skip whole days."""
-        stored = schemas.extended(self.schema, **{self.day_column: schemas.DAY, _LOAD: schemas.TEXT})
-        return self.spark.read.schema(stored).parquet(self.path).drop(_LOAD)
+        stored = schemas.extended(self.schema, **{self.day_column: schemas.DAY})
+        return self.spark.read.schema(stored).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows, with the declared columns."""
@@ -86,3 +97,18 @@ def claims_table(spark: SparkSession, path: str) -> DayTable:
 def errors_table(spark: SparkSession, path: str) -> DayTable:
     """The rejected messages, by error day."""
     return DayTable(spark, path, schemas.ERRORS, "error_timestamp")
+
+
+def refused_claims_table(spark: SparkSession, target: str) -> DayTable:
+    """The incoming claims that the table at ``target`` refused, by the day they were handed in."""
+    return _refusals(spark, target, schemas.INCOMING_CLAIMS, "ingest_ts")
+
+
+def refused_requests_table(spark: SparkSession, target: str) -> DayTable:
+    """The requests that the alert table at ``target`` refused, by the day they were made."""
+    return _refusals(spark, target, schemas.ALERT_REQUESTS, "request_ts")
+
+
+def _refusals(spark: SparkSession, target: str, schema: StructType, time_column: str) -> DayTable:
+    with_reason = schemas.extended(schema, **{schemas.REFUSAL: schemas.TEXT})
+    return DayTable(spark, f"{target.rstrip('/')}_refused", with_reason, time_column)

@@ -2,16 +2,22 @@
 
 import logging
 import time
-from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.sources.tables import batch_limit
+from claimsift import schemas
+from claimsift.sources.files import Location
+from claimsift.sources.tables import batch_limit, stream_parquet
 
 log = logging.getLogger(__name__)
 
+FeedFormat = Literal["parquet", "text", "kafka"]
+
+_KAFKA_RECORDS_PER_CORE = 500_000
 # A Kafka record's id is its offset, with its partition in the bits above these.
 _OFFSET_BITS = 48
 
@@ -36,14 +42,16 @@ class PublishReport:
 
 
 def publish(messages: DataFrame, folder: str) -> PublishReport:
-    """Append the column ``message`` to a folder of text files, one message per line."""
-    started = time.perf_counter()
-    counts = Observation()
-    observed = messages.observe(
-        counts, F.count("*").alias("rows_read"), F.count("message").alias("published")
-    )
-    observed.select("message").dropna().write.mode("append").text(folder)
-    report = PublishReport(**counts.get, seconds=time.perf_counter() - started)
+    """Append the column ``message`` to a folder of text files, one message per line.
+
+    The files are written to a hidden folder first, where their lines are counted.
+    """
+    spark, started = messages.sparkSession, time.perf_counter()
+    staged = Location(spark, f"{folder}/_staging/{uuid4().hex}")
+    messages.select("message").write.text(str(staged))
+    published = spark.read.text(str(staged)).where(F.col("value") != "").count()
+    staged.move_files_to(Location(spark, folder))
+    report = PublishReport(messages.count(), published, time.perf_counter() - started)
     log.info(
         "Published %d of %d claims (%.1f%%) at %.0f per second",
         report.published,
@@ -54,6 +62,18 @@ def publish(messages: DataFrame, folder: str) -> PublishReport:
     return report
 
 
+def stream_messages(spark: SparkSession, source: str, source_format: FeedFormat) -> DataFrame:
+    """A stream of raw messages from a Parquet table, a folder of text files or a Kafka topic."""
+    match source_format:
+        case "parquet":
+            return stream_parquet(spark, source, schemas.MESSAGES)
+        case "text":
+            return stream_text_messages(spark, source)
+        case "kafka":
+            return stream_kafka_messages(spark, source)
+    raise ValueError(f"Unknown source format: {source_format}")
+
+
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as a stream of messages.
 
@@ -68,8 +88,17 @@ def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """One Kafka topic as a stream of messages. Needs Spark's Kafka connector on the class path."""
+def stream_kafka_messages(spark: SparkSession, address: str) -> DataFrame:
+    """The topic at ``<servers>/<topic>`` as a stream of messages. Needs Spark's Kafka connector."""
+    servers, _, topic = address.rpartition("/")
+    cores = spark.sparkContext.defaultParallelism
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": cores,
+        "maxOffsetsPerTrigger": cores * _KAFKA_RECORDS_PER_CORE,
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,8 @@ class Location:
         return self._files.isFile(self._path)
 
     def names(self) -> list[str]:
-        """The names inside this folder; none if it doesn't exist."""
-        if not self.exists():
+        """The names inside this folder; none if there is no such folder."""
+        if not self._files.isDirectory(self._path):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
@@ -38,9 +39,11 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """When this file or folder last changed, in milliseconds since the epoch."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def fingerprint(self) -> str:
+        """A short name for this file or folder in its present state."""
+        modified = self._files.getFileStatus(self._path).getModificationTime()
+        state = f"{self._files.makeQualified(self._path)} {self.size()} {modified}"
+        return sha256(state.encode()).hexdigest()[:16]
 
     def read_text(self) -> str:
         """The content of this file."""
@@ -66,8 +69,15 @@ class Location:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
+    def move_files_to(self, folder: "Location") -> None:
+        """Move the data files of this folder into another one, which is made if need be."""
+        self._files.mkdirs(folder._path)
+        for name in (name for name in self.names() if not name.startswith(("_", "."))):
+            if not self._files.rename((self / name)._path, (folder / name)._path):
+                raise OSError(f"Cannot move {self}/{name} to {folder}")
+
     def make_temporary_folder(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder in this one, to be removed when the application ends."""
+        """Make a uniquely named folder in this one, to be removed when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsift import schemas
 from claimsift.operators.ranking import first_per_group
 from claimsift.sources.tables import conform
 from claimsift.sources.versions import VERSION, VersionedFolder
@@ -43,15 +42,11 @@ class KeyedTable:
         self.versions.write({_ROWS: conform(rows, self.schema).write}, replace=True)
         return self
 
-    def upsert(self, rows: DataFrame, **set_aside: DataFrame) -> None:
-        """Insert or update ``rows``, which hold no key twice.
-
-        Each ``set_aside`` DataFrame goes to a side table of that name in the same version.
-        """
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update ``rows``, which hold no key twice."""
         if len(self.versions.current()) >= COMPACT_AFTER_VERSIONS:
             self.compact()
-        tables = {_ROWS: conform(rows, self.schema), **set_aside}
-        self.versions.write({name: table.write for name, table in tables.items()}, replace=False)
+        self.versions.write({_ROWS: conform(rows, self.schema).write}, replace=False)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, which hold no key twice, whose key is not in use yet."""
@@ -66,18 +61,3 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold all changes into a new full copy, which makes reads plain scans again."""
         self.replace(self.read())
-
-
-def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The fraud alerts."""
-    return KeyedTable(spark, path, schemas.ALERTS, "alert_id")
-
-
-def providers_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The provider master data with claim totals."""
-    return KeyedTable(spark, path, schemas.PROVIDERS, "provider_id")
-
-
-def patients_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The patient master data with claim totals."""
-    return KeyedTable(spark, path, schemas.PATIENTS, "patient_id")

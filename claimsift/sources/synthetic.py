@@ -19,6 +19,9 @@ from claimsift.functions.clock import instant, utc_day
 from claimsift.schemas import LABEL
 from claimsift.sources.tables import conform
 
+SEED = 42
+FRAUD_RATE = 0.05
+
 # The values that claims are drawn from. The n-th demo provider works in the n-th region.
 DEMO_REGIONS = ("NY", "CA", "TX", "FL", "PA", "IL", "MI", "OH", "NJ", "GA")
 DIAGNOSIS_CODES = ("E11.9", "I10", "J45.909", "M54.5", "K21.9", "E78.5")
@@ -65,8 +68,8 @@ _SERIAL = "serial"
 class ClaimGenerator:
     """Makes claims in the schema of incoming claims."""
 
-    seed: int = 42
-    fraud_rate: float = 0.05
+    seed: int = SEED
+    fraud_rate: float = FRAUD_RATE
 
     def batch(self, spark: SparkSession, count: int, now: datetime) -> DataFrame:
         """``count`` claims of the ten demo providers, handed in at ``now``."""

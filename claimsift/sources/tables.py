@@ -1,4 +1,4 @@
-"""Parquet tables and feeds, read with their declared schemas."""
+"""Bringing rows into a declared schema, and reading Parquet as a stream."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -9,44 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimsift import schemas
 from claimsift.sources.files import Location
 
-# The tables of a data folder. Each is a file or folder called ``<name>.parquet``.
-TABLES = {
-    "claim_messages": schemas.MESSAGES,
-    "incoming_claims": schemas.INCOMING_CLAIMS,
-    "warehouse_claims": schemas.CLAIMS,
-    "processing_errors": schemas.ERRORS,
-    "store_claims": schemas.STORE_CLAIMS,
-    "store_diagnosis_codes": schemas.STORE_CODES["diagnosis"],
-    "store_procedure_codes": schemas.STORE_CODES["procedure"],
-    "providers": schemas.PROVIDERS,
-    "patients": schemas.PATIENTS,
-    "fraud_alerts": schemas.ALERTS,
-    "alert_requests": schemas.ALERT_REQUESTS,
-    "score_requests": schemas.SCORE_REQUESTS,
-}
-
 # A backlog is worked off in micro-batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where one of the ``TABLES`` of a data folder lies."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``TABLES`` of a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``TABLES`` of a data folder, as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
     if Location(spark, path).is_file():
@@ -66,9 +34,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names).to(schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    return small_table(spark, [], schema)
+def padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, with nulls in those that ``rows`` lacks."""
+    present = set(rows.columns)
+    lacking = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return conform(rows.withColumns(lacking), schema)
 
 
 def small_table(
@@ -78,8 +48,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)))
 
 
-def padded(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, with nulls in those that ``rows`` lacks."""
-    present = set(rows.columns)
-    lacking = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return conform(rows.withColumns(lacking), schema)
+def computed_summary(summary: DataFrame) -> DataFrame:
+    """Compute a result with a fixed, small number of rows now, so that using it again is free."""
+    return summary.sparkSession.createDataFrame(summary.toArrow())
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from joins and unions."""
+    return small_table(spark, [], schema)

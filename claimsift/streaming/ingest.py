@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift.functions.clock import instant
+from claimsift.plans.history import PUBLISH_ORDER, first_published
 from claimsift.plans.messages import check_messages, clean_claims, error_rows, ingested_claims
-from claimsift.plans.warehouse import PUBLISH_ORDER, earliest_per_claim
 from claimsift.session import side_by_side
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import DayTable
@@ -75,7 +75,7 @@ def _add_to_store(claims: DataFrame, store: ClaimStore, stream_id: str) -> None:
     )
     origin = {"stream_id": F.lit(stream_id), "last_updated": instant(datetime.now(timezone.utc))}
     changes = (
-        earliest_per_claim(claims)
+        first_published(claims)
         .join(rivals, "claim_id", "left")
         .where(F.isnull(VERSION) | (published < F.col("replaceable")))
         .withColumns(origin)

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.sources.files import Location
 
-# State that is kept for good, such as the claim ids seen, must not have to fit the heap. These
-# apply to the streams started here, unless the session says otherwise.
-STATE_SETTINGS = {
+# These apply to the streams started here, unless the session says otherwise.
+STREAM_SETTINGS = {
+    # State that is kept for good, such as the claim ids seen, must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch is cached for seconds; compressing it would cost as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -38,9 +40,10 @@ class StreamRunner:
             record.create_with(f"stream-{uuid4().hex[:16]}")
         return record.read_text()
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append the rows exactly once to a Parquet table that belongs to this stream alone."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+    def append_to(self, rows: DataFrame, path: str, file_format: str = "parquet") -> StreamingQuery:
+        """Append the rows exactly once to a folder that belongs to this stream alone."""
+        writer = rows.writeStream.format(file_format).option("path", path)
+        return self._start(rows.sparkSession, writer)
 
     def for_each_batch(
         self, rows: DataFrame, sink: Callable[[DataFrame, str], None], output_mode: str = "append"
@@ -62,9 +65,9 @@ class StreamRunner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, STREAM_SETTINGS[key])
         try:
             return writer.trigger(**pace).option("checkpointLocation", self.checkpoint).start()
         finally:

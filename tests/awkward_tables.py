@@ -8,7 +8,7 @@ import random
 from datetime import date, timedelta
 
 from claimsift import schemas
-from claimsift.sources.tables import TABLES, table_path
+from claimsift.sources.catalog import TABLES, table_path
 from tests.awkward_messages import awkward_messages, awkward_requests
 from tests.support import NOW, write_parquet
 

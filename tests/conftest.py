@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from claimsift.queries.learning import current_model
-from claimsift.session import build_session
+from claimsift.queries.workspace import current_model
+from claimsift.session import ROWS_PER_TASK_SETTING, build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
@@ -58,7 +58,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
-    """Runs a test on realistic tables, on awkward ones spread over many tasks, and on empty ones."""
+    """Runs a test on realistic tables, awkward ones spread over many tasks, and empty ones."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
@@ -84,10 +84,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Keeps Spark from merging partitions and from broadcasting just because the data is small."""
+    """Keeps work from being merged into one task, or broadcast, just because the data is small."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            ROWS_PER_TASK_SETTING: "20",
         }
     )

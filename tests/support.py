@@ -1,6 +1,5 @@
 """Building small tables and comparing results. All claims built here are made up."""
 
-import inspect
 import math
 from datetime import datetime, timezone
 from pathlib import Path
@@ -12,20 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimsift import schemas
-from claimsift.queries import intake, learning, monitoring, operations, patterns, streams
-from claimsift.sources.tables import TABLES, small_table, table_path
+from claimsift.sources.catalog import TABLES, table_path
+from claimsift.sources.tables import small_table
 
 NOW = datetime(2025, 7, 1, 8, tzinfo=timezone.utc)
 
-QUERIES = {
-    name: function
-    for module in (intake, learning, monitoring, operations, patterns, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and function.__annotations__["return"] is DataFrame
-}
-
 
 def claim(claim_id="C1", **values) -> dict:
     """A claim with the required values and whatever else a test cares about."""
@@ -38,9 +28,10 @@ def table(spark, records, schema=schemas.CLAIMS) -> DataFrame:
     return small_table(spark, records, schema)
 
 
-def write_parquet(path, records, schema) -> None:
+def write_parquet(path, records, schema=schemas.CLAIMS) -> str:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), path)
+    return str(path)
 
 
 def stored_records(data_dir, name) -> list[dict]:

@@ -7,15 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimsift import schemas
-from claimsift.plans import alerts, claims, landing, lookups, master_data, quality, store, warehouse
-from claimsift.sources.claim_store import ClaimStore, read_store_tables
-from claimsift.sources.day_table import claims_table, errors_table
-from claimsift.sources.feeds import publish
-from claimsift.sources.keyed_table import alerts_table, patients_table, providers_table
-from claimsift.sources.tables import read_table
+from claimsift.jobs import feeds, lookups, monitoring, store, warehouse
+from claimsift.plans.history import first_received
+from claimsift.plans.lookups import latest_by_status
+from claimsift.plans.store import with_code_lists
+from claimsift.queries import operations
+from claimsift.sources.catalog import TABLES, read_path, read_table, table_path
+from claimsift.sources.claim_store import ClaimStore
+from claimsift.sources.day_table import (
+    claims_table,
+    errors_table,
+    refused_claims_table,
+    refused_requests_table,
+)
 from claimsift.sources.versions import VersionedFolder
 from tests.awkward_messages import message
-from tests.support import NOW, assert_same_rows, claim, column, only, records, table
+from tests.support import NOW, assert_same_rows, claim, column, only, records, write_parquet
+
+
+@pytest.fixture
+def path_of(awkward_dir):
+    return lambda name: table_path(awkward_dir, name)
 
 
 @pytest.fixture
@@ -23,145 +35,175 @@ def given(spark, awkward_dir):
     return lambda name: read_table(spark, awkward_dir, name)
 
 
-def test_bulk_load_accounts_for_every_row(spark, tmp_path):
-    incoming = table(spark, [claim(), claim(), claim(patient_id=None)], schemas.INCOMING_CLAIMS)
-    target = claims_table(spark, f"{tmp_path}/claims")
+@pytest.fixture
+def written(tmp_path):
+    """Writes records as one of the known tables and returns its path."""
+    return lambda name, rows: write_parquet(table_path(tmp_path, name), rows, TABLES[name])
+
+
+@pytest.fixture
+def target(tmp_path):
+    return f"{tmp_path}/target"
+
+
+def test_bulk_load_accounts_for_every_row(spark, written, target):
+    source = written("incoming_claims", [claim(), claim(), claim(patient_id=None)])
     for _ in range(2):
-        assert warehouse.bulk_load(incoming, target, "monday") == warehouse.LoadReport(2, 1)
-    assert target.read().count() == 2
-    assert column(warehouse.refused_loads_table(target).read(), "refusal") == ["patient_id is null"]
-    warehouse.bulk_load(incoming, target)
-    assert target.read().count() == 4
+        assert warehouse.bulk_load(spark, source, target) == warehouse.LoadReport(2, 1)
+    assert claims_table(spark, target).read().count() == 2
+    assert column(refused_claims_table(spark, target).read(), "refusal") == ["patient_id is null"]
+    warehouse.bulk_load(spark, source, target, load_id="once-more")
+    assert claims_table(spark, target).read().count() == 4
+
+
+def test_bulk_load_takes_a_source_again_once_it_has_changed(spark, written, target):
+    for claim_ids in (["C1"], ["C2", "C3"]):
+        warehouse.bulk_load(spark, written("incoming_claims", map(claim, claim_ids)), target)
+    assert sorted(column(claims_table(spark, target).read(), "claim_id")) == ["C1", "C2", "C3"]
 
 
-def test_importing_the_history_twice_copies_it_once(spark, tmp_path, given):
-    tables = claims_table(spark, f"{tmp_path}/claims"), errors_table(spark, f"{tmp_path}/errors")
-    history = given("warehouse_claims"), given("processing_errors")
+def test_importing_the_history_twice_copies_it_once(spark, tmp_path, given, path_of):
+    claims, errors = f"{tmp_path}/claims", f"{tmp_path}/errors"
+    history = path_of("warehouse_claims"), path_of("processing_errors")
     for _ in range(2):
-        warehouse.import_history(*history, *tables)
-    for written, source in zip(tables, history):
-        assert_same_rows(written.read(), source)
+        warehouse.setup_warehouse(spark, claims, errors, *history)
+    assert_same_rows(claims_table(spark, claims).read(), given("warehouse_claims"))
+    assert_same_rows(errors_table(spark, errors).read(), given("processing_errors"))
 
 
-def test_curating_twice_changes_nothing(spark, tmp_path):
+def test_curating_twice_changes_nothing(spark, written, target):
     deliveries = [message(1), message(2, claim_amount=9), message(3, provider_id=None)]
-    target = VersionedFolder(spark, str(tmp_path))
     for _ in range(2):
-        curated = warehouse.curate(table(spark, deliveries, schemas.MESSAGES), target)
+        curated = warehouse.curate(spark, written("claim_messages", deliveries), target)
         assert only(curated)["claim_amount"] == 1500
-        assert "may be null" in only(target.read("errors", schemas.ERRORS))["error"]
+        refused = VersionedFolder(spark, target).read("errors", schemas.ERRORS)
+        assert "may be null" in only(refused)["error"]
     assert all("processing_date=2025-07-01" in file for file in curated.inputFiles())
 
 
 def test_deduplication_keeps_the_same_whole_rows_in_any_order(given):
     history = given("warehouse_claims")
-    kept = warehouse.first_received(history)
+    kept = first_received(history)
     assert kept.drop("row_count").exceptAll(history).isEmpty()
-    assert_same_rows(warehouse.first_received(history.repartition(5, "notes")), kept)
+    assert_same_rows(first_received(history.repartition(5, "notes")), kept)
 
 
-def test_the_export_is_in_rank_order_across_its_files(tmp_path, given, as_if_large):
-    warehouse.export_high_risk(given("warehouse_claims"), f"{tmp_path}/export")
+def test_the_export_is_in_rank_order_across_its_files(spark, tmp_path, path_of, as_if_large):
+    warehouse.export_high_risk(spark, path_of("warehouse_claims"), f"{tmp_path}/export")
     files = sorted(tmp_path.glob("export/*.parquet"))
     ranks = [rank for file in files for rank in pq.read_table(file)["row_rank"].to_pylist()]
     assert len(files) > 1 and ranks == list(range(1, len(ranks) + 1))
 
 
-def test_landing_sets_broken_lines_aside_with_their_file(spark, tmp_path):
+def test_landing_sets_broken_lines_aside_with_their_file(spark, tmp_path, written, target):
     # A byte order mark is put in front to make up a broken message that opens its file.
     broken = message(2, NOW + timedelta(hours=1))
     broken["payload"] = b"\xef\xbb\xbf" + broken["payload"]
-    landing.land_messages(table(spark, [message(1), broken], schemas.MESSAGES), f"{tmp_path}/raw")
-    target = VersionedFolder(spark, f"{tmp_path}/loaded")
-    loaded = landing.load_landing_folder(spark, f"{tmp_path}/raw", target)
-    assert loaded.claims.schema == schemas.INCOMING_CLAIMS
-    assert only(loaded.claims)["claim_amount"] == 1500
-    assert "/raw/hour=2025-07-01T09/" in only(loaded.malformed)["file_name"]
+    feeds.land_messages(spark, written("claim_messages", [message(1), broken]), f"{tmp_path}/raw")
+    feeds.load_landing(spark, f"{tmp_path}/raw", target)
+    lines = VersionedFolder(spark, target).read("lines", feeds.LOADED_LINES)
+    assert lines.select(*schemas.INCOMING_CLAIMS.names).schema == schemas.INCOMING_CLAIMS
+    assert only(lines.where("parse_status = 'ok'"))["claim_amount"] == 1500
+    assert "/raw/hour=2025-07-01T09/" in only(lines.where("parse_status != 'ok'"))["file_name"]
 
 
 @pytest.mark.parametrize("count", [0, 3])
-def test_publishing_reports_its_counts(spark, tmp_path, count):
-    incoming = table(spark, [claim()] * count, schemas.INCOMING_CLAIMS)
-    report = publish(claims.as_messages(incoming), f"{tmp_path}/feed")
+def test_publishing_reports_its_counts(spark, written, target, count):
+    report = feeds.publish_claims(spark, written("incoming_claims", [claim()] * count), target)
     assert (report.rows_read, report.published, report.success_rate_pct) == (count, count, 100)
 
 
-def test_inserting_claims_twice_changes_nothing(spark, tmp_path, awkward_dir, given):
-    target = ClaimStore(spark, str(tmp_path)).replace(read_store_tables(spark, awkward_dir))
-    incoming = given("incoming_claims")
-    refused = store.insert_claims(incoming, target, NOW)
-    first = records(store.with_code_lists(target.read()))
-    assert len(first) - given("store_claims").count() + refused.count() == incoming.count()
-    assert_same_rows(target.versions.read("refused", refused.schema).drop("version"), refused)
+def test_inserting_claims_twice_changes_nothing(spark, awkward_dir, given, path_of, target):
+    def insert(now):
+        store.insert_claims(spark, path_of("incoming_claims"), target, now)
+        stored = with_code_lists(ClaimStore(spark, target).read())
+        return records(stored), records(refused_claims_table(spark, target).read())
 
-    assert store.insert_claims(incoming, target, NOW + timedelta(days=1)).count() == incoming.count()
-    assert_same_rows(store.with_code_lists(target.read()), first)
+    store.import_store(spark, awkward_dir, target)
+    first = stored, refused = insert(NOW)
+    added = len(stored) - given("store_claims").count()
+    assert added + len(refused) == given("incoming_claims").count()
+    for rows, earlier_rows in zip(insert(NOW + timedelta(days=1)), first):
+        assert_same_rows(rows, earlier_rows)
 
 
-def test_the_earliest_sound_row_of_a_claim_is_inserted_with_its_own_codes(spark, tmp_path):
+def test_the_earliest_sound_row_of_a_claim_is_inserted_with_its_own_codes(spark, written, target):
     rows = [
         claim(ingest_ts=NOW - timedelta(days=1), patient_gender="XX", diagnosis_codes=["unsound"]),
         claim(ingest_ts=None, diagnosis_codes=["undated"]),
         claim(ingest_ts=NOW, claim_amount=200.0, diagnosis_codes=["dearer"]),
         claim(ingest_ts=NOW, diagnosis_codes=["B", "A", "B"]),
     ]
-    target = ClaimStore(spark, str(tmp_path))
-    refused = store.insert_claims(table(spark, rows, schemas.INCOMING_CLAIMS), target, NOW)
-    assert only(store.with_code_lists(target.read()))["diagnosis_codes"] == ["B", "A", "B"]
+    store.insert_claims(spark, written("incoming_claims", rows), target)
+    stored = with_code_lists(ClaimStore(spark, target).read())
+    assert only(stored)["diagnosis_codes"] == ["B", "A", "B"]
     reasons = ["claim_id is repeated", "claim_id is repeated", "patient_gender is longer than 1"]
-    assert sorted(column(refused, "refusal")) == reasons
+    assert sorted(column(refused_claims_table(spark, target).read(), "refusal")) == reasons
 
 
 @pytest.mark.parametrize(
-    ("open_table", "source", "job"),
+    ("job", "source", "name", "options"),
     [
-        (alerts_table, "fraud_alerts", lambda t, given: alerts.create_alerts(given("alert_requests"), t, NOW)),
-        (alerts_table, "fraud_alerts", lambda t, given: alerts.merge_resolutions(given("alert_requests"), t)),
-        (alerts_table, "fraud_alerts", lambda t, given: alerts.raise_missing_score_alerts(given("store_claims"), t, NOW)),
-        (providers_table, "providers", lambda t, given: master_data.refresh_providers(t, given("store_claims"), NOW)),
-        (patients_table, "patients", lambda t, given: master_data.refresh_patients(t, given("store_claims"), NOW)),
+        (store.create_alerts, "alert_requests", "fraud_alerts", {}),
+        (store.resolve_alerts, "alert_requests", "fraud_alerts", {}),
+        (store.raise_alerts, "store_claims", "fraud_alerts", {}),
+        (store.refresh_providers, "store_claims", "providers", {"now": NOW}),
+        (store.refresh_patients, "store_claims", "patients", {"now": NOW}),
     ],
 )
-def test_a_second_run_changes_nothing(spark, tmp_path, given, open_table, source, job):
-    target = open_table(spark, str(tmp_path)).replace(given(source))
-    job(target, given)
-    first = target.read()
-    assert not first.exceptAll(given(source)).isEmpty()
-    job(target, given)
-    assert_same_rows(target.read(), first)
-
-
-def test_verdicts_for_unknown_alerts_are_set_aside(spark, tmp_path):
-    verdict = {"request_id": 1, "request_ts": NOW, "request_type": "RESOLVE", "resolution": "CLEARED"}
-    requests = table(spark, [{**verdict, "alert_id": "A1"}], schemas.ALERT_REQUESTS)
-    target = alerts_table(spark, str(tmp_path))
-    unmatched = alerts.merge_resolutions(requests, target)
-    assert column(target.versions.read("unmatched", unmatched.schema), "alert_id") == ["A1"]
-    assert target.read().isEmpty()
+def test_a_second_run_changes_nothing(spark, given, path_of, target, job, source, name, options):
+    store.import_table(spark, name, path_of(name), target)
+    job(spark, path_of(source), target, **options)
+    first = read_path(spark, target, name)
+    assert not first.exceptAll(given(name)).isEmpty()
+    job(spark, path_of(source), target, **options)
+    assert_same_rows(read_path(spark, target, name), first)
+
+
+def test_refused_requests_and_stray_verdicts_are_set_aside_once(spark, written, target):
+    request = {"request_ts": NOW, "alert_id": "A1"}
+    creation = {**request, "request_id": 1, "request_type": "CREATE"}
+    verdict = {**request, "request_id": 2, "request_type": "RESOLVE", "resolution": "CLEARED"}
+    requests = written("alert_requests", [creation, verdict] * 2)
+    for job in (store.create_alerts, store.resolve_alerts) * 2:
+        job(spark, requests, target)
+    reasons = column(refused_requests_table(spark, target).read().orderBy("request_id"), "refusal")
+    assert reasons == ["claim_id is null", "alert_id is not stored"]
+    assert read_path(spark, target, "fraud_alerts").isEmpty()
 
 
 @pytest.mark.parametrize(
-    ("claim_count", "error_count", "status", "warnings"),
+    ("claims", "errors", "status", "warnings"),
     [(0, 3, "NO_DATA", 1), (9, 1, "LOW", 2), (10, 0, "OK", 0), (95, 5, "OK", 0), (94, 6, "OK", 1)],
 )
-def test_daily_checks_warn_without_failing(spark, caplog, claim_count, error_count, status, warnings):
-    accepted = table(spark, [claim(processing_timestamp=NOW)] * claim_count)
-    rejected = table(spark, [{"error": "bad", "error_timestamp": NOW}] * error_count, schemas.ERRORS)
-    with caplog.at_level(logging.WARNING):
-        assert only(quality.run_daily_checks(accepted, rejected, NOW))["volume_status"] == status
-    assert len(caplog.records) == warnings
-
-
-def test_looking_up_one_id_gives_its_part_of_the_whole(given):
-    stored, raised = given("store_claims"), given("fraud_alerts")
-    assert column(lookups.find_claim(stored, "C0"), "claim_id") == ["C0"]
-    assert lookups.find_claim(stored, "c0").isEmpty()
-    for report, tables, key, value in [
-        (lookups.patient_history, [stored], "patient_id", "P0"),
-        (lookups.provider_history, [stored], "provider_id", "V0"),
-        (lookups.latest_by_status, [stored], "claim_status", "PAID"),
-        (lookups.alert_history, [raised, stored], "claim_id", "C0"),
-    ]:
-        part = [row for row in records(report(*tables)) if row[key] == value]
-        assert part
-        assert_same_rows(report(*tables, value), part)
+def test_daily_checks_only_warn(spark, written, caplog, claims, errors, status, warnings):
+    accepted = written("warehouse_claims", [claim(processing_timestamp=NOW)] * claims)
+    rejected = written("processing_errors", [{"error": "bad", "error_timestamp": NOW}] * errors)
+    assert only(monitoring.check_quality(spark, accepted, rejected, NOW))["volume_status"] == status
+    assert sum(record.levelno == logging.WARNING for record in caplog.records) == warnings
+
+
+def test_looking_up_one_id_gives_its_part_of_the_whole(spark, awkward_dir, given, path_of):
+    stored, raised = path_of("store_claims"), path_of("fraud_alerts")
+    assert column(lookups.show_claim(spark, stored, "C0"), "claim_id") == ["C0"]
+    assert lookups.show_claim(spark, stored, "c0").isEmpty()
+    parts = {
+        "patient_id = 'P0'": lookups.show_patient(spark, stored, "P0"),
+        "provider_id = 'V0'": lookups.show_provider(spark, stored, "V0"),
+        "claim_status = 'PAID'": latest_by_status(given("store_claims"), "PAID"),
+        "claim_id = 'C0'": lookups.show_claim_alerts(spark, raised, stored, "C0"),
+        "row_rank <= 3": lookups.show_queue(spark, stored, limit=3),
+        "row_rank <= 4": lookups.show_open_alerts(spark, raised, limit=4),
+    }
+    wholes = [
+        operations.patient_claim_history,
+        operations.provider_claim_history,
+        operations.claims_by_status,
+        operations.alerts_by_claim,
+        operations.investigation_queue,
+        operations.active_alerts,
+    ]
+    for (condition, part), whole in zip(parts.items(), wholes, strict=True):
+        expected = records(whole(spark, awkward_dir).where(condition))
+        assert expected
+        assert_same_rows(part, expected)

@@ -20,8 +20,10 @@ GRAPHS = {
 }
 
 
+@pytest.mark.parametrize("batch_edges", [3, 10_000])
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components(spark, shape):
+def test_components(spark, configure, shape, batch_edges):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges})
     expected = []
     for ends in filter(lambda ends: len(ends) == 2, map(set, GRAPHS[shape])):
         touched = [group for group in expected if group & ends]

@@ -5,13 +5,12 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimsift.functions.features import NUMERIC_FEATURES
 from claimsift.plans import quality
 from claimsift.queries import learning, monitoring
 from claimsift.schemas import LABEL
-from claimsift.sources.tables import read_table
+from claimsift.sources.catalog import read_table
 from tests.support import assert_same_rows, records, stored_records
 
 pytestmark = pytest.mark.parametrize("data_dir", ["large", "awkward", "empty"], indirect=True)

@@ -12,7 +12,15 @@ from claimsift.queries import intake, learning, streams
 from claimsift.schemas import LABEL
 from tests import plain_rules as plain
 from tests.awkward_messages import message
-from tests.support import assert_same_rows, executed_plan, only, records, stored_records, table
+from tests.support import (
+    assert_same_rows,
+    column,
+    executed_plan,
+    only,
+    records,
+    stored_records,
+    table,
+)
 
 JSON_TYPE_NAMES = {
     type(None): "null",
@@ -248,10 +256,20 @@ def test_no_payload_is_too_strange_to_reject(spark):
     assert len(records(errors)) == len(payloads)
 
 
+def test_text_that_closes_the_surrounding_json_is_malformed(spark):
+    # Payloads made up to escape from the list in which they are parsed, or to hide an error.
+    good = message()["payload"]
+    endings = [b"]}", b',{"seal":true}]}', b'],"more":[' + good, b'],"broken":null,"more":[{}']
+    payloads = [good + ending for ending in endings] + [good[:-1] + b', "notes": "\t}']
+    rows = [{**message(number), "payload": payload} for number, payload in enumerate(payloads)]
+    parsed = messages.parse_messages(table(spark, rows, schemas.MESSAGES))
+    assert column(parsed.select("parse_status"), "parse_status") == ["bad_json"] * len(payloads)
+
+
 def test_long_notes_are_kept_whole(spark):
     notes = "é" * 1_000_000
     assert only(messages.ingested_claims(checked(spark, message(notes=notes))))["notes"] == notes
 
 
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, sample_dir):
-    assert executed_plan(intake.enrich_claim_messages(spark, sample_dir)).count("parseJson") == 1
+    assert executed_plan(intake.enrich_claim_messages(spark, sample_dir)).count("from_json") == 1

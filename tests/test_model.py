@@ -6,27 +6,39 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import FEATURES
-from claimsift.model import scoring, training
+from claimsift.jobs.scoring import score_history
+from claimsift.jobs.training import retrain, train
+from claimsift.model import training
 from claimsift.model.forest import ForestSettings
 from claimsift.model.registry import SavedModel, UnusableModelError
-from claimsift.model.retraining import retrain_if_needed
+from claimsift.model.trees import TreeLimits
 from claimsift.queries import learning, streams
+from claimsift.queries.workspace import current_model
 from claimsift.schemas import LABEL
-from claimsift.sources.tables import read_table
-from tests.support import NOW, assert_same_rows, claim, column, only, pairwise_auc, records, table
+from claimsift.sources.catalog import read_table, table_path
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    claim,
+    column,
+    only,
+    pairwise_auc,
+    records,
+    table,
+    write_parquet,
+)
 
-SMALL = training.Recipe(ForestSettings(trees=3, max_depth=3), training.Balancing.CLASS_WEIGHTS)
+SMALL = training.Recipe(ForestSettings(3, TreeLimits(max_depth=3)), training.Balancing.CLASS_WEIGHTS)
 
 
 def history(count, frauds, days_ago=0, amount=100.0):
     """Claims of one moment that differ in nothing but their label."""
-    values = {"patient_age": 40, "claim_amount": amount}
     moment = NOW - timedelta(days=days_ago)
-    return [claim(f"C{n}", processing_timestamp=moment, **values, **{LABEL: int(n < frauds)}) for n in range(count)]
+    values = {"patient_age": 40, "claim_amount": amount, "processing_timestamp": moment}
+    return [claim(f"C{n}", **values, **{LABEL: int(n < frauds)}) for n in range(count)]
 
 
 def assert_verdicts_follow_scores(rows):
@@ -67,20 +79,13 @@ def test_training_reports_what_the_saved_model_does_on_held_out_claims(spark, sa
             "roc_auc": pytest.approx(area),
         }
     saved = {"roc_auc": pytest.approx(area), "test_size": len(labels), "optimal_threshold": 0.3}
-    assert learning.current_model(spark, sample_dir).metrics() == saved
-
+    assert current_model(spark, sample_dir).metrics() == saved
 
-def test_the_score_table_says_what_the_trees_say(spark, sample_dir, awkward_dir, saved_model):
-    model, groves = saved_model.load(), saved_model.load_groves()
-    assert sum(grove.getNumTrees for grove in groves) == 200
-    assert max(tree.depth for grove in groves for tree in grove.trees) <= 15
 
-    for folder in (sample_dir, awkward_dir):
-        for row in records(model.score(learning.training_features(spark, folder).limit(40))):
-            bins = [sum(row[name] > border for border in model.grid.borders[name]) for name in FEATURES]
-            votes = [grove.predictProbability(Vectors.dense(bins))[1] for grove in groves]
-            weights = [grove.getNumTrees for grove in groves]
-            assert row["fraud_score"] == pytest.approx(np.average(votes, weights=weights), abs=1e-12)
+def test_a_quick_run_trains_on_a_sample(spark, sample_dir, tmp_path):
+    claims = table_path(sample_dir, "warehouse_claims")
+    for line in records(train(spark, claims, str(tmp_path), version="v1", sample_rows=1_000)):
+        assert line["train_rows"] + line["test_rows"] == 1_000
 
 
 def test_feature_importances(spark, sample_dir):
@@ -93,7 +98,7 @@ def test_feature_importances(spark, sample_dir):
 
 def test_a_constant_feature_has_no_importance(spark, tmp_path):
     claims = table(spark, history(50, 0) + history(10, 10, amount=9000.0))
-    recipe = training.Recipe(ForestSettings(trees=16, max_depth=3, min_leaf_rows=1))
+    recipe = training.Recipe(ForestSettings(16, TreeLimits(max_depth=3, min_leaf_rows=1)))
     run = training.train(claims, SavedModel(spark, str(tmp_path)), recipe)
     assert run.model.importances == {**dict.fromkeys(FEATURES, 0), "claim_amount": 1}
     assert run.roc_auc == 1
@@ -171,8 +176,8 @@ def test_saving_replaces_the_model_and_validation_notices_damage(spark, tmp_path
 )
 def test_retraining(spark, tmp_path, recent, outcome, reason, gate_message):
     saved = SavedModel(spark, str(tmp_path))
-    claims = table(spark, history(100, 5, days_ago=45) + recent)
-    result = only(retrain_if_needed(claims, saved, NOW, SMALL))
+    claims = write_parquet(tmp_path / "claims.parquet", history(100, 5, days_ago=45) + recent)
+    result = only(retrain(spark, claims, saved.model_dir, NOW))
     assert (result["outcome"], result["reason"], result["gate_message"]) == (outcome, reason, gate_message)
     retrained = outcome == "retrained"
     assert saved.exists() == retrained
@@ -197,10 +202,11 @@ def test_scoring_the_history(spark, sample_dir):
     assert pairwise_auc(*zip(*((row["label"], row["fraud_score"]) for row in predictions))) >= 0.8
 
 
-def test_missing_numbers_score_as_zero_and_a_rerun_replaces_predictions(spark, tmp_path, saved_model):
-    claims = table(spark, [claim(), claim(patient_age=0, days_to_submission=0, **{LABEL: 1})])
+def test_missing_numbers_count_as_zero_and_a_rerun_replaces_scores(spark, tmp_path, saved_model):
+    rows = [claim(), claim(patient_age=0, days_to_submission=0, **{LABEL: 1})]
+    claims = write_parquet(tmp_path / "claims.parquet", rows)
     for _ in range(2):
-        first, second = records(scoring.write_predictions(claims, saved_model, str(tmp_path)))
+        first, second = records(score_history(spark, claims, str(tmp_path), saved_model.model_dir))
         assert first["fraud_score"] == second["fraud_score"]
         assert first["model_name"] == saved_model.name
 

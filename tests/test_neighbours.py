@@ -133,5 +133,6 @@ def test_oversampling_needs_six_rare_rows(spark, rare_rows, added):
 def test_balanced_training_set_keeps_every_real_row(spark, data_dir):
     real = learning.training_features(spark, data_dir)
     balanced = learning.balance_training_set(spark, data_dir)
-    assert_same_rows(balanced.where("NOT is_synthetic").to(real.schema), real)
+    as_real = [balanced[name].cast(data_type) for name, data_type in real.dtypes]
+    assert_same_rows(balanced.where("NOT is_synthetic").select(*as_real), real)
     assert balanced.where("is_fraud = 1").count() == real.where("is_fraud = 0").count()

@@ -2,8 +2,9 @@
 
 import pytest
 
+from claimsift.index import QUERIES
 from claimsift.queries.statements import sql_statements
-from tests.support import QUERIES, assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = sql_statements()
 

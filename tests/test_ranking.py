@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimsift import schemas
 from claimsift.operators import ranking
 from claimsift.operators.cumulative import exact_medians, running_totals
+from claimsift.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -50,8 +51,9 @@ def test_rank_all(spark, rows):
 
 
 @pytest.mark.parametrize("hot_group_rows", [0, 100, 10_000])
-def test_rank_per_group_whichever_groups_count_as_hot(spark, rows, hot_group_rows):
-    result = ranking.rank_per_group(table(spark, rows, SCHEMA), ["group"], order(), hot_group_rows)
+def test_rank_per_group_whichever_groups_count_as_hot(spark, configure, rows, hot_group_rows):
+    configure({ROWS_PER_TASK_SETTING: hot_group_rows})
+    result = ranking.rank_per_group(table(spark, rows, SCHEMA), ["group"], order())
     assert_same_rows(result, ranked(rows, True))
 
 
@@ -62,14 +64,16 @@ def test_top_per_group(spark, rows, limit):
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(spark):
-    copies = spark.range(8_000, numPartitions=16).select(F.lit("hot").alias("group"), F.lit(1).alias("n"))
-    result = ranking.rank_per_group(copies, ["group"], ["n"], hot_group_rows=100)
-    sizes = result.groupBy(F.spark_partition_id()).agg(F.count("row_rank"), F.max("row_rank")).collect()
+    copies = spark.range(8_000, numPartitions=16).selectExpr("'hot' AS group", "1 AS n")
+    tasks = ranking.rank_per_group(copies, ["group"], ["n"]).groupBy(F.spark_partition_id())
+    sizes = tasks.agg(F.count("row_rank"), F.max("row_rank")).collect()
     assert max(last for _, _, last in sizes) == 8_000
     assert max(size for _, size, _ in sizes) <= 4_000
 
 
-def test_running_totals(spark):
+@pytest.mark.parametrize("slice_rows", [20, 10_000])
+def test_running_totals(spark, configure, slice_rows):
+    configure({ROWS_PER_TASK_SETTING: slice_rows})
     numbers = spark.range(1_000).select((F.col("id") % 3).alias("group"), "id")
     expected = [
         {
@@ -80,7 +84,7 @@ def test_running_totals(spark):
         }
         for n in range(1_000)
     ]
-    assert_same_rows(running_totals(numbers, ["group"], ["id"], ["id"]), expected)
+    assert_same_rows(running_totals(numbers, ["group"], "id", ["id"]), expected)
 
 
 def test_exact_medians(spark, rows):

@@ -14,10 +14,10 @@ from claimsift.model.scoring import score_claims, score_incoming
 from claimsift.plans import alerts, claims, messages, store
 from claimsift.queries import streams
 from claimsift.sources import feeds
+from claimsift.sources.catalog import TABLES, keyed_table, read_table
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import claims_table, errors_table
-from claimsift.sources.keyed_table import alerts_table
-from claimsift.sources.tables import TABLES, read_table, stream_parquet
+from claimsift.sources.tables import stream_parquet
 from claimsift.streaming import dashboards, dedup, ingest, scoring
 from claimsift.streaming.runner import StreamRunner
 from tests import plain_rules as plain
@@ -213,7 +213,7 @@ def test_each_fraud_message_raises_one_alert(spark, tmp_path, awkward_dir, repla
         "claims": warehouse[0],
         "errors": warehouse[1],
         "predictions": scoring.predictions_table(spark, f"{tmp_path}/predictions"),
-        "alerts": alerts_table(spark, f"{tmp_path}/alerts"),
+        "alerts": keyed_table(spark, f"{tmp_path}/alerts", "fraud_alerts"),
     }
     replay(*thirds("claim_messages"), lambda rows, run: scoring.start_alerting(rows, saved_model, run, **tables))
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from claimsift import schemas
 from claimsift.queries import intake
 from claimsift.schemas import LABEL
+from claimsift.sources.catalog import read_table
 from claimsift.sources.synthetic import ClaimGenerator
-from claimsift.sources.tables import read_table
 from tests.support import NOW, assert_same_rows
 
 COUNT = 200_000

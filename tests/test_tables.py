@@ -11,6 +11,7 @@ from claimsift import schemas
 from claimsift.sources import keyed_table, scratch
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import claims_table, errors_table
+from claimsift.sources.files import Location
 from claimsift.sources.keyed_table import KeyedTable
 from tests.support import NOW, assert_same_rows, claim, column, records, table
 
@@ -27,7 +28,8 @@ def content(keyed):
 
 def failing(rows, name):
     """The rows, but computing one of their columns fails."""
-    return rows.repartition(2).withColumn(name, F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col(name)))
+    broken = F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col(name))
+    return rows.repartition(2).withColumn(name, broken)
 
 
 def test_a_new_day_table_is_empty_and_has_its_schema(spark, tmp_path):
@@ -54,6 +56,27 @@ def test_repeating_a_load_doubles_nothing(spark, tmp_path):
     ]
 
 
+def test_a_load_that_fails_at_any_step_is_completed_by_its_repeat(spark, tmp_path, monkeypatch):
+    claims = claims_table(spark, str(tmp_path)).create_if_missing()
+    rows = table(spark, [claim(processing_timestamp=NOW - timedelta(days=n)) for n in range(3)])
+    with pytest.raises(Exception, match="lost"):
+        claims.append(failing(rows, "notes"), "monday")
+    assert claims.read().isEmpty()
+
+    def move_all_days_but_one(staged, folder, move=Location.move_files_to):
+        if str(folder).endswith("2025-06-30"):
+            raise ConnectionError("lost")
+        move(staged, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "move_files_to", move_all_days_but_one)
+        claims.append(rows, "monday")
+    assert claims.read().count() == 2
+
+    claims.append(rows, "monday")
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("processing_date"), rows)
+
+
 def test_upserts_keep_the_latest_row_of_each_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER_VERSIONS", 4)
     keyed, expected = KeyedTable(spark, str(tmp_path), PAIRS, "key"), {}
