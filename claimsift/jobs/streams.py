@@ -64,7 +64,7 @@ def ingest_and_alert(
     source_format: FeedFormat = "parquet",
     interval: str | None = None,
 ) -> None:
-    """The whole live flow: store each message once, score it, and raise an alert if it is fraud."""
+    """The whole live flow: ingest the messages, score each once, and raise alerts for fraud."""
     scoring.start_alerting(
         stream_messages(spark, source, source_format),
         SavedModel(spark, model_dir, model_name),

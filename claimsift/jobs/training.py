@@ -10,6 +10,7 @@ from claimsift import schemas
 from claimsift.functions.clock import or_now
 from claimsift.jobs.monitoring import check_drift
 from claimsift.model import training
+from claimsift.model.comparison import compare_recipes
 from claimsift.model.registry import DEFAULT_MODEL_NAME, SavedModel
 from claimsift.plans import drift
 from claimsift.sources.catalog import read_path
@@ -83,7 +84,7 @@ def retrain(
 
 def compare_versions(spark: SparkSession, claims: str, model_dir: str) -> DataFrame:
     """Train and save the plain, class-weighted and oversampled forests, and name the best."""
-    return training.compare_versions(read_path(spark, claims, "warehouse_claims"), model_dir)
+    return compare_recipes(read_path(spark, claims, "warehouse_claims"), model_dir)
 
 
 def validate_model(

@@ -41,8 +41,8 @@ def setup_warehouse(
     errors: str,
     claim_history: str | None = None,
     error_history: str | None = None,
-) -> DataFrame:
-    """Create the claims and error tables where missing, copy any history in, and list their days.
+) -> None:
+    """Create the claims and error tables where they are missing, and copy any history in.
 
     Tables that exist keep their rows, and each table takes a history only once.
     """
@@ -57,8 +57,15 @@ def setup_warehouse(
         if source
     ]
     side_by_side(spark, copies)
-    claim_days = accepted.partitions().select(F.lit("claims").alias("table_name"), "*")
-    return claim_days.union(rejected.partitions().select(F.lit("errors"), "*"))
+
+
+def list_partitions(spark: SparkSession, claims: str, errors: str) -> DataFrame:
+    """The days that the claims and the error table hold rows for, with their numbers of rows."""
+    accepted = claims_table(spark, claims).partitions()
+    rejected = errors_table(spark, errors).partitions()
+    return accepted.select(F.lit("claims").alias("table_name"), "*").union(
+        rejected.select(F.lit("errors"), "*")
+    )
 
 
 def bulk_load(

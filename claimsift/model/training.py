@@ -1,12 +1,11 @@
 """The training job: prepare, split, balance, fit, evaluate and save."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift import schemas
@@ -19,15 +18,22 @@ from claimsift.model.grid import FeatureGrid
 from claimsift.model.registry import SavedModel
 from claimsift.model.training_set import SEED, TARGET
 from claimsift.model.trees import TreeLimits
-from claimsift.operators.classification import OUTCOMES, classification_report, outcome_counts, roc_auc
+from claimsift.operators import classification
+from claimsift.operators.classification import OUTCOMES
+from claimsift.operators.oversampling import class_sizes
 from claimsift.operators.ranking import RANK
 from claimsift.operators.sampling import fixed_size_samples
+from claimsift.schemas import INTEGER, NUMBER, TEXT
 from claimsift.session import side_by_side
-from claimsift.sources.scratch import materialize
-from claimsift.sources.tables import small_table
+from claimsift.sources.tables import computed_summary, small_table
 
 log = logging.getLogger(__name__)
 
+_REPORT_LINE = (
+    "Threshold %(threshold)s, %(class_name)s: precision %(precision_score).4f, "
+    "recall %(recall_score).4f, F1 %(f1_score).4f over %(support)d held-out rows"
+)
+
 
 class Balancing(Enum):
     """How the rare class is given as much say as the common one."""
@@ -46,7 +52,10 @@ class Recipe:
 
 
 MODEL_VERSIONS = {
-    "v1": Recipe(ForestSettings(100, TreeLimits(10, 1, 20)), Balancing.NONE),
+    "v1": Recipe(
+        ForestSettings(100, TreeLimits(max_depth=10, min_leaf_rows=1, min_split_rows=20)),
+        Balancing.NONE,
+    ),
     "v2": Recipe(balancing=Balancing.CLASS_WEIGHTS),
     "v3": Recipe(),
 }
@@ -108,7 +117,8 @@ def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
         raise ValueError("No claim has a label of 0 or 1, an amount and an age to train on")
     before = {name: count for name, count in zip(FEATURES, missing) if count}
     after = {name: count for name, count in before.items() if name not in medians}
-    log.info("%d rows; missing before filling with %s: %s, after: %s", row_count, medians, before, after)
+    log.info("%d training rows; gaps are filled with %s", row_count, medians)
+    log.info("Missing values before filling: %s, after: %s", before, after)
     train_rows, test_rows = (
         training_set.filled(sided.where(F.col("split_name") == side), medians)
         for side in ("train", "test")
@@ -118,17 +128,18 @@ def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
 
 def train_on(data: Split, target: SavedModel, recipe: Recipe) -> TrainingRun:
     """Fit on one side of the split, evaluate on the other, and save."""
-    spark = data.train.sparkSession
-    grid, counts, balanced_rows, weights = _weighted_cells(data.train, recipe)
-    model = fit_forest(counts, grid, recipe.forest, weights)
+    model, balanced_rows = _fit(data.train, recipe)
 
     scored = model.score(data.test, "score").withColumnRenamed(TARGET, "label")
-    outcomes, area = side_by_side(
-        spark, [lambda: materialize(outcome_counts(scored)), lambda: roc_auc(scored).first()]
-    )
-    for line in classification_report(outcomes).collect():
-        log.info("Held out: %s", line.asDict())
-    log.info("ROC AUC %s; feature importances %s", area.roc_auc, model.importances)
+    measurements = [
+        lambda: computed_summary(classification.outcome_counts(scored)),
+        lambda: classification.roc_auc(scored).first(),
+    ]
+    outcomes, area = side_by_side(scored.sparkSession, measurements)
+    for line in classification.classification_report(outcomes).collect():
+        log.info(_REPORT_LINE, line.asDict())
+    log.info("ROC AUC: %s", area.roc_auc)
+    log.info("Feature importances: %s", {n: round(v, 4) for n, v in model.importances.items()})
 
     metrics = {
         "roc_auc": area.roc_auc,
@@ -139,32 +150,31 @@ def train_on(data: Split, target: SavedModel, recipe: Recipe) -> TrainingRun:
     return TrainingRun(model, data, balanced_rows, outcomes, area.roc_auc)
 
 
-def _weighted_cells(rows: DataFrame, recipe: Recipe) -> tuple[FeatureGrid, DataFrame, int]:
-    """The grid, the balanced weight of each cell and class, and the number of rows behind them."""
+def _fit(rows: DataFrame, recipe: Recipe) -> tuple[FraudModel, int]:
+    """Balance the rows and fit the forest; return it with the number of rows it learned from."""
 
     def examples() -> DataFrame:
         if recipe.balancing is Balancing.SYNTHETIC_ROWS:
             return training_set.balanced(rows, recipe.forest.seed)
         return rows
 
-    grid, balanced, before = side_by_side(
-        rows.sparkSession,
-        [partial(FeatureGrid.fit, rows), examples, rows.groupBy(TARGET).count().collect],
-    )
+    preparations = [partial(FeatureGrid.fit, rows), examples, partial(class_sizes, rows, TARGET)]
+    grid, balanced, sizes_before = side_by_side(rows.sparkSession, preparations)
     counts = cell_counts(balanced, grid)
-    after = dict(counts.groupBy("label").sum("rows").collect())
-    total = sum(after.values())
-    log.info("Rows per class: %s, after balancing by %s: %s", dict(before), recipe.balancing.value, after)
+    by_label = dict(counts.groupBy("label").sum("rows").collect())
+    sizes = by_label.get(0, 0), by_label.get(1, 0)
+
     weights = (1.0, 1.0)
     if recipe.balancing is Balancing.CLASS_WEIGHTS:
-        weights = tuple(total / (2 * after.get(label, 1)) for label in (0, 1))
-    return grid, counts, total, weights
+        weights = tuple(sum(sizes) / (2 * max(size, 1)) for size in sizes)
+    log.info("Other and fraud rows: %s, balanced: %s, weighted by %s", sizes_before, sizes, weights)
+    return fit_forest(counts, grid, recipe.forest, weights), sum(sizes)
 
 
 def ranked_importances(model: FraudModel) -> DataFrame:
     """The features by their share of the forest's decrease in Gini impurity."""
     ranking = sorted(model.importances.items(), key=lambda item: (-item[1], item[0]))
-    schema = schemas.columns(feature=schemas.TEXT, importance=schemas.NUMBER, **{RANK: schemas.INTEGER})
+    schema = schemas.columns(feature=TEXT, importance=NUMBER, **{RANK: INTEGER})
     records = (dict(zip(schema.names, (*item, rank))) for rank, item in enumerate(ranking, 1))
     return small_table(model.cell_scores.sparkSession, records, schema)
 
@@ -174,32 +184,3 @@ def reload_check(run: TrainingRun, saved: SavedModel) -> DataFrame:
     scored = saved.validate().score(run.model.score(run.data.test, "trained_score"), "loaded_score")
     verdict = FRAUD_THRESHOLD.passed_by(F.col("loaded_score")).alias("predicted_fraud")
     return scored.select("claim_id", TARGET, "trained_score", "loaded_score", verdict)
-
-
-def compare_versions(
-    claims: DataFrame, model_dir: str, versions: Mapping[str, Recipe] = MODEL_VERSIONS
-) -> DataFrame:
-    """Train and save each version on the same split, and mark the best by held-out ROC AUC."""
-    data = prepare(claims)
-    trainings = [
-        partial(train_on, data, SavedModel(claims.sparkSession, model_dir, name), recipe)
-        for name, recipe in versions.items()
-    ]
-    runs = dict(zip(versions, side_by_side(claims.sparkSession, trainings)))
-    best = max(reversed(runs), key=lambda name: runs[name].roc_auc or 0.0)
-
-    def at(threshold: float, measure: str) -> Column:
-        return F.max(F.when(F.col("threshold") == threshold, F.col(measure)))
-
-    lines = (
-        run.evaluation().agg(
-            F.lit(name).alias("model_version"),
-            *(F.max(same).alias(same) for same in ("test_rows", "test_fraud", "roc_auc")),
-            at(FRAUD_THRESHOLD.value, "fraud_precision").alias("precision_at_50"),
-            at(FRAUD_THRESHOLD.value, "fraud_recall").alias("recall_at_50"),
-            at(REVIEW_THRESHOLD.value, "fraud_recall").alias("recall_at_30"),
-            F.lit(name == best).alias("is_best"),
-        )
-        for name, run in runs.items()
-    )
-    return reduce(DataFrame.union, lines)

@@ -78,7 +78,7 @@ def by_box(point: np.ndarray, box: np.ndarray) -> Iterator[tuple[int, np.ndarray
 
 
 def closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the numbers of its ``count`` closest points and their distances, unordered."""
+    """For each query, the numbers and distances of its ``count`` closest points, unordered."""
     distances = np.zeros((len(queries), len(points)))
     for axis in range(points.shape[1]):
         distances += np.subtract.outer(queries[:, axis], points[:, axis]) ** 2

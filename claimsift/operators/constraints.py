@@ -55,8 +55,8 @@ def screen_inserts(
     its own best row, and only those meet in the final lane.
     """
     key = constraints.key
-    # The row's hash settles remaining ties the same way whatever the order of the input.
-    order = [F.col(REFUSAL).isNotNull(), *preference, F.xxhash64(*rows.columns)]
+    # The columns settle remaining ties, for the fuller row and whatever the order of the input.
+    order = [F.col(REFUSAL).isNotNull(), *preference, *map(F.asc_nulls_last, rows.columns)]
     leads = F.row_number().over(Window.partitionBy(key, _LANE).orderBy(*order)) == 1
     taken = (
         stored.select(key)

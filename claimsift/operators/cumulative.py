@@ -1,38 +1,15 @@
 """Running totals and exact medians that never put a large group into one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimsift.session import rows_per_task
-from claimsift.sources.scratch import materialize
+from claimsift.operators.slices import SLICE, in_slices
 
-SLICE = "slice"
-
-# Bounds the list of borders; beyond it the slices grow instead.
-_MAX_SLICES = 2**14
 _PIECE = "_piece"
 
 
-def in_slices(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
-    """The rows with a ``SLICE`` that never falls as ``value`` rises, and the number of slices.
-
-    The slices are about equally large, and there is just one if the rows are few. Equal values
-    share a slice, so they should have been counted before.
-    """
-    stored = materialize(rows)
-    slices = min(math.ceil(stored.count() / rows_per_task(rows.sparkSession)), _MAX_SLICES)
-    if slices <= 1:
-        return stored.withColumn(SLICE, F.lit(0.0)), 1
-    slicer = QuantileDiscretizer(
-        numBuckets=slices, inputCol=value, outputCol=SLICE, relativeError=0.1 / slices
-    )
-    return slicer.fit(stored).transform(stored).withMetadata(SLICE, {}), slices
-
-
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -69,21 +69,19 @@ def ks_estimate(
     accuracy = round(5 / max_error)
     points = accuracy // 2
     fractions = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
-    sketches = rows.groupBy(is_recent).agg(
-        *(
-            F.struct(
-                F.count(name).alias("size"),
-                F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias("points"),
-            ).alias(name)
-            for name in features
-        )
-    )
+
+    def sketch(name: str) -> Column:
+        spaced = F.percentile_approx(F.col(name).cast("double"), fractions, accuracy)
+        return F.struct(F.count(name).alias("size"), spaced.alias("points")).alias(name)
+
+    sketches = rows.groupBy(is_recent).agg(*map(sketch, features))
     quantiles = sketches.unpivot(is_recent, list(features), "feature", "sketch").select(
         is_recent, "feature", "sketch.size", F.explode("sketch.points").alias("value")
     )
     recent = F.col(is_recent)
     # The default frame takes in all rows tied with the current one, so equal values step together.
-    lead = F.sum(F.when(recent, 1).otherwise(-1)).over(Window.partitionBy("feature").orderBy("value"))
+    so_far = Window.partitionBy("feature").orderBy("value")
+    lead = F.sum(F.when(recent, 1).otherwise(-1)).over(so_far)
     return (
         quantiles.withColumn("lead", lead)
         .groupBy("feature")

@@ -40,7 +40,8 @@ def with_json_object(rows: DataFrame, text: Column, keys: StructType) -> DataFra
     items = F.col("_envelope")[_SEAL]
     is_whole = F.isnull("_envelope.broken") & F.get(items, 1)[_SEAL]
     parsed = rows.withColumn("_envelope", F.from_json(sealed, envelope, _STRICT))
-    return parsed.withColumn(DOCUMENT, computed_once(F.when(is_whole, items[0]))).drop("_envelope")
+    opened = computed_once(parsed, "_envelope").withColumn(DOCUMENT, F.when(is_whole, items[0]))
+    return opened.drop("_envelope")
 
 
 def is_json_value(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.clock import Period
@@ -22,11 +22,12 @@ def during(rows: DataFrame, time_column: str, *periods: Period) -> DataFrame:
     return rows.where(reduce(or_, (period.covers(time_column) for period in periods)))
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` for a new column that is computed once per row, however it is filtered on later.
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with the column ``name`` computed once however it is filtered on later.
 
     The optimizer pushes a filter below a projection by pasting in the projected expression, once
-    for every mention; a message would be parsed dozens of times. It leaves alone what depends on
-    the task, so the value is put behind such a condition that always holds.
+    for every mention; a message would be parsed dozens of times. It cannot push through a
+    generator, so the column is passed through one that yields a single row. That also starts a new
+    method in the generated code, which the JVM would not compile if it grew too long.
     """
-    return F.when(F.spark_partition_id() >= 0, value)
+    return rows.withColumn(name, F.explode(F.array(name)))

@@ -21,3 +21,12 @@ def lookup(
     packed = F.struct(*keys)
     by_key = table.withColumn(_KEY, packed).drop(*keys)
     return rows.withColumn(_KEY, packed).join(by_key, _KEY, how).drop(_KEY)
+
+
+def not_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``batch`` whose key does not occur in a much larger ``table``.
+
+    A plain anti-join would shuffle the table. Narrowing it to the batch's keys first lets Spark
+    broadcast those whenever they are few enough, and merely scan the table.
+    """
+    return batch.join(table.select(key).join(batch, key, "left_semi"), key, "left_anti")

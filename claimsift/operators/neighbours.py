@@ -27,12 +27,11 @@ from claimsift.operators import boxes
 from claimsift.operators.boxes import Boxes, by_box, closest
 from claimsift.operators.joins import lookup
 from claimsift.operators.ranking import RANK, top_per_group
+from claimsift.operators.slices import slice_count
 from claimsift.sources.scratch import materialize
 
 REGION_POINTS = 50_000
 
-# Regions are made smaller, down to this size, if that gives every core one.
-_MIN_REGION_POINTS = 1_000
 # Bounds the sample from which region borders are drawn; beyond it the regions grow instead.
 _MAX_REGIONS = 2**17
 _SAMPLE_PER_REGION = 32
@@ -90,9 +89,8 @@ def nearest_neighbours(
 def _regions(candidates: DataFrame, wanted: int, region_points: int) -> Boxes:
     """Region borders from a bounded sample. They only balance the work; any would be correct."""
     total = candidates.count()
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    size = min(region_points, max(total // cores, _MIN_REGION_POINTS))
-    regions = min(1 + total // size, _MAX_REGIONS)
+    wished = max(slice_count(candidates.sparkSession, total), total // region_points)
+    regions = min(wished, _MAX_REGIONS)
     per_region = max(_SAMPLE_PER_REGION, 4 * wanted)
     drawn = uniform(0, "region borders", "point", RANK) * total < regions * per_region
     return Boxes.around(_points_of(candidates.where(drawn).select("point").toArrow()), per_region)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.operators.joins import lookup
-from claimsift.session import rows_per_task
+from claimsift.operators.slices import slice_count, slice_rows
 from claimsift.sources.scratch import materialize
 
 RANK = "row_rank"
@@ -21,7 +21,7 @@ def descending(name: str, *tie_breakers: str) -> list[Column]:
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``RANK``. Each task passes on only its own best."""
-    return _ranked_in_one_task(rows.orderBy(*order).limit(limit), [], order)
+    return _ranked_by_window(rows.orderBy(*order).limit(limit), [], order)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -43,7 +43,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their ``RANK``, from 1 without gaps."""
-    return _ranked_in_slices(rows, [], order)
+    return _ranked_in_slices(rows, [], order, rows.count())
 
 
 def rank_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -52,24 +52,34 @@ def rank_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     Ordinary groups take one shuffle and a window. Hot groups, found by counting the keys first,
     are ranked in slices.
     """
-    is_hot = F.col("count") > rows_per_task(rows.sparkSession)
+    is_hot = F.col("count") > slice_rows(rows.sparkSession, rows.count())
     hot_keys = materialize(rows.groupBy(*keys).count().where(is_hot))
-    if hot_keys.isEmpty():
-        return _ranked_in_one_task(rows, keys, order)
-    ordinary = _ranked_in_one_task(lookup(rows, hot_keys, keys, "left_anti"), keys, order)
-    hot = _ranked_in_slices(lookup(rows, hot_keys, keys, "left_semi"), keys, order)
+    (hot_rows,) = hot_keys.select(F.sum("count")).first()
+    if not hot_rows:
+        return _ranked_by_window(rows, keys, order)
+    ordinary = _ranked_by_window(lookup(rows, hot_keys, keys, "left_anti"), keys, order)
+    hot = _ranked_in_slices(lookup(rows, hot_keys, keys, "left_semi"), keys, order, hot_rows)
     return ordinary.unionByName(hot)
 
 
-def _ranked_in_one_task(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _ranked_by_window(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(RANK, F.row_number().over(window).cast("bigint"))
 
 
-def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, total: int) -> DataFrame:
     """Sort across the cluster, number each slice on its own, and shift by the slices before it."""
+    slices = slice_count(rows.sparkSession, total)
+    if slices == 1:
+        return _ranked_by_window(rows, keys, order)
     # Ordering last by the partition a row came from lets a mass of tied rows span several slices.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, *order, "_origin")
+    # Their number is fixed, or Spark would merge them again, as such rows compress to very little.
+    full_order = [*keys, *order, "_origin"]
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(slices, *full_order)
+        .sortWithinPartitions(*full_order)
+    )
     place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Slice borders come from a sample, so they are pinned before the slices are read twice.
     sliced = materialize(ordered.drop("_origin").withColumns(place))
@@ -79,7 +89,7 @@ def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
     )
     last_rank = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = pieces.select(*keys, "_slice", (last_rank - F.col("_last_place")).alias("_shift"))
-    # Without keys there is one shift per shuffle partition; with them, their size decides.
+    # Without keys there is one shift per slice, a bounded number; with them, size decides.
     shifts = materialize(shifts) if keys else F.broadcast(shifts)
     rank = F.col("_place") + F.col("_shift")
     return lookup(sliced, shifts, [*keys, "_slice"]).select(*rows.columns, rank.alias(RANK))

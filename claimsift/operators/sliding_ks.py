@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.operators.cumulative import SLICE, in_slices
 from claimsift.operators.distributions import with_p_value
+from claimsift.operators.slices import SLICE, in_slices
 from claimsift.schemas import INTEGER, NUMBER, TEXT
 
 Ages = tuple[int, int]

@@ -116,9 +116,10 @@ def missing_score_alerts(claims: DataFrame, alerts: DataFrame, now: datetime) ->
 
 
 def turnaround(requests: DataFrame) -> DataFrame:
-    """For each alert in a feed of requests: when it was raised, its first verdict, and how timely."""
+    """For each alert in a feed of requests: its creation, its first verdict, and how timely."""
     named = requests.where(F.col("alert_id").isNotNull())
-    created = named.where(is_creation()).groupBy("alert_id").agg(F.min("request_ts").alias("created_at"))
+    creations = named.where(is_creation()).groupBy("alert_id")
+    created = creations.agg(F.min("request_ts").alias("created_at"))
     answers = is_verdict() & (F.col("request_ts") >= F.col("created_at"))
     verdict = F.min(F.when(answers, F.struct("request_ts", "request_id", "resolution")))
     resolved_at = F.col("resolved_at")

@@ -1,6 +1,6 @@
 """Suspicious providers, members and billing patterns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsift.functions.clock import utc_week
@@ -33,6 +33,11 @@ def peer_comparison(
     return lookup(means, peers, ["provider_type"]).withColumns(verdict)
 
 
+def _calendar(key: str, day: str) -> WindowSpec:
+    """A window over each key's days, whose ranges are counted in days."""
+    return Window.partitionBy(key).orderBy(F.unix_date(day))
+
+
 def volume_spikes(claims: DataFrame, min_claims: int = MIN_CLAIMS, weeks: int = 4) -> DataFrame:
     """The weeks in which a provider had more claims than in the ``weeks`` before together.
 
@@ -41,7 +46,7 @@ def volume_spikes(claims: DataFrame, min_claims: int = MIN_CLAIMS, weeks: int =
     dated = claims.where(F.col("processing_timestamp").isNotNull())
     first_week = dated.select(utc_week(F.min("processing_timestamp"))).scalar()
     days = 7 * weeks
-    before = Window.partitionBy("provider_id").orderBy(F.unix_date("week_start")).rangeBetween(-days, -1)
+    before = _calendar("provider_id", "week_start").rangeBetween(-days, -1)
     count = F.col("claim_count")
     return (
         dated.groupBy("provider_id", utc_week("processing_timestamp").alias("week_start"))
@@ -58,8 +63,9 @@ def overutilization(claims: DataFrame, min_claims: int = MIN_CLAIMS, days: int =
     The window runs over a member's days, not claims, so the calendar bounds its size.
     """
     served = claims.where(F.col("service_date").isNotNull())
-    period = Window.partitionBy("patient_id").orderBy(F.unix_date("service_date")).rangeBetween(1 - days, 0)
+    period = _calendar("patient_id", "service_date").rangeBetween(1 - days, 0)
     busiest = F.min_by("service_date", F.struct(-F.col("in_period"), "service_date"))
+    its_days = F.sequence(F.date_sub("period_end", days - 1), "period_end")
     busy_days = (
         served.groupBy("patient_id", "service_date")
         .count()
@@ -67,7 +73,7 @@ def overutilization(claims: DataFrame, min_claims: int = MIN_CLAIMS, days: int =
         .where(F.col("in_period") >= min_claims)
         .groupBy("patient_id")
         .agg(busiest.alias("period_end"))
-        .withColumn("service_date", F.explode(F.sequence(F.date_sub("period_end", days - 1), "period_end")))
+        .withColumn("service_date", F.explode(its_days))
     )
     return (
         lookup(served, busy_days, ["patient_id", "service_date"])
@@ -90,10 +96,12 @@ def repeated_services(claims: DataFrame) -> DataFrame:
         .where(F.array_size("procedure_codes") > 0)
     )
     count = F.array_size("claim_ids").cast("bigint")
+    # Collecting sorts by the key. A leading hash settles most comparisons, as similar ids don't.
     return (
-        billed.groupBy(*service)
+        billed.groupBy(F.xxhash64(*service).alias("hash"), *service)
         .agg(F.sort_array(F.collect_set("claim_id")).alias("claim_ids"))
         .where(count > 1)
+        .drop("hash")
         .withColumns({"claim_count": count, "excess_amount": F.col("claim_amount") * (count - 1)})
     )
 

@@ -85,7 +85,7 @@ def sent_value(key: str) -> JsonValue:
 
 
 def read_claims(messages: DataFrame) -> DataFrame:
-    """Parse the messages and add the columns of an incoming claim; null where they can't be read."""
+    """Parse the messages and add the columns of an incoming claim, null where unreadable."""
     claim = {
         column.name: sent_value(column.name).read_as(column.dataType)
         if column.name in _TYPED_KEYS
@@ -103,19 +103,28 @@ def check_messages(messages: DataFrame, *, curating: bool = False) -> DataFrame:
     label as unreadable. When ``curating``, nulls mean what they say: a null id is rejected, and a
     null age or label is as good as an absent one. Only rejected messages keep what was sent.
     """
-    amount, age = sent_value("claim_amount"), sent_value("patient_age")
-    read = read_claims(messages).withColumns(
-        {"absent_keys": _absent_keys(), "sent_as_text": amount.is_a("string") | age.is_a("string")}
+    amount, age, label = map(sent_value, ("claim_amount", *_OPTIONAL_INTEGERS))
+    verdict = F.col("verdict")
+    findings = {
+        "sent_as_text": amount.is_a("string") | age.is_a("string"),
+        "payload": F.when(~is_valid(), F.col("payload")),
+        "bad_value": F.when(verdict == "amount_unreadable", amount.text())
+        .when(verdict.isin("age_unreadable", "age_out_of_range"), age.text())
+        .when(verdict == "label_unreadable", label.text()),
+    }
+    checked = (
+        read_claims(messages)
+        .withColumn("absent_keys", _absent_keys())
+        .withColumn("verdict", _verdict(curating))
+        .withColumns(findings)
     )
-    checked = read.withColumn("verdict", computed_once(_verdict(curating)))
-    evidence = {name: F.when(~is_valid(), F.col(name)) for name in ("payload", DOCUMENT)}
-    return checked.withColumns(evidence)
+    return computed_once(checked.drop(DOCUMENT), "verdict")
 
 
 def _absent_keys() -> Column:
     """Null text looks like absent text, so messages that have any are searched for their keys."""
     keys = [key for key in _CLAIM_KEYS.names if key not in _OPTIONAL_INTEGERS]
-    has_gaps = F.greatest(*(F.isnull(f"{DOCUMENT}.{key}") for key in keys))
+    has_gaps = F.greatest(*map(F.isnull, keys))
     absent = F.array_except(F.lit(keys), F.json_object_keys(payload_text()))
     return F.when(is_readable() & has_gaps, absent).otherwise(F.array())
 
@@ -221,12 +230,12 @@ def reported_claim_id() -> Column:
 
 def _error_text() -> Column:
     def unreadable(key: str) -> Column:
-        return F.format_string(f"Unreadable {key}: %s", sent_value(key).text())
+        return F.format_string(f"Unreadable {key}: %s", "bad_value")
 
     parse_errors = (F.when(F.col("parse_status") == s, text) for s, text in _PARSE_ERRORS.items())
     missing = F.array_join(missing_keys(), "', '")
     amount = number_text(F.col("claim_amount"))
-    age = F.coalesce(F.col("patient_age").cast("string"), F.trim(sent_value("patient_age").text()))
+    age = F.coalesce(F.col("patient_age").cast("string"), F.trim("bad_value"))
     texts = {
         "malformed": F.coalesce(*parse_errors),
         "missing_fields": F.format_string("Missing required fields: ['%s']", missing),

@@ -30,7 +30,8 @@ def by_week(claims: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(reviewed), F.sum(rows))
 
     dated = labelled_scores(claims).where(F.col("processing_timestamp").isNotNull())
-    steps = score_steps(dated.withColumn("week_start", utc_week("processing_timestamp")), ["week_start"])
+    weekly = dated.withColumn("week_start", utc_week("processing_timestamp"))
+    steps = score_steps(weekly, ["week_start"])
     return steps.groupBy("week_start").agg(
         F.sum(F.col("fraud") + F.col("other")).alias("claim_count"),
         F.sum("fraud").alias("fraud_count"),
@@ -50,4 +51,5 @@ def drop_check(claims: DataFrame, now: datetime, max_drop: float = MAX_RELATIVE_
         *(F.max(F.when(side, F.col("roc_auc"))).alias(f"{n}_auc") for n, side in sides.items()),
     )
     drop = F.try_divide(F.col("baseline_auc") - F.col("recent_auc"), "baseline_auc")
-    return both.withColumns({"relative_drop": drop, "should_retrain": (drop > max_drop).eqNullSafe(True)})
+    too_far = (drop > max_drop).eqNullSafe(True)
+    return both.withColumns({"relative_drop": drop, "should_retrain": too_far})

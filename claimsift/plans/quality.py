@@ -80,7 +80,7 @@ def _judged(counts: DataFrame) -> DataFrame:
 
 
 def todays_errors(errors: DataFrame, now: datetime) -> DataFrame:
-    """Today's error texts, most frequent first. They quote bad values, so there can be very many."""
+    """Today's error texts, most frequent first. They quote bad values, so there can be many."""
     today = during(errors, "error_timestamp", Period.today(now))
     counts = today.groupBy("error").agg(F.count("*").alias("error_count"))
     return rank_all(counts, descending("error_count", "error"))
@@ -129,7 +129,7 @@ def last_handed_in(claims: DataFrame, limit: int = 20) -> DataFrame:
 
 def processed_today(claims: DataFrame, now: datetime, limit: int = 100) -> DataFrame:
     """Today's most recently processed claims with their risk."""
-    shown = ("claim_id", "patient_id", "provider_id", "claim_amount", "fraud_risk_score", "high_risk_flag")
+    shown = (*schemas.CLAIM_REQUIRED_VALUES, "fraud_risk_score", "high_risk_flag")
     today = during(claims, _PROCESSED, Period.today(now)).select(*shown, _PROCESSED)
     return top_rows(today, descending(_PROCESSED, *shown), limit)
 
@@ -201,7 +201,9 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
     # The ids are hashed because the sketch would skip an empty one.
-    sketches = (F.hll_sketch_agg(F.xxhash64(c), _SKETCH_BITS).alias(name) for name, c in ids.items())
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(name) for name, key in ids.items()
+    ]
     return (
         claims.where(F.col(_PROCESSED).isNotNull())
         .groupBy(utc_week(_PROCESSED).alias("week_start"))

@@ -55,7 +55,10 @@ def _all_codes(store: StoreTables) -> DataFrame:
     """Both code tables as one, so that one shuffle serves both and they are never paired."""
     tables = (
         rows.select(
-            "claim_id", F.lit(kind).alias("kind"), "code_sequence", F.col(f"{kind}_code").alias("code")
+            "claim_id",
+            F.lit(kind).alias("kind"),
+            "code_sequence",
+            F.col(f"{kind}_code").alias("code"),
         )
         for kind, rows in store.codes.items()
     )

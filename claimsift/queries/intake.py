@@ -87,7 +87,8 @@ def setup_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = new_folder(spark, "claims"), new_folder(spark, "errors")
     history = table_path(data_dir, "warehouse_claims"), table_path(data_dir, "processing_errors")
     warehouse.setup_warehouse(spark, *tables, *history)
-    return warehouse.setup_warehouse(spark, *tables)
+    warehouse.setup_warehouse(spark, *tables)
+    return warehouse.list_partitions(spark, *tables)
 
 
 def dedup_warehouse_claims(spark: SparkSession, data_dir: str) -> DataFrame:

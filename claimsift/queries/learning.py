@@ -85,7 +85,8 @@ def validate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain, the class-weighted and the oversampled forest on the same held-out claims."""
-    return training_jobs.compare_versions(spark, _claims_path(data_dir), new_folder(spark, "models"))
+    model_dir = new_folder(spark, "model-versions")
+    return training_jobs.compare_versions(spark, _claims_path(data_dir), model_dir)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:

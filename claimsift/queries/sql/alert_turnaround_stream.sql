@@ -6,7 +6,8 @@ WITH created AS (
 )
 SELECT c.alert_id, created_at, request_ts AS resolved_at, resolution,
     CASE WHEN request_ts IS NULL THEN 'open'
-        WHEN request_ts <= created_at + INTERVAL 24 HOUR THEN 'in_time' ELSE 'late' END AS turnaround
+        WHEN request_ts <= created_at + INTERVAL 24 HOUR THEN 'in_time'
+        ELSE 'late' END AS turnaround
 FROM created AS c
 LEFT JOIN alert_requests AS v ON c.alert_id = v.alert_id AND request_type = 'RESOLVE'
     AND resolution IS NOT NULL AND request_ts >= created_at

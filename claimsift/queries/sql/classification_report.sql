@@ -21,6 +21,7 @@ WITH counts AS (
 )
 SELECT threshold, class_name, p AS precision_score, r AS recall_score, f AS f1_score,
     n::BIGINT AS support,
-    (SELECT coalesce(sum(hits) / nullif(sum(n), 0), 0) FROM counts WHERE threshold = lines.threshold)
+    (SELECT coalesce(sum(hits) / nullif(sum(n), 0), 0)
+        FROM counts WHERE threshold = lines.threshold)
         AS accuracy
 FROM lines

@@ -9,7 +9,8 @@ WITH RECURSIVE suspects AS (
 ), reachable AS (
     SELECT * FROM links
     UNION
-    SELECT reachable.claim_id, links.other FROM reachable JOIN links ON links.claim_id = reachable.other
+    SELECT reachable.claim_id, links.other
+    FROM reachable JOIN links ON links.claim_id = reachable.other
 )
 SELECT reachable.claim_id, min(other) AS case_id, count(*) AS case_claims,
     count(DISTINCT provider_id) AS case_providers, sum(claim_amount) AS case_amount

@@ -11,7 +11,8 @@ WITH sizes AS (
     LEFT JOIN {{parts/run_cohorts}} USING (run_date)
     GROUP BY run_date
 ), drift AS (
-    SELECT run_date, count(*) FILTER (drifted) AS features FROM {{parts/run_drift}} GROUP BY run_date
+    SELECT run_date, count(*) FILTER (drifted) AS features
+    FROM {{parts/run_drift}} GROUP BY run_date
 )
 SELECT sizes.*,
     baseline_rows >= 100 AND recent_rows >= 100 AS enough_data,

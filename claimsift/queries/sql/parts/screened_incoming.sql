@@ -1,7 +1,10 @@
 -- Incoming claims with the reason for which the store refuses them, if it does.
 SELECT *, coalesce(violation, CASE
     WHEN row_number() OVER (
-        PARTITION BY claim_id ORDER BY violation IS NOT NULL, ingest_ts NULLS LAST, claim_amount
+        PARTITION BY claim_id
+        ORDER BY violation IS NOT NULL, ingest_ts, claim_amount, patient_id, provider_id,
+            billing_npi, diagnosis_codes, procedure_codes, service_date, submission_date,
+            claim_status, provider_region, patient_age, patient_gender, place_of_service
     ) > 1 THEN 'claim_id is repeated'
     WHEN claim_id IN (SELECT claim_id FROM store_claims) THEN 'claim_id is already stored'
 END) AS refusal

@@ -7,7 +7,8 @@ SELECT window_minutes, claim_id, claim_amount, patient_age, claim_status, proces
     micros // 60000000 AS minutes_ago, micros // 1000000 AS seconds_ago,
     count(*) OVER (PARTITION BY window_minutes) AS window_rows,
     row_number() OVER (
-        PARTITION BY window_minutes ORDER BY micros, claim_id, claim_amount, patient_age, claim_status
+        PARTITION BY window_minutes
+        ORDER BY micros, claim_id, claim_amount, patient_age, claim_status
     ) AS row_rank
 FROM (VALUES (60), (5)) AS windows (window_minutes)
 JOIN aged ON micros BETWEEN 0 AND window_minutes::BIGINT * 60000000

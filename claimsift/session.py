@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and running independent actions side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -14,16 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams and training repeat a few hundred plans; the default keeps the code of only a hundred.
+    # Streams and training repeat hundreds of plans; by default the code of only 100 is kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# How many rows of one group a single task may sort. Larger groups are cut into slices.
-ROWS_PER_TASK_SETTING = "spark.claimsift.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
-
 _ACTIONS_AT_ONCE = 16
 
 
@@ -35,9 +32,9 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The session's value of ``ROWS_PER_TASK_SETTING``."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -77,13 +77,14 @@ def stream_messages(spark: SparkSession, source: str, source_format: FeedFormat)
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as a stream of messages.
 
-    Files have no broker to stamp them, so a message is published when its file was written, and
-    its id is the hash of its bytes: an identical line counts as another delivery of it.
+    Files have no broker to stamp them, so a message is published when its file was written. Its id
+    is the hash of that time and its bytes: an identical line beside it is another delivery of it.
     """
+    written = F.col("_metadata.file_modification_time")
     lines = spark.readStream.options(**batch_limit(spark)).text(folder)
     return lines.select(
-        F.xxhash64("value").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.xxhash64(written, "value").alias("message_id"),
+        written.alias("publish_time"),
         F.col("value").cast("binary").alias("payload"),
     )
 

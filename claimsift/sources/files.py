@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from copy import copy
 from hashlib import sha256
 from uuid import uuid4
 
@@ -10,16 +11,21 @@ class Location:
     """A path on a Hadoop-compatible file system. For metadata only; Spark moves the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = self._make_path(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self._on_same_file_system(f"{self}/{name}")
+
+    def _on_same_file_system(self, path: str) -> "Location":
+        other = copy(self)
+        other._text, other._path = path, self._make_path(path)
+        return other
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -58,9 +64,9 @@ class Location:
         self._files.create(self._path, False).close()
 
     def create_with(self, text: str) -> None:
-        """Create a file here. It is written under another name first, so it is never seen in part."""
+        """Create a file here. It is written under another name first, so nobody sees it in part."""
         folder, _, name = self._text.rpartition("/")
-        draft = Location(self._spark, f"{folder}/_{name}.{uuid4().hex}")
+        draft = self._on_same_file_system(f"{folder}/_{name}.{uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())

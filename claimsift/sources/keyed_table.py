@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimsift.operators.joins import not_in
 from claimsift.operators.ranking import first_per_group
 from claimsift.sources.tables import conform
 from claimsift.sources.versions import VERSION, VersionedFolder
@@ -50,8 +51,7 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, which hold no key twice, whose key is not in use yet."""
-        taken = self.keys().join(rows, self.key, "left_semi")
-        self.upsert(rows.join(taken, self.key, "left_anti"))
+        self.upsert(not_in(rows, self.keys(), self.key))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""

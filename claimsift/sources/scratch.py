@@ -1,12 +1,12 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.session import is_local
 from claimsift.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsift-"))
     return context.getCheckpointDir()

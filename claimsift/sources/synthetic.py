@@ -73,7 +73,7 @@ class ClaimGenerator:
 
     def batch(self, spark: SparkSession, count: int, now: datetime) -> DataFrame:
         """``count`` claims of the ten demo providers, handed in at ``now``."""
-        serials = spark.range(count).select(F.col("id").alias(_SERIAL), instant(now).alias("ingest_ts"))
+        serials = spark.range(count).toDF(_SERIAL).withColumn("ingest_ts", instant(now))
         return self._claims(self._with_demo_provider(serials))
 
     def stream(self, spark: SparkSession, claims_per_second: int) -> DataFrame:
@@ -119,7 +119,7 @@ class ClaimGenerator:
             "patient_gender": self._one_of("gender", GENDERS),
             "place_of_service": self._one_of("place", PLACES),
             "notes": F.lit("Synthetic claim"),
-            **{name: F.date_sub(today, self._whole(name, *span)) for name, span in DAYS_AGO.items()},
+            **{name: today - self._whole(name, *span) for name, span in DAYS_AGO.items()},
         }
         gaps = {
             name: F.when(self._between(f"keep {name}") >= share, F.col(name))
@@ -138,7 +138,10 @@ class ClaimGenerator:
         return F.round(amount, 2)
 
     def _label(self) -> Column:
-        parts = [F.expr(rule).cast("int") * self._between(rule, *span) for rule, span in SUSPICION.items()]
+        parts = [
+            F.expr(condition).cast("int") * self._between(condition, *span)
+            for condition, span in SUSPICION.items()
+        ]
         parts.append(self._between("base", 0, BASE_FACTOR * self.fraud_rate))
         parts.append(self._between("noise", *NOISE))
         suspicious = sum(parts) > self._between("cut-off", *CUT_OFF)

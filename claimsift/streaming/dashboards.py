@@ -95,7 +95,7 @@ def start_alert_turnaround(
 ) -> StreamingQuery:
     """Keep each alert's creation, first verdict and timeliness, in whatever order they arrive.
 
-    A late creation can make any earlier verdict the one that counts, so no verdict can be forgotten.
+    A late creation can make any earlier verdict the one that counts, so none can be forgotten.
     They are kept as rows of a table beside the checkpoint, since a list in the stream's state could
     outgrow a task. Each batch judges again only the alerts that it mentions.
     """

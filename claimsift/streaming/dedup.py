@@ -13,14 +13,14 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each key, however late the others come.
 
     There is no watermark, as a resend may follow after weeks; the state holds only the keys. Spark
-    drops repeats after the shuffle, so a much repeated key would all go to one task. It is therefore
-    thinned to one row in each of several lanes first.
+    drops repeats after the shuffle, so a much repeated key would all go to one task. It is
+    therefore thinned to one row in each of several lanes first.
     """
     laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
 def start_claim_dedup(incoming: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
-    """Append each claim id's first row to the table at ``path``. Rows without an id are left out."""
+    """Append each claim id's first row to the table at ``path``. Rows without one are skipped."""
     identified = incoming.where(F.col("claim_id").isNotNull())
     return runner.append_to(first_arrivals(identified, "claim_id"), path)

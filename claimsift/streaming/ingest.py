@@ -66,9 +66,9 @@ def start_store_feed(
 
 
 def _add_to_store(claims: DataFrame, store: ClaimStore, stream_id: str) -> None:
-    """A batch that comes again finds its own claims stored, none of them later, and adds nothing."""
+    """A repeated batch finds its own claims stored, none of them later, and adds nothing."""
     published = F.struct(*PUBLISH_ORDER)
-    # A micro-batch's ids are usually few enough to broadcast, so the store is scanned, not shuffled.
+    # When Spark finds the batch's ids few enough to broadcast, the store is merely scanned.
     stored = store.read().claims.join(claims.select("claim_id").distinct(), "claim_id", "left_semi")
     rivals = stored.select(
         "claim_id", VERSION, F.when(F.col("stream_id") == stream_id, published).alias("replaceable")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift import schemas
+from claimsift.functions.clock import utc_day
 from claimsift.model.registry import SavedModel
 from claimsift.model.scoring import score_claims, score_incoming
+from claimsift.operators.joins import not_in
 from claimsift.plans.alerts import score_alert_id, score_alerts
 from claimsift.plans.messages import check_messages, ingested_claims
 from claimsift.session import side_by_side
 from claimsift.sources.day_table import DayTable
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.streaming.dedup import first_arrivals
 from claimsift.streaming.ingest import warehouse_appends
 from claimsift.streaming.runner import StreamRunner, cached
 
@@ -60,24 +61,40 @@ def start_alerting(
     predictions: DayTable,
     alerts: KeyedTable,
 ) -> StreamingQuery:
-    """The whole live flow: store each message once, score it, and raise an alert if it is fraud."""
+    """Ingest every delivery, score each message once, and raise an alert if it is fraud."""
     model = saved.load()
     for table in (claims, errors, predictions):
         table.create_if_missing()
 
-    def predict_and_alert(checked: DataFrame, load_id: str) -> None:
+    def handle(checked: DataFrame, load_id: str) -> None:
         scored = (
             score_claims(ingested_claims(checked), model)
             .withColumnRenamed("processing_timestamp", "publish_time")
             .withColumn("alert_id", F.when(F.col("is_fraud"), score_alert_id("message_id")))
             .select(*MESSAGE_PREDICTIONS.names)
+            .distinct()
         )
-        with cached(scored):
-            predictions.append(scored, load_id, gather=False)
-            alerts.insert_missing(score_alerts(scored, "message_id", F.col("publish_time")))
-
-    def handle(checked: DataFrame, load_id: str) -> None:
         writes = warehouse_appends(checked, claims, errors, load_id)
-        side_by_side(checked.sparkSession, [*writes, partial(predict_and_alert, checked, load_id)])
+        writes.append(partial(_record_scores, scored, predictions, alerts, load_id))
+        side_by_side(checked.sparkSession, writes)
+
+    return runner.for_each_batch(check_messages(messages), handle)
+
+
+def _record_scores(
+    scored: DataFrame, predictions: DayTable, alerts: KeyedTable, load_id: str
+) -> None:
+    """Store the predictions and alerts that aren't stored yet.
 
-    return runner.for_each_batch(check_messages(first_arrivals(messages, "message_id")), handle)
+    All deliveries of a message have its publish time, so however late one comes, only that day's
+    predictions need to be searched for it. The stream therefore keeps no state.
+    """
+    with cached(scored):
+        (days,) = scored.select(F.collect_set(utc_day("publish_time"))).first()
+        earlier = predictions.read_with_day().where(F.col(predictions.day_column).isin(days))
+        raised = score_alerts(scored, "message_id", F.col("publish_time"))
+        writes = [
+            partial(predictions.append, not_in(scored, earlier, "message_id"), load_id),
+            partial(alerts.insert_missing, raised),
+        ]
+        side_by_side(scored.sparkSession, writes)

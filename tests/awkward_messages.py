@@ -19,7 +19,8 @@ GOOD_CLAIM = {
 # The JSON texts that values are drawn from: first the usual ones, then the odd ones.
 _TEXTS = (
     ['"PAID"', '"DENIED"', '"ER"', '"Inpatient"', '"Office"'],
-    ["null", '""', '"None"', '" a "', "1234567890", "-7", r'"é\n\"\\"', '"\N{REPLACEMENT CHARACTER} \N{HOSPITAL}"'],
+    ["null", '""', '"None"', '" a "', "1234567890", "-7"]
+    + [r'"é\n\"\\"', '"\N{REPLACEMENT CHARACTER} \N{HOSPITAL}"'],
 )
 _AMOUNTS = (
     ["0", "100.25", "5000", "5000.01", "10000", "10000.01", "1e6", "1000000", "0.1", "1.2E+4"],
@@ -36,7 +37,10 @@ _DATES = (
     ["null", '"2025-02-29"', '"2025-3-1"', '"20250301"', "20250301", '"2025-03-01T00:00:00"']
     + ['" 2025-03-01"', '"2025-03-01\\n"', '"0000-01-01"', '"1500-01-01"', '"9999-12-31"'],
 )
-_LISTS = (['["A"]', '["B", "A", "B"]', "[]"], ["null", '"A"', '{"0": "A"}', '["A", null, "C"]', "[7]"])
+_LISTS = (
+    ['["A"]', '["B", "A", "B"]', "[]"],
+    ["null", '"A"', '"[]"', '{"0": "A"}', '["A", null, "C"]', "[7]"],
+)
 _INSTANTS = (
     ['"2025-07-01T10:00:00Z"', '"2025-07-01T10:00:00.123456+00:00"', '"2025-07-01T23:30:00-05:00"'],
     ["null", '""', '"yesterday"', '"2025-07-01T10:00:00"', '"2025-07-01T10:00+02:00"', "5"]
@@ -79,7 +83,8 @@ _REQUEST_VALUES = {
 
 # Ways to wrap or damage a JSON object, which stands in for the @.
 _WRAPPINGS = [
-    *(" \r\n\t@\n", "", " ", "@ x", "@@", "@,@", "@]", "@] [1", "[@]", "\N{BYTE ORDER MARK}@", "@\x0c", "@ // c"),
+    *(" \r\n\t@\n", "", " ", "@ x", "@@", "@,@", "@]", "@] [1", "[@]"),
+    *("\N{BYTE ORDER MARK}@", "@\x0c", "@ // c"),
     *("5", '"@"', '"x"', "null", "true", "{}", "{ }", "{'a': 1}", '{"a": 1,}', '{"a": NaN}'),
     *('{"a": 01}', '{"a": "\t"}', "{a: 1}", '{"a": -Infinity}', '{"a": +1}', r'{"a": "\x"}'),
 ]
@@ -97,7 +102,8 @@ def awkward_messages(dice: random.Random, count: int) -> list[dict]:
     rows = [
         {
             "message_id": number,
-            "publish_time": NOW + timedelta(minutes=dice.randrange(0, 1500, 20), seconds=dice.choice([0, 59.5])),
+            "publish_time": NOW
+            + timedelta(minutes=dice.randrange(0, 1500, 20), seconds=dice.choice([0, 59.5])),
             "payload": _payload(dice),
         }
         for number in range(count)

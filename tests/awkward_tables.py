@@ -26,7 +26,8 @@ _SCORES = [0.0, 0.1, 0.29999999, 0.3, 0.5, 0.50000001, 0.7, 0.8, 1.0]
 _IDS = {
     "claim_id": [*(f"C{n}" for n in range(400)), "c1", "C1 ", "", "UNKNOWN", "é" * 36, "C" * 37],
     "patient_id": [*(f"P{n}" for n in range(150)), "p1", "", "P" * 21],
-    "provider_id": [*(f"V{n}" for n in range(60)), "v1", "\N{HOSPITAL}", "\N{HALFWIDTH WHITE CIRCLE}"],
+    "provider_id": [*(f"V{n}" for n in range(60)), "v1"]
+    + ["\N{HOSPITAL}", "\N{HALFWIDTH WHITE CIRCLE}"],
     "alert_id": [*(f"A{n}" for n in range(200)), "a1", "A" * 37],
 }
 _BY_NAME = {

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from claimsift.operators.slices import ROWS_PER_TASK_SETTING
 from claimsift.queries.workspace import current_model
-from claimsift.session import ROWS_PER_TASK_SETTING, build_session
+from claimsift.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -107,7 +107,7 @@ def _clean_claim(sent: dict, published: datetime) -> dict:
     amount, is_infant = row["claim_amount"], row["patient_age"] in (0, 1)
     tenths = 3 * (amount > 5000) + 4 * (is_infant and amount > 10000) + 2 * ((days or 0) > 60)
     score = tenths / 10 if row[LABEL] is None else float(min(row[LABEL], 1))
-    return {**row, "days_to_submission": days, "fraud_risk_score": score, "high_risk_flag": score > 0.5}
+    return dict(row, days_to_submission=days, fraud_risk_score=score, high_risk_flag=score > 0.5)
 
 
 def is_scored(sent: dict) -> bool:
@@ -142,7 +142,7 @@ def curated(deliveries: list[dict]) -> list[dict]:
 def request_rows(request: dict) -> list[dict]:
     """The feature rows of one scoring request."""
     _, body = parse((request["request_body"] or "").encode())
-    claims = {"single": [body], "batch": body.get("claims")}.get(request["endpoint"]) if body else None
+    claims = body and {"single": [body], "batch": body.get("claims")}.get(request["endpoint"])
     if claims and isinstance(claims, list) and all(isinstance(item, dict) for item in claims):
         rows = [_request_features(item) for item in claims]
         if all(value is not None for row in rows for value in list(row.values())[1:]):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.operators.distributions import kolmogorov_tail, ks_test
+from claimsift.operators.slices import ROWS_PER_TASK_SETTING
 from claimsift.operators.sliding_ks import sliding_ks_tests
 from claimsift.schemas import INTEGER, NUMBER, TEXT
-from claimsift.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, table
 
 DICE = random.Random(4)
@@ -58,7 +58,7 @@ def test_sliding_tests_equal_separate_ones(spark, slicing):
     ]
 
     def sample(feature, now, oldest, youngest):
-        return [v for f, v, moment in history if f == feature and youngest <= now - moment <= oldest]
+        return [v for f, v, then in history if f == feature and youngest <= now - then <= oldest]
 
     expected = [
         {"feature": feature, "moment": now, **by_definition(old, new)}

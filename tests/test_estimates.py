@@ -36,7 +36,7 @@ def test_latency_percentiles(spark, data_dir):
         seconds = days[row["report_date"]]
         exact = len(seconds), sum(value >= 30 for value in seconds), max(seconds)
         assert (row["claim_count"], row["slow_count"], row["max_seconds"]) == exact
-        assert_quantiles(row, seconds, {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99})
+        assert_quantiles(row, seconds, {f"p{n}_seconds": n / 100 for n in (50, 95, 99)})
 
 
 def test_feature_quantiles(spark, data_dir):

@@ -46,7 +46,7 @@ def test_every_node_describes_its_rows_and_splits_at_the_best_place():
     assert max(node["depth"] for node in nodes) == limits.max_depth
     assert sum(node["rows"] for node in nodes if node["split_feature"] is None) == len(labels)
     for node in nodes:
-        low, high = (np.unravel_index(node[corner], shape) for corner in ("first_cell", "last_cell"))
+        low, high = (np.unravel_index(node[end], shape) for end in ("first_cell", "last_cell"))
         inside = ((low <= bins) & (bins <= high)).all(axis=1)
         assert node["rows"] == inside.sum() >= limits.min_leaf_rows
         assert node["fraud_share"] == pytest.approx(labels[inside].mean())

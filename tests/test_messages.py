@@ -163,7 +163,7 @@ def test_store_feed(spark, data_dir, deliveries):
     expected = [
         {
             **{name: row[name] for name in added.columns},
-            **{name: [code for code in row[name] if code is not None] for name in plain.LIST_COLUMNS},
+            **{name: [c for c in row[name] if c is not None] for name in plain.LIST_COLUMNS},
         }
         for row in plain.curated(deliveries)
         if row["claim_id"] not in stored
@@ -245,12 +245,19 @@ def test_scores_of_ingest_and_curation(spark, changes, ingested, curated):
         "curated": only(messages.clean_claims(checked(spark, message(**changes), curating=True))),
     }
     for row, score in zip(rows.values(), (ingested, curated)):
-        assert (row["fraud_risk_score"], row["high_risk_flag"]) == (pytest.approx(score), score > 0.5)
+        assert row["fraud_risk_score"] == pytest.approx(score)
+        assert row["high_risk_flag"] == (score > 0.5)
 
 
 def test_no_payload_is_too_strange_to_reject(spark):
     # Payloads made up to strain the parser.
-    payloads = [b'{"a":' + b"[" * 100_000, b"\x00" * 10, b'{"claim_amount": 1e999999}', b"\xff" * 500_000]
+    payloads = [
+        b'{"a":' + b"[" * 100_000,
+        b'{"claim_amount":' + b"[" * 900 + b"]" * 900 + b"}",
+        b"\x00" * 10,
+        b'{"claim_amount": 1e999999}',
+        b"\xff" * 500_000,
+    ]
     rows = [{**message(number), "payload": payload} for number, payload in enumerate(payloads)]
     errors = messages.error_rows(messages.check_messages(table(spark, rows, schemas.MESSAGES)))
     assert len(records(errors)) == len(payloads)

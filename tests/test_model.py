@@ -12,8 +12,10 @@ from claimsift.functions.features import FEATURES
 from claimsift.jobs.scoring import score_history
 from claimsift.jobs.training import retrain, train
 from claimsift.model import training
+from claimsift.model.comparison import compare_recipes
 from claimsift.model.forest import ForestSettings
 from claimsift.model.registry import SavedModel, UnusableModelError
+from claimsift.model.training import Balancing, Recipe
 from claimsift.model.trees import TreeLimits
 from claimsift.queries import learning, streams
 from claimsift.queries.workspace import current_model
@@ -31,7 +33,7 @@ from tests.support import (
     write_parquet,
 )
 
-SMALL = training.Recipe(ForestSettings(3, TreeLimits(max_depth=3)), training.Balancing.CLASS_WEIGHTS)
+SMALL = Recipe(ForestSettings(3, TreeLimits(max_depth=3)), Balancing.CLASS_WEIGHTS)
 
 
 def history(count, frauds, days_ago=0, amount=100.0):
@@ -44,7 +46,7 @@ def history(count, frauds, days_ago=0, amount=100.0):
 def assert_verdicts_follow_scores(rows):
     for row in rows:
         score = row["fraud_score"]
-        level = ["LOW", "MEDIUM", "HIGH", "CRITICAL"][(score >= 0.3) + (score >= 0.5) + (score >= 0.8)]
+        level = ["LOW", "MEDIUM", "HIGH", "CRITICAL"][sum(score >= at for at in (0.3, 0.5, 0.8))]
         assert 0 <= score <= 1
         assert (row["is_fraud"], row["risk_level"]) == (score > 0.5, level)
 
@@ -62,7 +64,8 @@ def test_training_reports_what_the_saved_model_does_on_held_out_claims(spark, sa
 
     area = pairwise_auc(labels, scores)
     assert area >= 0.8
-    for line, threshold, flagged in zip(report, (0.3, 0.5), (scores >= 0.3, scores > 0.5), strict=True):
+    verdicts = {0.3: scores >= 0.3, 0.5: scores > 0.5}
+    for line, (threshold, flagged) in zip(report, verdicts.items(), strict=True):
         outcomes = Counter(zip(labels, flagged))
         assert line == {
             "threshold": threshold,
@@ -98,7 +101,7 @@ def test_feature_importances(spark, sample_dir):
 
 def test_a_constant_feature_has_no_importance(spark, tmp_path):
     claims = table(spark, history(50, 0) + history(10, 10, amount=9000.0))
-    recipe = training.Recipe(ForestSettings(16, TreeLimits(max_depth=3, min_leaf_rows=1)))
+    recipe = Recipe(ForestSettings(16, TreeLimits(max_depth=3, min_leaf_rows=1)))
     run = training.train(claims, SavedModel(spark, str(tmp_path)), recipe)
     assert run.model.importances == {**dict.fromkeys(FEATURES, 0), "claim_amount": 1}
     assert run.roc_auc == 1
@@ -107,7 +110,7 @@ def test_a_constant_feature_has_no_importance(spark, tmp_path):
 def test_few_distinct_claims_are_learned_if_they_are_many(spark, tmp_path):
     claims = table(spark, history(500, 0) + history(100, 100, amount=9000.0))
     run = training.train(claims, SavedModel(spark, str(tmp_path)))
-    assert {(row["fp"], row["fn"], row["roc_auc"]) for row in records(run.evaluation())} == {(0, 0, 1)}
+    assert set(run.evaluation().select("fp", "fn", "roc_auc").collect()) == {(0, 0, 1)}
 
 
 def test_training_without_fraud_gives_a_model_that_flags_nothing(spark, tmp_path):
@@ -123,7 +126,7 @@ def test_training_without_claims_fails_clearly(spark, tmp_path):
 
 def test_versions_are_compared_on_the_same_claims_and_saved_apart(spark, sample_dir, tmp_path):
     claims = read_table(spark, sample_dir, "warehouse_claims")
-    lines = records(training.compare_versions(claims, str(tmp_path)))
+    lines = records(compare_recipes(claims, str(tmp_path)))
     assert [line["model_version"] for line in lines] == ["v1", "v2", "v3"]
     assert len({(line["test_rows"], line["test_fraud"]) for line in lines}) == 1
     for line in lines:
@@ -178,17 +181,20 @@ def test_retraining(spark, tmp_path, recent, outcome, reason, gate_message):
     saved = SavedModel(spark, str(tmp_path))
     claims = write_parquet(tmp_path / "claims.parquet", history(100, 5, days_ago=45) + recent)
     result = only(retrain(spark, claims, saved.model_dir, NOW))
-    assert (result["outcome"], result["reason"], result["gate_message"]) == (outcome, reason, gate_message)
+    assert (result["outcome"], result["reason"]) == (outcome, reason)
+    assert result["gate_message"] == gate_message
     retrained = outcome == "retrained"
     assert saved.exists() == retrained
-    assert (result["training_rows"], result["model_valid"]) == ((1100, True) if retrained else (None, None))
+    details = result["training_rows"], result["model_valid"]
+    assert details == ((1100, True) if retrained else (None, None))
 
 
 def test_every_request_gets_an_answer(spark, sample_dir, saved_model):
     answers = learning.score_claim_requests(spark, sample_dir)
     features = learning.scoring_request_features(spark, sample_dir)
     keys = ["request_id", "claim_index", "ok", "claim_id"]
-    expected = saved_model.load().score(features).withColumn("fraud_score", F.when(F.col("ok"), F.col("fraud_score")))
+    scored = saved_model.load().score(features)
+    expected = scored.withColumn("fraud_score", F.when(F.col("ok"), F.col("fraud_score")))
     assert_same_rows(answers.select(*keys, "fraud_score"), expected.select(*keys, "fraud_score"))
     assert_verdicts_follow_scores(records(answers.where("ok")))
     assert all(bool(row["error"]) != row["ok"] for row in records(answers))

@@ -26,7 +26,7 @@ def clouds() -> dict[str, np.ndarray]:
         "long tail": long_tailed,
         "a third identical": np.r_[long_tailed[:1000], np.tile(long_tailed[0], (500, 1))],
         "lattice full of ties": dice.integers(0, 8, (1500, 3)).astype(float),
-        "one value but for outliers": np.c_[np.r_[np.zeros(597), 1e9, -1e9, 5e8], dice.random((600, 2))],
+        "flat but for outliers": np.c_[[0] * 597 + [1e9, -1e9, 5e8], dice.random((600, 2))],
         "all identical": np.ones((40, 3)),
         "signed zeros": np.array([[0.0, -0.0, 1.0], [-0.0, 0.0, 1.0]] * 5),
         "fewer than asked for": long_tailed[:4],
@@ -63,13 +63,14 @@ def test_exact_search(spark, as_if_large, shape):
 def test_a_shorter_reach_stays_close(spark, shape):
     points = clouds()[shape]
     best = np.sort(all_distances(points))[:, 1:6]
-    search = nearest_neighbours(as_table(spark, points), "name", AXES, 5, reach=0.5, region_points=50)
-    found = np.array([[n["distance"] for n in row["neighbours"]] for row in records(search.orderBy("id"))])
+    rows = as_table(spark, points)
+    search = nearest_neighbours(rows, "name", AXES, 5, reach=0.5, region_points=50).orderBy("id")
+    found = np.array([[n["distance"] for n in row["neighbours"]] for row in records(search)])
     assert np.all(found <= 2 * best + 1e-9)
     assert np.mean(found <= best[:, -1:] + 1e-9) >= 0.9
 
 
-@pytest.mark.parametrize("shape", ["long tail", "lattice full of ties", "one value but for outliers"])
+@pytest.mark.parametrize("shape", ["long tail", "lattice full of ties", "flat but for outliers"])
 def test_boxes_stay_near_their_size(shape):
     points = np.unique(clouds()[shape], axis=0)
     sizes = Counter(Boxes.around(points, 32).home(points)[1]).values()
@@ -101,7 +102,8 @@ def test_fraud_neighbour_queries(spark, data_dir, query, recall):
 def test_synthetic_rows_lie_between_near_neighbours(spark, as_if_large, rare):
     points = clouds()["a third identical"]
     is_rare = np.arange(len(points)) % 10 == 0
-    rows = records(oversample(as_table(spark, points, (is_rare == rare) * 1), "name", AXES, "label", 42))
+    labelled = as_table(spark, points, (is_rare == rare) * 1)
+    rows = records(oversample(labelled, "name", AXES, "label", 42))
     synthetic = [row for row in rows if row["is_synthetic"]]
     assert Counter(row["label"] for row in rows) == {0: 1350, 1: 1350}
     assert sorted(row["name"] for row in rows if not row["is_synthetic"]) == list(range(1500))
@@ -120,7 +122,8 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, as_if_large, rare):
 def test_oversampling_repeats_in_any_order(spark):
     points = clouds()["lattice full of ties"]
     rows = as_table(spark, points, (np.arange(len(points)) % 4 == 0) * 1)
-    first, second = (oversample(r, "name", AXES, "label", 42) for r in (rows, rows.repartition(3, "z")))
+    orders = rows, rows.repartition(3, "z")
+    first, second = (oversample(order, "name", AXES, "label", 42) for order in orders)
     assert_same_rows(first, second)
 
 

@@ -1,5 +1,7 @@
 """Each query that SQL can state returns what DuckDB returns for that statement."""
 
+import re
+
 import pytest
 
 from claimsift.index import QUERIES
@@ -10,8 +12,10 @@ STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(spark, data_dir, capsys, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     result = QUERIES[name](spark, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)

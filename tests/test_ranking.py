@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsift import schemas
 from claimsift.operators import ranking
 from claimsift.operators.cumulative import exact_medians, running_totals
-from claimsift.session import ROWS_PER_TASK_SETTING
+from claimsift.operators.slices import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, records, stored_records
 def population(spark):
     """400,000 rows of which the last 150,000 are copies of one row."""
     number = F.least("id", F.lit(250_000))
-    return spark.range(400_000).select(number.alias("n"), (number % 25 == 1).cast("int").alias("label"))
+    label = (number % 25 == 1).cast("int")
+    return spark.range(400_000).select(number.alias("n"), label.alias("label"))
 
 
 def training_population(data_dir):
@@ -31,7 +32,8 @@ def training_population(data_dir):
 def test_samples_have_exact_sizes_and_give_each_copy_its_own_chance(population):
     samples = fixed_size_samples(population, [0, 1, 5_000, 399_999, 500_000], seed=42)
     copies = F.avg((F.col("n") == 250_000).cast("int"))
-    summary = {row[0]: row[1:] for row in samples.groupBy("sample_limit").agg(F.count("*"), copies).collect()}
+    by_limit = samples.groupBy("sample_limit").agg(F.count("*"), copies)
+    summary = {row[0]: row[1:] for row in by_limit.collect()}
     assert {limit: size for limit, (size, _) in summary.items()} == {
         1: 1,
         5_000: 5_000,

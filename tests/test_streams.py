@@ -19,6 +19,7 @@ from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import claims_table, errors_table
 from claimsift.sources.tables import stream_parquet
 from claimsift.streaming import dashboards, dedup, ingest, scoring
+from claimsift.streaming.ingest import start_store_feed
 from claimsift.streaming.runner import StreamRunner
 from tests import plain_rules as plain
 from tests.awkward_messages import message
@@ -96,12 +97,14 @@ def test_two_streams_can_share_the_warehouse(spark, tmp_path, warehouse):
 
 def test_published_claims_come_through_a_running_ingest(spark, tmp_path, warehouse):
     def send(claim_id):
-        incoming = table(spark, [claim(claim_id, patient_age=30, **{schemas.LABEL: 1})], schemas.INCOMING_CLAIMS)
+        sent = claim(claim_id, patient_age=30, **{schemas.LABEL: 1})
+        incoming = table(spark, [sent], schemas.INCOMING_CLAIMS)
         feeds.publish(claims.as_messages(incoming), f"{tmp_path}/feed")
 
     send("before")
     runner = StreamRunner(f"{tmp_path}/checkpoint", interval="200 milliseconds")
-    query = ingest.start_ingest(feeds.stream_text_messages(spark, f"{tmp_path}/feed"), *warehouse, runner)
+    feed = feeds.stream_text_messages(spark, f"{tmp_path}/feed")
+    query = ingest.start_ingest(feed, *warehouse, runner)
     try:
         query.processAllAvailable()
         send("during")
@@ -119,9 +122,17 @@ def test_kafka_records_get_distinct_ids(spark):
     assert column(read, "payload") == [b"a", b"b", b""]
 
 
-def test_store_feed_keeps_the_earliest_message(spark, tmp_path, awkward_dir, replay, thirds, warehouse):
+@pytest.fixture
+def feed_store(replay, warehouse):
+    def feed(target, name, parts):
+        replay(name, parts, lambda rows, run: start_store_feed(rows, target, warehouse[1], run))
+
+    return feed
+
+
+def test_store_feed_keeps_the_earliest_message(spark, tmp_path, awkward_dir, thirds, feed_store):
     target = ClaimStore(spark, f"{tmp_path}/store")
-    replay(*thirds("claim_messages"), lambda rows, run: ingest.start_store_feed(rows, target, warehouse[1], run))
+    feed_store(target, *thirds("claim_messages"))
     shown = [*schemas.STORE_CLAIMS.names[:-1], *plain.LIST_COLUMNS]
     expected = table(spark, plain.curated(stored_records(awkward_dir, "claim_messages")))
     expected = expected.withColumns({name: F.array_compact(name) for name in plain.LIST_COLUMNS})
@@ -130,15 +141,15 @@ def test_store_feed_keeps_the_earliest_message(spark, tmp_path, awkward_dir, rep
     assert_same_rows(store.with_code_lists(target.read()).select(*shown), expected.select(*shown))
 
 
-def test_store_feed_never_changes_claims_from_elsewhere(spark, tmp_path, replay, warehouse):
+def test_store_feed_never_changes_claims_from_elsewhere(spark, tmp_path, feed_store):
     target = ClaimStore(spark, f"{tmp_path}/store")
     target.add(table(spark, [claim(processing_timestamp=NOW, diagnosis_codes=["kept"])]))
     earlier = message(1, NOW - timedelta(days=1), diagnosis_codes=["ignored"])
-    replay("claim_messages", [[earlier]], lambda rows, run: ingest.start_store_feed(rows, target, warehouse[1], run))
+    feed_store(target, "claim_messages", [[earlier]])
     assert only(store.with_code_lists(target.read()))["diagnosis_codes"] == ["kept"]
 
 
-def test_dedup_passes_on_a_row_of_the_first_part_that_has_the_claim(spark, tmp_path, replay, thirds):
+def test_dedup_passes_on_a_row_of_the_first_part_with_the_claim(spark, tmp_path, replay, thirds):
     name, parts = thirds("incoming_claims")
     output = f"{tmp_path}/passed"
     replay(name, parts, lambda rows, run: dedup.start_claim_dedup(rows, output, run), failing=False)
@@ -157,13 +168,14 @@ def test_dedup_query(spark, data_dir):
 
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path, replay):
     setting = "spark.sql.streaming.stateStore.providerClass"
-    replay("incoming_claims", [[claim()]], lambda rows, run: dedup.start_claim_dedup(rows, f"{tmp_path}/out", run))
+    parts, output = [[claim()]], f"{tmp_path}/passed"
+    replay("incoming_claims", parts, lambda rows, run: dedup.start_claim_dedup(rows, output, run))
     recorded = json.loads(Path(f"{tmp_path}/checkpoint/offsets/0").read_text().splitlines()[1])
     assert "RocksDB" in recorded["conf"][setting] and "RocksDB" not in spark.conf.get(setting)
 
 
 @pytest.mark.parametrize(
-    ("name", "open_table", "start", "in_one_go"),
+    ("name", "open_table", "start", "at_once"),
     [
         (
             "claim_messages",
@@ -185,10 +197,10 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path
         ),
     ],
 )
-def test_dashboards(spark, tmp_path, awkward_dir, replay, thirds, name, open_table, start, in_one_go):
+def test_dashboards(spark, tmp_path, awkward_dir, replay, thirds, name, open_table, start, at_once):
     target = open_table(spark, f"{tmp_path}/table")
     replay(*thirds(name), lambda rows, run: start(rows, target, run))
-    assert_same_rows(target.read(), in_one_go(spark, awkward_dir))
+    assert_same_rows(target.read(), at_once(spark, awkward_dir))
 
 
 def test_the_window_size_can_be_chosen(spark, awkward_dir):
@@ -208,21 +220,26 @@ def test_a_stream_scores_as_a_batch_does(spark, tmp_path, awkward_dir, replay, t
     assert_same_rows(spark.read.parquet(output), expected)
 
 
-def test_each_fraud_message_raises_one_alert(spark, tmp_path, awkward_dir, replay, thirds, warehouse, saved_model):
+def test_each_fraud_message_raises_one_alert(
+    spark, tmp_path, awkward_dir, replay, thirds, warehouse, saved_model
+):
     tables = {
         "claims": warehouse[0],
         "errors": warehouse[1],
         "predictions": scoring.predictions_table(spark, f"{tmp_path}/predictions"),
         "alerts": keyed_table(spark, f"{tmp_path}/alerts", "fraud_alerts"),
     }
-    replay(*thirds("claim_messages"), lambda rows, run: scoring.start_alerting(rows, saved_model, run, **tables))
+    replay(
+        *thirds("claim_messages"),
+        lambda rows, run: scoring.start_alerting(rows, saved_model, run, **tables),
+    )
 
-    checked = messages.check_messages(read_table(spark, awkward_dir, "claim_messages").distinct())
+    checked = messages.check_messages(read_table(spark, awkward_dir, "claim_messages"))
     predictions = tables["predictions"].read()
     shown = ["message_id", "claim_id", "fraud_score", "risk_level"]
     expected = score_claims(messages.ingested_claims(checked), saved_model.load())
-    assert_same_rows(predictions.select(*shown), expected.select(*shown))
-    assert tables["claims"].read().count() == predictions.count()
+    assert_same_rows(predictions.select(*shown), expected.select(*shown).distinct())
+    assert_same_rows(tables["claims"].read(), expected.select(*schemas.CLAIMS.names))
     assert_same_rows(tables["errors"].read(), messages.error_rows(checked))
 
     frauds = [row for row in records(predictions) if row["fraud_score"] > 0.5]

@@ -42,14 +42,21 @@ def test_shares(claims):
 
 def test_ranges_and_ids(claims):
     assert claims.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.INCOMING_CLAIMS]
-    ends = [end(name) for name in ("patient_age", "service_date", "submission_date") for end in (F.min, F.max)]
-    assert claims.select(*ends).first() == (0, 95, "2025-03-03", "2025-07-01", "2025-06-01", "2025-07-01")
-    assert claims.select(F.count_distinct("claim_id"), F.max(F.length("claim_id"))).first() == (COUNT, 36)
+    ranges = {
+        "patient_age": (0, 95),
+        "service_date": ("2025-03-03", "2025-07-01"),
+        "submission_date": ("2025-06-01", "2025-07-01"),
+        "length(claim_id)": (36, 36),
+    }
+    for value, ends in ranges.items():
+        assert claims.selectExpr(f"min({value})", f"max({value})").first() == ends
+    assert claims.select("claim_id").distinct().count() == COUNT
     assert claims.where("diagnosis_codes != array_distinct(diagnosis_codes)").isEmpty()
 
 
 def test_costly_claims_of_infants_are_nearly_all_fraud(claims):
-    assert claims.where("patient_age < 5 AND claim_amount > 8000").select(F.avg(LABEL)).first()[0] > 0.9
+    costly = claims.where("patient_age < 5 AND claim_amount > 8000")
+    assert costly.select(F.avg(LABEL)).first()[0] > 0.9
 
 
 def test_the_seed_decides(spark, claims):
