@@ -57,7 +57,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A forest: its ``NODES``, and its fraud probability for every cell of its grid."""
+    """A forest: its ``NODES``, and its fraud probability for each cell that claims can fall in."""
 
     grid: FeatureGrid
     nodes: DataFrame
@@ -117,17 +117,15 @@ def _grown_nodes(
 
 
 def _cell_scores(nodes: DataFrame, grid: FeatureGrid, tree_count: int) -> DataFrame:
-    """For every possible cell, the mean over the trees of its leaf's share of fraud."""
-    shape = grid.shape
+    """For every cell of real claims, the mean over the trees of its leaf's share of fraud."""
+    shape, cells = grid.shape, grid.real_cells()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes = votes_per_cell(batches, shape)
-        yield pa.record_batch({CELL: np.arange(len(votes)), "votes": votes})
+        yield pa.record_batch({CELL: cells, "votes": votes_per_cell(batches, shape)[cells]})
 
     leaves = nodes.where(F.isnull("split_feature")).select("first_cell", "last_cell", "fraud_share")
     return materialize(
         leaves.mapInArrow(add_up, schemas.columns(**{CELL: INTEGER}, votes=INTEGER))
-        .where(grid.is_possible())
         .groupBy(CELL)
         .agg((F.sum("votes") * VOTE_UNIT / tree_count).alias(SCORE))
     )

@@ -6,12 +6,10 @@ any number of claims can be reduced to counts per cell before fitting, and score
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +19,18 @@ from claimsift.operators.distributions import long_form
 
 CELL = "cell"
 
-# Three features with this many bins and four with two make at most 524,288 cells.
+# Three features with this many bins and four with three make at most 2,654,208 cells. Real claims
+# can fall in a ninth of them.
 MAX_BINS = 32
 
 # Borders have this many significant digits. That leaves 900 candidates per power of ten, however
 # many rows there are.
 _BORDER_DIGITS = 3
 
-# Synthetic rows have fractional flags, which count as the nearer of 0 and 1.
-_FLAG_BORDERS = [0.5]
+# A flag is 0, a fraction or 1. Only synthetic rows have fractions; rounding those would make the
+# forest see fraud in far more real claims than one that is grown on the values themselves.
+_FLAG_BORDERS = [0.0, math.nextafter(1.0, 0.0)]
+_FRACTION, _SET = 1, 2
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,14 @@ class FeatureGrid:
             )
         )
 
-    def is_possible(self) -> Column:
-        """Whether a claim can fall in ``CELL`` at all: flags of one column exclude each other."""
-        rivals = defaultdict(list)
+    def real_cells(self) -> np.ndarray:
+        """The cells that a real claim can fall in: whole flags, at most one set for each column."""
+        bins = dict(zip(FEATURES, np.indices(self.shape, sparse=True)))
+        is_real = np.ones(self.shape, dtype=bool)
         for flag, (column, _) in FLAG_FEATURES.items():
-            rivals[column].append(F.floor(F.col(CELL) / self._stride(flag)) % 2)
-        return reduce(and_, (sum(flags) <= 1 for flags in rivals.values()))
+            rivals = [other for other, (source, _) in FLAG_FEATURES.items() if source == column]
+            is_real &= (bins[flag] != _FRACTION) & (sum(bins[r] == _SET for r in rivals) <= 1)
+        return np.flatnonzero(is_real)
 
 
 def _rounded_up(value: Column) -> Column:

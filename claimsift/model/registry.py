@@ -1,7 +1,6 @@
 """Saved models, by name."""
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.model.forest import CELL_SCORES, NODES, SCORE, FraudModel
-from claimsift.model.grid import CELL, FeatureGrid
+from claimsift.model.grid import FeatureGrid
 from claimsift.session import side_by_side
 from claimsift.sources.files import Location
 from claimsift.sources.versions import VersionedFolder
@@ -89,7 +88,6 @@ class SavedModel:
             scored_cells = model.cell_scores.where(F.col(SCORE).between(0, 1)).count()
         except Exception as error:
             raise UnusableModelError(f"{folder} cannot be loaded") from error
-        cells = self.spark.range(math.prod(model.grid.shape)).toDF(CELL)
-        if scored_cells != cells.where(model.grid.is_possible()).count():
+        if scored_cells != len(model.grid.real_cells()):
             raise UnusableModelError(f"{folder} lacks a probability for some claims")
         return model

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.functions.aggregates import ratio_or_zero
-from claimsift.functions.features import FEATURES
 from claimsift.functions.risk import FRAUD_THRESHOLD, REVIEW_THRESHOLD
 from claimsift.model import training_set
 from claimsift.model.forest import ForestSettings, FraudModel, cell_counts, fit_forest
@@ -108,15 +107,13 @@ def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
     rows = training_set.training_rows(claims)
     if sample_rows is not None:
         rows = fixed_size_samples(rows, [sample_rows], SEED).select(*rows.columns)
-    counts = rows.select(F.count("*"), *(F.count_if(F.isnull(name)) for name in FEATURES))
-    (row_count, *missing), medians, sided = side_by_side(
-        claims.sparkSession,
-        [counts.first, partial(training_set.fill_values, rows), partial(training_set.split, rows)],
+    steps = training_set.missing_counts, training_set.fill_values, training_set.split
+    (row_count, before), medians, sided = side_by_side(
+        claims.sparkSession, [partial(step, rows) for step in steps]
     )
     if not row_count:
         raise ValueError("No claim has a label of 0 or 1, an amount and an age to train on")
-    before = {name: count for name, count in zip(FEATURES, missing) if count}
-    after = {name: count for name, count in before.items() if name not in medians}
+    _, after = training_set.missing_counts(training_set.filled(sided, medians))
     log.info("%d training rows; gaps are filled with %s", row_count, medians)
     log.info("Missing values before filling: %s, after: %s", before, after)
     train_rows, test_rows = (

@@ -38,6 +38,12 @@ def training_rows(claims: DataFrame) -> DataFrame:
     )
 
 
+def missing_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and the number of nulls in each feature that has any."""
+    total, *nulls = rows.select(F.count("*"), *(F.count_if(F.isnull(n)) for n in FEATURES)).first()
+    return total, {name: count for name, count in zip(FEATURES, nulls) if count}
+
+
 def fill_values(rows: DataFrame) -> dict[str, float]:
     """The exact median of each of the ``FILLED_FEATURES``, or 0 if it has no values."""
     medians = exact_medians(long_form(rows, [], FILLED_FEATURES), ["feature"], "value")

@@ -88,7 +88,7 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's feature, last bin of the low side and decrease in Gini impurity; 0 for a leaf.
 
-    A node tries only a few of the features on which it could split, drawn at random.
+    A node tries a few features drawn at random, and further ones only until it finds a split.
     """
 
     def impurity(rows: np.ndarray) -> np.ndarray:
@@ -102,9 +102,9 @@ def _best_splits(
     gains *= total.sum(axis=0) >= limits.min_split_rows
 
     first_slot, feature_of = np.cumsum(shape) - shape, np.repeat(np.arange(len(shape)), shape)
-    useless = np.maximum.reduceat(gains, first_slot, axis=1) <= 0
-    turn = (dice.random(useless.shape) + useless).argsort(axis=1).argsort(axis=1)
-    gains *= (turn < math.isqrt(len(shape)))[:, feature_of]
+    turn = dice.random((len(gains), len(shape))).argsort(axis=1)[:, feature_of]
+    first_useful = np.where(gains > 0, turn, len(shape)).min(axis=1, keepdims=True)
+    gains *= (turn < math.isqrt(len(shape))) | (turn == first_useful)
     best = gains.argmax(axis=1)
     return feature_of[best], best - first_slot[feature_of[best]], gains.max(axis=1)
 

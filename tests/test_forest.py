@@ -13,9 +13,12 @@ from claimsift.functions.features import FEATURES
 from claimsift.model import training
 from claimsift.model.registry import SavedModel
 from claimsift.model.trees import TreeLimits, grow_tree
+from claimsift.plans.claims import warehouse_rows
 from claimsift.queries import learning
 from claimsift.sources.catalog import read_table
-from tests.support import records
+from claimsift.sources.scratch import materialize
+from claimsift.sources.synthetic import ClaimGenerator
+from tests.support import NOW, only, records
 
 
 class WithoutBootstrap:
@@ -84,3 +87,11 @@ def test_it_does_as_well_on_held_out_claims_as_a_forest_grown_on_rows(spark, lar
     judged = peer.fit(vectors(data.train)).transform(vectors(data.test))
     area = BinaryClassificationEvaluator(labelCol="is_fraud", numBins=0).evaluate(judged)
     assert run.roc_auc >= area - 0.01
+
+
+def test_synthetic_rows_between_two_places_do_not_count_against_either(spark, tmp_path):
+    # Most generated fraud is label noise, so its synthetic rows are strewn among ordinary claims.
+    claims = materialize(warehouse_rows(ClaimGenerator().batch(spark, 50_000, NOW)))
+    run = training.train(claims, SavedModel(spark, str(tmp_path)))
+    result = only(run.evaluation().where("threshold = 0.5"))
+    assert result["fp"] < 0.03 * result["test_rows"] and result["fraud_recall"] > 0.15
