@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from claimsift.functions.draws import index_below, uniform
 from claimsift.operators.neighbours import nearest_neighbours
 from claimsift.operators.ranking import RANK, rank_all
+from claimsift.operators.slices import slice_count
 from claimsift.sources.scratch import materialize
 
 NEIGHBOURS = 5
 
-_SYNTHETIC_ROWS_PER_TASK = 5_000_000
-
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     """How many rows have the label 0, and how many the label 1."""
@@ -53,8 +52,8 @@ def oversample(
     numbered = rank_all(members, members.columns).withColumn("row", F.struct(RANK, id_column))
     bases = materialize(nearest_neighbours(numbered, "row", features, neighbours))
 
-    tasks = 1 + lacking // _SYNTHETIC_ROWS_PER_TASK
-    draws = rows.sparkSession.range(lacking, numPartitions=tasks).toDF("draw")
+    spark = rows.sparkSession
+    draws = spark.range(lacking, numPartitions=slice_count(spark, lacking)).toDF("draw")
     base_rank = 1 + index_below(rare_rows, seed, "base", "draw")
     neighbour = F.get("neighbours", index_below(neighbours, seed, "neighbour", "draw").cast("int"))
     pairs = draws.join(bases, base_rank == F.col("id")[RANK]).withColumns(

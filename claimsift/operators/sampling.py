@@ -26,7 +26,7 @@ def fixed_size_samples(rows: DataFrame, sizes: Sequence[int], seed: int) -> Data
 
     A sample holds all rows if there are fewer, and smaller samples are part of the larger ones.
     """
-    ticketed = _with_tickets(rows, seed)
+    ticketed = _low_tickets(_with_tickets(rows, seed), max(sizes), rows.count())
     bounds = side_by_side(rows.sparkSession, [partial(_ticket_bound, ticketed, n) for n in sizes])
     samples = [F.when(F.col(_TICKET) < bound, size) for size, bound in zip(sizes, bounds)]
     return ticketed.where(F.col(_TICKET) < max(bounds)).select(
@@ -39,7 +39,7 @@ def stratified_split(rows: DataFrame, label: str, test_share: float, seed: int)
 
     The classes are the values 0 and 1 of ``label``; shares are rounded to the nearest row.
     """
-    ticketed = _with_tickets(rows, seed)
+    ticketed = materialize(_with_tickets(rows, seed))
 
     def test_bound(value: int) -> int:
         members = ticketed.where(F.col(label) == value)
@@ -69,7 +69,18 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     # The hash skips nulls, so it is also told where they are.
     content = [*rows.columns, *map(F.isnull, rows.columns), "_copy"]
     ticket = random_bits(_TICKET_BITS, seed, "ticket", *content)
-    return materialize(numbered.select(*rows.columns, ticket.alias(_TICKET)))
+    return numbered.select(*rows.columns, ticket.alias(_TICKET))
+
+
+def _low_tickets(ticketed: DataFrame, wanted: int, total: int) -> DataFrame:
+    """Store all rows up to some ticket, at least ``wanted`` of them, rather than all ``total``."""
+    expected = 2 * wanted + 1
+    while expected < total:
+        low = materialize(ticketed.where(F.col(_TICKET) < (expected << _TICKET_BITS) // total))
+        if low.count() >= wanted:
+            return low
+        expected *= 4
+    return materialize(ticketed)
 
 
 def _ticket_bound(ticketed: DataFrame, wanted: int) -> int:

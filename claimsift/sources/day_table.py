@@ -1,6 +1,8 @@
 """Append-only Parquet tables partitioned by UTC day."""
 
 import json
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
@@ -79,6 +81,11 @@ class DayTable:
         """All rows, with the declared columns."""
         return self.read_with_day().drop(self.day_column)
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. Unlike a filter, this doesn't even list the files of others."""
+        names = {f"{self.day_column}={day}" for day in days} & set(self._root.names())
+        return self.spark.read.schema(self.schema).parquet(*(f"{self._root}/{n}" for n in names))
+
     def partitions(self) -> DataFrame:
         """For each day with rows: how many, and their first and last timestamp."""
         days = self.read_with_day().groupBy(F.col(self.day_column).alias("partition_date"))

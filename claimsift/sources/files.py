@@ -11,7 +11,8 @@ class Location:
     """A path on a Hadoop-compatible file system. For metadata only; Spark moves the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._make_path = self._jvm.org.apache.hadoop.fs.Path
         self._text = str(path).rstrip("/")
         self._path = self._make_path(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,7 +40,11 @@ class Location:
         """The names inside this folder; none if there is no such folder."""
         if not self._files.isDirectory(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined in the JVM, so that a long listing takes as few calls as a short one.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

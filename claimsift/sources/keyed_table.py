@@ -1,6 +1,6 @@
 """Tables with one row per key that jobs update in place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,14 @@ class KeyedTable:
             self.compact()
         self.versions.write({_ROWS: conform(rows, self.schema).write}, replace=False)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Insert those of ``rows``, which hold no key twice, whose key is not in use yet."""
-        self.upsert(not_in(rows, self.keys(), self.key))
+    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Insert those of ``rows``, which hold no key twice, whose key is not in use yet.
+
+        ``among`` is a condition that any stored row with one of their keys is known to meet. It
+        lets the search skip the files that have no such row.
+        """
+        stored = self.versions.read(_ROWS, self.schema)
+        self.upsert(not_in(rows, stored if among is None else stored.where(among), self.key))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""

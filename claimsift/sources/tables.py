@@ -21,7 +21,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
         # The file source takes folders and patterns only; this pattern matches just the file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**batch_limit(spark)).parquet(path)
+    reader = spark.readStream.schema(schema).options(**batch_limit(spark))
+    # Partition folders that appear while the stream runs must not add columns to it.
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def batch_limit(spark: SparkSession) -> dict[str, int]:

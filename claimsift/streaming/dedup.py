@@ -6,17 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsift.streaming.runner import StreamRunner
 
-_LANES = 64
-
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each key, however late the others come.
 
     There is no watermark, as a resend may follow after weeks; the state holds only the keys. Spark
     drops repeats after the shuffle, so a much repeated key would all go to one task. It is
-    therefore thinned to one row in each of several lanes first.
+    therefore thinned to one row per lane first, each input partition being a lane.
     """
-    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    laned = rows.withColumn("_lane", F.spark_partition_id())
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 

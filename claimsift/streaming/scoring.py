@@ -1,5 +1,6 @@
 """Streams that apply the fraud model. Each uses the model version that is current at its start."""
 
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift import schemas
-from claimsift.functions.clock import utc_day
+from claimsift.functions.clock import instant, utc_day
 from claimsift.model.registry import SavedModel
 from claimsift.model.scoring import score_claims, score_incoming
 from claimsift.operators.joins import not_in
@@ -86,15 +87,19 @@ def _record_scores(
 ) -> None:
     """Store the predictions and alerts that aren't stored yet.
 
-    All deliveries of a message have its publish time, so however late one comes, only that day's
-    predictions need to be searched for it. The stream therefore keeps no state.
+    All deliveries of a message have its publish time, so however late one comes, only what was
+    stored for that time needs to be searched for it. The stream therefore keeps no state.
     """
     with cached(scored):
-        (days,) = scored.select(F.collect_set(utc_day("publish_time"))).first()
-        earlier = predictions.read_with_day().where(F.col(predictions.day_column).isin(days))
-        raised = score_alerts(scored, "message_id", F.col("publish_time"))
+        published = F.col("publish_time")
+        # The calendar bounds the list of days.
+        (days,) = scored.select(F.collect_set(utc_day(published))).first()
+        if not days:
+            return
+        earlier = predictions.read_days(days)
+        since = F.col("alert_timestamp") >= instant(datetime.combine(min(days), time.min))
         writes = [
             partial(predictions.append, not_in(scored, earlier, "message_id"), load_id),
-            partial(alerts.insert_missing, raised),
+            partial(alerts.insert_missing, score_alerts(scored, "message_id", published), since),
         ]
         side_by_side(scored.sparkSession, writes)

@@ -114,6 +114,22 @@ def test_published_claims_come_through_a_running_ingest(spark, tmp_path, warehou
     assert sorted(column(warehouse[0].read(), "claim_id")) == ["before", "during"]
 
 
+def test_totals_follow_a_claims_table_that_was_empty_at_the_start(spark, tmp_path, warehouse):
+    stored = warehouse[0].create_if_missing()
+    totals = dashboards.provider_totals_table(spark, f"{tmp_path}/totals")
+    arriving = stream_parquet(spark, stored.path, schemas.CLAIMS)
+    runner = StreamRunner(f"{tmp_path}/checkpoint", interval="200 milliseconds")
+    query = dashboards.start_provider_totals(arriving, totals, runner)
+    try:
+        for days in range(2):
+            rows = table(spark, [claim(processing_timestamp=NOW + timedelta(days))])
+            stored.append(rows, f"load-{days}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert only(totals.read())["total_claims"] == 2
+
+
 def test_kafka_records_get_distinct_ids(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     topic = spark.createDataFrame([(0, 1, NOW, b"a"), (1, 0, NOW, b"b"), (1, 1, NOW, None)], schema)
