@@ -5,7 +5,7 @@ what has arrived and ends. Either way the next run resumes from its ``checkpoint
 or doubles nothing.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsift import schemas
 from claimsift.model.registry import DEFAULT_MODEL_NAME, SavedModel
@@ -15,12 +15,21 @@ from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import claims_table, errors_table
 from claimsift.sources.feeds import FeedFormat, stream_messages
 from claimsift.sources.synthetic import FRAUD_RATE, SEED, ClaimGenerator
-from claimsift.sources.tables import stream_parquet
+from claimsift.sources.tables import spread_for_parsing, stream_parquet
 from claimsift.streaming import dashboards, dedup, scoring
 from claimsift.streaming.ingest import start_ingest, start_store_feed
 from claimsift.streaming.runner import StreamRunner
 
 
+def _messages(
+    spark: SparkSession, source: str, source_format: FeedFormat, interval: str | None
+) -> DataFrame:
+    messages = stream_messages(spark, source, source_format)
+    # Only a run that ends with what has arrived can know that its input is small.
+    is_known = source_format == "parquet" and interval is None
+    return spread_for_parsing(messages, source) if is_known else messages
+
+
 def ingest(
     spark: SparkSession,
     source: str,
@@ -31,7 +40,7 @@ def ingest(
     interval: str | None = None,
 ) -> None:
     """Parse, validate and enrich raw messages into the claims table; rejects go to the errors."""
-    messages = stream_messages(spark, source, source_format)
+    messages = _messages(spark, source, source_format, interval)
     tables = claims_table(spark, claims), errors_table(spark, errors)
     start_ingest(messages, *tables, StreamRunner(checkpoint, interval)).awaitTermination()
 
@@ -46,7 +55,7 @@ def feed_store(
     interval: str | None = None,
 ) -> None:
     """Add each new claim of the raw messages to the operational store, with its code rows."""
-    messages = stream_messages(spark, source, source_format)
+    messages = _messages(spark, source, source_format, interval)
     tables = ClaimStore(spark, store), errors_table(spark, errors)
     start_store_feed(messages, *tables, StreamRunner(checkpoint, interval)).awaitTermination()
 
@@ -66,7 +75,7 @@ def ingest_and_alert(
 ) -> None:
     """The whole live flow: ingest the messages, score each once, and raise alerts for fraud."""
     scoring.start_alerting(
-        stream_messages(spark, source, source_format),
+        _messages(spark, source, source_format, interval),
         SavedModel(spark, model_dir, model_name),
         StreamRunner(checkpoint, interval),
         claims=claims_table(spark, claims),
@@ -107,32 +116,35 @@ def count_messages(
     window_seconds: int = dashboards.WINDOW_SECONDS,
     source_format: FeedFormat = "parquet",
     interval: str | None = None,
-) -> None:
+) -> DataFrame:
     """Keep a table of the accepted, rejected and high-risk messages in each window of time."""
-    messages = stream_messages(spark, source, source_format)
+    messages = _messages(spark, source, source_format, interval)
     table = dashboards.window_counts_table(spark, counts)
     runner = StreamRunner(checkpoint, interval)
     dashboards.start_window_counts(messages, table, runner, window_seconds).awaitTermination()
+    return table.read()
 
 
 def track_providers(
     spark: SparkSession, claims: str, totals: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> DataFrame:
     """Keep a table of each provider's totals as rows arrive in the claims table."""
     arriving = stream_parquet(spark, claims, schemas.CLAIMS)
     table = dashboards.provider_totals_table(spark, totals)
     runner = StreamRunner(checkpoint, interval)
     dashboards.start_provider_totals(arriving, table, runner).awaitTermination()
+    return table.read()
 
 
 def track_alerts(
     spark: SparkSession, requests: str, states: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> DataFrame:
     """Keep a table of each alert's creation, first verdict and timeliness."""
     arriving = stream_parquet(spark, requests, schemas.ALERT_REQUESTS)
     table = dashboards.alert_states_table(spark, states)
     runner = StreamRunner(checkpoint, interval)
     dashboards.start_alert_turnaround(arriving, table, runner).awaitTermination()
+    return table.read()
 
 
 def generate_messages(

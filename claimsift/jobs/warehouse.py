@@ -103,9 +103,8 @@ def curate(spark: SparkSession, messages: str, target: str) -> DataFrame:
         "claims": write_by_day(claims, "processing_timestamp"),
         "errors": write_by_day(error_rows(checked), "error_timestamp"),
     }
-    folder = VersionedFolder(spark, target)
-    folder.write(tables, replace=True)
-    return folder.read("claims", schemas.CLAIMS).drop(VERSION)
+    VersionedFolder(spark, target).write(tables, replace=True)
+    return read_path(spark, target, "warehouse_claims")
 
 
 def deduplicate(spark: SparkSession, claims: str, target: str) -> DataFrame:

@@ -82,19 +82,16 @@ def minute_counts_stream(
     """The accepted, rejected and high-risk deliveries of each minute."""
     paths = _new_paths(spark, "counts")
     messages = table_path(data_dir, "claim_messages")
-    jobs.count_messages(spark, messages, **paths, window_seconds=seconds)
-    return dashboards.window_counts_table(spark, paths["counts"]).read()
+    return jobs.count_messages(spark, messages, **paths, window_seconds=seconds)
 
 
 def provider_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's running totals once the whole history has streamed by."""
     paths = _new_paths(spark, "totals")
-    jobs.track_providers(spark, table_path(data_dir, "warehouse_claims"), **paths)
-    return dashboards.provider_totals_table(spark, paths["totals"]).read()
+    return jobs.track_providers(spark, table_path(data_dir, "warehouse_claims"), **paths)
 
 
 def alert_turnaround_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert of the request feed got its verdict within a day."""
     paths = _new_paths(spark, "states")
-    jobs.track_alerts(spark, table_path(data_dir, "alert_requests"), **paths)
-    return dashboards.alert_states_table(spark, paths["states"]).read()
+    return jobs.track_alerts(spark, table_path(data_dir, "alert_requests"), **paths)

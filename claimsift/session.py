@@ -22,6 +22,7 @@ SETTINGS = {
 }
 
 _ACTIONS_AT_ONCE = 16
+_MIN_CLUSTER_CORES = 200
 
 
 def build_session(
@@ -37,6 +38,12 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def planned_cores(spark: SparkSession) -> int:
+    """The cores to size a stream for. A cluster may still be starting, so there it has a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _MIN_CLUSTER_CORES)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift import schemas
 from claimsift.sources.claim_store import ClaimStore, StoreTables
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.sources.versions import VersionedFolder
+from claimsift.sources.tables import spread_for_parsing
+from claimsift.sources.versions import VERSION, VersionedFolder
 
 # In a data folder each table is a file or folder called ``<name>.parquet``.
 TABLES = {
@@ -26,6 +27,11 @@ TABLES = {
 # The tables whose rows jobs update, and their keys.
 KEYS = {"providers": "provider_id", "patients": "patient_id", "fraud_alerts": "alert_id"}
 
+# What the warehouse's tables are called inside a curated or deduplicated copy.
+_REBUILT = {"warehouse_claims": "claims", "processing_errors": "errors"}
+
+_RAW_JSON = ("claim_messages", "score_requests")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the ``TABLES`` of a data folder lies."""
@@ -39,11 +45,17 @@ def keyed_table(spark: SparkSession, path: str, name: str) -> KeyedTable:
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the ``TABLES``. If it is partitioned by day, it has the partition column too."""
-    if name in KEYS and VersionedFolder(spark, path).current():
+    versions = VersionedFolder(spark, path)
+    if not versions.current():
+        rows = spark.read.schema(TABLES[name]).parquet(path)
+        return spread_for_parsing(rows, path) if name in _RAW_JSON else rows
+    if name in KEYS:
         return keyed_table(spark, path, name).read()
-    if name == "store_claims" and VersionedFolder(spark, path).current():
+    if name in _REBUILT:
+        return versions.read(_REBUILT[name], TABLES[name]).drop(VERSION)
+    if name == "store_claims":
         return ClaimStore(spark, path).read().claims.select(*TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    raise ValueError(f"{path} holds no {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

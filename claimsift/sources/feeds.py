@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift import schemas
+from claimsift.session import planned_cores
 from claimsift.sources.files import Location
 from claimsift.sources.tables import batch_limit, stream_parquet
 
@@ -92,7 +93,7 @@ def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_kafka_messages(spark: SparkSession, address: str) -> DataFrame:
     """The topic at ``<servers>/<topic>`` as a stream of messages. Needs Spark's Kafka connector."""
     servers, _, topic = address.rpartition("/")
-    cores = spark.sparkContext.defaultParallelism
+    cores = planned_cores(spark)
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,

@@ -50,6 +50,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """1 for a file, or the number of files below this folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def fingerprint(self) -> str:
         """A short name for this file or folder in its present state."""
         modified = self._files.getFileStatus(self._path).getModificationTime()

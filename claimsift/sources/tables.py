@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimsift.session import planned_cores
 from claimsift.sources.files import Location
 
 # A backlog is worked off in micro-batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The least stored JSON that is worth a task of its own, and the most that spreading gives to one.
+_MIN_TASK_BYTES = 256 * 2**10
+_MAX_TASK_BYTES = 64 * 2**20
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
@@ -28,7 +33,19 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def batch_limit(spark: SparkSession) -> dict[str, int]:
     """The file source option that sizes micro-batches to the cluster."""
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * planned_cores(spark)}
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, shuffled only if they are too few to reach most cores.
+
+    Parquet splits only between row groups, and one of those can hold minutes of parsing.
+    """
+    source = Location(rows.sparkSession, path)
+    size = source.size() if source.exists() else 0
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    is_small = 0 < size <= tasks * _MAX_TASK_BYTES
+    return rows.repartition(tasks) if is_small and tasks >= 2 * source.file_count() else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimsift.session import is_local
+from claimsift.session import planned_cores
 from claimsift.sources.files import Location
 
 # These apply to the streams started here, unless the session says otherwise.
@@ -22,10 +22,6 @@ STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
-# State stays in the partitions of its first run. There is one per core, but on a cluster, which may
-# still be starting or may grow, at least this many.
-_MIN_CLUSTER_PARTITIONS = 200
-
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -70,9 +66,8 @@ class StreamRunner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        cores = spark.sparkContext.defaultParallelism
-        partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-        settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        # State stays in the partitions of its first run.
+        settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(planned_cores(spark))}
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
             spark.conf.set(key, settings[key])

@@ -76,7 +76,7 @@ def test_curating_twice_changes_nothing(spark, written, target):
     for _ in range(2):
         curated = warehouse.curate(spark, written("claim_messages", deliveries), target)
         assert only(curated)["claim_amount"] == 1500
-        refused = VersionedFolder(spark, target).read("errors", schemas.ERRORS)
+        refused = read_path(spark, target, "processing_errors")
         assert "may be null" in only(refused)["error"]
     assert all("processing_date=2025-07-01" in file for file in curated.inputFiles())
 

@@ -1,5 +1,7 @@
 """The command line, from made-up claims to a model, a live flow and reports on its tables."""
 
+from pathlib import Path
+
 import pytest
 
 from claimsift.cli import build_parser, main
@@ -30,6 +32,13 @@ def test_every_command_explains_itself(capsys, name):
     assert name.replace("_", "-") in build_parser().format_help()
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parent.parent
+    readme, listing = (root / "README.md").read_text(), (root / "docs/queries.md").read_text()
+    assert not [name for name in JOBS if f"`{name.replace('_', '-')}`" not in readme]
+    assert not [name for name in QUERIES if f"`{name}`" not in listing]
+
+
 def test_an_unknown_query_is_refused_with_the_known_ones(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["query", "nothing", "somewhere"])

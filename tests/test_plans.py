@@ -43,6 +43,14 @@ def test_any_column_of_the_message_steps_can_be_taken_alone(message_steps):
             assert executed_plan(step.select(name).dropna()).count("from_json") == 1
 
 
+def test_only_an_input_of_too_few_files_is_spread(spark, tmp_path, large_dir):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = read_table(spark, large_dir, "claim_messages").select("message_id", "payload")
+    assert ("Exchange" in executed_plan(one_file)) == (cores > 1)
+    one_file.repartition(cores).write.parquet(f"{tmp_path}/many")
+    assert "Exchange" not in executed_plan(read_path(spark, f"{tmp_path}/many", "claim_messages"))
+
+
 @pytest.mark.parametrize(
     "report", [quality.processed_today, drift.data_gate, drift.drift_estimates]
 )
