@@ -108,6 +108,12 @@ def _in_fixed_order(region: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return region.take(order), points[order]
 
 
+def _first_of_each(group: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
+    """Of an ``order`` that sorts by ``group`` first, the first ``count`` entries of each group."""
+    groups = group[order]
+    return order[np.arange(len(order)) - np.searchsorted(groups, groups) < count]
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks do. Each cuts its region further, into blocks small enough to compare."""
@@ -146,9 +152,8 @@ class _Search:
             inside = np.nonzero(distances <= radii[asking, None])
             finds.append((asking[inside[0]], distances[inside], members[block][best[inside]]))
         query, distance, found = map(np.concatenate, zip(*finds))
-        order = np.lexsort((found, distance, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < self.wanted]
+        kept = _first_of_each(query, np.lexsort((found, distance, query)), self.wanted)
+
         neighbours = region.select(["id", "point"]).take(found[kept]).combine_chunks()
         entries = neighbours.add_column(0, "distance", [np.sqrt(distance[kept])]).to_struct_array()
         starts = np.searchsorted(query[kept], np.arange(len(visitors) + 1))

@@ -85,7 +85,7 @@ def closed_alerts(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def stray_verdicts(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
     """The verdicts that name no stored alert, once each, with that as their refusal."""
-    strays = verdicts.join(alerts.select("alert_id"), "alert_id", "left_anti").distinct()
+    strays = lookup(verdicts, alerts.select("alert_id"), ["alert_id"], "left_anti").distinct()
     return strays.withColumn(schemas.REFUSAL, F.lit("alert_id is not stored"))
 
 

@@ -15,6 +15,13 @@ from claimsift.sources.versions import VERSION, VersionedFolder
 _CLAIMS = schemas.extended(schemas.STORE_CLAIMS, stream_id=schemas.TEXT, message_id=schemas.INTEGER)
 _SUPERSEDED = schemas.columns(claim_id=schemas.TEXT, old_version=schemas.INTEGER)
 
+# Ids are random, so only Bloom filters let the lookup of one skip the row groups without it.
+_ID_FILTERS = {
+    "parquet.bloom.filter.enabled#claim_id": "true",
+    "parquet.bloom.filter.enabled#patient_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StoreTables:
@@ -77,10 +84,11 @@ class ClaimStore:
         self.replace(self.read())
 
     def _write(self, store: StoreTables, others: Mapping[str, DataFrame], *, replace: bool) -> None:
-        tables = {"claims": padded(store.claims, _CLAIMS), **others}
+        writers = {name: rows.write for name, rows in others.items()}
+        writers["claims"] = padded(store.claims, _CLAIMS).write.options(**_ID_FILTERS)
         for kind, rows in store.codes.items():
-            tables[f"{kind}_codes"] = conform(rows, schemas.STORE_CODES[kind])
-        self.versions.write({name: rows.write for name, rows in tables.items()}, replace=replace)
+            writers[f"{kind}_codes"] = conform(rows, schemas.STORE_CODES[kind]).write
+        self.versions.write(writers, replace=replace)
 
 
 def code_rows(claims: DataFrame, kinds: Sequence[str] = schemas.CODE_KINDS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift import schemas
+from claimsift.operators.joins import lookup
 from claimsift.plans.alerts import is_creation, is_verdict, turnaround
 from claimsift.plans.master_data import provider_measures
 from claimsift.plans.messages import check_messages, is_valid, with_ingested_columns
@@ -106,7 +107,7 @@ def start_alert_turnaround(
     def update(events: DataFrame, load_id: str) -> None:
         history.append(events.distinct(), load_id)
         mentioned = events.select("alert_id").distinct()
-        table.upsert(turnaround(history.read().join(mentioned, "alert_id", "left_semi")))
+        table.upsert(turnaround(lookup(history.read(), mentioned, ["alert_id"], "left_semi")))
 
     events = requests.where(F.col("alert_id").isNotNull() & (is_creation() | is_verdict()))
     return runner.for_each_batch(events.select(*_ALERT_EVENTS.names), update)
