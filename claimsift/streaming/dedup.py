@@ -1,5 +1,9 @@
 """Passing each key of a stream on exactly once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +15,15 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each key, however late the others come.
 
     There is no watermark, as a resend may follow after weeks; the state holds only the keys. Spark
-    drops repeats after the shuffle, so a much repeated key would all go to one task. It is
-    therefore thinned to one row per lane first, each input partition being a lane.
+    drops repeats after the shuffle, so a much repeated key would all go to one task. Each Arrow
+    batch is therefore thinned to one row per key before.
     """
-    laned = rows.withColumn("_lane", F.spark_partition_id())
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
 
 
 def start_claim_dedup(incoming: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
