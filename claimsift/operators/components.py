@@ -68,7 +68,7 @@ def _batch_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         # Numbered in order of turn, so that the lowest number of a group is its leader.
         nodes = ends.take(order).dictionary_encode()
         source, target = nodes.indices.to_numpy()[np.argsort(order)].reshape(2, -1)
-        leader = _lowest_linked(source, target, len(nodes.dictionary))
+        leader = lowest_linked(source, target, len(nodes.dictionary))
         _, first_mention = np.unique(nodes.indices, return_index=True)
         yield pa.record_batch(
             {
@@ -79,7 +79,8 @@ def _batch_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _lowest_linked(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_linked(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each is connected with by these edges."""
     leader = np.arange(nodes)
     while (leader[source] != leader[target]).any():
         ends = leader[source], leader[target]
