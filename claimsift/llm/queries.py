@@ -17,9 +17,9 @@ QUERY_SPACING = 100
 # What two of the queries return, stated again in DuckDB SQL over views named after the tables.
 TOP_INNER_PRODUCTS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
