@@ -10,8 +10,11 @@ _MICROSECOND = timedelta(microseconds=1)
 _SECONDS_PER_DAY = 86_400
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
-_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_INSTANT = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(\.\d+)?({_ZONE})\z"
+_ANY_DATE = r"(?!0000)\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3})"
+_ANY_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_ANY_INSTANT = rf"\A({_ANY_DATE})[T ]{_ANY_TIME}({_ZONE})?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -94,12 +97,35 @@ def iso_date(text: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO 8601 date and time, or null. Without a zone the time is read as UTC."""
-    with_seconds = F.regexp_replace(text, r"\A(.{11}\d{2}:\d{2})(?!:)", "$1:00")
-    with_zone = F.when(with_seconds.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), with_seconds).when(
-        with_seconds.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(with_seconds, F.lit("Z"))
+    """An ISO 8601 date and time, or null. Without a zone the time is read as UTC.
+
+    The form may be basic or extended, the date by month, week or day of the year. Minutes and
+    seconds may be left out, and a fraction of a second may follow a comma.
+    """
+    day, hour, minute, second, fraction, zone = (
+        F.regexp_extract(text, _ANY_INSTANT, group) for group in range(1, 7)
+    )
+    clock = F.concat_ws(":", hour, F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
+    subsecond, offset = F.rpad(fraction, 6, "0"), F.regexp_replace(zone, "^$", "Z")
+    date = _any_date(day).cast("string")
+    usual = F.concat(date, F.lit("T"), clock, F.lit("."), subsecond, offset)
+    return F.when(text.rlike(_USUAL_INSTANT), text).otherwise(usual).try_cast("timestamp")
+
+
+def _any_date(text: Column) -> Column:
+    compact = F.replace(text, F.lit("-"))
+
+    def number(start: int, digits: int) -> Column:
+        return F.substring(compact, start, digits).try_cast("int")
+
+    new_year = F.substring(compact, 1, 4).try_cast("date")
+    by_week = F.trunc(new_year + 3, "week") + (7 * (number(6, 2) - 1) + number(8, 1) - 1)
+    by_day = new_year + (number(5, 3) - 1)
+    return (
+        F.when(compact.contains("W"), F.when(F.weekofyear(by_week) == number(6, 2), by_week))
+        .when(F.length(compact) == 7, F.when(F.year(by_day) == number(1, 4), by_day))
+        .otherwise(iso_date(F.regexp_replace(compact, r"(....)(..)(..)", "$1-$2-$3")))
     )
-    return with_zone.try_cast("timestamp")
 
 
 def days_between(first: Column, second: Column) -> Column:

@@ -1,6 +1,6 @@
 """Suspicious providers, members and billing patterns."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsift.functions.clock import utc_week
@@ -12,6 +12,9 @@ from claimsift.sources.scratch import materialize
 # Fewer claims than this are too few to call a pattern.
 MIN_CLAIMS = 10
 
+# A deviation below this share of the mean comes from adding up doubles, not from the amounts.
+_ROUNDING_NOISE = 1e-12
+
 
 def peer_comparison(
     claims: DataFrame, providers: DataFrame, min_claims: int = MIN_CLAIMS, max_z_score: float = 3.0
@@ -20,19 +23,27 @@ def peer_comparison(
     typed = providers.select("provider_id", "provider_type").dropna()
     means = materialize(
         claims.groupBy("provider_id")
-        .agg(F.count("*").alias("claim_count"), F.avg("claim_amount").alias("mean_amount"))
+        .agg(F.count("*").alias("claim_count"), _mean("claim_amount").alias("mean_amount"))
         .where(F.col("claim_count") >= min_claims)
         .join(typed, "provider_id")
         .select("provider_id", "provider_type", "claim_count", "mean_amount")
     )
+    deviation = F.stddev_pop("mean_amount")
+    is_noise = deviation <= _ROUNDING_NOISE * F.abs(F.avg("mean_amount"))
     peers = means.groupBy("provider_type").agg(
-        F.avg("mean_amount").alias("peer_mean"), F.stddev_pop("mean_amount").alias("peer_stddev")
+        _mean("mean_amount").alias("peer_mean"),
+        F.when(is_noise, 0.0).otherwise(deviation).alias("peer_stddev"),
     )
     z_score = F.try_divide(F.col("mean_amount") - F.col("peer_mean"), "peer_stddev")
     verdict = {"z_score": z_score, "is_anomaly": (z_score > max_z_score).eqNullSafe(True)}
     return lookup(means, peers, ["provider_type"]).withColumns(verdict)
 
 
+def _mean(name: str) -> Column:
+    """The mean, which is exact for a flat fee however often that is added up."""
+    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
+
+
 def _calendar(key: str, day: str) -> WindowSpec:
     """A window over each key's days, whose ranges are counted in days."""
     return Window.partitionBy(key).orderBy(F.unix_date(day))

@@ -62,7 +62,7 @@ def parse_messages(messages: DataFrame, keys: StructType = _CLAIM_KEYS) -> DataF
     status = (
         F.when(F.col(DOCUMENT).isNotNull(), "ok")
         .when(~F.is_valid_utf8(payload_text()), "bad_encoding")
-        .when(is_json_value(payload_text()), "not_object")
+        .when(~payload_text().rlike(r"\A\s*\{") & is_json_value(payload_text()), "not_object")
         .otherwise("bad_json")
     )
     parsed = with_json_object(messages, F.try_validate_utf8(payload_text()), keys)

@@ -204,10 +204,11 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
     sketches = [
         F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(name) for name, key in ids.items()
     ]
-    return (
+    weeks = materialize(
         claims.where(F.col(_PROCESSED).isNotNull())
         .groupBy(utc_week(_PROCESSED).alias("week_start"))
         .agg(F.count("*").alias("row_count"), *sketches)
-        .rollup("week_start")
-        .agg(F.sum("row_count").alias("row_count"), *map(estimate, ids))
     )
+    counts = [F.zeroifnull(F.sum("row_count")).alias("row_count"), *map(estimate, ids)]
+    overall = weeks.agg(*counts)
+    return weeks.groupBy("week_start").agg(*counts).unionByName(overall, allowMissingColumns=True)

@@ -65,7 +65,7 @@ def test_drift_estimates(spark, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    weeks = defaultdict(list)
+    weeks = defaultdict(list, {None: []})
     for row in stored_records(data_dir, "warehouse_claims"):
         if processed := row["processing_timestamp"]:
             weeks[processed.date() - timedelta(days=processed.weekday())].append(row)

@@ -13,6 +13,7 @@ from claimsift.schemas import LABEL
 from tests import plain_rules as plain
 from tests.awkward_messages import message
 from tests.support import (
+    NOW,
     assert_same_rows,
     column,
     executed_plan,
@@ -273,6 +274,29 @@ def test_text_that_closes_the_surrounding_json_is_malformed(spark):
     assert column(parsed.select("parse_status"), "parse_status") == ["bad_json"] * len(payloads)
 
 
+def test_every_form_of_an_instant_is_read(spark):
+    same = ["20250701T080000Z", "2025-07-01T08Z", "2025-07-01T08", "20250701T1030+0230"]
+    same += ["2025-07-01 05:00-03", "2025-W27-2T08:00Z", "2025W272T08Z", "2025-182T08:00:00Z"]
+    unreadable = ["2025-07-01", "20250231T08Z", "2025-07-01T25Z", "2025-07-01T08:Z", "08:00Z"]
+    unreadable += ["2025-W53-1T08Z", "2025-W00-1T08Z", "2025-366T08Z", "2025-0701T08Z", ""]
+    expected = {
+        **dict.fromkeys(same, NOW),
+        **dict.fromkeys(unreadable),
+        "2025-07-01T08:00:00,5Z": NOW + timedelta(seconds=0.5),
+        "20250701T080000.0000019": NOW + timedelta(microseconds=1),
+    }
+    sent = [message(number, ingest_ts=text) for number, text in enumerate(expected)]
+    read = messages.read_claims(table(spark, sent, schemas.MESSAGES)).orderBy("message_id")
+    assert dict(zip(expected, column(read.select("ingest_ts"), "ingest_ts"))) == expected
+
+
+def test_an_object_nested_too_deeply_is_not_called_something_else(spark):
+    payloads = [b'{"extra": ' + b"[" * depth + b"]" * depth + b"}" for depth in (900, 998, 1200)]
+    sent = [{**message(number), "payload": text} for number, text in enumerate(payloads)]
+    parsed = messages.parse_messages(table(spark, sent, schemas.MESSAGES)).orderBy("message_id")
+    assert column(parsed.select("parse_status"), "parse_status") == ["ok", "bad_json", "bad_json"]
+
+
 def test_long_notes_are_kept_whole(spark):
     notes = "é" * 1_000_000
     assert only(messages.ingested_claims(checked(spark, message(notes=notes))))["notes"] == notes
