@@ -1,20 +1,16 @@
 """Queries on raw messages and incoming claims, and the jobs that fill the warehouse."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.jobs import feeds, warehouse
 from claimsift.plans import claims, message_reports
 from claimsift.plans.history import ARRIVAL_ORDER
-from claimsift.queries.defaults import RUN_TIME
 from claimsift.schemas import CLAIMS
 from claimsift.sources.catalog import read_table, table_path
 from claimsift.sources.claim_store import code_rows
 from claimsift.sources.day_table import claims_table
 from claimsift.sources.scratch import new_folder
-from claimsift.sources.synthetic import ClaimGenerator
 
 
 def parse_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +54,6 @@ def publish_claim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(feed).select(claim_id.alias("claim_id"), F.col("value").alias("message"))
 
 
-def generate_synthetic_claims(
-    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
-) -> DataFrame:
-    """A made-up labelled claim in place of each stored one: test traffic without member data."""
-    return ClaimGenerator().twins(read_table(spark, data_dir, "store_claims"), now)
-
-
 def score_claims_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk rules that fire for each incoming claim, and the score they add up to."""
     return claims.rule_scores(read_table(spark, data_dir, "incoming_claims"))

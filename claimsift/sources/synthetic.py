@@ -22,10 +22,20 @@ from claimsift.sources.tables import conform
 SEED = 42
 FRAUD_RATE = 0.05
 
-# The values that claims are drawn from. The n-th demo provider works in the n-th region.
-DEMO_REGIONS = ("NY", "CA", "TX", "FL", "PA", "IL", "MI", "OH", "NJ", "GA")
-DIAGNOSIS_CODES = ("E11.9", "I10", "J45.909", "M54.5", "K21.9", "E78.5")
-PROCEDURE_CODES = ("99213", "83036", "80050", "93000", "71020", "36415")
+# Made-up providers: id, billing number and region.
+DEMO_PROVIDERS = (
+    ("DEMO-ALDER", "9041730265", "WA"),
+    ("DEMO-BIRCH", "9172408853", "MN"),
+    ("DEMO-CEDAR", "9260815194", "CO"),
+    ("DEMO-LARCH", "9385062471", "VT"),
+    ("DEMO-MAPLE", "9413597028", "OR"),
+    ("DEMO-ROWAN", "9528346710", "AZ"),
+    ("DEMO-SUMAC", "9607153982", "TN"),
+    ("DEMO-TUPELO", "9734281506", "LA"),
+)
+# Everyday ICD-10 diagnoses and CPT procedures.
+DIAGNOSIS_CODES = ("F41.1", "G43.009", "J06.9", "L20.9", "N39.0", "R51.9", "Z00.00")
+PROCEDURE_CODES = ("73560", "81002", "85025", "87880", "90471", "97110", "99203")
 PLACES = ("Office", "ER", "Inpatient", "Outpatient")
 GENDERS = ("M", "F", "O")
 STATUS_SHARES = {"SUBMITTED": 0.80, "PAID": 0.15, "DENIED": 0.05}
@@ -72,39 +82,20 @@ class ClaimGenerator:
     fraud_rate: float = FRAUD_RATE
 
     def batch(self, spark: SparkSession, count: int, now: datetime) -> DataFrame:
-        """``count`` claims of the ten demo providers, handed in at ``now``."""
+        """``count`` claims of the demo providers, handed in at ``now``."""
         serials = spark.range(count).toDF(_SERIAL).withColumn("ingest_ts", instant(now))
         return self._claims(self._with_demo_provider(serials))
 
     def stream(self, spark: SparkSession, claims_per_second: int) -> DataFrame:
-        """An endless stream of claims of the ten demo providers."""
+        """An endless stream of claims of the demo providers."""
         ticks = spark.readStream.format("rate").option("rowsPerSecond", claims_per_second).load()
         serials = ticks.withColumnsRenamed({"value": _SERIAL, "timestamp": "ingest_ts"})
         return self._claims(self._with_demo_provider(serials))
 
-    def twins(self, claims: DataFrame, now: datetime) -> DataFrame:
-        """One made-up claim for each stored one, keeping only its provider and hand-in time.
-
-        The result has the volume and skew of real traffic, but nothing about any member.
-        """
-        serials = claims.select(
-            F.col("claim_id").alias(_SERIAL),
-            "provider_id",
-            "billing_npi",
-            "provider_region",
-            F.coalesce("ingest_ts", instant(now)).alias("ingest_ts"),
-        )
-        return self._claims(serials)
-
     def _with_demo_provider(self, serials: DataFrame) -> DataFrame:
-        number = self._whole("provider", 1, len(DEMO_REGIONS))
-        return serials.withColumns(
-            {
-                "provider_id": F.format_string("PRV%03d", number),
-                "billing_npi": F.format_string("%d234567890", number),
-                "provider_region": F.element_at(F.lit(list(DEMO_REGIONS)), number),
-            }
-        )
+        names = ("provider_id", "billing_npi", "provider_region")
+        columns = zip(names, zip(*DEMO_PROVIDERS))
+        return serials.withColumns({name: self._one_of("provider", pool) for name, pool in columns})
 
     def _claims(self, serials: DataFrame) -> DataFrame:
         today = utc_day("ingest_ts")

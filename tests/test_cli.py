@@ -80,9 +80,9 @@ def test_from_generated_claims_to_alerts_and_reports(spark, run, tmp_path):
     run("feed-store", feed, store, tmp_path / "unstored", tmp_path / "storing", *as_text)
     run("compact-store", store)
     run("refresh-providers", store, path["providers"])
-    assert (rows("store_claims"), rows("providers")) == (GENERATED, 10)
-    assert "PRV001" in run("query", "providers_by_risk", tmp_path)
-    assert "[99213]" in run("query", "claims_with_codes", tmp_path)
+    assert (rows("store_claims"), rows("providers")) == (GENERATED, 8)
+    assert "DEMO-ALDER" in run("query", "providers_by_risk", tmp_path)
+    assert "[99203]" in run("query", "claims_with_codes", tmp_path)
 
 
 def test_generated_messages_can_be_ingested(spark, run, tmp_path):

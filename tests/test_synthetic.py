@@ -4,11 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.queries import intake
 from claimsift.schemas import LABEL
-from claimsift.sources.catalog import read_table
 from claimsift.sources.synthetic import ClaimGenerator
-from tests.support import NOW, assert_same_rows
+from tests.support import NOW
 
 COUNT = 200_000
 
@@ -17,7 +15,7 @@ SHARES = {
     "claim_amount < 300": 0.381,
     "claim_status = 'PAID'": 0.15,
     "claim_status = 'DENIED'": 0.05,
-    "provider_id = 'PRV010' AND billing_npi = '10234567890'": 0.1,
+    "provider_id = 'DEMO-ROWAN' AND billing_npi = '9528346710'": 1 / 8,
     "place_of_service = 'ER'": 0.97 / 4,
     "size(procedure_codes) = 2": 1 / 3,
     "patient_age IS NULL": 0.05,
@@ -67,10 +65,3 @@ def test_the_seed_decides(spark, claims):
 def test_a_stream_has_the_same_columns(spark, claims):
     stream = ClaimGenerator().stream(spark, claims_per_second=10)
     assert stream.isStreaming and stream.dtypes == claims.dtypes
-
-
-def test_twins_share_providers_but_no_members(spark, data_dir):
-    twins = intake.generate_synthetic_claims(spark, data_dir)
-    stored = read_table(spark, data_dir, "store_claims")
-    assert_same_rows(*(rows.select("provider_id", "billing_npi") for rows in (twins, stored)))
-    assert twins.join(stored, "patient_id").isEmpty() and twins.join(stored, "claim_id").isEmpty()
