@@ -61,7 +61,7 @@ def load_landing(spark: SparkSession, landing: str, target: str) -> DataFrame:
     lines = read_claims(read_landing_files(spark, landing)).withColumns(findings)
     writer = lines.select(*LOADED_LINES.names).write.partitionBy("parse_status")
     folder = VersionedFolder(spark, target)
-    folder.write({"lines": writer}, replace=True)
+    folder.replace({"lines": writer})
 
     amount = F.when(F.col("amount_is_number"), F.col("claim_amount")).otherwise(0.0)
     hours = folder.read("lines", LOADED_LINES).groupBy("landing_hour")

@@ -1,7 +1,8 @@
 """Jobs that write to the operational store: its claims, alerts and master data.
 
 Each write takes effect as a whole or not at all, and a second run on the same input changes
-nothing. Refused rows go, with their reason, to a table beside the one that refused them.
+nothing. Refused rows go, with their reason, to a table beside the one that refused them, once
+for each source file.
 """
 
 from datetime import datetime
@@ -13,11 +14,10 @@ from claimsift.functions.clock import or_now
 from claimsift.operators.constraints import split_refused
 from claimsift.plans import alerts as alert_plans
 from claimsift.plans import master_data
-from claimsift.plans.store import new_store_rows, screen_claims
+from claimsift.plans.store import expired_claims, new_store_rows, screen_claims
 from claimsift.sources.catalog import keyed_table, read_path, read_store_tables
 from claimsift.sources.claim_store import ClaimStore
-from claimsift.sources.day_table import DayTable, refused_claims_table, refused_requests_table
-from claimsift.sources.files import Location
+from claimsift.sources.day_table import refused_claims_table, refused_requests_table
 from claimsift.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def import_table(
 
 
 def compact_store(spark: SparkSession, store: str) -> None:
-    """Rewrite the many small additions that a stream leaves in the store as one."""
+    """Rewrite the whole store as one version now, rather than when its additions have grown."""
     ClaimStore(spark, store).compact()
 
 
@@ -46,10 +46,25 @@ def insert_claims(
 ) -> None:
     """Add the new, sound claims to the store with their code rows. Stored claims never change."""
     target = ClaimStore(spark, store)
-    screened = screen_claims(read_path(spark, source, "incoming_claims"), target.read().claims)
-    accepted, refused = split_refused(materialize(screened))
-    _set_aside(refused, refused_claims_table(spark, store), "insert", source)
-    target.add(new_store_rows(accepted, or_now(now)))
+    refusals = refused_claims_table(spark, store).create_if_missing()
+    for rows, load_id in refusals.due_loads(read_path(spark, source, "incoming_claims"), "insert"):
+        accepted, refused = split_refused(materialize(screen_claims(rows, target.read().claims)))
+        # Refusals go first: after the write, a repeat of the load would refuse every row.
+        refusals.append(refused, load_id)
+        target.add(new_store_rows(accepted, or_now(now)))
+
+
+def purge_claims(spark: SparkSession, store: str, alerts: str, cut_off: datetime) -> None:
+    """Delete the claims processed before the cut-off, with their codes, unless an alert is open.
+
+    Claims without a processing time stay. If no claim is due, nothing is written.
+    """
+    target = ClaimStore(spark, store)
+    stored = target.read()
+    due = expired_claims(stored.claims, read_path(spark, alerts, "fraud_alerts"), cut_off)
+    due = materialize(due)
+    if not due.isEmpty():
+        target.replace(stored.each(lambda rows: rows.join(due, "claim_id", "left_anti")))
 
 
 def create_alerts(
@@ -57,19 +72,21 @@ def create_alerts(
 ) -> None:
     """Insert the requested alerts that are new and sound. Stored alerts never change."""
     target = keyed_table(spark, alerts, "fraud_alerts")
-    wanted = read_path(spark, requests, "alert_requests")
-    screened = alert_plans.screen_creations(wanted, target.keys())
-    accepted, refused = split_refused(materialize(screened))
-    _set_aside(refused, refused_requests_table(spark, alerts), "create", requests)
-    target.upsert(alert_plans.requested_alerts(accepted, or_now(now)))
+    refusals = refused_requests_table(spark, alerts).create_if_missing()
+    for rows, load_id in refusals.due_loads(read_path(spark, requests, "alert_requests"), "create"):
+        screened = alert_plans.screen_creations(rows, target.keys())
+        accepted, refused = split_refused(materialize(screened))
+        refusals.append(refused, load_id)
+        target.upsert(alert_plans.requested_alerts(accepted, or_now(now)))
 
 
 def resolve_alerts(spark: SparkSession, requests: str, alerts: str) -> None:
     """Close alerts with their latest verdict, unless they have changed since it was given."""
     target = keyed_table(spark, alerts, "fraud_alerts")
     verdicts = read_path(spark, requests, "alert_requests").where(alert_plans.is_verdict())
-    strays = alert_plans.stray_verdicts(verdicts, target.keys())
-    _set_aside(strays, refused_requests_table(spark, alerts), "resolve", requests)
+    refusals = refused_requests_table(spark, alerts).create_if_missing()
+    for rows, load_id in refusals.due_loads(verdicts, "resolve"):
+        refusals.append(alert_plans.stray_verdicts(rows, target.keys()), load_id)
     target.upsert(alert_plans.closed_alerts(verdicts, target.read()))
 
 
@@ -99,9 +116,3 @@ def refresh_patients(
     target = keyed_table(spark, patients, "patients")
     claims = read_path(spark, store, "store_claims")
     target.replace(master_data.patients_with_totals(target.read(), claims, or_now(now)))
-
-
-def _set_aside(rows: DataFrame, table: DayTable, step: str, source: str) -> None:
-    """Record a source's refusals once, before the write that would make a rerun refuse the rest."""
-    load_id = f"{step}-{Location(table.spark, source).fingerprint()}"
-    table.create_if_missing().append(rows, load_id)

@@ -16,12 +16,13 @@ from claimsift.schemas import REFUSAL
 from claimsift.session import side_by_side
 from claimsift.sources.catalog import read_path
 from claimsift.sources.day_table import (
+    DayTable,
     claims_table,
     errors_table,
     refused_claims_table,
     write_by_day,
 )
-from claimsift.sources.files import Location
+from claimsift.sources.scratch import materialize
 from claimsift.sources.versions import VERSION, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How a bulk load went. The two numbers add up to its input."""
+    """How a bulk load went. The two numbers add up to the rows that were new to it."""
 
     loaded: int
     refused: int
@@ -44,12 +45,18 @@ def setup_warehouse(
 ) -> None:
     """Create the claims and error tables where they are missing, and copy any history in.
 
-    Tables that exist keep their rows, and each table takes a history only once.
+    Tables that exist keep their rows. Each file of a history is copied once, so a later call adds
+    only the files that are new.
     """
     accepted = claims_table(spark, claims).create_if_missing()
     rejected = errors_table(spark, errors).create_if_missing()
+
+    def copy(table: DayTable, rows: DataFrame) -> None:
+        for new_rows, load_id in table.due_loads(rows, "history"):
+            table.append(new_rows, load_id)
+
     copies = [
-        partial(table.append, read_path(spark, source, name), "history")
+        partial(copy, table, read_path(spark, source, name))
         for table, source, name in (
             (accepted, claim_history, "warehouse_claims"),
             (rejected, error_history, "processing_errors"),
@@ -73,23 +80,30 @@ def bulk_load(
 ) -> LoadReport:
     """Append typed claims to the claims table, setting aside those that lack a required value.
 
-    The same source is loaded once, however often the job runs, unless it is given a new load id.
+    Each file of the source is loaded once, however often the job runs and however the folder grows.
+    With a ``load_id``, the whole source is loaded once for that id instead.
     """
-    load_id = load_id or Location(spark, source).fingerprint()
     incoming = read_path(spark, source, "incoming_claims")
-    screened = incoming.withColumn(REFUSAL, missing_value(schemas.CLAIM_REQUIRED_VALUES))
-    complete, incomplete = split_refused(screened)
     target = claims_table(spark, claims).create_if_missing()
-    refused = refused_claims_table(spark, claims).create_if_missing()
-    actions = [
-        partial(target.append, warehouse_rows(complete), load_id),
-        partial(refused.append, incomplete, load_id),
-        screened.select(F.count_if(F.isnull(REFUSAL)), F.count(REFUSAL)).first,
-    ]
-    *_, counts = side_by_side(spark, actions)
-    report = LoadReport(*counts)
-    log.info("Load %s: %d claims loaded, %d refused", load_id, report.loaded, report.refused)
-    return report
+    refusals = refused_claims_table(spark, claims).create_if_missing()
+    if load_id is None:
+        due = target.due_loads(incoming, "bulk")
+    else:
+        due = [] if target.has_load(load_id) else [(incoming, load_id)]
+
+    loaded = refused = 0
+    for rows, name in due:
+        screened = rows.withColumn(REFUSAL, missing_value(schemas.CLAIM_REQUIRED_VALUES))
+        complete, incomplete = split_refused(screened)
+        actions = [
+            partial(target.append, warehouse_rows(complete), name),
+            partial(refusals.append, incomplete, name),
+            screened.select(F.count_if(F.isnull(REFUSAL)), F.count(REFUSAL)).first,
+        ]
+        *_, counts = side_by_side(spark, actions)
+        loaded, refused = loaded + counts[0], refused + counts[1]
+    log.info("%d claims loaded from %s, %d refused", loaded, source, refused)
+    return LoadReport(loaded, refused)
 
 
 def curate(spark: SparkSession, messages: str, target: str) -> DataFrame:
@@ -97,13 +111,14 @@ def curate(spark: SparkSession, messages: str, target: str) -> DataFrame:
 
     Unlike the ingest this keeps one row per claim, leaves nulls as nulls and scores every claim.
     """
-    checked = check_messages(read_path(spark, messages, "claim_messages"), curating=True)
+    raw = read_path(spark, messages, "claim_messages")
+    checked = materialize(check_messages(raw, curating=True))
     claims = history.first_published(clean_claims(checked)).select(*schemas.CLAIMS.names)
     tables = {
         "claims": write_by_day(claims, "processing_timestamp"),
         "errors": write_by_day(error_rows(checked), "error_timestamp"),
     }
-    VersionedFolder(spark, target).write(tables, replace=True)
+    VersionedFolder(spark, target).replace(tables)
     return read_path(spark, target, "warehouse_claims")
 
 
@@ -111,7 +126,7 @@ def deduplicate(spark: SparkSession, claims: str, target: str) -> DataFrame:
     """Write the first received row of each claim of the history, by day, and return those rows."""
     kept = history.first_received(read_path(spark, claims, "warehouse_claims"))
     folder = VersionedFolder(spark, target)
-    folder.write({"claims": write_by_day(kept, "processing_timestamp")}, replace=True)
+    folder.replace({"claims": write_by_day(kept, "processing_timestamp")})
     return folder.read("claims", kept.schema).drop(VERSION)
 
 

@@ -10,6 +10,7 @@ from claimsift import schemas
 from claimsift.functions.aggregates import as_rows, latest_first, lowest_first
 from claimsift.functions.clock import instant
 from claimsift.operators.constraints import Constraints, screen_inserts, split_refused
+from claimsift.plans.alerts import is_open
 from claimsift.plans.claims import as_unscored, with_dates
 from claimsift.sources.claim_store import StoreTables
 
@@ -51,6 +52,12 @@ def refusal_counts(incoming: DataFrame, store_claims: DataFrame) -> DataFrame:
     )
 
 
+def expired_claims(claims: DataFrame, alerts: DataFrame, cut_off: datetime) -> DataFrame:
+    """The ids of the claims processed before ``cut_off`` that await no investigation."""
+    old = claims.where(F.col("processing_timestamp") < instant(cut_off)).select("claim_id")
+    return old.join(alerts.where(is_open()).select("claim_id").distinct(), "claim_id", "left_anti")
+
+
 def _all_codes(store: StoreTables) -> DataFrame:
     """Both code tables as one, so that one shuffle serves both and they are never paired."""
     tables = (
@@ -79,10 +86,20 @@ def with_code_lists(store: StoreTables) -> DataFrame:
 
 def with_code_counts(store: StoreTables) -> DataFrame:
     """The claims with the number of their rows in each code table."""
+    return _join_code_counts(store.claims.select(*schemas.STORE_CLAIMS.names), store, "left")
+
+
+def inventory(store: StoreTables) -> DataFrame:
+    """Every claim id of the three tables: whether its claim is ``stored``, and its code rows."""
+    stored = F.lit(True).alias("stored")
+    claims = store.claims.select("claim_id", stored, "processing_timestamp", "last_updated")
+    return _join_code_counts(claims, store, "full").fillna(False, ["stored"])
+
+
+def _join_code_counts(claims: DataFrame, store: StoreTables, how: str) -> DataFrame:
     counts = {f"{kind}_rows": F.count_if(F.col("kind") == kind) for kind in store.codes}
     per_claim = _all_codes(store).groupBy("claim_id").agg(*(n.alias(k) for k, n in counts.items()))
-    claims = store.claims.select(*schemas.STORE_CLAIMS.names)
-    return claims.join(per_claim, "claim_id", "left").fillna(0, list(counts))
+    return claims.join(per_claim, "claim_id", how).fillna(0, list(counts))
 
 
 def reconcile(warehouse: DataFrame, store_claims: DataFrame) -> DataFrame:

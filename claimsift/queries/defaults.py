@@ -7,3 +7,6 @@ REPORT_TIME = datetime(2025, 7, 1, 8, tzinfo=timezone.utc)
 
 # The time with which jobs stamp the rows that they write.
 RUN_TIME = datetime(2025, 7, 10, tzinfo=timezone.utc)
+
+# The operational store keeps the claims that were processed from this time on.
+RETENTION_CUT_OFF = datetime(2025, 6, 1, tzinfo=timezone.utc)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.jobs import store as jobs
 from claimsift.plans import alerts, lookups, master_data, store
-from claimsift.queries.defaults import REPORT_TIME, RUN_TIME
+from claimsift.queries.defaults import REPORT_TIME, RETENTION_CUT_OFF, RUN_TIME
 from claimsift.queries.workspace import copy_of_store, copy_of_table
 from claimsift.schemas import CODE_LISTS
 from claimsift.sources.catalog import read_path, read_store_tables, read_table, table_path
@@ -20,6 +20,15 @@ def insert_store_claims(spark: SparkSession, data_dir: str, now: datetime = RUN_
     return store.with_code_counts(ClaimStore(spark, copy).read())
 
 
+def purge_store_claims(
+    spark: SparkSession, data_dir: str, cut_off: datetime = RETENTION_CUT_OFF
+) -> DataFrame:
+    """What the store's three tables still hold after old claims without an open alert are gone."""
+    copy = copy_of_store(spark, data_dir)
+    jobs.purge_claims(spark, copy, table_path(data_dir, "fraud_alerts"), cut_off)
+    return store.inventory(ClaimStore(spark, copy).read())
+
+
 def store_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the insert: how many incoming rows the store would refuse, for each reason."""
     return store.refusal_counts(

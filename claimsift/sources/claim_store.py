@@ -1,11 +1,10 @@
 """The operational store: a claim table and two code tables that always change together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimsift import schemas
 from claimsift.sources.tables import conform, padded
@@ -13,7 +12,8 @@ from claimsift.sources.versions import VERSION, VersionedFolder
 
 # Claims that came through a stream remember which stream and which message that was.
 _CLAIMS = schemas.extended(schemas.STORE_CLAIMS, stream_id=schemas.TEXT, message_id=schemas.INTEGER)
-_SUPERSEDED = schemas.columns(claim_id=schemas.TEXT, old_version=schemas.INTEGER)
+# The claims whose rows in all earlier versions no longer count.
+_SUPERSEDED = schemas.columns(claim_id=schemas.TEXT)
 
 # Ids are random, so only Bloom filters let the lookup of one skip the row groups without it.
 _ID_FILTERS = {
@@ -30,9 +30,14 @@ class StoreTables:
     claims: DataFrame
     codes: Mapping[str, DataFrame]
 
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> "StoreTables":
+        """All three tables changed in the same way."""
+        codes = {kind: change(rows) for kind, rows in self.codes.items()}
+        return StoreTables(change(self.claims), codes)
+
 
 class ClaimStore:
-    """Adding claims writes only those claims and their codes; stored files are never rewritten."""
+    """Adding claims writes only those claims and their codes. Small additions merge in time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.versions = VersionedFolder(spark, path)
@@ -46,49 +51,54 @@ class ClaimStore:
 
         Each row carries the version that wrote it. Later writes don't affect the DataFrames.
         """
-        current = [version for version in self.versions.current() if version > after_version]
-        superseded = self.versions.read("superseded", _SUPERSEDED, current).select(
-            "claim_id", F.col("old_version").alias(VERSION)
-        )
-
-        def live_rows(table: str, schema: StructType) -> DataFrame:
-            rows = self.versions.read(table, schema, current)
-            return rows.join(superseded, ["claim_id", VERSION], "left_anti")
+        return self._read([v for v in self.versions.current() if v > after_version])
 
+    def _read(self, versions: Sequence[int]) -> StoreTables:
+        gone = self.versions.read("superseded", _SUPERSEDED, versions).toDF("gone_id", "gone_in")
+        is_gone = (F.col("claim_id") == F.col("gone_id")) & (F.col(VERSION) < F.col("gone_in"))
         codes = {
-            kind: live_rows(f"{kind}_codes", schema) for kind, schema in schemas.STORE_CODES.items()
+            kind: self.versions.read(f"{kind}_codes", schema, versions)
+            for kind, schema in schemas.STORE_CODES.items()
         }
-        return StoreTables(live_rows("claims", _CLAIMS), codes)
+        written = StoreTables(self.versions.read("claims", _CLAIMS, versions), codes)
+        return written.each(lambda rows: rows.join(gone, is_gone, "left_anti"))
 
     def replace(self, tables: StoreTables) -> "ClaimStore":
         """Make the given tables the whole content."""
-        self._write(tables, {}, replace=True)
+        self.versions.replace(_writers(tables))
         return self
 
     def add(self, claims: DataFrame, superseded: DataFrame | None = None) -> None:
         """Store claims that carry their code lists, as claim rows and code rows.
 
-        ``superseded`` names stored claims, by ``claim_id`` and version, that go with their codes.
+        ``superseded`` names stored claims, by ``claim_id``, that go with their codes.
         """
-        others = {}
-        if superseded is not None:
-            others["superseded"] = superseded.select("claim_id", VERSION).toDF(*_SUPERSEDED.names)
+        if small := self.versions.due_for_merging("claims"):
+            self._merge(small)
         codes = {
             kind: code_rows(claims, [kind]).dropna().withColumnRenamed("code", f"{kind}_code")
             for kind in schemas.CODE_KINDS
         }
-        self._write(StoreTables(claims, codes), others, replace=False)
+        self.versions.add(_writers(StoreTables(claims, codes), superseded))
 
     def compact(self) -> None:
-        """Rewrite the many small versions that a stream leaves as one."""
-        self.replace(self.read())
-
-    def _write(self, store: StoreTables, others: Mapping[str, DataFrame], *, replace: bool) -> None:
-        writers = {name: rows.write for name, rows in others.items()}
-        writers["claims"] = padded(store.claims, _CLAIMS).write.options(**_ID_FILTERS)
-        for kind, rows in store.codes.items():
-            writers[f"{kind}_codes"] = conform(rows, schemas.STORE_CODES[kind]).write
-        self.versions.write(writers, replace=replace)
+        """Rewrite all versions as one."""
+        self._merge(self.versions.current())
+
+    def _merge(self, newest: Sequence[int]) -> None:
+        tables = self._read(newest).each(lambda rows: rows.hint("rebalance"))
+        has_older = newest != self.versions.current()
+        superseded = self.versions.read("superseded", _SUPERSEDED, newest) if has_older else None
+        self.versions.add(_writers(tables, superseded), in_place_of=newest)
+
+
+def _writers(store: StoreTables, superseded: DataFrame | None = None) -> dict[str, DataFrameWriter]:
+    writers = {"claims": padded(store.claims, _CLAIMS).write.options(**_ID_FILTERS)}
+    for kind, rows in store.codes.items():
+        writers[f"{kind}_codes"] = conform(rows, schemas.STORE_CODES[kind]).write
+    if superseded is not None:
+        writers["superseded"] = conform(superseded, _SUPERSEDED).write
+    return writers
 
 
 def code_rows(claims: DataFrame, kinds: Sequence[str] = schemas.CODE_KINDS) -> DataFrame:

@@ -1,10 +1,9 @@
 """Append-only Parquet tables partitioned by UTC day."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import partial
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from claimsift import schemas
 from claimsift.functions.clock import utc_day
-from claimsift.session import side_by_side
 from claimsift.sources.files import Location
+from claimsift.sources.ledger import FileLedger
 from claimsift.sources.tables import conform
 
 
@@ -55,27 +54,40 @@ class DayTable:
     def append(self, rows: DataFrame, load_id: str, *, gather: bool = True) -> None:
         """Add rows, once for each ``load_id``. See ``write_by_day`` for ``gather``.
 
-        The files are written to a hidden folder, which is recorded under the load id, and are then
-        moved into their days. A repeat, as by a restarted stream, only moves what is still there.
+        The files go straight into their days, named after the load. If a load was begun but not
+        recorded as finished, its repeat writes just the rows that those files don't hold yet.
         """
-        record = self._root / f"_loads/{load_id}"
-        if not record.exists():
-            attempt = f"_staging/{uuid4().hex}"
-            writer = write_by_day(conform(rows, self.schema), self.time_column, gather=gather)
-            writer.parquet(f"{self._root}/{attempt}")
-            record.create_with(attempt)
-        staged = self._root / record.read_text()
-
-        def move(day: str) -> None:
-            (staged / day).move_files_to(self._root / day)
-
-        days = [name for name in staged.names() if name.startswith(self.day_column)]
-        side_by_side(self.spark, [partial(move, day) for day in days])
+        if self.has_load(load_id):
+            return
+        rows, prefix = conform(rows, self.schema), _file_prefix(load_id)
+        if self._marker(load_id, "started").exists():
+            rows = rows.exceptAll(self._files(pathGlobFilter=f"{prefix}-*").drop(self.day_column))
+        else:
+            self._marker(load_id, "started").create_empty()
+        with self._root.shared_append() as options:
+            writer = write_by_day(rows, self.time_column, gather=gather).options(**options)
+            writer.option("mapreduce.output.basename", prefix).parquet(self.path, mode="append")
+        self._marker(load_id, "finished").create_empty()
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the rows of this load are all in the table."""
+        return self._marker(load_id, "finished").exists()
+
+    def due_loads(self, source: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, str]]:
+        """The rows, with load ids to append them under, of the source files not taken in yet."""
+        return FileLedger(self.spark, self.path, purpose).due_loads(source)
+
+    def _marker(self, load_id: str, state: str) -> Location:
+        name = _file_prefix(load_id)
+        return self._root / f"_loads/{name[:2]}/{name}.{state}"
+
+    def _files(self, **options: str) -> DataFrame:
+        stored = schemas.extended(self.schema, **{self.day_column: schemas.DAY})
+        return self.spark.read.schema(stored).options(**options).parquet(self.path)
 
     def read_with_day(self) -> DataFrame:
         """All rows with the partition column, through which time filters skip whole days."""
-        stored = schemas.extended(self.schema, **{self.day_column: schemas.DAY})
-        return self.spark.read.schema(stored).parquet(self.path)
+        return self._files()
 
     def read(self) -> DataFrame:
         """All rows, with the declared columns."""
@@ -83,8 +95,9 @@ class DayTable:
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. Unlike a filter, this doesn't even list the files of others."""
-        names = {f"{self.day_column}={day}" for day in days} & set(self._root.names())
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._root}/{n}" for n in names))
+        folders = (self._root / f"{self.day_column}={day}" for day in set(days))
+        present = [str(folder) for folder in folders if folder.exists()]
+        return self.spark.read.schema(self.schema).parquet(*present)
 
     def partitions(self) -> DataFrame:
         """For each day with rows: how many, and their first and last timestamp."""
@@ -96,6 +109,10 @@ class DayTable:
         )
 
 
+def _file_prefix(load_id: str) -> str:
+    return sha256(load_id.encode()).hexdigest()[:24]
+
+
 def claims_table(spark: SparkSession, path: str) -> DayTable:
     """The warehouse's claims, by processing day."""
     return DayTable(spark, path, schemas.CLAIMS, "processing_timestamp")

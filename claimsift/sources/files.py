@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 from hashlib import sha256
 from uuid import uuid4
@@ -84,12 +86,25 @@ class Location:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
-    def move_files_to(self, folder: "Location") -> None:
-        """Move the data files of this folder into another one, which is made if need be."""
-        self._files.mkdirs(folder._path)
-        for name in (name for name in self.names() if not name.startswith(("_", "."))):
-            if not self._files.rename((self / name)._path, (folder / name)._path):
-                raise OSError(f"Cannot move {self}/{name} to {folder}")
+    @contextmanager
+    def shared_append(self) -> Iterator[dict[str, str]]:
+        """Options for a Spark write that appends to this folder while others may do so too.
+
+        Hadoop's default committer gives all writers of a folder one work area and clears it when
+        any of them ends. These options give this write its own part, and skip the clearing. A
+        writer that fails still clears it all; the others then fail too, rather than lose rows.
+        """
+        number = str(uuid4().int % 2**31)
+        work_area, witness = self / f"_temporary/{number}", self / f"_temporary/{number}.witness"
+        witness.create_empty()
+        yield {
+            "mapreduce.job.application.attempt.id": number,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        if not self._files.delete(witness._path, False):
+            raise OSError(f"Another writer's failure disturbed the write to {self}")
+        self._files.delete(work_area._path, True)
 
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder in this one, to be removed when the application ends."""

@@ -1,5 +1,7 @@
 """Tables with one row per key that jobs update in place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,13 +11,14 @@ from claimsift.operators.ranking import first_per_group
 from claimsift.sources.tables import conform
 from claimsift.sources.versions import VERSION, VersionedFolder
 
-COMPACT_AFTER_VERSIONS = 100
-
 _ROWS = "rows"
 
 
 class KeyedTable:
-    """An upsert writes only the changed rows; a read lays them over the last full copy."""
+    """An upsert writes only the changed rows; a read lays them over the last full copy.
+
+    Changes are merged among themselves as they pile up, and into the copy once they rival it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
         self.schema = schema
@@ -24,7 +27,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key. Later writes don't affect the DataFrame."""
-        current = self.versions.current()
+        return self._overlaid(self.versions.current())
+
+    def _overlaid(self, current: Sequence[int]) -> DataFrame:
         rows = self.versions.read(_ROWS, self.schema, current[:1])
         if len(current) > 1:
             changes = self.versions.read(_ROWS, self.schema, current[1:])
@@ -40,14 +45,14 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> "KeyedTable":
         """Make ``rows``, which hold no key twice, the whole content."""
-        self.versions.write({_ROWS: conform(rows, self.schema).write}, replace=True)
+        self.versions.replace({_ROWS: conform(rows, self.schema).write})
         return self
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold no key twice."""
-        if len(self.versions.current()) >= COMPACT_AFTER_VERSIONS:
-            self.compact()
-        self.versions.write({_ROWS: conform(rows, self.schema).write}, replace=False)
+        if small := self.versions.due_for_merging(_ROWS):
+            self.versions.add({_ROWS: self._overlaid(small).hint("rebalance").write}, small)
+        self.versions.add({_ROWS: conform(rows, self.schema).write})
 
     def insert_missing(self, rows: DataFrame, among: Column | None = None) -> None:
         """Insert those of ``rows``, which hold no key twice, whose key is not in use yet.
@@ -62,7 +67,3 @@ class KeyedTable:
         """The rows of the most recent write."""
         latest = self.versions.current()[-1:]
         return self.versions.read(_ROWS, self.schema, latest).drop(VERSION)
-
-    def compact(self) -> None:
-        """Fold all changes into a new full copy, which makes reads plain scans again."""
-        self.replace(self.read())

@@ -1,6 +1,7 @@
 """All-or-nothing writes on plain Parquet folders."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -14,47 +15,84 @@ from claimsift.sources.tables import empty_table
 
 VERSION = "version"
 
-_STARTED, _REPLACED, _ADDED = "started", "replaced", "added"
+# Tables that are written again and again merge some versions when they consist of this many.
+MAX_CURRENT_VERSIONS = 16
+
+_STARTED, _FINISHED = "started", "finished"
+_VERSIONS_PER_MARKER_FOLDER = 1000
 
 
 class VersionedFolder:
     """Tables that change together, laid out as ``<table>/version=<n>/``.
 
-    A write goes to new version folders and then leaves one marker file; readers skip versions
-    without it. A failed run therefore changes nothing, and nothing is ever overwritten or deleted.
-    There should be one writer at a time.
+    A write goes to new version folders and then leaves one marker file, which names the versions
+    that make up the content from then on. A failed run therefore changes nothing, and nothing is
+    ever overwritten or deleted. No folder of markers or versions is ever listed, so a write costs
+    the same after a million others. There should be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._markers = Location(spark, f"{path}/_versions")
+        self._root = Location(spark, path)
+        self._last_seen = 0
+
+    def _marker(self, version: int, state: str) -> Location:
+        return self._root / f"_versions/{version // _VERSIONS_PER_MARKER_FOLDER}/{version}.{state}"
+
+    def _last_started(self) -> int:
+        """Numbers are used without gaps, so growing and then shrinking strides find the last."""
+        last, stride = self._last_seen, 1
+        while stride:
+            if self._marker(last + stride, _STARTED).exists():
+                last, stride = last + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = last
+        return last
+
+    def is_finished(self, version: int) -> bool:
+        """Whether this version was written completely."""
+        return self._marker(version, _FINISHED).exists()
 
-    def _marked(self) -> list[tuple[int, str]]:
-        markers = (name.partition(".") for name in self._markers.names())
-        return sorted((int(number), state) for number, _, state in markers if number.isdigit())
+    def history(self) -> Iterator[int]:
+        """All finished versions, current or not, from the latest back."""
+        return filter(self.is_finished, range(self._last_started(), 0, -1))
 
     def current(self) -> list[int]:
-        """The versions that make up the content: the last replacement and the additions since."""
-        finished = [(number, state) for number, state in self._marked() if state != _STARTED]
-        first = max((number for number, state in finished if state == _REPLACED), default=0)
-        return [number for number, _ in finished if number >= first]
+        """The versions that make up the content, oldest first."""
+        latest = next(self.history(), None)
+        return json.loads(self._marker(latest, _FINISHED).read_text()) if latest else []
+
+    def due_for_merging(self, table: str) -> list[int]:
+        """The newest current versions if there are too many, or else none.
+
+        A version is included only once the later ones together are as large, judged by ``table``.
+        So small writes never cause a rewrite of a large base, and a row is rewritten a few times.
+        """
+        current = self.current()
+        if len(current) < MAX_CURRENT_VERSIONS:
+            return []
+        sizes = [(self._root / f"{table}/{VERSION}={version}").size() for version in current]
+        outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        return current[next(outgrown, -2) :]
 
     def folder(self, table: str, version: int) -> str:
         """Where one version of one table lies."""
         return f"{self.path}/{table}/{VERSION}={version}"
 
     @contextmanager
-    def new_version(self, *, replace: bool) -> Iterator[int]:
+    def new_version(self, in_place_of: Collection[int] = ()) -> Iterator[int]:
         """Reserve a version number. The version counts once the block has ended without error."""
-        version = 1 + max((number for number, _ in self._marked()), default=0)
-        (self._markers / f"{version}.{_STARTED}").create_empty()
+        staying = [version for version in self.current() if version not in in_place_of]
+        version = self._last_seen + 1
+        self._marker(version, _STARTED).create_empty()
         yield version
-        (self._markers / f"{version}.{_REPLACED if replace else _ADDED}").create_empty()
+        self._marker(version, _FINISHED).create_with(json.dumps([*staying, version]))
 
-    def write(self, tables: Mapping[str, DataFrameWriter], *, replace: bool) -> int:
-        """Write the tables as one version, in place of the content or in addition to it."""
-        with self.new_version(replace=replace) as version:
+    def add(self, tables: Mapping[str, DataFrameWriter], in_place_of: Collection[int] = ()) -> int:
+        """Write the tables as one more version, which may stand in for some current ones."""
+        with self.new_version(in_place_of) as version:
             writes = [
                 partial(writer.parquet, self.folder(table, version))
                 for table, writer in tables.items()
@@ -62,18 +100,21 @@ class VersionedFolder:
             side_by_side(self.spark, writes)
         return version
 
+    def replace(self, tables: Mapping[str, DataFrameWriter]) -> int:
+        """Write the tables as one version that is the whole content."""
+        return self.add(tables, in_place_of=self.current())
+
     def read(
         self, table: str, schema: StructType, versions: Sequence[int] | None = None
     ) -> DataFrame:
         """A table's rows in the given versions, by default the current ones, with ``VERSION``."""
         stored = schemas.extended(schema, **{VERSION: schemas.INTEGER})
-        root = f"{self.path}/{table}"
-        written = set(Location(self.spark, root).names())
+        root = self._root / table
         folders = [
             self.folder(table, version)
             for version in (self.current() if versions is None else versions)
-            if f"{VERSION}={version}" in written
+            if (root / f"{VERSION}={version}").exists()
         ]
         if not folders:
             return empty_table(self.spark, stored)
-        return self.spark.read.schema(stored).option("basePath", root).parquet(*folders)
+        return self.spark.read.schema(stored).option("basePath", str(root)).parquet(*folders)

@@ -10,11 +10,12 @@ from claimsift import schemas
 from claimsift.jobs import feeds, lookups, monitoring, store, warehouse
 from claimsift.plans.history import first_received
 from claimsift.plans.lookups import latest_by_status
-from claimsift.plans.store import with_code_lists
+from claimsift.plans.store import inventory, with_code_lists
 from claimsift.queries import operations
 from claimsift.sources.catalog import TABLES, read_path, read_table, table_path
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import (
+    DayTable,
     claims_table,
     errors_table,
     refused_claims_table,
@@ -22,7 +23,7 @@ from claimsift.sources.day_table import (
 )
 from claimsift.sources.versions import VersionedFolder
 from tests.awkward_messages import message
-from tests.support import NOW, assert_same_rows, claim, column, only, records, write_parquet
+from tests.support import NOW, assert_same_rows, claim, column, only, records, table, write_parquet
 
 
 @pytest.fixture
@@ -48,11 +49,12 @@ def target(tmp_path):
 
 def test_bulk_load_accounts_for_every_row(spark, written, target):
     source = written("incoming_claims", [claim(), claim(), claim(patient_id=None)])
-    for _ in range(2):
-        assert warehouse.bulk_load(spark, source, target) == warehouse.LoadReport(2, 1)
+    for counts in ((2, 1), (0, 0)):
+        assert warehouse.bulk_load(spark, source, target) == warehouse.LoadReport(*counts)
     assert claims_table(spark, target).read().count() == 2
     assert column(refused_claims_table(spark, target).read(), "refusal") == ["patient_id is null"]
-    warehouse.bulk_load(spark, source, target, load_id="once-more")
+    for loaded in (2, 0):
+        assert warehouse.bulk_load(spark, source, target, load_id="once-more").loaded == loaded
     assert claims_table(spark, target).read().count() == 4
 
 
@@ -62,6 +64,63 @@ def test_bulk_load_takes_a_source_again_once_it_has_changed(spark, written, targ
     assert sorted(column(claims_table(spark, target).read(), "claim_id")) == ["C1", "C2", "C3"]
 
 
+def test_a_grown_folder_adds_only_its_new_rows(spark, tmp_path, target):
+    source, stored = f"{tmp_path}/in box", f"{tmp_path}/store"
+    for name, count in (("first", 100), ("second", 10)):
+        rows = [claim(f"{name}{n}") for n in range(count)] + [claim(name, patient_id=None)]
+        write_parquet(f"{source}/{name}.parquet", rows, schemas.INCOMING_CLAIMS)
+        assert warehouse.bulk_load(spark, source, target) == warehouse.LoadReport(count, 1)
+        store.insert_claims(spark, source, stored)
+    assert claims_table(spark, target).read().count() == 110
+    assert ClaimStore(spark, stored).read().claims.count() == 110
+    for path in (target, stored):
+        refused = refused_claims_table(spark, path).read()
+        assert sorted(column(refused, "claim_id")) == ["first", "second"]
+
+
+def test_a_failed_load_is_finished_although_its_folder_has_grown(spark, tmp_path, monkeypatch):
+    source, target = f"{tmp_path}/inbox", f"{tmp_path}/claims"
+    write_parquet(f"{source}/1.parquet", [claim("A"), claim(None)], schemas.INCOMING_CLAIMS)
+
+    def only_refusals(table, rows, load_id, append=DayTable.append):
+        if table.path == target:
+            raise ConnectionError("lost")
+        append(table, rows, load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DayTable, "append", only_refusals)
+        warehouse.bulk_load(spark, source, target)
+    write_parquet(f"{source}/2.parquet", [claim("B")], schemas.INCOMING_CLAIMS)
+    warehouse.bulk_load(spark, source, target)
+    assert sorted(column(claims_table(spark, target).read(), "claim_id")) == ["A", "B"]
+    assert refused_claims_table(spark, target).read().count() == 1
+
+
+def test_a_second_history_is_added_to_the_first(spark, tmp_path, target):
+    for count in (5, 20, 5):
+        history = tmp_path / f"history{count}.parquet"
+        if not history.exists():
+            write_parquet(history, [claim()] * count)
+        warehouse.setup_warehouse(spark, target, f"{tmp_path}/errors", str(history))
+    assert claims_table(spark, target).read().count() == 25
+
+
+def test_purging_takes_old_claims_with_their_codes(spark, written, target):
+    old = NOW - timedelta(microseconds=1)
+    times = {"old": old, "closed": old, "unmarked": old, "open": old, "new": NOW, "undated": None}
+    codes = {"diagnosis_codes": ["A", "A"]}
+    rows = [claim(name, processing_timestamp=at, **codes) for name, at in times.items()]
+    stored = ClaimStore(spark, target)
+    stored.add(table(spark, rows))
+    marks = [("closed", True), ("unmarked", None), ("open", True), ("open", False)]
+    alerts = written("fraud_alerts", [{"claim_id": c, "investigated": mark} for c, mark in marks])
+    for _ in range(2):
+        store.purge_claims(spark, target, alerts, NOW)
+        left = inventory(stored.read()).select("claim_id", "stored", "diagnosis_rows")
+        assert sorted(left.collect()) == [(c, True, 2) for c in ("new", "open", "undated")]
+        assert stored.version() == 2
+
+
 def test_importing_the_history_twice_copies_it_once(spark, tmp_path, given, path_of):
     claims, errors = f"{tmp_path}/claims", f"{tmp_path}/errors"
     history = path_of("warehouse_claims"), path_of("processing_errors")

@@ -1,18 +1,22 @@
 """What the table classes promise about repeated, failed and concurrent work."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.sources import keyed_table, scratch
+from claimsift.session import side_by_side
+from claimsift.sources import scratch, versions
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import claims_table, errors_table
 from claimsift.sources.files import Location
 from claimsift.sources.keyed_table import KeyedTable
+from claimsift.sources.versions import VersionedFolder
 from tests.support import NOW, assert_same_rows, claim, column, records, table
 
 PAIRS = schemas.columns(key=schemas.TEXT, value=schemas.INTEGER)
@@ -63,22 +67,78 @@ def test_a_load_that_fails_at_any_step_is_completed_by_its_repeat(spark, tmp_pat
         claims.append(failing(rows, "notes"), "monday")
     assert claims.read().isEmpty()
 
-    def move_all_days_but_one(staged, folder, move=Location.move_files_to):
-        if str(folder).endswith("2025-06-30"):
+    def never_finish(marker, create=Location.create_empty):
+        if str(marker).endswith("finished"):
             raise ConnectionError("lost")
-        move(staged, folder)
+        create(marker)
 
+    # Only two of the three days reach the table before the load breaks off.
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Location, "move_files_to", move_all_days_but_one)
-        claims.append(rows, "monday")
+        patch.setattr(Location, "create_empty", never_finish)
+        claims.append(rows.limit(2), "monday")
     assert claims.read().count() == 2
 
     claims.append(rows, "monday")
     assert_same_rows(spark.read.parquet(str(tmp_path)).drop("processing_date"), rows)
 
 
+def test_loads_can_be_appended_at_the_same_time(spark, tmp_path):
+    claims = claims_table(spark, str(tmp_path)).create_if_missing()
+    rows = table(spark, [claim(processing_timestamp=NOW - timedelta(days=n)) for n in range(5)])
+    side_by_side(spark, [partial(claims.append, rows, f"load-{n}") for n in range(8)])
+    assert_same_rows(claims.read(), records(rows) * 8)
+    assert not list(tmp_path.glob("_temporary/*"))
+
+
+def test_an_append_notices_that_a_failing_one_cleared_its_work(spark, tmp_path):
+    claims = claims_table(spark, str(tmp_path)).create_if_missing()
+    with pytest.raises(OSError, match="disturbed"), Location(spark, tmp_path).shared_append():
+        with pytest.raises(Exception, match="lost"):
+            claims.append(failing(table(spark, [claim()]), "notes"), "other", gather=False)
+
+
+def test_hundreds_of_writes_need_no_listing_and_spare_the_base(spark, tmp_path, monkeypatch):
+    folder, rewritten = VersionedFolder(spark, str(tmp_path)), 0
+
+    def write(size, in_place_of=()):
+        with folder.new_version(in_place_of) as version:
+            Path(folder.folder("rows", version)).mkdir(parents=True)
+            Path(folder.folder("rows", version), "data").write_bytes(bytes(size))
+
+    def size_of(versions):
+        return sum(Path(folder.folder("rows", v), "data").stat().st_size for v in versions)
+
+    monkeypatch.delattr(Location, "names")
+    write(100_000)
+    for _ in range(300):
+        if small := folder.due_for_merging("rows"):
+            rewritten += size_of(small)
+            write(size_of(small), small)
+        write(10)
+    assert rewritten < 5 * 3000
+
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    current = VersionedFolder(spark, str(tmp_path)).current()
+    assert len(probes) < 40 and len(current) <= versions.MAX_CURRENT_VERSIONS
+    assert current[0] == 1 and size_of(current) == 103_000
+
+
+def test_the_store_merges_its_additions_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_CURRENT_VERSIONS", 3)
+    store = ClaimStore(spark, str(tmp_path))
+    store.add(table(spark, [claim(uuid4().hex) for _ in range(3000)] + [claim("C0")]))
+    for step, claim_id in enumerate(["C0", "C1", "C2", "C1", "C3"]):
+        added = table(spark, [claim(claim_id, diagnosis_codes=[str(step)])])
+        store.add(added, superseded=added)
+    current = store.versions.current()
+    assert len(current) <= 3 and current[0] == 1 and store.read().claims.count() == 3004
+    codes = store.read().codes["diagnosis"].select("claim_id", "diagnosis_code")
+    assert sorted(codes.collect()) == [("C0", "0"), ("C1", "3"), ("C2", "2"), ("C3", "4")]
+
+
 def test_upserts_keep_the_latest_row_of_each_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_VERSIONS", 4)
+    monkeypatch.setattr(versions, "MAX_CURRENT_VERSIONS", 4)
     keyed, expected = KeyedTable(spark, str(tmp_path), PAIRS, "key"), {}
     assert content(keyed) == []
     for step, keys in enumerate(["abc", "b", "bd", "", "a", "de"]):
