@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.model import scoring
+from claimsift.functions.clock import days_between
+from claimsift.functions.features import flag_features
+from claimsift.model import releases, scoring
+from claimsift.model.explanations import contributions
 from claimsift.model.registry import DEFAULT_MODEL_NAME, SavedModel
 from claimsift.model.requests import answer_requests
+from claimsift.model.training_set import training_rows, typical_values
 from claimsift.sources.catalog import read_path
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import small_table
 from claimsift.sources.versions import VERSION, VersionedFolder
 
@@ -47,12 +52,44 @@ def score_history(
     """
     model = SavedModel(spark, model_dir, model_name).load()
     scored = scoring.score_processed(read_path(spark, claims, "warehouse_claims"), model)
+    return _replace_predictions(scored, predictions, model_name)
+
+
+def score_as_released(
+    spark: SparkSession,
+    claims: str,
+    predictions: str,
+    model_dir: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> DataFrame:
+    """Score each claim by the version that was live when it was processed, into a table."""
+    saved = SavedModel(spark, model_dir, model_name)
+    scored = releases.score_as_released(read_path(spark, claims, "warehouse_claims"), saved)
+    return _replace_predictions(scored, predictions, model_name)
+
+
+def _replace_predictions(scored: DataFrame, predictions: str, model_name: str) -> DataFrame:
     rows = scored.withColumn("model_name", F.lit(model_name))
-    target = VersionedFolder(spark, f"{predictions}/{model_name}")
-    target.write({"predictions": rows.write}, replace=True)
+    target = VersionedFolder(scored.sparkSession, f"{predictions}/{model_name}")
+    target.replace({"predictions": rows.write})
     return target.read("predictions", rows.schema).drop(VERSION)
 
 
+def explain_scores(
+    spark: SparkSession,
+    store: str,
+    claims: str,
+    model_dir: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> DataFrame:
+    """Split each stored claim's score among the features, against the median training claim."""
+    model = SavedModel(spark, model_dir, model_name).load()
+    baseline = typical_values(training_rows(read_path(spark, claims, "warehouse_claims")))
+    delay = days_between(F.col("service_date"), F.col("submission_date"))
+    stored = read_path(spark, store, "store_claims").withColumn("days_to_submission", delay)
+    return contributions(stored.withColumns(flag_features()), model, baseline)
+
+
 def run_trial(
     spark: SparkSession,
     source: str,
@@ -62,7 +99,8 @@ def run_trial(
 ) -> DataFrame:
     """Let the model judge a share of the labelled claims and the rules the rest; log both arms."""
     model = SavedModel(spark, model_dir, model_name).load()
-    trial = scoring.trial(read_path(spark, source, "incoming_claims"), model, model_share)
+    incoming = read_path(spark, source, "incoming_claims")
+    trial = materialize(scoring.trial(incoming, model, model_share))
     for arm in scoring.trial_summary(trial).collect():
         log.info("Trial: %s", arm.asDict())
     return trial

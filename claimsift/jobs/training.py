@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift import schemas
 from claimsift.functions.clock import or_now
 from claimsift.jobs.monitoring import check_drift
-from claimsift.model import training
+from claimsift.model import releases, training
 from claimsift.model.comparison import compare_recipes
 from claimsift.model.registry import DEFAULT_MODEL_NAME, SavedModel
 from claimsift.plans import drift
@@ -75,13 +75,37 @@ def retrain(
     if not gate.passed:
         return report("gate_failed", gate_message=gate.message)
     target = SavedModel(spark, model_dir, model_name)
-    run = training.train(history, target, training.MODEL_VERSIONS[version])
-    target.validate()
+    run = training.train(history, target, training.MODEL_VERSIONS[version], now)
     return report(
         "retrained", training_rows=run.data.row_count, roc_auc=run.roc_auc, model_valid=True
     )
 
 
+def release_model(
+    spark: SparkSession,
+    claims: str,
+    model_dir: str,
+    now: datetime | None = None,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> DataFrame:
+    """Train on the claims processed so far if they suffice, and validate and release the model."""
+    saved = SavedModel(spark, model_dir, model_name)
+    return releases.release(read_path(spark, claims, "warehouse_claims"), saved, [or_now(now)])
+
+
+def release_monthly(
+    spark: SparkSession,
+    claims: str,
+    model_dir: str,
+    now: datetime | None = None,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> DataFrame:
+    """Make each monthly release that is still due, from the claims as they stood at its time."""
+    history = read_path(spark, claims, "warehouse_claims")
+    run_times = releases.monthly_run_times(history, or_now(now))
+    return releases.release(history, SavedModel(spark, model_dir, model_name), run_times)
+
+
 def compare_versions(spark: SparkSession, claims: str, model_dir: str) -> DataFrame:
     """Train and save the plain, class-weighted and oversampled forests, and name the best."""
     return compare_recipes(read_path(spark, claims, "warehouse_claims"), model_dir)

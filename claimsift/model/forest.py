@@ -8,6 +8,7 @@ for every level of every batch of trees. The trees are therefore grown by NumPy,
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from claimsift import schemas
 from claimsift.functions.features import FEATURES
 from claimsift.model import trees
-from claimsift.model.grid import CELL, FeatureGrid
+from claimsift.model.grid import CELL, DEFAULT_MAX_BINS, FeatureGrid
 from claimsift.model.training_set import SEED, TARGET
 from claimsift.model.trees import VOTE_UNIT, TreeLimits, grow_tree, votes_per_cell
 from claimsift.schemas import INTEGER, NUMBER
@@ -53,6 +54,15 @@ class ForestSettings:
     trees: int = 200
     limits: TreeLimits = TreeLimits()
     seed: int = SEED
+    max_bins: int = DEFAULT_MAX_BINS
+
+
+@dataclass(frozen=True)
+class Release:
+    """Which saved version a model is, and when it was trained."""
+
+    version: int
+    trained_at: datetime
 
 
 @dataclass(frozen=True)
@@ -63,13 +73,20 @@ class FraudModel:
     nodes: DataFrame
     cell_scores: DataFrame
     importances: Mapping[str, float]
+    release: Release | None = None
 
     def score(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the fraud probability to a batch or stream of rows with the seven features."""
-        # The grid's size bounds the broadcast at a few megabytes, whatever was trained on.
+        # The grid's size bounds the broadcast at a million rows, whatever was trained on.
         scores = F.broadcast(self.cell_scores.withColumnRenamed(SCORE, name))
         return rows.withColumn(CELL, self.grid.cell()).join(scores, CELL, "left").drop(CELL)
 
+    def scores_of(self, cells: np.ndarray) -> DataFrame:
+        """A table like ``cell_scores`` that has these cells, whether claims fall in them or not."""
+        if np.isin(cells, self.grid.real_cells()).all():
+            return self.cell_scores
+        return _cell_scores(self.nodes, self.grid, cells, self.nodes.where("depth = 0").count())
+
 
 def cell_counts(rows: DataFrame, grid: FeatureGrid) -> DataFrame:
     """The number of ``rows`` of each ``cell`` and ``label``. Tasks count before they shuffle."""
@@ -85,11 +102,11 @@ def fit_forest(
 ) -> FraudModel:
     """Fit a random forest on ``cell_counts``. The size of the cluster doesn't affect the result."""
     nodes = materialize(_grown_nodes(counts, grid, settings, class_weights))
-    cell_scores, importances = side_by_side(
-        counts.sparkSession,
-        [partial(_cell_scores, nodes, grid, settings.trees), partial(_importances, nodes)],
-    )
-    return FraudModel(grid, nodes, cell_scores, importances)
+    summaries = [
+        partial(_cell_scores, nodes, grid, grid.real_cells(), settings.trees),
+        partial(_importances, nodes),
+    ]
+    return FraudModel(grid, nodes, *side_by_side(counts.sparkSession, summaries))
 
 
 def _grown_nodes(
@@ -116,9 +133,11 @@ def _grown_nodes(
     return handed_out.repartitionById(groves, "grove").groupBy("grove").applyInArrow(grow, NODES)
 
 
-def _cell_scores(nodes: DataFrame, grid: FeatureGrid, tree_count: int) -> DataFrame:
-    """For every cell of real claims, the mean over the trees of its leaf's share of fraud."""
-    shape, cells = grid.shape, grid.real_cells()
+def _cell_scores(
+    nodes: DataFrame, grid: FeatureGrid, cells: np.ndarray, tree_count: int
+) -> DataFrame:
+    """For each of the cells, the mean over the trees of its leaf's share of fraud."""
+    shape = grid.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({CELL: cells, "votes": votes_per_cell(batches, shape)[cells]})

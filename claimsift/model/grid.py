@@ -5,12 +5,13 @@ agree in all seven bins, a cell, are the same to the forest. Making the cells ex
 any number of claims can be reduced to counts per cell before fitting, and scored by a lookup after.
 """
 
+import heapq
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
@@ -19,9 +20,13 @@ from claimsift.operators.distributions import long_form
 
 CELL = "cell"
 
-# Three features with this many bins and four with three make at most 2,654,208 cells. Real claims
+# Three features with this many bins and four with three make at most 8,957,952 cells. Real claims
 # can fall in a ninth of them.
-MAX_BINS = 32
+DEFAULT_MAX_BINS = 48
+
+# The chi-squared statistic from which a border between two fraud rates is taken for real. It is
+# high because each border is the best of hundreds of candidates.
+_SIGNIFICANT = 12.0
 
 # Borders have this many significant digits. That leaves 900 candidates per power of ten, however
 # many rows there are.
@@ -40,25 +45,22 @@ class FeatureGrid:
     borders: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureGrid":
-        """Take half the borders from each class's quantiles, so rare fraud gets fine bins too."""
-        group = Window.partitionBy("feature", TARGET)
-        total = F.sum("count").over(group)
-        so_far = F.sum("count").over(group.orderBy("border"))
-        step, step_before = (
-            F.floor(rows_passed * (MAX_BINS // 2) / (total + 1))
-            for rows_passed in (so_far, so_far - F.col("count"))
-        )
-        quantiles = (
+    def fit(cls, rows: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> "FeatureGrid":
+        """Put borders where the fraud rate changes, however few rows lie beyond such a place.
+
+        Spark counts all rows by class and candidate border. If the rate changes in more places
+        than ``max_bins`` allows, the changes that explain the least are left out.
+        """
+        if not 2 <= max_bins <= 256:
+            raise ValueError("A feature can have from 2 to 256 bins")
+        histogram = (
             long_form(rows, [TARGET], NUMERIC_FEATURES)
-            .groupBy("feature", TARGET, _rounded_up(F.col("value")).alias("border"))
-            .count()
-            .select("feature", "border", (step > step_before).alias("is_quantile"))
-            .where("is_quantile")
+            .groupBy("feature", _rounded_up(F.col("value")).alias("border"))
+            .agg(F.count("*").alias("rows"), F.sum(TARGET).alias("frauds"))
             .collect()
         )
         numeric = {
-            name: sorted({quantile.border for quantile in quantiles if quantile.feature == name})
+            name: _borders(sorted(line[1:] for line in histogram if line[0] == name), max_bins)
             for name in NUMERIC_FEATURES
         }
         return cls({**numeric, **dict.fromkeys(FLAG_FEATURES, _FLAG_BORDERS)})
@@ -68,14 +70,15 @@ class FeatureGrid:
         """The number of bins of each feature."""
         return tuple(len(self.borders[name]) + 1 for name in FEATURES)
 
-    def _stride(self, name: str) -> int:
+    def stride(self, name: str) -> int:
+        """How far apart the numbers of two cells are that differ by one bin of this feature."""
         return math.prod(self.shape[FEATURES.index(name) + 1 :])
 
     def cell(self) -> Column:
         """The number of the cell that a row's features fall in. A missing number counts as 0."""
         return F.expr(
             " + ".join(
-                f"{self._stride(name)} * {_bin_search(f'nvl({name}, 0)', self.borders[name])}"
+                f"{self.stride(name)} * {_bin_search(f'nvl({name}, 0)', self.borders[name])}"
                 for name in FEATURES
             )
         )
@@ -90,6 +93,46 @@ class FeatureGrid:
         return np.flatnonzero(is_real)
 
 
+def _borders(histogram: Sequence[tuple[float, int, int]], max_bins: int) -> list[float]:
+    """The places where the fraud rate changes, and as many quantiles as there is room for."""
+    values, rows, frauds = np.array(histogram, float).reshape(-1, 3).T
+    if len(values) < 2:
+        return []
+    changes = _rate_changes(rows, frauds, max_bins - 1)
+    parts = max_bins - len(changes)
+    quantiles = np.searchsorted(rows.cumsum(), rows.sum() * np.arange(1, parts) / parts)
+    below = np.unique(np.minimum([*changes, *quantiles], len(values) - 2))
+    return (values[below] / 2 + values[below + 1] / 2).tolist()
+
+
+def _rate_changes(rows: np.ndarray, frauds: np.ndarray, limit: int) -> list[int]:
+    """The places after which a tree on this feature alone splits, grown best split first."""
+    cuts, queue = [], []
+
+    def offer(start: int, end: int) -> None:
+        if split := _significant_split(rows[start:end], frauds[start:end]):
+            gain, last_below = split
+            heapq.heappush(queue, (-gain, start, start + last_below, end))
+
+    offer(0, len(rows))
+    while queue and len(cuts) < limit:
+        _, start, cut, end = heapq.heappop(queue)
+        cuts.append(cut)
+        offer(start, cut + 1)
+        offer(cut + 1, end)
+    return sorted(cuts)
+
+
+def _significant_split(rows: np.ndarray, frauds: np.ndarray) -> tuple[float, int] | None:
+    """The largest decrease in Gini impurity and its place, unless chance could explain it."""
+    rate, below = frauds.sum() / rows.sum(), rows.cumsum()[:-1]
+    surplus = frauds.cumsum()[:-1] - rate * below
+    gains = surplus**2 * rows.sum() / (below * (rows.sum() - below))
+    if gains.max(initial=0) <= _SIGNIFICANT * rate * (1 - rate):
+        return None
+    return gains.max(), int(gains.argmax())
+
+
 def _rounded_up(value: Column) -> Column:
     """The least number with ``_BORDER_DIGITS`` significant digits that is not below ``value``."""
     exponent = F.zeroifnull(F.floor(F.log10(F.abs(value)))) + 1 - _BORDER_DIGITS

@@ -3,13 +3,15 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.model.forest import CELL_SCORES, NODES, SCORE, FraudModel
+from claimsift.functions.clock import as_utc
+from claimsift.model.forest import CELL_SCORES, NODES, SCORE, FraudModel, Release
 from claimsift.model.grid import FeatureGrid
 from claimsift.session import side_by_side
 from claimsift.sources.files import Location
@@ -27,8 +29,9 @@ class UnusableModelError(RuntimeError):
 class SavedModel:
     """The model of one name in a model folder.
 
-    Saving writes a new version and then switches the name over to it, so scoring never meets half
-    a model, and a failed save leaves the earlier one in place.
+    Saving writes a new version, validates it, and only then switches the name over to it. So
+    scoring never meets a damaged model, and a failed save leaves the earlier one in place. Earlier
+    versions stay loadable by their number; without a number, the current one is meant.
     """
 
     spark: SparkSession
@@ -43,51 +46,71 @@ class SavedModel:
         """Whether a model has been saved under this name."""
         return bool(self._versions.current())
 
-    def location(self) -> Location:
-        """The folder of the current version."""
-        current = self._versions.current()
-        if not current:
-            raise UnusableModelError(f"There is no model {self.name} in {self.model_dir}")
-        return Location(self.spark, self._versions.folder("model", current[-1]))
-
-    def save(self, model: FraudModel, metrics: Mapping[str, Any]) -> None:
-        """Save the trees, the score table and the metrics in place of any earlier model."""
+    def location(self, version: int | None = None) -> Location:
+        """The folder of a version."""
+        versions = self._versions
+        number = max(versions.current(), default=0) if version is None else version
+        if not versions.is_finished(number):
+            wanted = self.name if version is None else f"{self.name} of version {version}"
+            raise UnusableModelError(f"There is no model {wanted} in {self.model_dir}")
+        return Location(self.spark, versions.folder("model", number))
+
+    def save(self, model: FraudModel, metrics: Mapping[str, Any], trained_at: datetime) -> None:
+        """Save the trees, the score table and the metrics as the next version."""
         description = {"borders": model.grid.borders, "importances": model.importances}
-        with self._versions.new_version(replace=True) as version:
-            folder = Location(self.spark, self._versions.folder("model", version))
+        versions = self._versions
+        with versions.new_version(in_place_of=versions.current()) as version:
+            folder = Location(self.spark, versions.folder("model", version))
+            origin = {"model_version": version, "trained_at": as_utc(trained_at).isoformat()}
+            record = json.dumps({**origin, **metrics}, indent=2)
             writes = [
                 partial((folder / "model.json").create_with, json.dumps(description, indent=2)),
-                partial((folder / "metrics.json").create_with, json.dumps(metrics, indent=2)),
+                partial((folder / "metrics.json").create_with, record),
                 partial(model.nodes.write.parquet, f"{folder}/nodes"),
                 partial(model.cell_scores.write.parquet, f"{folder}/cell_scores"),
             ]
             side_by_side(self.spark, writes)
+            self._validated(folder)
+
+    def load(self, version: int | None = None) -> FraudModel:
+        """A model, from the saved files alone."""
+        return self._loaded(self.location(version))
+
+    def metrics(self, version: int | None = None) -> dict[str, Any]:
+        """When and how a model was trained, and what was measured on the held-out claims."""
+        return json.loads((self.location(version) / "metrics.json").read_text())
+
+    def releases(self) -> list[Release]:
+        """All versions that have been current, oldest first."""
+        return [_release(self.location(version)) for version in sorted(self._versions.history())]
+
+    def validate(self) -> FraudModel:
+        """Load the model; fail unless it has a plausible size and can score any claim."""
+        return self._validated(self.location())
 
-    def load(self) -> FraudModel:
-        """The model, from the saved files alone."""
-        folder = self.location()
+    def _loaded(self, folder: Location) -> FraudModel:
         description = json.loads((folder / "model.json").read_text())
         return FraudModel(
             FeatureGrid(description["borders"]),
             self.spark.read.schema(NODES).parquet(f"{folder}/nodes"),
             self.spark.read.schema(CELL_SCORES).parquet(f"{folder}/cell_scores"),
             description["importances"],
+            _release(folder),
         )
 
-    def metrics(self) -> dict[str, Any]:
-        """What was measured on the held-out claims when the model was trained."""
-        return json.loads((self.location() / "metrics.json").read_text())
-
-    def validate(self) -> FraudModel:
-        """Load the model; fail unless it has a plausible size and can score any claim."""
-        folder = self.location()
+    def _validated(self, folder: Location) -> FraudModel:
         if not folder.exists() or folder.size() < MIN_MODEL_BYTES:
             raise UnusableModelError(f"{folder} holds less than {MIN_MODEL_BYTES} bytes")
         try:
-            model = self.load()
+            model = self._loaded(folder)
             scored_cells = model.cell_scores.where(F.col(SCORE).between(0, 1)).count()
         except Exception as error:
             raise UnusableModelError(f"{folder} cannot be loaded") from error
         if scored_cells != len(model.grid.real_cells()):
             raise UnusableModelError(f"{folder} lacks a probability for some claims")
         return model
+
+
+def _release(folder: Location) -> Release:
+    record = json.loads((folder / "metrics.json").read_text())
+    return Release(record["model_version"], datetime.fromisoformat(record["trained_at"]))

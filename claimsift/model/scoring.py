@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from claimsift import schemas
 from claimsift.functions.aggregates import named, ratio_or_zero
 from claimsift.functions.draws import uniform
 from claimsift.functions.features import NUMERIC_FEATURES, flag_features, is_labelled
@@ -15,6 +17,19 @@ from claimsift.schemas import LABEL
 UNNAMED_CLAIM = "unknown"
 TRIAL_MODEL_SHARE = 0.2
 
+# The columns by which every stored prediction names its model.
+ORIGIN = {"model_version": IntegerType(), "training_date": schemas.DAY}
+
+PROCESSED_PREDICTIONS = schemas.columns(
+    claim_id=schemas.TEXT,
+    processing_timestamp=schemas.INSTANT,
+    label=schemas.INTEGER,
+    **ORIGIN,
+    fraud_score=schemas.NUMBER,
+    is_fraud=schemas.FLAG,
+    risk_level=schemas.TEXT,
+)
+
 
 def verdict_columns() -> dict[str, Column]:
     """What follows from a fraud probability: ``is_fraud`` and ``risk_level``."""
@@ -23,8 +38,11 @@ def verdict_columns() -> dict[str, Column]:
 
 
 def score_claims(claims: DataFrame, model: FraudModel) -> DataFrame:
-    """Add probability, verdict and risk level to a batch or stream of claims, without a shuffle."""
-    return model.score(claims.withColumns(flag_features())).withColumns(verdict_columns())
+    """Add probability, verdict, risk level and ``ORIGIN`` to a batch or stream, with no shuffle."""
+    release = model.release
+    values = (release.version, release.trained_at.date()) if release else (None, None)
+    origin = {name: F.lit(value).cast(ORIGIN[name]) for name, value in zip(ORIGIN, values)}
+    return model.score(claims.withColumns(flag_features())).withColumns(verdict_columns() | origin)
 
 
 def score_incoming(incoming: DataFrame, model: FraudModel) -> DataFrame:
@@ -35,14 +53,14 @@ def score_incoming(incoming: DataFrame, model: FraudModel) -> DataFrame:
         F.col(LABEL).alias("label"),
         SCORE,
         *verdict_columns(),
+        *ORIGIN,
     )
 
 
 def score_processed(claims: DataFrame, model: FraudModel) -> DataFrame:
     """Predictions for the rows of the claims table."""
-    return score_claims(claims, model).select(
-        "claim_id", "processing_timestamp", F.col(LABEL).alias("label"), SCORE, *verdict_columns()
-    )
+    scored = score_claims(claims, model).withColumnRenamed(LABEL, "label")
+    return scored.select(*PROCESSED_PREDICTIONS.names)
 
 
 def trial(

@@ -1,7 +1,8 @@
 """The training job: prepare, split, balance, fit, evaluate and save."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from enum import Enum
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.functions.aggregates import ratio_or_zero
+from claimsift.functions.clock import or_now
 from claimsift.functions.risk import FRAUD_THRESHOLD, REVIEW_THRESHOLD
 from claimsift.model import training_set
 from claimsift.model.forest import ForestSettings, FraudModel, cell_counts, fit_forest
@@ -75,6 +77,7 @@ class TrainingRun:
     """A model as it was fitted, and how it did on the held-out rows."""
 
     model: FraudModel
+    recipe: Recipe
     data: Split
     balanced_rows: int
     outcomes: DataFrame
@@ -96,10 +99,25 @@ class TrainingRun:
             F.lit(self.roc_auc).cast("double").alias("roc_auc"),
         )
 
-
-def train(claims: DataFrame, target: SavedModel, recipe: Recipe = Recipe()) -> TrainingRun:
+    def save(self, target: SavedModel, trained_at: datetime) -> None:
+        """Make the model the current version of ``target``, with its recipe and results."""
+        sizes = self.evaluation().first()
+        metrics = {
+            "roc_auc": self.roc_auc,
+            "training_rows": self.data.row_count,
+            "test_size": sizes.test_rows,
+            "test_fraud": sizes.test_fraud,
+            "optimal_threshold": REVIEW_THRESHOLD.value,
+            "recipe": {**asdict(self.recipe.forest), "balancing": self.recipe.balancing.value},
+        }
+        target.save(self.model, metrics, trained_at)
+
+
+def train(
+    claims: DataFrame, target: SavedModel, recipe: Recipe = Recipe(), now: datetime | None = None
+) -> TrainingRun:
     """Train a model on all usable labelled claims and save it with its metrics."""
-    return train_on(prepare(claims), target, recipe)
+    return train_on(prepare(claims), target, recipe, now)
 
 
 def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
@@ -123,9 +141,18 @@ def prepare(claims: DataFrame, sample_rows: int | None = None) -> Split:
     return Split(train_rows, test_rows, row_count)
 
 
-def train_on(data: Split, target: SavedModel, recipe: Recipe) -> TrainingRun:
-    """Fit on one side of the split, evaluate on the other, and save."""
-    model, balanced_rows = _fit(data.train, recipe)
+def train_on(
+    data: Split, target: SavedModel, recipe: Recipe, now: datetime | None = None
+) -> TrainingRun:
+    """Fit a model on a split, and save it as trained ``now``."""
+    run = fit(data, recipe)
+    run.save(target, or_now(now))
+    return run
+
+
+def fit(data: Split, recipe: Recipe) -> TrainingRun:
+    """Fit on one side of the split, and evaluate on the other."""
+    model, balanced_rows = _balanced_forest(data.train, recipe)
 
     scored = model.score(data.test, "score").withColumnRenamed(TARGET, "label")
     measurements = [
@@ -137,17 +164,10 @@ def train_on(data: Split, target: SavedModel, recipe: Recipe) -> TrainingRun:
         log.info(_REPORT_LINE, line.asDict())
     log.info("ROC AUC: %s", area.roc_auc)
     log.info("Feature importances: %s", {n: round(v, 4) for n, v in model.importances.items()})
+    return TrainingRun(model, recipe, data, balanced_rows, outcomes, area.roc_auc)
 
-    metrics = {
-        "roc_auc": area.roc_auc,
-        "test_size": area.fraud_rows + area.other_rows,
-        "optimal_threshold": REVIEW_THRESHOLD.value,
-    }
-    target.save(model, metrics)
-    return TrainingRun(model, data, balanced_rows, outcomes, area.roc_auc)
 
-
-def _fit(rows: DataFrame, recipe: Recipe) -> tuple[FraudModel, int]:
+def _balanced_forest(rows: DataFrame, recipe: Recipe) -> tuple[FraudModel, int]:
     """Balance the rows and fit the forest; return it with the number of rows it learned from."""
 
     def examples() -> DataFrame:
@@ -155,7 +175,11 @@ def _fit(rows: DataFrame, recipe: Recipe) -> tuple[FraudModel, int]:
             return training_set.balanced(rows, recipe.forest.seed)
         return rows
 
-    preparations = [partial(FeatureGrid.fit, rows), examples, partial(class_sizes, rows, TARGET)]
+    preparations = [
+        partial(FeatureGrid.fit, rows, recipe.forest.max_bins),
+        examples,
+        partial(class_sizes, rows, TARGET),
+    ]
     grid, balanced, sizes_before = side_by_side(rows.sparkSession, preparations)
     counts = cell_counts(balanced, grid)
     by_label = dict(counts.groupBy("label").sum("rows").collect())

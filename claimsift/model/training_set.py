@@ -1,6 +1,6 @@
 """The rows that the model learns from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +46,17 @@ def missing_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
 
 def fill_values(rows: DataFrame) -> dict[str, float]:
     """The exact median of each of the ``FILLED_FEATURES``, or 0 if it has no values."""
-    medians = exact_medians(long_form(rows, [], FILLED_FEATURES), ["feature"], "value")
-    return {**dict.fromkeys(FILLED_FEATURES, 0.0), **dict(medians.collect())}
+    return _medians(rows, FILLED_FEATURES)
+
+
+def typical_values(rows: DataFrame) -> dict[str, float]:
+    """The exact median of every feature. Filling gaps with medians would not change them."""
+    return _medians(rows, FEATURES)
+
+
+def _medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    medians = exact_medians(long_form(rows, [], features), ["feature"], "value")
+    return {**dict.fromkeys(features, 0.0), **dict(medians.collect())}
 
 
 def filled(rows: DataFrame, values: Mapping[str, float] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from claimsift.model import requests, scoring, training, training_set
 from claimsift.model.registry import SavedModel
 from claimsift.model.training_set import SEED, TARGET
 from claimsift.operators.sampling import fixed_size_samples
+from claimsift.plans.track_records import with_track_records
 from claimsift.queries.defaults import REPORT_TIME
 from claimsift.queries.workspace import current_model, model_folder
 from claimsift.sources.catalog import read_table, table_path
@@ -17,6 +18,7 @@ from claimsift.sources.scratch import new_folder
 
 SAMPLE_SIZES = (5_000, 20_000, 50_000)
 
+_MONTHLY_MODEL = "monthly-forest"
 _SHOWN = ("claim_id", "claim_amount", "processing_timestamp", TARGET)
 
 
@@ -37,6 +39,11 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set.filled(_rows(spark, data_dir))
 
 
+def claim_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim with its provider's and patient's record as it stood just before the claim."""
+    return with_track_records(_claims(spark, data_dir))
+
+
 def training_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing counts, sums, means and medians of the training rows before filling."""
     return training_set.profile(_rows(spark, data_dir))
@@ -94,6 +101,14 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, now: datetime = REPORT_
     return training_jobs.retrain(spark, _claims_path(data_dir), model_folder(spark, data_dir), now)
 
 
+def monthly_model_releases(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Each month's training run: whether it released a model, and how that did on held-out rows."""
+    paths = _claims_path(data_dir), model_folder(spark, data_dir)
+    return training_jobs.release_monthly(spark, *paths, now, _MONTHLY_MODEL)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features by how much the saved model relies on them."""
     return training.ranked_importances(current_model(spark, data_dir).load())
@@ -116,7 +131,23 @@ def score_warehouse_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = scoring_jobs.score_history(
         spark, _claims_path(data_dir), target, saved.model_dir, saved.name
     )
-    return predictions.drop("model_name")
+    return predictions.drop("model_name", *scoring.ORIGIN)
+
+
+def prediction_lineage(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Every row of the history scored by the monthly release that was live at its time."""
+    monthly_model_releases(spark, data_dir, now)
+    folders = new_folder(spark, "predictions"), model_folder(spark, data_dir)
+    scored = scoring_jobs.score_as_released(spark, _claims_path(data_dir), *folders, _MONTHLY_MODEL)
+    return scored.drop("model_name")
+
+
+def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each stored claim's score, compared with a typical claim."""
+    saved, store = current_model(spark, data_dir), table_path(data_dir, "store_claims")
+    return scoring_jobs.explain_scores(spark, store, _claims_path(data_dir), saved.model_dir)
 
 
 def model_vs_rules_trial(

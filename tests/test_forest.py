@@ -1,5 +1,6 @@
 """The forest that is grown on counts per cell, against single rows and against MLlib's forest."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,13 +13,16 @@ from pyspark.ml.feature import VectorAssembler
 from claimsift.functions.features import FEATURES
 from claimsift.model import training
 from claimsift.model.registry import SavedModel
+from claimsift.model.scoring import score_claims
 from claimsift.model.trees import TreeLimits, grow_tree
 from claimsift.plans.claims import warehouse_rows
 from claimsift.queries import learning
+from claimsift.schemas import LABEL
+from claimsift.session import side_by_side
 from claimsift.sources.catalog import read_table
 from claimsift.sources.scratch import materialize
 from claimsift.sources.synthetic import ClaimGenerator
-from tests.support import NOW, only, records
+from tests.support import NOW, claim, column, only, records, table
 
 
 class WithoutBootstrap:
@@ -89,9 +93,27 @@ def test_it_does_as_well_on_held_out_claims_as_a_forest_grown_on_rows(spark, lar
     assert run.roc_auc >= area - 0.01
 
 
-def test_synthetic_rows_between_two_places_do_not_count_against_either(spark, tmp_path):
+def test_synthetic_rows_between_two_places_do_not_count_against_either(spark):
     # Most generated fraud is label noise, so its synthetic rows are strewn among ordinary claims.
-    claims = materialize(warehouse_rows(ClaimGenerator().batch(spark, 50_000, NOW)))
-    run = training.train(claims, SavedModel(spark, str(tmp_path)))
-    result = only(run.evaluation().where("threshold = 0.5"))
-    assert result["fp"] < 0.03 * result["test_rows"] and result["fraud_recall"] > 0.15
+    def held_out(seed):
+        claims = materialize(warehouse_rows(ClaimGenerator(seed).batch(spark, 50_000, NOW)))
+        run = training.fit(training.prepare(claims), training.Recipe())
+        return only(run.evaluation().where("threshold = 0.5"))
+
+    results = side_by_side(spark, [partial(held_out, seed) for seed in (42, 1, 2)])
+    assert all(result["fp"] < 85 and result["fraud_recall"] > 0.2 for result in results)
+    assert np.mean([result["fraud_precision"] for result in results]) > 0.48
+
+
+def test_a_threshold_in_the_last_hundredth_of_the_amounts_is_found(spark, tmp_path):
+    dice = np.random.default_rng(3)
+    amounts = np.r_[dice.uniform(0, 1_000, 19_800), dice.uniform(1_000, 20_000, 200)]
+    labels = (amounts > 7_300) != (dice.random(len(amounts)) < 0.02)
+    claims = [
+        claim(str(n), claim_amount=amount, patient_age=n % 90, **{LABEL: int(label)})
+        for n, (amount, label) in enumerate(zip(amounts, labels))
+    ]
+    model = training.train(table(spark, claims), SavedModel(spark, str(tmp_path))).model
+    probes = [claim(claim_amount=amount, patient_age=40) for amount in (1500.0, 6900.0, 7700.0)]
+    scored = score_claims(table(spark, probes), model).orderBy("claim_amount")
+    assert column(scored, "is_fraud") == [False, False, True]

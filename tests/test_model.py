@@ -1,6 +1,8 @@
 """Training, saving, scoring and retraining."""
 
+import json
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.functions.features import FEATURES
-from claimsift.jobs.scoring import score_history
+from claimsift.jobs.scoring import score_claim, score_history
 from claimsift.jobs.training import retrain, train
 from claimsift.model import training
 from claimsift.model.comparison import compare_recipes
-from claimsift.model.forest import ForestSettings
+from claimsift.model.forest import ForestSettings, Release
 from claimsift.model.registry import SavedModel, UnusableModelError
 from claimsift.model.training import Balancing, Recipe
 from claimsift.model.trees import TreeLimits
@@ -82,7 +84,9 @@ def test_training_reports_what_the_saved_model_does_on_held_out_claims(spark, sa
             "roc_auc": pytest.approx(area),
         }
     saved = {"roc_auc": pytest.approx(area), "test_size": len(labels), "optimal_threshold": 0.3}
-    assert current_model(spark, sample_dir).metrics() == saved
+    metrics = current_model(spark, sample_dir).metrics()
+    assert {name: metrics[name] for name in saved} == saved
+    assert metrics["recipe"]["trees"] == 200 and metrics["trained_at"]
 
 
 def test_a_quick_run_trains_on_a_sample(spark, sample_dir, tmp_path):
@@ -156,6 +160,26 @@ def test_saving_replaces_the_model_and_validation_notices_damage(spark, tmp_path
         saved.validate()
 
 
+def test_a_damaged_model_never_becomes_current(spark, tmp_path):
+    saved = SavedModel(spark, str(tmp_path))
+    run = training.train(table(spark, history(20, 10)), saved, SMALL, NOW)
+    damaged = replace(run.model, cell_scores=run.model.cell_scores.limit(1))
+    with pytest.raises(UnusableModelError, match="lacks a probability"):
+        saved.save(damaged, {}, NOW + timedelta(days=1))
+    assert saved.releases() == [saved.validate().release] == [Release(1, NOW)]
+    with pytest.raises(UnusableModelError, match="version 2"):
+        saved.load(2)
+
+
+def test_a_routine_claim_scores_below_a_dear_one_and_that_below_an_extreme_one(spark, saved_model):
+    def score(amount, age, days, place):
+        sent = {"claim_amount": amount, "patient_age": age, "days_to_submission": days}
+        body = json.dumps({**sent, "place_of_service": place})
+        return only(score_claim(spark, body, saved_model.model_dir))["fraud_score"]
+
+    assert score(120, 40, 4, "Office") < score(6500, 40, 20, "Office") < score(14000, 1, 80, "ER")
+
+
 @pytest.mark.parametrize(
     ("recent", "outcome", "reason", "gate_message"),
     [
@@ -215,6 +239,7 @@ def test_missing_numbers_count_as_zero_and_a_rerun_replaces_scores(spark, tmp_pa
         first, second = records(score_history(spark, claims, str(tmp_path), saved_model.model_dir))
         assert first["fraud_score"] == second["fraud_score"]
         assert first["model_name"] == saved_model.name
+        assert first["model_version"] == saved_model.releases()[-1].version
 
 
 def test_the_model_holds_up_on_claims_that_arrive_later(spark, sample_dir):
@@ -250,4 +275,5 @@ def test_the_trial_splits_claims_between_model_and_rules(spark, sample_dir):
     for line in records(learning.trial_arm_report(spark, sample_dir)):
         arm = [row for row in rows if row["arm"] == line["arm"]]
         assert line["claim_count"] == len(arm)
+        assert line["precision_score"] == np.mean([r["is_fraud"] for r in arm if r["flagged"]])
         assert line["recall_score"] == np.mean([row["flagged"] for row in arm if row["is_fraud"]])
