@@ -115,24 +115,25 @@ def missing_score_alerts(claims: DataFrame, alerts: DataFrame, now: datetime) ->
     return score_alerts(scored.join(alerted, "claim_id", "left_anti"), "claim_id", instant(now))
 
 
-def turnaround(requests: DataFrame) -> DataFrame:
-    """For each alert in a feed of requests: its creation, its first verdict, and how timely."""
-    named = requests.where(F.col("alert_id").isNotNull())
-    creations = named.where(is_creation()).groupBy("alert_id")
-    created = creations.agg(F.min("request_ts").alias("created_at"))
-    answers = is_verdict() & (F.col("request_ts") >= F.col("created_at"))
-    verdict = F.min(F.when(answers, F.struct("request_ts", "request_id", "resolution")))
-    resolved_at = F.col("resolved_at")
+def verdict_order() -> Column:
+    """A verdict as a value, of which the earliest is the least."""
+    return F.struct("request_ts", "request_id", "resolution")
+
+
+def turnaround(alerts: DataFrame) -> DataFrame:
+    """How timely alerts were reviewed, from ``created_at`` and the ``verdict`` that counts."""
+    resolved_at = F.col("verdict.request_ts")
     timeliness = (
         F.when(resolved_at.isNull(), "open")
         .when(resolved_at <= shifted("created_at", REVIEW_DEADLINE), "in_time")
         .otherwise("late")
     )
-    return (
-        lookup(named, created, ["alert_id"])
-        .groupBy("alert_id", "created_at")
-        .agg(verdict["request_ts"].alias("resolved_at"), verdict["resolution"].alias("resolution"))
-        .withColumn("turnaround", timeliness)
+    return alerts.select(
+        "alert_id",
+        "created_at",
+        resolved_at.alias("resolved_at"),
+        "verdict.resolution",
+        timeliness.alias("turnaround"),
     )
 
 

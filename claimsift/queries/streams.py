@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift import schemas
 from claimsift.jobs import streams as jobs
+from claimsift.model.scoring import ORIGIN
 from claimsift.plans.store import with_code_lists
 from claimsift.queries.workspace import copy_of_store, current_model
 from claimsift.sources.catalog import table_path
@@ -47,7 +48,8 @@ def store_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ClaimStore(spark, paths["store"])
     before = store.version()
     jobs.feed_store(spark, table_path(data_dir, "claim_messages"), **paths)
-    return with_code_lists(store.read(after_version=before)).select(
+    added = with_code_lists(store.read(after_version=before))
+    return added.where("stream_id IS NOT NULL").select(
         "claim_id",
         "patient_id",
         "provider_id",
@@ -65,7 +67,7 @@ def score_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _new_paths(spark, "predictions")
     paths["model_dir"] = current_model(spark, data_dir).model_dir
     jobs.score_arrivals(spark, table_path(data_dir, "incoming_claims"), **paths)
-    return spark.read.schema(scoring.CLAIM_PREDICTIONS).parquet(paths["predictions"])
+    return spark.read.schema(scoring.CLAIM_PREDICTIONS).parquet(paths["predictions"]).drop(*ORIGIN)
 
 
 def claims_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def claims_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _new_paths(spark, "claims", "errors", "predictions", "alerts")
     paths["model_dir"] = current_model(spark, data_dir).model_dir
     jobs.ingest_and_alert(spark, table_path(data_dir, "claim_messages"), **paths)
-    return scoring.predictions_table(spark, paths["predictions"]).read()
+    return scoring.predictions_table(spark, paths["predictions"]).read().drop(*ORIGIN)
 
 
 def minute_counts_stream(

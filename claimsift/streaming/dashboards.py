@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift import schemas
+from claimsift.functions.clock import utc_day
 from claimsift.operators.joins import lookup
-from claimsift.plans.alerts import is_creation, is_verdict, turnaround
+from claimsift.plans.alerts import is_creation, is_verdict, turnaround, verdict_order
 from claimsift.plans.master_data import provider_measures
 from claimsift.plans.messages import check_messages, is_valid, with_ingested_columns
 from claimsift.schemas import INSTANT, INTEGER, NUMBER, TEXT
@@ -38,9 +39,7 @@ PROVIDER_TOTALS = schemas.columns(
 ALERT_STATES = schemas.columns(
     alert_id=TEXT, created_at=INSTANT, resolved_at=INSTANT, resolution=TEXT, turnaround=TEXT
 )
-_ALERT_EVENTS = schemas.columns(
-    alert_id=TEXT, request_id=INTEGER, request_ts=INSTANT, request_type=TEXT, resolution=TEXT
-)
+_VERDICTS = schemas.columns(alert_id=TEXT, request_id=INTEGER, request_ts=INSTANT, resolution=TEXT)
 
 
 def window_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -96,18 +95,48 @@ def start_alert_turnaround(
 ) -> StreamingQuery:
     """Keep each alert's creation, first verdict and timeliness, in whatever order they arrive.
 
-    A late creation can make any earlier verdict the one that counts, so none can be forgotten.
-    They are kept as rows of a table beside the checkpoint, since a list in the stream's state could
-    outgrow a task. Each batch judges again only the alerts that it mentions.
+    The state has each alert's creation and earliest verdict, which nearly always settles it. But
+    a verdict from before the creation doesn't count, and then any of the others may be the one. As
+    a list of them could outgrow a task, they are kept in a table by day, and the state has only
+    their days. An alert in doubt reads at most two of those days, however long the history is.
     """
     spark = requests.sparkSession
-    history = DayTable(spark, f"{runner.checkpoint}/events", _ALERT_EVENTS, "request_ts")
+    history = DayTable(spark, f"{runner.checkpoint}/verdicts", _VERDICTS, "request_ts")
     history.create_if_missing()
 
-    def update(events: DataFrame, load_id: str) -> None:
-        history.append(events.distinct(), load_id)
-        mentioned = events.select("alert_id").distinct()
-        table.upsert(turnaround(lookup(history.read(), mentioned, ["alert_id"], "left_semi")))
+    def update(rows: DataFrame, load_id: str) -> None:
+        history.append(rows.where(F.isnull("state")).drop("state").distinct(), load_id)
+        changed = rows.where(F.isnotnull("state.created_at")).select("state.*")
+        table.upsert(turnaround(_with_verdicts(changed, history)))
 
     events = requests.where(F.col("alert_id").isNotNull() & (is_creation() | is_verdict()))
-    return runner.for_each_batch(events.select(*_ALERT_EVENTS.names), update)
+    sent = F.col("request_ts")
+    states = events.groupBy("alert_id").agg(
+        F.min(F.when(is_creation(), sent)).alias("created_at"),
+        F.min(F.when(is_verdict(), verdict_order())).alias("verdict"),
+        F.max(F.when(is_verdict(), sent)).alias("last_verdict_at"),
+        F.collect_set(F.when(is_verdict(), utc_day(sent))).alias("verdict_days"),
+    )
+    verdicts = events.where(is_verdict()).select(*_VERDICTS.names)
+    changes = states.select(F.struct("*").alias("state"))
+    both = verdicts.unionByName(changes, allowMissingColumns=True)
+    return runner.for_each_batch(both, update, "update")
+
+
+def _with_verdicts(states: DataFrame, history: DayTable) -> DataFrame:
+    """Each alert with its earliest ``verdict`` at or after its creation."""
+    created = F.col("created_at")
+    counts = F.col("verdict.request_ts") >= created
+    settled = states.select("alert_id", created, F.when(counts, F.col("verdict")).alias("verdict"))
+    in_doubt = states.where(~counts & (F.col("last_verdict_at") >= created))
+    since = F.sort_array(F.filter("verdict_days", lambda day: day >= utc_day(created)))
+    # The calendar bounds the list of days.
+    days = [day for (day,) in in_doubt.select(F.explode(F.slice(since, 1, 2))).distinct().collect()]
+    if not days:
+        return settled
+    found = (
+        lookup(history.read_days(days), in_doubt.select("alert_id", created), ["alert_id"])
+        .where(F.col("request_ts") >= created)
+        .select("alert_id", created, verdict_order().alias("verdict"))
+    )
+    return settled.union(found).groupBy("alert_id", created).agg(F.min("verdict").alias("verdict"))

@@ -1,22 +1,25 @@
 """Streams that turn raw messages into stored claims."""
 
 from collections.abc import Callable
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsift.functions.clock import instant
+from claimsift import schemas
 from claimsift.plans.history import PUBLISH_ORDER, first_published
 from claimsift.plans.messages import check_messages, clean_claims, error_rows, ingested_claims
 from claimsift.session import side_by_side
 from claimsift.sources.claim_store import ClaimStore
 from claimsift.sources.day_table import DayTable
-from claimsift.sources.versions import VERSION
+from claimsift.sources.files import Location
 from claimsift.streaming.runner import StreamRunner, cached
 
+_IDS = schemas.columns(claim_id=schemas.TEXT)
+# The column in which changes of the state travel beside a batch's own rows.
+_NEWS = "news"
+
 
 def start_ingest(
     messages: DataFrame, claims: DayTable, errors: DayTable, runner: StreamRunner
@@ -51,36 +54,76 @@ def start_store_feed(
 
     The message published first counts. If it arrives late, it takes the place of the claim and
     codes that this stream stored from a later one; claims from anywhere else never change.
+
+    Each claim's first message is kept in keyed state, so a batch never searches the store. Claims
+    from elsewhere enter that state when the stream starts; no other job may add any while it runs.
     """
+    spark = messages.sparkSession
     errors.create_if_missing()
-    stream_id = runner.stream_id(messages.sparkSession)
-
-    def feed(checked: DataFrame, load_id: str) -> None:
+    stream_id, repeated = runner.stream_id(spark), runner.unfinished_loads(spark)
+    checked = check_messages(messages, curating=True)
+    others = _ids_from_elsewhere(store, stream_id, f"{runner.checkpoint}/stored_ids")
+
+    def add_claims(batch: DataFrame, firsts: DataFrame, load_id: str) -> None:
+        claims = first_published(clean_claims(batch)).join(firsts, "claim_id")
+        claims = claims.withColumn("stream_id", F.lit(stream_id))
+        if load_id in repeated:
+            claims = _not_stored_yet(claims, store)
+        with cached(claims):
+            added, replaced = claims.select(F.count("*"), F.count_if("replaces")).first()
+            if added:
+                store.add(claims, claims.where("replaces") if replaced else None)
+
+    def feed(rows: DataFrame, load_id: str) -> None:
+        batch = rows.where(F.isnull(_NEWS)).drop(_NEWS)
+        firsts = rows.where(F.isnotnull(_NEWS)).select(f"{_NEWS}.*")
         writes = [
-            lambda: _add_to_store(clean_claims(checked), store, stream_id),
-            partial(errors.append, error_rows(checked), load_id, gather=False),
+            partial(add_claims, batch, firsts, load_id),
+            partial(errors.append, error_rows(batch), load_id, gather=False),
         ]
-        side_by_side(checked.sparkSession, writes)
-
-    return runner.for_each_batch(check_messages(messages, curating=True), feed)
+        side_by_side(rows.sparkSession, writes)
+
+    news = _new_firsts(clean_claims(checked), others).select(F.struct("*").alias(_NEWS))
+    with_news = checked.unionByName(news, allowMissingColumns=True)
+    return runner.for_each_batch(with_news, feed, "update")
+
+
+def _ids_from_elsewhere(store: ClaimStore, stream_id: str, folder: str) -> DataFrame:
+    """A stream of the ids that others have stored. Each start adds those of newer versions."""
+    spark, version = store.versions.spark, store.version()
+    copied = Location(spark, f"{folder}/up_to")
+    last = max((int(name) for name in copied.names() if name.isdigit()), default=-1)
+    if last < version:
+        claims = store.read(after_version=last).claims
+        others = claims.where(~F.col("stream_id").eqNullSafe(stream_id)).select(*_IDS.names)
+        others.write.parquet(f"{folder}/ids", mode="append")
+        (copied / str(version)).create_empty()
+    # There is no limit on a batch here, so all ids are in the state before any message counts.
+    return spark.readStream.schema(_IDS).parquet(f"{folder}/ids")
+
+
+def _new_firsts(claims: DataFrame, others: DataFrame) -> DataFrame:
+    """The claims whose first message is in this batch, and whether it ``replaces`` a later one."""
+    batch_time = F.current_timestamp()
+    offers = claims.select("claim_id", F.struct(*PUBLISH_ORDER).alias("published"))
+    # The ids of others have a null here, which sorts first, so no message ever beats them.
+    offers = offers.unionByName(others, allowMissingColumns=True).withColumn("seen", batch_time)
+    return (
+        offers.groupBy("claim_id")
+        .agg(F.min(F.struct("published", "seen")).alias("first"), F.min("seen").alias("since"))
+        .where(F.isnotnull("first.published") & (F.col("first.seen") == batch_time))
+        .select(
+            "claim_id",
+            batch_time.alias("last_updated"),
+            (F.col("since") < batch_time).alias("replaces"),
+        )
+    )
 
 
-def _add_to_store(claims: DataFrame, store: ClaimStore, stream_id: str) -> None:
-    """A repeated batch finds its own claims stored, none of them later, and adds nothing."""
-    published = F.struct(*PUBLISH_ORDER)
-    # When Spark finds the batch's ids few enough to broadcast, the store is merely scanned.
-    stored = store.read().claims.join(claims.select("claim_id").distinct(), "claim_id", "left_semi")
-    rivals = stored.select(
-        "claim_id", VERSION, F.when(F.col("stream_id") == stream_id, published).alias("replaceable")
-    )
-    origin = {"stream_id": F.lit(stream_id), "last_updated": instant(datetime.now(timezone.utc))}
-    changes = (
-        first_published(claims)
-        .join(rivals, "claim_id", "left")
-        .where(F.isnull(VERSION) | (published < F.col("replaceable")))
-        .withColumns(origin)
-    )
-    with cached(changes):
-        added, replaced = changes.select(F.count("*"), F.count(VERSION)).first()
-        if added:
-            store.add(changes, changes.where(F.col(VERSION).isNotNull()) if replaced else None)
+def _not_stored_yet(claims: DataFrame, store: ClaimStore) -> DataFrame:
+    """What is left to do of a batch that a failed run began. Only this has to read the store."""
+    stored = store.read().claims.join(claims.select("claim_id"), "claim_id", "left_semi")
+    origin = F.struct("stream_id", "message_id").alias("origin")
+    is_outdated = (F.col("origin.stream_id") == F.col("stream_id")) & (F.col("origin") != origin)
+    rivals = claims.join(stored.select("claim_id", origin), "claim_id", "left")
+    return rivals.where(F.isnull("origin") | is_outdated)

@@ -41,6 +41,13 @@ class StreamRunner:
             record.create_with(f"stream-{uuid4().hex[:16]}")
         return record.read_text()
 
+    def unfinished_loads(self, spark: SparkSession) -> set[str]:
+        """The load ids of the batches that an earlier run began, and that will come again."""
+        logs = (Location(spark, f"{self.checkpoint}/{name}") for name in ("offsets", "commits"))
+        begun, finished = ({int(name) for name in log.names() if name.isdigit()} for log in logs)
+        last = max(finished, default=-1)
+        return {f"{self.stream_id(spark)}-{number}" for number in begun if number > last}
+
     def append_to(self, rows: DataFrame, path: str, file_format: str = "parquet") -> StreamingQuery:
         """Append the rows exactly once to a folder that belongs to this stream alone."""
         writer = rows.writeStream.format(file_format).option("path", path)

@@ -1,6 +1,5 @@
 """Streams that apply the fraud model. Each uses the model version that is current at its start."""
 
-from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift import schemas
-from claimsift.functions.clock import instant, utc_day
+from claimsift.functions.clock import utc_day
 from claimsift.model.registry import SavedModel
-from claimsift.model.scoring import score_claims, score_incoming
+from claimsift.model.scoring import ORIGIN, score_claims, score_incoming
 from claimsift.operators.joins import not_in
 from claimsift.plans.alerts import score_alert_id, score_alerts
 from claimsift.plans.messages import check_messages, ingested_claims
@@ -29,6 +28,7 @@ CLAIM_PREDICTIONS = schemas.columns(
     fraud_score=schemas.NUMBER,
     is_fraud=schemas.FLAG,
     risk_level=schemas.TEXT,
+    **ORIGIN,
 )
 MESSAGE_PREDICTIONS = schemas.columns(
     message_id=schemas.INTEGER,
@@ -37,6 +37,7 @@ MESSAGE_PREDICTIONS = schemas.columns(
     fraud_score=schemas.NUMBER,
     risk_level=schemas.TEXT,
     alert_id=schemas.TEXT,
+    **ORIGIN,
 )
 
 
@@ -93,13 +94,15 @@ def _record_scores(
     with cached(scored):
         published = F.col("publish_time")
         # The calendar bounds the list of days.
-        (days,) = scored.select(F.collect_set(utc_day(published))).first()
+        ends = (F.unix_micros(end(published)) for end in (F.min, F.max))
+        days, *micros = scored.select(F.collect_set(utc_day(published)), *ends).first()
         if not days:
             return
-        earlier = predictions.read_days(days)
-        since = F.col("alert_timestamp") >= instant(datetime.combine(min(days), time.min))
+        span = [F.timestamp_micros(F.lit(end)) for end in micros]
+        earlier = predictions.read_days(days).where(published.between(*span))
+        in_span = F.col("alert_timestamp").between(*span)
         writes = [
             partial(predictions.append, not_in(scored, earlier, "message_id"), load_id),
-            partial(alerts.insert_missing, score_alerts(scored, "message_id", published), since),
+            partial(alerts.insert_missing, score_alerts(scored, "message_id", published), in_span),
         ]
         side_by_side(scored.sparkSession, writes)

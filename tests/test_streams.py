@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -165,6 +166,85 @@ def test_store_feed_never_changes_claims_from_elsewhere(spark, tmp_path, feed_st
     assert only(store.with_code_lists(target.read()))["diagnosis_codes"] == ["kept"]
 
 
+def test_store_feed_respects_claims_that_were_stored_between_its_runs(spark, tmp_path, warehouse):
+    target, runner = ClaimStore(spark, f"{tmp_path}/store"), StreamRunner(f"{tmp_path}/checkpoint")
+    for number, claim_id in enumerate(["C1", "C2"]):
+        sent = [message(number, claim_id=claim_id, claim_amount=7), message(0, claim_amount=7)]
+        write_parquet(f"{tmp_path}/feed/{number}.parquet", sent, schemas.MESSAGES)
+        rows = stream_parquet(spark, f"{tmp_path}/feed", schemas.MESSAGES)
+        start_store_feed(rows, target, warehouse[1], runner).awaitTermination()
+        if not number:
+            target.add(table(spark, [claim("C2")]))
+    stored = target.read().claims.select("claim_id", "claim_amount")
+    assert sorted(stored.collect()) == [("C1", 7), ("C2", 100)] and target.version() == 2
+
+
+def bytes_read_by_a_later_batch(spark, folder, name, history, batch, start):
+    """What a running stream reads from files for one batch, once it has been through a history."""
+
+    def so_far():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    write_parquet(f"{folder}/feed/0.parquet", history, TABLES[name])
+    later = Path(write_parquet(f"{folder}/later.parquet", batch, TABLES[name]))
+    rows = stream_parquet(spark, f"{folder}/feed", TABLES[name])
+    query = start(rows, StreamRunner(f"{folder}/checkpoint", "200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        before = so_far()
+        later.rename(f"{folder}/feed/1.parquet")
+        query.processAllAvailable()
+        return so_far() - before
+    finally:
+        query.stop()
+
+
+@pytest.fixture
+def counted_reads(configure):
+    """Turns off vectored reads, which Hadoop's counters don't see."""
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+
+
+def test_a_store_batch_reads_no_more_after_a_longer_history(spark, tmp_path, counted_reads):
+    def read_after(count):
+        folder = tmp_path / str(count)
+        tables = ClaimStore(spark, f"{folder}/store"), errors_table(spark, f"{folder}/errors")
+        history = [message(n, claim_id=uuid4().hex) for n in range(count)]
+        batch = [message(-1), {**history[0], "message_id": -2}]
+
+        def start(rows, runner):
+            return start_store_feed(rows, *tables, runner)
+
+        read = bytes_read_by_a_later_batch(spark, folder, "claim_messages", history, batch, start)
+        assert tables[0].read().claims.count() == count + 1
+        return read
+
+    assert read_after(10_000) < 1.2 * read_after(1_000)
+
+
+def test_a_turnaround_batch_reads_no_more_after_a_longer_history(spark, tmp_path, counted_reads):
+    def request(alert_id, kind, hours):
+        sent = {"request_id": hours, "request_ts": NOW + timedelta(hours=hours)}
+        return {**sent, "alert_id": alert_id, "request_type": kind, "resolution": f"at {hours}"}
+
+    def read_after(days):
+        folder = tmp_path / str(days)
+        states = dashboards.alert_states_table(spark, f"{folder}/states")
+        history = [request(uuid4().hex, "RESOLVE", -48 - n // 20) for n in range(days * 480)]
+        history += [request("late", "RESOLVE", hours) for hours in (-1, 30, 31, 60)]
+        batch = [request("late", "CREATE", 0)]
+
+        def start(rows, runner):
+            return dashboards.start_alert_turnaround(rows, states, runner)
+
+        read = bytes_read_by_a_later_batch(spark, folder, "alert_requests", history, batch, start)
+        assert states.read().select("resolution", "turnaround").collect() == [("at 30", "late")]
+        return read
+
+    assert read_after(20) < 1.2 * read_after(2)
+
+
 def test_dedup_passes_on_a_row_of_the_first_part_with_the_claim(spark, tmp_path, replay, thirds):
     name, parts = thirds("incoming_claims")
     output = f"{tmp_path}/passed"
@@ -252,7 +332,8 @@ def test_each_fraud_message_raises_one_alert(
 
     checked = messages.check_messages(read_table(spark, awkward_dir, "claim_messages"))
     predictions = tables["predictions"].read()
-    shown = ["message_id", "claim_id", "fraud_score", "risk_level"]
+    shown = ["message_id", "claim_id", "fraud_score", "risk_level", "model_version"]
+    assert set(column(predictions, "model_version")) == {saved_model.metrics()["model_version"]}
     expected = score_claims(messages.ingested_claims(checked), saved_model.load())
     assert_same_rows(predictions.select(*shown), expected.select(*shown).distinct())
     assert_same_rows(tables["claims"].read(), expected.select(*schemas.CLAIMS.names))
