@@ -44,7 +44,8 @@ def test_odd_texts_encode_as_in_the_library_and_come_back(spark, monkeypatch, li
     monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 100)
     monkeypatch.setattr(bpe, "_BYTES_AT_ONCE", 20_000)
     dice = random.Random(0)
-    parts = [*" \n\t\r\x1c\x85\u00a0'!-=1²aS", "'s", "'ll", "  ", "<|endoftext|>", "<|end", "é", "😀"]
+    parts = [*" \n\t\r\x1c\x85\u00a0'!-=1²aS", "'s", "'ll", "  ", "é", "😀"]
+    parts += ["<|endoftext|>", "<|end"]
     scripts = [chr(point) for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
     texts = [*ODD_TEXTS, prose(0, 100_000), "-" * 9000, " " * 9000, prose(1, 5000).replace(" ", "")]
     texts += ["".join(dice.choices(parts, k=30)) for _ in range(500)]
@@ -80,8 +81,8 @@ def test_verification_passes_exactly_the_true_encodings(seed):
 
     def naive(word):
         parts = [bytes([byte]) for byte in word]
-        while options := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
-            _, at = min(options)
+        while due := next((merge for merge in merges if merge in pairwise(parts)), None):
+            at = list(pairwise(parts)).index(due)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [ids[part] for part in parts]
 

@@ -46,7 +46,8 @@ def test_every_decision_takes_effect(spark, folder):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_stages_take_odd_rows(spark, folder, name, stage):
-    odd = [(200 + n, text) for n, text in enumerate(ODD_TEXTS)] + [(None, None), (None, prose(-1, 80))]
+    odd = [(200 + n, text) for n, text in enumerate(ODD_TEXTS)]
+    odd += [(None, None), (None, prose(-1, 80))]
     docs = with_clashing_columns(documents(spark, CLEAN + odd * 2), "quality", "domain")
     result = stage(spark, docs, folder)
     assert result.dtypes == docs.dtypes and 0 in column(result, "doc_id")

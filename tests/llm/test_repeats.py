@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     long = prose(0, 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[100_000:].replace(" was ", "\n\t")]
     rows = [*enumerate(texts), (None, long[:900]), (None, prose(5, 60)), (90, prose(5, 60))]
-    rows += [(91, prose(6, 60))] * 3 + [(91, "again " * 60 + "x " + "again " * 49), (-4, "again " * 50)]
+    rows += [(91, prose(6, 60))] * 3 + [(91, "again " * 60 + "x " + "again " * 49)]
+    rows += [(-4, "again " * 50)]
     assert_cut_exactly(spark, rows)
 
 

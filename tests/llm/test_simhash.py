@@ -85,7 +85,7 @@ def crowded_fingerprints():
 @pytest.mark.parametrize(
     ("distance", "partitions", "bucket_rows"), [(2, 3, 64), (2, 2, 512), (4, 4, 512), (0, 1, 512)]
 )
-def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, partitions, bucket_rows):
+def test_links_connect_as_all_pairs_do(spark, monkeypatch, distance, partitions, bucket_rows):
     monkeypatch.setattr(hamming, "partition_count", lambda *_: partitions)
     prints = crowded_fingerprints()
     rows = rows_of(spark, "fingerprint long", zip(prints))

@@ -45,10 +45,12 @@ def plain_verdict(page_id, url, listed):
 
 @pytest.mark.parametrize("filter_size", [{}, {"max_bytes": 1}], ids=["roomy", "saturated"])
 def test_verdicts_are_exact_whatever_the_filter_lets_through(spark, as_if_large, filter_size):
-    hosts = "com example.com A.Example.COM www.example.com xexample.com a.net É.org a.com:80".split()
+    hosts = ["com", "example.com", "A.Example.COM", "www.example.com", "xexample.com"]
+    hosts += ["a.net", "É.org", "a.com:80"]
     paths = ["", "/", "/en", "/en/", "/EN/1", "/es/a?x=/en/", "?q=://b.com/", "#/es/", "/en/\n"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
-    urls += [None, "", "example.com/en/", "://", "a://b://c.com/", "http://" + "a." * 50_000 + "com/"]
+    urls += [None, "", "example.com/en/", "://", "a://b://c.com/"]
+    urls += ["http://" + "a." * 50_000 + "com/"]
     urls += [f"http://site{n}.test/page" for n in range(2000)]
     listed = {*urls[-2000::2], "https://com/en/\n"}
     pages = [*enumerate(urls), *[(None, urls[-2])] * 1000]

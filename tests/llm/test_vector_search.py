@@ -34,7 +34,8 @@ def test_sample_embeddings_match_the_statement(spark, large_dir):
 
 def test_clusters_are_searched_exactly_and_mostly_ruled_out(spark):
     dice = np.random.default_rng(0)
-    points = dice.normal(0, 300, (8, 16))[dice.integers(8, size=6000)] + dice.normal(0, 20, (6000, 16))
+    centres = dice.normal(0, 300, (8, 16))
+    points = centres[dice.integers(8, size=6000)] + dice.normal(0, 20, (6000, 16))
     rows = list(enumerate(points.astype(int).tolist()))
     index, hits = assert_exact(spark, rows, rows[::60], 10)
     floors = np.array([hit["score"] for hit in hits if hit["rank"] == 10])
@@ -59,7 +60,8 @@ def test_odd_vectors(spark):
 def test_unusable_embeddings_take_no_part(spark):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (9, [0.5, -0.0001])]
-    given = with_clashing_columns(rows_of(spark, "vec_id long, embedding array<float>", rows), "scaled")
+    embeddings = rows_of(spark, "vec_id long, embedding array<float>", rows)
+    given = with_clashing_columns(embeddings, "scaled")
     assert records(vector_search.quantized(given)) == [{"vec_id": 9, "vector": [512, -1]}]
 
 

@@ -21,8 +21,9 @@ LAYOUTS = {
     '<div class="z"><p>{chatter}</p></div></div><div class="f">{legal}</div>',
     "table": "<table><tr><td>{legal}<td>{article}<td><ul>{menu}</ul></table>",
     "semantic": "<header><h1>{chatter}</h1></header><nav>{chatter}</nav><main><article>{article}"
-    '<div class="ad-slot">{chatter}</div><footer>{chatter}</footer></article><section id="comments">'
-    "<article><p>{chatter} {legal}</p></article></section></main><aside>{chatter}</aside>",
+    '<div class="ad-slot">{chatter}</div><footer>{chatter}</footer></article>'
+    '<section id="comments"><article><p>{chatter} {legal}</p></article></section>'
+    "</main><aside>{chatter}</aside>",
     "wrapped": '<form><div class="page has-sidebar"><div class="cookie-notice">{chatter}</div>'
     '<div id="post-{n}">{article}</div><div class="sidebar">{chatter}</div></div></form>',
 }
@@ -105,7 +106,7 @@ def test_odd_markup(spark):
 
 
 def test_rows_without_id_or_url_and_repeated_rows(spark):
-    pages = [(None, None, "<p>é</p>"), (1, "no scheme", "<p>é</p>"), (2, "http://a", "<p>é</p>")] * 3
+    pages = [(*page, "<p>é</p>") for page in ((None, None), (1, "no scheme"), (2, "http://a"))] * 3
     expected = [{"page_id": at, "url": url, "text": "é", "n_chars": 1} for at, url, _ in pages]
     assert_same_rows(extracted(spark, pages).drop("n_template_blocks"), expected)
 
