@@ -32,9 +32,10 @@ class DomainClassifier:
         Tokens are words. Domains are equally likely beforehand, as label counts say little about
         the corpus, so a text without words belongs to all of them equally.
         """
-        words = documents.select(
-            *key_columns(), F.posexplode_outer(words_of(text_of())).alias("at", "word")
-        ).withColumn("bucket", _bucket("word"))
+        # Beside the generator, the key would be computed again for every word.
+        texts = documents.select(*key_columns(), "text")
+        words = texts.select(*KEY, F.posexplode_outer(words_of(text_of())).alias("at", "word"))
+        words = words.withColumn("bucket", _bucket("word"))
         tables = (constant(table, "array<double>") for table in self.log_probabilities)
         means = F.array(*(F.avg(table[F.col("bucket")]) for table in tables))
         rows = F.count_if(F.coalesce("at", F.lit(0)) == 0)
