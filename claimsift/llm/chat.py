@@ -97,8 +97,8 @@ def format_pieces(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``segments`` (``text``, ``loss``).
 
     There is one row for each ``piece`` of ``piece_turns`` consecutive turn numbers, with the
-    ``status`` of its whole conversation: ``complete``, ``unfinished`` or ``out_of_order``. No turn
-    is dropped, whatever the status.
+    ``n_pieces`` and ``status`` of its whole conversation: ``complete``, ``unfinished`` or
+    ``out_of_order``. No turn is dropped, whatever the status.
 
     Null roles and texts are empty, and null ids form one conversation. Turns without a number come
     last, and those with the same number are ordered by role and text; a repeated row is a turn of
@@ -126,6 +126,7 @@ def format_pieces(
     segments = F.concat(run.segments, F.array(_segment(closing, F.lit(False))))
     return pieces.select(
         "place.*",
+        "n_pieces",
         F.filter(segments, lambda segment: segment.text != "").alias("segments"),
         F.when(is_complete, "complete")
         .when(F.col("final_state") == OUT_OF_ORDER, OUT_OF_ORDER)
@@ -140,8 +141,10 @@ def whole_conversations(pieces: DataFrame) -> DataFrame:
     A conversation must fit into a row for this; longer ones can only be used in pieces.
     """
     in_order = F.sort_array(F.collect_list(F.struct("piece", "segments")))
-    joined = pieces.groupBy("conv_id", "status").agg(F.flatten(in_order.segments).alias("segments"))
-    return joined.withColumn("text", F.array_join(F.col("segments.text"), ""))
+    parted = pieces.where(F.col("n_pieces") > 1)
+    joined = parted.groupBy("conv_id", "status").agg(F.flatten(in_order.segments).alias("segments"))
+    whole = pieces.where(F.col("n_pieces") == 1).select(*joined.columns)
+    return whole.union(joined).withColumn("text", F.array_join(F.col("segments.text"), ""))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -210,6 +213,7 @@ def _entry_states(numbered: DataFrame, template: ChatTemplate) -> DataFrame:
     followed = computed(conversations, path=path)
     return followed.select(
         F.element_at("path", -1).alias("final_state"),
+        F.size("pieces").alias("n_pieces"),
         F.inline(
             F.transform(
                 "pieces",
