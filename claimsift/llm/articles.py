@@ -10,8 +10,8 @@ _FURNITURE = frozenset(
     """
     nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
     header masthead banner footer contentinfo copyright
-    aside sidebar complementary widget related recommended share sharing social
-    notice notification alert cookie cookies consent dialog modal popup
+    aside sidebar rail complementary widget related recommended share sharing social
+    notice notification alert cookie cookies consent gdpr dialog modal popup
     ad ads advert adverts advertisement advertising sponsor sponsored promo
     form newsletter subscribe signup login
     comment comments reply replies respond discussion
@@ -19,7 +19,12 @@ _FURNITURE = frozenset(
     """.split()
 )
 _COMMENTS = frozenset({"comment", "comments", "replies", "discussion"})
-_DECLARED = ("article", "main")
+_STORY = frozenset({"article", "entry", "post", "story"})
+
+# An article's paragraphs stand together, while comments and teasers each have a box of their own.
+# So beside a node's heaviest box, the others count only in part.
+_SCATTERED_WEIGHT = 0.4
+_SIGN_WEIGHT = 3
 
 
 def furniture(root: Node, blocks: Sequence[Block]) -> set[Node]:
@@ -31,10 +36,11 @@ def furniture(root: Node, blocks: Sequence[Block]) -> set[Node]:
     prose = _totals(root, chars - links)
     found = set()
 
-    def visit(node: Node, in_article: bool) -> None:
+    def visit(node: Node, in_article: bool, in_story: bool) -> None:
         words = node.label.split(".")
-        # The header of an article holds its title.
-        marks = _FURNITURE.intersection(words) - ({"header"} if in_article else set())
+        in_story = in_story or words[0] == "main" or not _STORY.isdisjoint(words)
+        # The header of a story holds its title.
+        marks = _FURNITURE.intersection(words) - ({"header"} if in_story else set())
         if marks and not _holds_the_article(node, marks, prose[node] / max(prose[root], 1)):
             found.update(node.walk())
             return
@@ -42,36 +48,30 @@ def furniture(root: Node, blocks: Sequence[Block]) -> set[Node]:
         if not in_article and words[0] not in HEADINGS and 3 * links[node] > 2 * chars[node]:
             found.add(node)
         for child in node.children:
-            visit(child, in_article)
+            visit(child, in_article, in_story)
 
-    visit(root, False)
+    visit(root, False, False)
     return found
 
 
 def main_blocks(
     root: Node, blocks: Sequence[Block], usual_chars: Mapping[Node, float]
 ) -> list[Block]:
-    """The blocks of the article, found by following most of the text down the tree.
+    """The blocks of the article, found by following the weight of the text down the tree.
 
     A node weighs what it holds on this page plus its ``usual_chars`` on the site, so a short
-    article is found where the long ones are. Containers beside the path are left out.
+    article is found where the long ones are. What lies beside the path is left out.
     """
-    own = Counter(usual_chars)
-    for block in blocks:
-        own[block.node] += len(block.text) - block.link_chars + 1
-    weight = _totals(root, own)
-    declared = _totals(root, {n: weight[n] for n in root.walk() if n.tag in _DECLARED})
-    titled = _totals(root, {n: weight[n] for n in root.walk() if n.tag == "h1"})
-
+    text = _TextWeights(root, blocks, usual_chars)
     node, beside = root, set()
     while node.children and node.tag != "article":
-        main = max(node.children, key=lambda child: (declared[child], weight[child]))
+        main = max(node.children, key=text.promise)
         others = [child for child in node.children if child is not main]
-        if declared[main] and (titled[main] or 4 * weight[main] >= weight[node]):
+        if text.is_whole_article(main, node):
             beside.add(node)
-            others = [child for child in others if not declared[child] or child.label != main.label]
-        elif _is_layout(node, main, own, weight):
-            others = [child for child in others if not _belongs_to(main, child, titled)]
+            others = [child for child in others if not _continues(main, child)]
+        elif text.is_article_body(main, node):
+            others = [child for child in others if not text.completes(main, child)]
         else:
             break
         beside.update(below for child in others for below in child.walk())
@@ -79,6 +79,63 @@ def main_blocks(
     return [block for block in blocks if block.node not in beside]
 
 
+class _TextWeights:
+    """How much text, and of what kind, lies at and below each node of a page."""
+
+    def __init__(self, root: Node, blocks: Sequence[Block], usual: Mapping[Node, float]) -> None:
+        self._own = Counter(usual)
+        for block in blocks:
+            self._own[block.node] += len(block.text) - block.link_chars + 1
+        self._weight = {}
+        for node in reversed(list(root.walk())):
+            boxes = [self._weight[child] for child in node.children if child.tag not in PROSE]
+            heaviest = max(boxes, default=0)
+            scattered = _SCATTERED_WEIGHT * (sum(boxes) - heaviest)
+            self._weight[node] = self._loose(node) + heaviest + scattered
+
+        headings = {block.node.tag for block in blocks} & {"h1", "h2"}
+        first = next((b.node for b in blocks if b.node.tag == min(headings, default=None)), None)
+        titles = [node for node in self._own if node is first or node.tag == "h1"]
+        self._titles = _totals(root, Counter(titles))
+        self._texts = _totals(root, Counter(b.node for b in blocks if b.node.tag not in HEADINGS))
+        declared = (node for node in root.walk() if node.tag in ("article", "main"))
+        self._declared = _totals(root, {node: self._weight[node] for node in declared})
+
+    def _loose(self, node: Node) -> float:
+        """The text that stands in a node itself rather than in a container inside it."""
+        prose = [self._weight[child] for child in node.children if child.tag in PROSE]
+        return self._own[node] + sum(prose)
+
+    def _has_title_and_text(self, node: Node) -> bool:
+        return bool(self._titles[node] and self._texts[node])
+
+    def promise(self, node: Node) -> float:
+        """A node's weight, raised for each sign that it holds the article."""
+        signs = bool(self._declared[node]) + (self._titles[node] > 0 and self._texts[node] > 1)
+        return self._weight[node] * _SIGN_WEIGHT**signs * (1 + self._has_title_and_text(node))
+
+    def is_whole_article(self, main: Node, parent: Node) -> bool:
+        """Whether ``main`` is marked as the article, or has a title and all the text for it."""
+        stands_alone = 4 * self._loose(parent) < self._weight[main]
+        return bool(self._declared[main]) or (self._has_title_and_text(main) and stands_alone)
+
+    def is_article_body(self, main: Node, parent: Node) -> bool:
+        """Whether ``parent`` only arranges containers, of which ``main`` has most of the text."""
+        paragraphs = [self._weight[child] for child in parent.children if child.tag == "p"]
+        is_container = main.tag not in PROSE and (bool(main.children) or self._texts[main] > 1)
+        has_most = 2 * self._weight[main] > sum([self._weight[child] for child in parent.children])
+        return is_container and has_most and not self._own[parent] and not any(paragraphs)
+
+    def completes(self, body: Node, sibling: Node) -> bool:
+        """Whether a sibling of the article's body holds its title, loose prose or another part."""
+        is_alike = sibling.label == body.label or _continues(body, sibling)
+        return is_alike or sibling.tag in PROSE | {"table"} or bool(self._titles[sibling])
+
+
+def _continues(main: Node, sibling: Node) -> bool:
+    return main.tag == sibling.tag == "section" or main.label == sibling.label == "article"
+
+
 def _totals(root: Node, own: Mapping[Node, float]) -> dict[Node, float]:
     """For each node, the sum over it and all below it."""
     totals = {}
@@ -96,18 +153,3 @@ def _holds_the_article(node: Node, marks: set[str], share_of_text: float) -> boo
         return True
     looks_like_one = {"h1", "p"} <= tags or ("article" in tags and not marks & _COMMENTS)
     return looks_like_one and share_of_text > 0.5
-
-
-def _is_layout(
-    node: Node, main: Node, own: Mapping[Node, float], weight: Mapping[Node, float]
-) -> bool:
-    """Whether ``node`` only arranges containers, of which ``main`` has most of the text."""
-    has_paragraphs = own[node] or any(c.tag == "p" and weight[c] for c in node.children)
-    is_container = main.tag not in PROSE and any(below.tag in PROSE for below in main.walk())
-    return is_container and not has_paragraphs and 2 * weight[main] > weight[node]
-
-
-def _belongs_to(main: Node, sibling: Node, titled: Mapping[Node, float]) -> bool:
-    """Whether a sibling holds the title, loose prose or another part of the same article."""
-    is_next_part = sibling.label == main.label and not titled[main]
-    return bool(sibling.tag in PROSE or titled[sibling] or is_next_part or main.tag == "section")

@@ -7,6 +7,7 @@ import pytest
 
 from claimsift.llm import dom, queries, wrappers
 from tests.llm.corpora import prose, rows_of, with_clashing_columns
+from tests.llm.sites import Site
 from tests.support import assert_same_rows, records, stored_records
 
 LEGAL = prose("legal", 120)
@@ -67,6 +68,14 @@ def test_each_hosts_template_is_learned(spark, as_if_large):
     assert texts(spark, pages) == ["\n".join(blocks) for *_, blocks in cases]
 
 
+@pytest.mark.parametrize(("hints", "exact_share"), [(True, 0.99), (False, 0.97)])
+def test_sites_in_random_layouts(spark, hints, exact_share):
+    sites = [Site(seed, hints) for seed in range(1000, 1080)]
+    cases = [(f"http://{n}.test/", *site.page()) for n, site in enumerate(sites) for _ in range(8)]
+    found = texts(spark, [case[:2] for case in cases])
+    assert sum(text == case[2] for text, case in zip(found, cases)) >= exact_share * len(cases)
+
+
 def test_what_is_template_on_one_host_is_content_on_another(spark):
     pages = [(f"http://a.test/{n}", page("in-between", n, article(n))) for n in range(3)]
     *_, on_site, alone = texts(spark, [*pages, ("http://b.test/", pages[-1][1])])
