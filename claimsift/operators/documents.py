@@ -30,9 +30,8 @@ def with_json_object(rows: DataFrame, text: Column, keys: StructType) -> DataFra
 
     Keys are declared as text or as VARIANT, both of which take a value of any type. Of a repeated
     key the last value counts. Inside a VARIANT Spark offers that only as a session setting, which
-    this turns on.
+    ``build_session`` and the readers of raw JSON turn on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     item = schemas.extended(keys, **{_SEAL: schemas.FLAG})
     envelope = schemas.columns(**{_SEAL: ArrayType(item)}, broken=schemas.TEXT)
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

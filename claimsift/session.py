@@ -8,11 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Senders may repeat a key inside a JSON value; its last value counts.
+    DUPLICATE_KEYS_SETTING: "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams and training repeat hundreds of plans; by default the code of only 100 is kept.
@@ -33,6 +37,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def prepare_for_raw_json(spark: SparkSession) -> None:
+    """Give any session the one of the ``SETTINGS`` that results of parsing JSON depend on."""
+    spark.conf.set(DUPLICATE_KEYS_SETTING, SETTINGS[DUPLICATE_KEYS_SETTING])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

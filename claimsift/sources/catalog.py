@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift import schemas
+from claimsift.session import prepare_for_raw_json
 from claimsift.sources.claim_store import ClaimStore, StoreTables
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.tables import spread_for_parsing
@@ -45,10 +46,12 @@ def keyed_table(spark: SparkSession, path: str, name: str) -> KeyedTable:
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the ``TABLES``. If it is partitioned by day, it has the partition column too."""
+    if name in _RAW_JSON:
+        prepare_for_raw_json(spark)
+        return spread_for_parsing(spark.read.schema(TABLES[name]).parquet(path), path)
     versions = VersionedFolder(spark, path)
     if not versions.current():
-        rows = spark.read.schema(TABLES[name]).parquet(path)
-        return spread_for_parsing(rows, path) if name in _RAW_JSON else rows
+        return spark.read.schema(TABLES[name]).parquet(path)
     if name in KEYS:
         return keyed_table(spark, path, name).read()
     if name in _REBUILT:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.session import planned_cores
+from claimsift.session import planned_cores, prepare_for_raw_json
 from claimsift.sources.files import Location
 from claimsift.sources.tables import batch_limit, stream_parquet
 
@@ -63,6 +63,7 @@ def publish(messages: DataFrame, folder: str) -> PublishReport:
 
 def stream_messages(spark: SparkSession, source: str, source_format: FeedFormat) -> DataFrame:
     """A stream of raw messages from a Parquet table, a folder of text files or a Kafka topic."""
+    prepare_for_raw_json(spark)
     match source_format:
         case "parquet":
             return stream_parquet(spark, source, schemas.MESSAGES)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.session import prepare_for_raw_json
+
 _HOUR_FORMAT = "yyyy-MM-dd'T'HH"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -22,6 +24,7 @@ def write_landing_files(messages: DataFrame, folder: str) -> None:
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line as a ``payload``, with its ``landing_hour`` and ``file_name``."""
+    prepare_for_raw_json(spark)
     file_name = F.col("_metadata.file_path")
     hour = F.substring_index(F.substring_index(file_name, "/hour=", -1), "/", 1)
     return spark.read.text(folder, recursiveFileLookup=True).select(
