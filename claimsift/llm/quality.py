@@ -8,6 +8,7 @@ show in the first, keyword lists and gibberish in the second. Everything runs in
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from claimsift.llm.plumbing import array_sum, computed, constant, let, stored
 REPEAT_WINDOW = 5
 
 # The character classes are white space, small or caseless letters, these three, and the rest.
-_BULK = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Listed one by one, the commonest characters are found by a table lookup.
+_BULK = rf"[{ascii_lowercase} " + r"\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS_DIGITS_PUNCTUATION = (
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
@@ -275,10 +277,12 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))),
-        lambda _, at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW))),
-    )
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+
+    def window(first: Column, at: Column) -> list[Column]:
+        return [first, *(words[at + step] for step in range(1, REPEAT_WINDOW))]
+
+    hashes = F.transform(first_words, lambda first, at: F.xxhash64(*window(first, at)))
 
     def covered(every: Column) -> Column:
         placed = F.transform(every, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
@@ -287,7 +291,7 @@ def _repeated_words(words: Column) -> Column:
         has_twins = F.size(F.array_distinct(every)) < F.size(every)
         return F.when(has_twins, let(starts, _words_covered)).otherwise(0)
 
-    return let(windows, covered)
+    return let(hashes, covered)
 
 
 def _starts_of_twins(ordered: Column) -> Column:
