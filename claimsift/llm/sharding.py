@@ -59,15 +59,16 @@ def assign_shards(
         record_size().alias("size"),
         F.struct("*").alias("row"),
     )
-    keys = stored(records.drop("row"))
+    keys = _keys_of(records)
     total = keys.agg(F.sum("size")).first()[0] or 1
     ranges = min(max(shards * _RANGES_PER_SHARD, math.ceil(2 * total / file_bytes)), _MAX_RANGES)
     range_bytes = total / max(ranges, shards)
 
-    repeated = _heavy_repeats(keys, range_bytes)
+    # Each of these keys fills a range, so there are fewer of them than ranges.
+    repeated = keys.where((F.col("records") > 1) & (F.col("size") > range_bytes))
     if not repeated.isEmpty():
         records = _numbered(records, repeated)
-        keys = stored(records.drop("row"))
+        keys = _keys_of(records)
     splitters, measured = _splitters(keys, range_bytes, seed)
     places = _places(measured, len(splitters) + 1, shards, file_bytes)
 
@@ -91,11 +92,10 @@ def _tie_breaker() -> Column:
     return F.xxhash64(F.to_json(F.col("row").dropFields("text")))
 
 
-def _heavy_repeats(keys: DataFrame, range_bytes: float) -> DataFrame:
-    """The keys that overfill a range by being repeated. There are fewer of them than ranges."""
-    sizes = keys.groupBy("group", "member", "size").count()
-    heavy = (F.col("count") > 1) & (F.col("count") * F.col("size") > range_bytes)
-    return stored(sizes.where(heavy).select("group", "member"))
+def _keys_of(records: DataFrame) -> DataFrame:
+    """Each key once, with its number of ``records`` and their ``size``."""
+    totals = F.count("*").alias("records"), F.sum("size").alias("size")
+    return stored(records.groupBy(*_KEY).agg(*totals))
 
 
 def _numbered(records: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _splitters(keys: DataFrame, range_bytes: float, seed: int) -> tuple[list[Key
     for attempt in count():
         ranged = _in_ranges(keys, splitters)
         sizes = ranged.groupBy("range").agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.sum("size").alias("bytes"),
             F.max("size").alias("largest"),
             F.min("group").alias("first_group"),

@@ -51,6 +51,11 @@ def test_a_third_of_the_rows_alike_is_divided(spark, hot):
     assert_balanced(records(assigned), 8)
 
 
+def test_a_table_in_which_every_row_is_repeated_often(spark):
+    rows = spark.range(100_000).selectExpr("id % 200 AS doc_id", "string(id % 200) AS text")
+    assert_balanced(records(sharding.assign_shards(rows, 2)), 2)
+
+
 def test_small_groups_stay_together_however_the_input_is_cut(spark):
     rows = documents(spark, ROWS + [(-n, text) for n, text in ROWS])
     assigned = sharding.assign_shards(rows, 5)
