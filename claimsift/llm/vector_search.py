@@ -73,16 +73,15 @@ class PivotIndex:
             raise ValueError("k must be at least 1")
         placed = _placed(queries.select("vec_id", "vector").distinct(), self.pivots)
         placed = stored(placed.withColumn("cell", _cell(self.cell_counts)))
-        blocks = max(1, math.ceil(placed.count() / _QUERIES_PER_BLOCK))
         at_home = placed.withColumn("floor", F.lit(_NO_FLOOR))
-        first_hits = stored(self._visit(at_home, blocks, k))
+        first_hits = stored(self._visit(at_home, k))
 
         floors = first_hits.groupBy(F.col("query_id").alias("vec_id"), "key").agg(
             F.when(F.count("*") >= k, F.min("score")).alias("floor")
         )
         bounded = placed.join(floors, ["vec_id", "key"], "left")
         bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-        later_hits = self._visit(self._other_cells(bounded), blocks, k)
+        later_hits = self._visit(self._other_cells(bounded), k)
 
         best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
         ranked = first_hits.union(later_hits).withColumn("rank", F.row_number().over(best_first))
@@ -91,17 +90,20 @@ class PivotIndex:
     def _other_cells(self, queries: DataFrame) -> DataFrame:
         """A row for each query and each cell, but its first, whose pivot it can't rule out."""
         schema = f"{queries.schema.toDDL()}, reach array<int>"
-        reaching = queries.mapInArrow(partial(_reach, self.pivots, self.extents), schema)
-        cells = constant([list(range(count)) for count in self.cell_counts], "array<array<int>>")
+        reaching = stored(queries.mapInArrow(partial(_reach, self.pivots, self.extents), schema))
         return (
             reaching.withColumn("home", F.struct("pivot", "cell"))
             .withColumn("pivot", F.explode("reach"))
-            .withColumn("cell", F.explode(cells[F.col("pivot")]))
+            .withColumn("cell", F.explode(F.sequence(F.lit(0), _by_pivot(self.cell_counts) - 1)))
             .where(F.struct("pivot", "cell") != F.col("home"))
         )
 
-    def _visit(self, visits: DataFrame, blocks: int, k: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("key"), F.lit(blocks))
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Bring each cell together with its queries, in as few blocks as will hold them."""
+        per_cell = np.zeros(len(self.pivots))
+        for pivot, count in visits.groupBy("pivot").count().collect():
+            per_cell[pivot] = count / max(self.cell_counts[pivot], 1)
+        block = F.pmod(F.xxhash64("key"), _by_pivot(np.ceil(per_cell / _QUERIES_PER_BLOCK)))
         visitors = visits.groupBy("pivot", "cell", block).agg(
             F.collect_list(F.struct("vec_id", "key", "floor", "vector")).alias("visitors")
         )
@@ -150,9 +152,13 @@ def score_bounds(queries: np.ndarray, pivots: np.ndarray, extents: np.ndarray) -
     return np.minimum(by_distance, by_direction) + _SLACK * (own + longest + _squared_norms(pivots))
 
 
+def _by_pivot(counts: np.ndarray) -> Column:
+    """The count of the row's pivot, but at least 1."""
+    return constant([max(int(count), 1) for count in counts], "array<int>")[F.col("pivot")]
+
+
 def _cell(cell_counts: np.ndarray) -> Column:
-    cells = constant(np.maximum(cell_counts, 1).tolist(), "array<int>")[F.col("pivot")]
-    return F.pmod("key", cells).cast("int")
+    return F.pmod("key", _by_pivot(cell_counts)).cast("int")
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
