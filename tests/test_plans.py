@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from claimsift.operators.cumulative import exact_medians
@@ -15,7 +14,7 @@ from claimsift.plans import drift, lookups, messages, quality
 from claimsift.queries import operations
 from claimsift.sources.catalog import read_path, read_table
 from claimsift.sources.day_table import claims_table
-from tests.support import NOW, assert_same_rows, executed_plan
+from tests.support import NOW, assert_same_rows, executed_plan, unreliable
 
 # The JVM interprets longer methods instead of compiling them.
 JIT_LIMIT_BYTES = 8_000
@@ -89,19 +88,6 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, as_if_large,
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("n"), F.sum("count")))
 
 
-def unreliable(rows):
-    """The rows, from tasks that fail midway at first and deliver in another order when rerun."""
-
-    def deliver(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, len(batch) // 2)
-                raise ConnectionError("lost")
-            yield batch[::-1]
-
-    return rows.mapInArrow(deliver, rows.schema)
-
-
 @pytest.fixture
 def skewed(spark):
     return spark.range(600, numPartitions=3).selectExpr(
