@@ -102,14 +102,19 @@ def iso_instant(text: Column) -> Column:
     The form may be basic or extended, the date by month, week or day of the year. Minutes and
     seconds may be left out, and a fraction of a second may follow a comma.
     """
+    # Inside an array function the rare forms are interpreted. As generated code they would make
+    # the method that reads a message too long for the JVM to compile.
+    rewritten = F.transform(F.array(text), _in_usual_form)[0]
+    return F.when(~text.rlike(_USUAL_INSTANT), rewritten).otherwise(text).try_cast("timestamp")
+
+
+def _in_usual_form(text: Column) -> Column:
     day, hour, minute, second, fraction, zone = (
         F.regexp_extract(text, _ANY_INSTANT, group) for group in range(1, 7)
     )
     clock = F.concat_ws(":", hour, F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
     subsecond, offset = F.rpad(fraction, 6, "0"), F.regexp_replace(zone, "^$", "Z")
-    date = _any_date(day).cast("string")
-    usual = F.concat(date, F.lit("T"), clock, F.lit("."), subsecond, offset)
-    return F.when(text.rlike(_USUAL_INSTANT), text).otherwise(usual).try_cast("timestamp")
+    return F.concat(_any_date(day).cast("string"), F.lit("T"), clock, F.lit("."), subsecond, offset)
 
 
 def _any_date(text: Column) -> Column:
