@@ -7,8 +7,8 @@ context is the stretch of all windows that picked it.
 Each occurrence of an anchor is paired only with the earliest one, never with all others, and the
 match is extended both ways. Windows that reach past a mismatch may still equal those of another
 document, which then has the same mismatch. So they are seeded again, with a seed that now includes
-the mismatch. Seeds grow in every pass and can't outgrow a window, which makes the search exact and
-finite. Matches that touch are finally merged into maximal repeats.
+the mismatch. The few that are still open after some passes become their own seeds, which ends the
+search with nothing missed. Matches that touch are finally merged into maximal repeats.
 """
 
 import re
@@ -33,6 +33,7 @@ from claimsift.operators.joins import lookup
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _POSITION_BITS = 32
+_MISMATCH_PASSES = 3
 
 # A stretch of ``length`` words, which its document has at each of the ``starts``.
 _STRETCH = "doc_id long, text_key long, starts array<int>, length int"
@@ -95,7 +96,8 @@ def _matches(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     contexts = stored(flat_map(lookup(texts, wanted, KEY), fetch, _CONTEXT))
     while not contexts.isEmpty():
         paired = _with_earliest(contexts, "words", "seed_start").drop("varied")
-        extended = stored(flat_map(paired, partial(_extend, min_words), _CONTEXT))
+        extend = partial(_extend, min_words, len(found) > _MISMATCH_PASSES)
+        extended = stored(flat_map(paired, extend, _CONTEXT))
         found.append(extended.where(F.col("seed").isNull()))
         contexts = extended.where(F.col("seed").isNotNull())
     return reduce(DataFrame.union, (rows.select(*KEY, "starts", "length") for rows in found))
@@ -162,6 +164,7 @@ def _contexts(
 
 def _extend(
     min_words: int,
+    seed_whole_windows: bool,
     doc_id: int,
     text_key: int,
     starts: Sequence[int],
@@ -197,6 +200,11 @@ def _extend(
 
     if high - low >= min_words and doc_id > earliest["doc_id"]:
         yield *stretch(low, high), None, None, None, None
+    if seed_whole_windows:
+        for begin, end in enumerate(range(min_words, length + 1)):
+            if begin < low or end > high:
+                yield reseeded(begin, end, begin, end)
+        return
     if low > 0:
         yield reseeded(0, min(length, low - 1 + min_words), low - 1, seed_end)
     begin = max(low, high + 1 - min_words)
