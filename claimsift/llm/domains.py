@@ -18,36 +18,45 @@ _SMOOTHING = 0.5
 class DomainClassifier:
     """For each of the ``domains``, the log probability of every bucket of hashed words.
 
-    Words are not independent, and taken as such they would make every posterior 0 or 1. So all
-    words of a text are averaged, and together count for at most ``evidence_words``.
+    Over a whole text, the evidence would make every posterior 0 or 1. So each passage of
+    ``passage_words`` is classified alone, and a text that is a third German comes out as that.
     """
 
     domains: Sequence[str]
     log_probabilities: Sequence[Sequence[float]]
-    evidence_words: int = 32
+    passage_words: int = 64
 
     def posteriors(self, documents: DataFrame) -> DataFrame:
         """For each document key: its ``n_rows``, ``n_tokens`` and the ``posterior`` by domain.
 
-        Tokens are words. Domains are equally likely beforehand, as label counts say little about
-        the corpus, so a text without words belongs to all of them equally.
+        Tokens are words, and the posterior is that of the passage around a token picked at random.
+        Domains are equally likely beforehand, as label counts say little about the corpus, so a
+        text without words belongs to all of them equally.
         """
-        # Beside the generator, the key would be computed again for every word.
+        cut = F.regexp_extract_all(text_of(), F.lit(rf"(?:\S++\s*+){{1,{self.passage_words}}}"), 0)
+        # Beside the generator, the key would be computed again for every passage.
         texts = documents.select(*key_columns(), "text")
-        words = texts.select(*KEY, F.posexplode_outer(words_of(text_of())).alias("at", "word"))
-        words = words.withColumn("bucket", _bucket("word"))
-        tables = (constant(table, "array<double>") for table in self.log_probabilities)
-        means = F.array(*(F.avg(table[F.col("bucket")]) for table in tables))
-        rows = F.count_if(F.coalesce("at", F.lit(0)) == 0)
-        scored = words.groupBy(*KEY).agg(
+        passages = texts.select(*KEY, F.posexplode_outer(cut).alias("at", "text"))
+        hashed = computed(passages, buckets=F.transform(words_of(text_of()), _bucket))
+        judged = computed(hashed, posterior=self._posterior(F.col("buckets")))
+
+        rows, words = F.count_if(F.coalesce("at", F.lit(0)) == 0), F.size("buckets")
+        weight = F.greatest(words, F.lit(1))
+        shares = (F.col("posterior")[k] for k in range(len(self.domains)))
+        means = F.array(*(F.sum(weight * share) / F.sum(weight) for share in shares))
+        return judged.groupBy(*KEY).agg(
             rows.alias("n_rows"),
-            (F.count("word") / rows).cast("long").alias("n_tokens"),
-            means.cast("array<double>").alias("means"),
+            (F.sum(words) / rows).cast("long").alias("n_tokens"),
+            means.cast("array<double>").alias("posterior"),
         )
-        evidence = F.least("n_tokens", F.lit(self.evidence_words))
-        odds = F.transform("means", lambda mean: F.exp(evidence * (mean - F.array_max("means"))))
-        posterior = let(odds, lambda every: F.transform(every, lambda one: one / array_sum(every)))
-        return computed(scored, posterior=posterior).drop("means")
+
+    def _posterior(self, buckets: Column) -> Column:
+        scores = F.transform(
+            constant(self.log_probabilities, "array<array<double>>"),
+            lambda table: F.aggregate(buckets, F.lit(0.0), lambda total, at: total + table[at]),
+        )
+        odds = let(scores, lambda logs: F.transform(logs, lambda x: F.exp(x - F.array_max(logs))))
+        return let(odds, lambda every: F.transform(every, lambda x: x / array_sum(every)))
 
 
 def fit_classifier(
@@ -82,7 +91,7 @@ def fit_classifier(
     return DomainClassifier(list(counts), [_log_shares(row) for row in counts.values()])
 
 
-def _bucket(word: str) -> Column:
+def _bucket(word: Column | str) -> Column:
     return F.pmod(F.hash(word), F.lit(_BUCKETS))
 
 

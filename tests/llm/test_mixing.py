@@ -53,6 +53,12 @@ def test_sample_documents_reach_the_targets_and_unlabelled_ones_their_language(s
     assert np.mean([guess == lang for guess, lang in guesses if guess != corpus.JUNK]) > 0.95
 
 
+def test_a_text_in_two_languages_belongs_to_both(spark, classifier):
+    text = f"{prose('first', 320, 'de')} {prose('second', 640, 'en')}"
+    (found,) = records(classifier.posteriors(documents(spark, [(1, text)])))
+    assert found["posterior"] == pytest.approx([1 / 3, 2 / 3, 0], abs=0.01)
+
+
 def test_the_drawn_corpus_has_the_wanted_shares(spark, classifier):
     rows = documents(spark, ROWS)
     mixed = fit_mixture(rows, classifier, EVEN, total_tokens=30_000).apply(rows)
@@ -64,7 +70,7 @@ def test_the_drawn_corpus_has_the_wanted_shares(spark, classifier):
 
 @pytest.mark.parametrize("weights", [{"en": 4, "de": 3, "es": 2}, {"es": 1}])
 def test_rates_are_optimal_with_soft_posteriors_even_if_out_of_reach(spark, classifier, weights):
-    vague = DomainClassifier(classifier.domains, classifier.log_probabilities, evidence_words=2)
+    vague = DomainClassifier(classifier.domains, classifier.log_probabilities, passage_words=1)
     mixture = fit_mixture(documents(spark, ROWS), vague, weights, max_rate=3.0)
     plan = records(mixture.plan)
     assert totals(plan) == pytest.approx(mixture.expected)
