@@ -40,7 +40,8 @@ def furniture(root: Node, blocks: Sequence[Block]) -> set[Node]:
         words = node.label.split(".")
         in_story = in_story or words[0] == "main" or not _STORY.isdisjoint(words)
         # The header of a story holds its title.
-        marks = _FURNITURE.intersection(words) - ({"header"} if in_story else set())
+        harmless = {"header"} if in_story or words[0] in HEADINGS else set()
+        marks = _FURNITURE.intersection(words) - harmless
         if marks and not _holds_the_article(node, marks, prose[node] / max(prose[root], 1)):
             found.update(node.walk())
             return
@@ -54,6 +55,12 @@ def furniture(root: Node, blocks: Sequence[Block]) -> set[Node]:
     return found
 
 
+def declared_titles(root: Node) -> set[Node]:
+    """The main headings inside ``article`` elements."""
+    articles = (node for node in root.walk() if node.tag == "article")
+    return {node for article in articles for node in article.walk() if node.tag == "h1"}
+
+
 def main_blocks(
     root: Node, blocks: Sequence[Block], usual_chars: Mapping[Node, float]
 ) -> list[Block]:

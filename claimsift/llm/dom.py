@@ -89,7 +89,8 @@ def from_shape(shape: str) -> Node:
 def parse(html: str) -> tuple[Node, list[Block]]:
     """A page's tree, and its blocks in order, decoded and with white space collapsed."""
     reader = _Reader()
-    for text, _, slash, tag, attributes in _TOKEN.findall(html.removeprefix("﻿")):
+    tokens = _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}"))
+    for text, _, slash, tag, attributes in tokens:
         if text:
             reader.add_text(text)
         elif slash:

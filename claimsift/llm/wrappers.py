@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.llm.articles import furniture, main_blocks
+from claimsift.llm.articles import declared_titles, furniture, main_blocks
 from claimsift.llm.batches import flat_map
 from claimsift.llm.documents import text_of
 from claimsift.llm.dom import HEADINGS, Block, Node, from_shape, match, merged, parse
@@ -57,6 +57,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     The template is taken away first. Of what varies, menus, comments and the like are left out by
     their markup and their place. The rest is decoded, and joined with one line per block.
+    ``n_template_blocks`` says how many blocks the wrapper took.
 
     Pages without a host or a wrapper are judged by themselves, and so are reprints, whose article
     would pass for template. Null HTML gives the empty text. Null ids and repeated rows come through
@@ -203,6 +204,9 @@ def _extract(
         by_number = {slot["slot"]: slot for slot in slots}
         aligned = zip(root.walk(), aligner.slots(root.shape(), template))
         slot_of = {node: by_number[number] for node, number in aligned if number in by_number}
+    # A series of articles may well share one title.
+    for title in declared_titles(root):
+        slot_of.pop(title, None)
     apart = furniture(root, blocks)
     usual = {node: slot["usual_chars"] for node, slot in slot_of.items() if node not in apart}
     varying = [block for block in blocks if not _is_template(block, slot_of.get(block.node))]

@@ -92,7 +92,8 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
     exact = [("exact", article("same"))] * 5
     near = [("near", [*article("same"), f"Update {n}"]) for n in range(5)]
     most = [("most", article("same" if n else "other")) for n in range(12)]
-    cases = list(enumerate(exact + near + most))
+    series = [("series", ["Weekly report", *article(n)]) for n in range(4)]
+    cases = list(enumerate(exact + near + most + series))
     pages = [(f"http://{host}.test/{n}", page("semantic", n, text)) for n, (host, text) in cases]
     assert texts(spark, pages) == ["\n".join(blocks) for _, (_, blocks) in cases]
 
