@@ -5,12 +5,15 @@ All but the last return the columns they were given, whatever those are called,
 turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import quality, repeats, simhash
 from claimsift.llm.corpus import default_tokenizer, language_mixture, prepare, read_table
 from claimsift.llm.plumbing import stored
+from claimsift.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
