@@ -1,16 +1,16 @@
 """A record of the source files that a table has taken in, so that none is loaded twice."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift import schemas
-from claimsift.sources.files import Location
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.tables import small_table
 
-_FILES = schemas.columns(file_id=schemas.TEXT, load_id=schemas.TEXT)
+_FILES = schemas.columns(file_id=schemas.TEXT, load_id=schemas.TEXT, finished=schemas.FLAG)
 
 # A file counts as another one once its size or time has changed.
 _FILE_ID = """md5(concat_ws(' ',
@@ -18,34 +18,47 @@ _FILE_ID = """md5(concat_ws(' ',
 
 
 class FileLedger:
-    """Assigns every source file to one load for good, before that load is written."""
+    """Assigns every source file to one load, before that load is written."""
 
     def __init__(self, spark: SparkSession, table_path: str, purpose: str) -> None:
-        path = f"{table_path}/_sources/{purpose}"
-        self._purpose = purpose
-        self._files = KeyedTable(spark, path, _FILES, "file_id")
-        self._finished = Location(spark, f"{path}/finished")
+        self._spark, self._purpose = spark, purpose
+        self._files = KeyedTable(spark, f"{table_path}/_sources/{purpose}", _FILES, "file_id")
 
     def due_loads(self, source: DataFrame) -> Iterator[tuple[DataFrame, str]]:
         """The rows and ids of the loads to do for a ``source`` that is read from files.
 
         A load is finished once the caller asks for the next. One that failed comes again first,
-        with the same files and id. The files that are in no load yet follow; no other is opened.
+        with the same id and those of its files that are still there. The files that are in no load
+        yet follow. No row of any other file is read.
         """
-        for file_ids, load_id in self._unfinished(source) if source.inputFiles() else ():
-            yield source.where(f"{_FILE_ID} IN ({', '.join(map(repr, file_ids))})"), load_id
-            (self._finished / load_id).create_empty()
+        if not source.inputFiles():
+            return
+        known = self._files.read()
+        present = source.select(F.expr(_FILE_ID).alias("file_id")).distinct()
+        # Spark has listed these files in this process already, so their ids fit into it as well.
+        waiting = present.join(known.where("finished"), "file_id", "left_anti")
+        waiting = {file.file_id for file in waiting.collect()}
+        begun = known.where("NOT finished").groupBy("load_id").agg(F.collect_set("file_id"))
 
-    def _unfinished(self, source: DataFrame) -> Iterator[tuple[list[str], str]]:
-        last = self._files.last_written().collect()
-        if last and not (self._finished / last[0].load_id).exists():
-            yield [file.file_id for file in last], last[0].load_id
+        for load_id, files in begun.collect():
+            if own := waiting.intersection(files):
+                yield _rows_of(source, own), load_id
+                given_up = [{"file_id": file_id} for file_id in set(files) - own]
+                self._record(_entries(own, load_id, finished=True) + given_up)
+                waiting -= own
+        if waiting:
+            load_id = f"{self._purpose}-{uuid4().hex}"
+            self._record(_entries(waiting, load_id, finished=False))
+            yield _rows_of(source, waiting), load_id
+            self._record(_entries(waiting, load_id, finished=True))
 
-        # Spark has listed these files here already, so their ids fit as well.
-        present = source.select(F.expr(_FILE_ID).alias("file_id")).distinct()
-        unknown = present.join(self._files.keys(), "file_id", "left_anti")
-        if new := [file.file_id for file in unknown.collect()]:
-            load_id = f"{self._purpose}-{min(new)}"
-            entries = ({"file_id": file_id, "load_id": load_id} for file_id in new)
-            self._files.upsert(small_table(source.sparkSession, entries, _FILES).coalesce(1))
-            yield new, load_id
+    def _record(self, entries: list[dict]) -> None:
+        self._files.upsert(small_table(self._spark, entries, _FILES).coalesce(1))
+
+
+def _entries(file_ids: set[str], load_id: str, *, finished: bool) -> list[dict]:
+    return [{"file_id": file_id, "load_id": load_id, "finished": finished} for file_id in file_ids]
+
+
+def _rows_of(source: DataFrame, file_ids: set[str]) -> DataFrame:
+    return source.where(f"{_FILE_ID} IN ({', '.join(map(repr, file_ids))})")

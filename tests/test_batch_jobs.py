@@ -78,7 +78,7 @@ def test_a_grown_folder_adds_only_its_new_rows(spark, tmp_path, target):
         assert sorted(column(refused, "claim_id")) == ["first", "second"]
 
 
-def test_a_failed_load_is_finished_although_its_folder_has_grown(spark, tmp_path, monkeypatch):
+def test_a_failed_load_is_finished_whatever_came_in_between(spark, tmp_path, monkeypatch):
     source, target = f"{tmp_path}/inbox", f"{tmp_path}/claims"
     write_parquet(f"{source}/1.parquet", [claim("A"), claim(None)], schemas.INCOMING_CLAIMS)
 
@@ -91,8 +91,10 @@ def test_a_failed_load_is_finished_although_its_folder_has_grown(spark, tmp_path
         patch.setattr(DayTable, "append", only_refusals)
         warehouse.bulk_load(spark, source, target)
     write_parquet(f"{source}/2.parquet", [claim("B")], schemas.INCOMING_CLAIMS)
-    warehouse.bulk_load(spark, source, target)
-    assert sorted(column(claims_table(spark, target).read(), "claim_id")) == ["A", "B"]
+    other = write_parquet(f"{tmp_path}/other.parquet", [claim("C")], schemas.INCOMING_CLAIMS)
+    for path in (other, source):
+        warehouse.bulk_load(spark, path, target)
+    assert sorted(column(claims_table(spark, target).read(), "claim_id")) == ["A", "B", "C"]
     assert refused_claims_table(spark, target).read().count() == 1
 
 
