@@ -56,23 +56,29 @@ def start_store_feed(
     codes that this stream stored from a later one; claims from anywhere else never change.
 
     Each claim's first message is kept in keyed state, so a batch never searches the store. Claims
-    from elsewhere enter that state when the stream starts; no other job may add any while it runs.
+    from elsewhere enter that state when the stream starts. Only a repeated batch looks its claims
+    up in the store, as do all batches until the next start once another job has written to it.
     """
     spark = messages.sparkSession
     errors.create_if_missing()
     stream_id, repeated = runner.stream_id(spark), runner.unfinished_loads(spark)
     checked = check_messages(messages, curating=True)
+    known_version = store.version()
     others = _ids_from_elsewhere(store, stream_id, f"{runner.checkpoint}/stored_ids")
 
     def add_claims(batch: DataFrame, firsts: DataFrame, load_id: str) -> None:
+        nonlocal known_version
+        state_is_complete = store.version() == known_version
         claims = first_published(clean_claims(batch)).join(firsts, "claim_id")
         claims = claims.withColumn("stream_id", F.lit(stream_id))
-        if load_id in repeated:
+        if load_id in repeated or not state_is_complete:
             claims = _not_stored_yet(claims, store)
         with cached(claims):
             added, replaced = claims.select(F.count("*"), F.count_if("replaces")).first()
             if added:
                 store.add(claims, claims.where("replaces") if replaced else None)
+        if state_is_complete:
+            known_version = store.version()
 
     def feed(rows: DataFrame, load_id: str) -> None:
         batch = rows.where(F.isnull(_NEWS)).drop(_NEWS)
@@ -121,7 +127,7 @@ def _new_firsts(claims: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _not_stored_yet(claims: DataFrame, store: ClaimStore) -> DataFrame:
-    """What is left to do of a batch that a failed run began. Only this has to read the store."""
+    """The claims that the store lacks, or has from another message of the same stream."""
     stored = store.read().claims.join(claims.select("claim_id"), "claim_id", "left_semi")
     origin = F.struct("stream_id", "message_id").alias("origin")
     is_outdated = (F.col("origin.stream_id") == F.col("stream_id")) & (F.col("origin") != origin)

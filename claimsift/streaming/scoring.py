@@ -72,8 +72,10 @@ def start_alerting(
         scored = (
             score_claims(ingested_claims(checked), model)
             .withColumnRenamed("processing_timestamp", "publish_time")
-            .withColumn("alert_id", F.when(F.col("is_fraud"), score_alert_id("message_id")))
-            .select(*MESSAGE_PREDICTIONS.names)
+            # Text feeds hash their ids, so over the years only id and time together are unique.
+            .withColumn("message", F.concat_ws("@", "message_id", F.unix_micros("publish_time")))
+            .withColumn("alert_id", F.when(F.col("is_fraud"), score_alert_id("message")))
+            .select("message", *MESSAGE_PREDICTIONS.names)
             .distinct()
         )
         writes = warehouse_appends(checked, claims, errors, load_id)
@@ -103,6 +105,6 @@ def _record_scores(
         in_span = F.col("alert_timestamp").between(*span)
         writes = [
             partial(predictions.append, not_in(scored, earlier, "message_id"), load_id),
-            partial(alerts.insert_missing, score_alerts(scored, "message_id", published), in_span),
+            partial(alerts.insert_missing, score_alerts(scored, "message", published), in_span),
         ]
         side_by_side(scored.sparkSession, writes)

@@ -166,17 +166,33 @@ def test_store_feed_never_changes_claims_from_elsewhere(spark, tmp_path, feed_st
     assert only(store.with_code_lists(target.read()))["diagnosis_codes"] == ["kept"]
 
 
-def test_store_feed_respects_claims_that_were_stored_between_its_runs(spark, tmp_path, warehouse):
-    target, runner = ClaimStore(spark, f"{tmp_path}/store"), StreamRunner(f"{tmp_path}/checkpoint")
-    for number, claim_id in enumerate(["C1", "C2"]):
-        sent = [message(number, claim_id=claim_id, claim_amount=7), message(0, claim_amount=7)]
-        write_parquet(f"{tmp_path}/feed/{number}.parquet", sent, schemas.MESSAGES)
-        rows = stream_parquet(spark, f"{tmp_path}/feed", schemas.MESSAGES)
-        start_store_feed(rows, target, warehouse[1], runner).awaitTermination()
-        if not number:
-            target.add(table(spark, [claim("C2")]))
+@pytest.mark.parametrize("restarts", [True, False])
+def test_store_feed_respects_claims_that_others_store_later(spark, tmp_path, warehouse, restarts):
+    target = ClaimStore(spark, f"{tmp_path}/store")
+    runner = StreamRunner(f"{tmp_path}/checkpoint", "200 milliseconds")
+    (tmp_path / "feed").mkdir()
+    rows = stream_parquet(spark, f"{tmp_path}/feed", schemas.MESSAGES)
+
+    def deliver(*claim_ids):
+        sent = [message(n, claim_id=name, claim_amount=7) for n, name in enumerate(claim_ids)]
+        draft = Path(write_parquet(tmp_path / "draft", sent, schemas.MESSAGES))
+        draft.rename(tmp_path / f"feed/{len(sent)}.parquet")
+        query.processAllAvailable()
+
+    query = start_store_feed(rows, target, warehouse[1], runner)
+    try:
+        deliver("C1")
+        target.add(table(spark, [claim("C2")]))
+        if restarts:
+            query.stop()
+            query = start_store_feed(rows, target, warehouse[1], runner)
+        deliver("C1", "C3")
+        deliver("C1", "C3", "C2")
+    finally:
+        query.stop()
     stored = target.read().claims.select("claim_id", "claim_amount")
-    assert sorted(stored.collect()) == [("C1", 7), ("C2", 100)] and target.version() == 2
+    assert sorted(stored.collect()) == [("C1", 7), ("C2", 100), ("C3", 7)]
+    assert target.version() == 3
 
 
 def bytes_read_by_a_later_batch(spark, folder, name, history, batch, start):
