@@ -22,7 +22,7 @@ from claimsift.session import side_by_side
 from claimsift.sources.catalog import read_table
 from claimsift.sources.scratch import materialize
 from claimsift.sources.synthetic import ClaimGenerator
-from tests.support import NOW, claim, column, only, records, table
+from tests.support import NOW, claim, only, records, table
 
 
 class WithoutBootstrap:
@@ -114,6 +114,10 @@ def test_a_threshold_in_the_last_hundredth_of_the_amounts_is_found(spark, tmp_pa
         for n, (amount, label) in enumerate(zip(amounts, labels))
     ]
     model = training.train(table(spark, claims), SavedModel(spark, str(tmp_path))).model
-    probes = [claim(claim_amount=amount, patient_age=40) for amount in (1500.0, 6900.0, 7700.0)]
-    scored = score_claims(table(spark, probes), model).orderBy("claim_amount")
-    assert column(scored, "is_fraud") == [False, False, True]
+    assert any(7_200 < border < 7_400 for border in model.grid.borders["claim_amount"])
+
+    # The flipped labels raise the scores of single ages, so all ages are taken together.
+    cases = product((1_500.0, 6_900.0, 7_700.0), range(90))
+    probes = table(spark, [claim(claim_amount=amount, patient_age=age) for amount, age in cases])
+    means = dict(score_claims(probes, model).groupBy("claim_amount").avg("fraud_score").collect())
+    assert means[1_500] < 0.5 and means[6_900] < 0.5 and means[7_700] > 0.95
