@@ -23,6 +23,8 @@ CELL = "cell"
 # Three features with this many bins and four with three make at most 8,957,952 cells. Real claims
 # can fall in a ninth of them.
 DEFAULT_MAX_BINS = 48
+# A task holds one number per cell, which with this many bins takes a third of a gigabyte.
+_MOST_BINS = 80
 
 # The chi-squared statistic from which a border between two fraud rates is taken for real. It is
 # high because each border is the best of hundreds of candidates.
@@ -51,8 +53,8 @@ class FeatureGrid:
         Spark counts all rows by class and candidate border. If the rate changes in more places
         than ``max_bins`` allows, the changes that explain the least are left out.
         """
-        if not 2 <= max_bins <= 256:
-            raise ValueError("A feature can have from 2 to 256 bins")
+        if not 2 <= max_bins <= _MOST_BINS:
+            raise ValueError(f"A feature can have from 2 to {_MOST_BINS} bins")
         histogram = (
             long_form(rows, [TARGET], NUMERIC_FEATURES)
             .groupBy("feature", _rounded_up(F.col("value")).alias("border"))
