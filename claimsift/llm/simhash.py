@@ -70,11 +70,12 @@ def drop_near_duplicates(
     It is the row with the smallest id. Among several such rows, their content decides.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    key = F.struct(*KEY).alias("key")
+    key = F.struct(*KEY).cast("struct<doc_id: long, text_key: long>").alias("key")
     others = F.to_json(F.col("row").dropFields("text"))
-    # Repeats are thinned before the shuffle, and the join needs no second one for the texts.
+    # Repeats are thinned before the shuffle. With keys of one type, the join can reuse it.
     once = keyed(documents).groupBy(key).agg(F.min_by("row", others).alias("row"))
-    return once.join(groups.where("is_first").select(key), "key", "left_semi").select("row.*")
+    firsts = groups.where("is_first").select(key).distinct()
+    return once.join(firsts, "key", "left_semi").select("row.*")
 
 
 def _fingerprint(
