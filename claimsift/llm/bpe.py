@@ -145,10 +145,11 @@ def _runs_of(character_class: str) -> list[tuple[int, int]]:
 
     Regex engines follow different versions of Unicode, and would cut newer scripts differently.
     """
-    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    everything = code_points.decode("utf-32-le", errors="replace")
-    runs = Split(Regex(f"[^{character_class}]+"), "removed").pre_tokenize_str(everything)
-    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+    members_only, runs = Split(Regex(f"[^{character_class}]+"), "removed"), []
+    for plane in np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, _LAST_BASIC_CHARACTER + 1):
+        found = members_only.pre_tokenize_str(plane.tobytes().decode("utf-32-le", "replace"))
+        runs += [(ord(run[0]), ord(run[-1])) for run, _ in found]
+    return runs
 
 
 class _WordMemory:

@@ -1,7 +1,7 @@
 """A naive Bayes classifier that gives each document a soft membership in labelled domains."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,21 +80,19 @@ def fit_classifier(
         .join(F.broadcast(chosen), "doc_id")
         .distinct()
         .select("domain", F.explode(words_of(text_of())).alias("word"))
-        .groupBy("domain", _bucket("word"))
+        .groupBy("domain", _bucket("word").alias("bucket"))
         .count()
+        .groupBy("domain")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))))
     )
-    counts: dict[str, list[float]] = {}
-    for domain, bucket, count in sorted(cells.collect()):
-        if domain not in counts:
-            counts[domain] = [_SMOOTHING] * _BUCKETS
-        counts[domain][bucket] += count
-    return DomainClassifier(list(counts), [_log_shares(row) for row in counts.values()])
+    counts = dict(sorted(cells.collect()))
+    return DomainClassifier(list(counts), list(map(_log_shares, counts.values())))
 
 
 def _bucket(word: Column | str) -> Column:
     return F.pmod(F.hash(word), F.lit(_BUCKETS))
 
 
-def _log_shares(counts: Sequence[float]) -> list[float]:
-    total = sum(counts)
-    return [round(math.log(count / total), 3) for count in counts]
+def _log_shares(counts: Mapping[int, int]) -> list[float]:
+    total = sum(counts.values()) + _SMOOTHING * _BUCKETS
+    return [round(math.log((counts.get(at, 0) + _SMOOTHING) / total), 3) for at in range(_BUCKETS)]
