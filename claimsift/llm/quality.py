@@ -18,9 +18,10 @@ from claimsift.llm.plumbing import array_sum, computed, constant, let, stored
 
 REPEAT_WINDOW = 5
 
-# The character classes are white space, small or caseless letters, these three, and the rest.
-# Listed one by one, the commonest characters are found by a table lookup.
-_BULK = rf"[{ascii_lowercase} " + r"\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Most of a text. In a class of their own and listed one by one, these are found by a table lookup.
+_PLAIN = f"[{ascii_lowercase} ]+"
+# The character classes are white space, small or caseless letters, the next three, and the rest.
+_SPACE_OR_SMALL = r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS_DIGITS_PUNCTUATION = (
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
@@ -157,7 +158,8 @@ def _count_of(characters: str, text: Column) -> Column:
 
 def _with_histograms(texts: DataFrame) -> DataFrame:
     text, words, rare = F.col("text"), F.col("words"), F.col("rare_chars")
-    split = computed(texts, words=words_of(text), rare_chars=F.regexp_replace(text, _BULK, ""))
+    leftover = F.regexp_replace(F.regexp_replace(text, _PLAIN, ""), _SPACE_OR_SMALL, "")
+    split = computed(texts, words=words_of(text), rare_chars=leftover)
     counted = split.withColumns(
         {
             "n_chars": F.length(text),
