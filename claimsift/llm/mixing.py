@@ -9,18 +9,17 @@ only one total per domain leaves the executors in each step. Everything runs in
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.draws import uniform
 from claimsift.llm.documents import KEY, keyed
 from claimsift.llm.domains import DomainClassifier
-from claimsift.llm.plumbing import array_sum, computed, constant, stored
+from claimsift.llm.plumbing import constant, stored
 from claimsift.operators.joins import lookup
 
-# Rates are replayed from the list of steps, and written out when that list is this long.
-_STEPS_PER_WRITE = 8
-_STEPS = "array<struct<momentum: double, pull: array<double>>>"
+# Each step adds a projection to the plan, so the rates are written out after this many.
+_STEPS_PER_WRITE = 12
 
 
 @dataclass(frozen=True)
@@ -108,39 +107,35 @@ def _descend(
         return sum((have - want) ** 2 / size for have, want, size in zip(totals, wanted, scale))
 
     totals = before = supply
-    pending: list[dict] = []
     steps = run = 0
     while steps < max_steps and _largest_gap(totals, wanted) > slack:
-        if len(pending) == _STEPS_PER_WRITE:
-            state, pending = stored(_after(state, pending, max_rate)), []
         momentum = run / (run + 3)
         # Totals are linear in the rates, so those at the look-ahead point need no pass.
         ahead = [now + momentum * (now - then) for now, then in zip(totals, before)]
         pull = [(want - have) / size for want, have, size in zip(wanted, ahead, scale)]
-        pending.append({"momentum": momentum, "pull": pull})
-        before, totals = totals, _expected_tokens(_after(state, pending, max_rate), len(wanted))
-        steps += 1
+        state, steps = _step(state, momentum, pull, max_rate), steps + 1
+        if steps % _STEPS_PER_WRITE == 0:
+            state = stored(state)
+        before, totals = totals, _expected_tokens(state, len(wanted))
         stands_still = _largest_gap(totals, before) <= slack / 100
         if stands_still and not momentum:
             break
         run = 0 if stands_still or loss(totals) > loss(before) else run + 1
-    return _after(state, pending, max_rate), totals, steps
+    return state, totals, steps
 
 
 def _largest_gap(first: Sequence[float], second: Sequence[float]) -> float:
     return max((abs(one - other) for one, other in zip(first, second)), default=0.0)
 
 
-def _after(state: DataFrame, steps: Sequence[dict], max_rate: float) -> DataFrame:
-    def take(rates: Column, step: Column) -> Column:
-        ahead = rates.rate + step.momentum * (rates.rate - rates.previous)
-        pulled = ahead + array_sum(F.zip_with("posterior", step.pull, lambda p, pull: p * pull))
-        projected = F.least(F.greatest(pulled, F.lit(0.0)), F.lit(float(max_rate)))
-        rate = F.when(F.col("n_tokens") > 0, projected).otherwise(rates.rate)
-        return F.struct(rate.alias("rate"), rates.rate.alias("previous"))
-
-    moved = F.aggregate(constant(steps, _STEPS), F.struct("rate", "previous"), take)
-    return computed(state, moved=moved).select(*KEY, "n_rows", "n_tokens", "posterior", "moved.*")
+def _step(state: DataFrame, momentum: float, pull: Sequence[float], max_rate: float) -> DataFrame:
+    """Move each rate by the pull of its domains, and project it back into the allowed range."""
+    rate = F.col("rate")
+    ahead = rate + momentum * (rate - F.col("previous"))
+    pulled = sum((F.col("posterior")[k] * strength for k, strength in enumerate(pull)), ahead)
+    projected = F.least(F.greatest(pulled, F.lit(0.0)), F.lit(float(max_rate)))
+    moved = F.when(F.col("n_tokens") > 0, projected).otherwise(rate)
+    return state.withColumns({"rate": moved, "previous": rate})
 
 
 def _expected_tokens(state: DataFrame, domains: int) -> list[float]:
