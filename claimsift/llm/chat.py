@@ -1,11 +1,12 @@
 """Formatting conversations for training, by a finite-state machine over their roles.
 
 The machine checks the order of turns and emits segments of text, each flagged for whether the
-loss covers it. So that no task needs a whole conversation, turns are taken in pieces. A first pass
-over the roles alone finds where each piece leads from every state; chaining those gives the state
-in which each piece is entered. Everything runs in the JVM.
+loss covers it. So that no task needs all of a long conversation, its turns are ranked and taken in
+pieces. The roles alone tell where each piece leads from every state, and a parallel prefix scan
+over that gives the state in which each piece is entered. Everything runs in the JVM.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,13 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.documents import text_of
-from claimsift.llm.plumbing import computed, constant
+from claimsift.llm.plumbing import computed, constant, stored
+from claimsift.operators.joins import lookup
+from claimsift.operators.ranking import RANK, rank_per_group
 
 START = "start"
 # Where a role leads that may not speak next. The machine never leaves this state.
 OUT_OF_ORDER = "out_of_order"
 
 _ESCAPE = "\\"
+_TURN_ORDER = ("turn", "role", "text")
+_PIECE = ("conv_id", "piece")
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,7 @@ def format_pieces(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``segments`` (``text``, ``loss``).
 
-    There is one row for each ``piece`` of ``piece_turns`` consecutive turn numbers, with the
+    There is one row for each ``piece`` of at most ``piece_turns`` consecutive turns, with the
     ``n_pieces`` and ``status`` of its whole conversation: ``complete``, ``unfinished`` or
     ``out_of_order``. No turn is dropped, whatever the status.
 
@@ -104,14 +109,15 @@ def format_pieces(
     last, and those with the same number are ordered by role and text; a repeated row is a turn of
     its own. An empty table gives an empty result, and other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    numbered = turns.select(
-        F.struct("conv_id", F.floor(number / piece_turns).alias("piece")).alias("place"),
-        number.alias("turn"),
+    if piece_turns < 2:
+        raise ValueError("A piece must hold at least two turns")
+    spoken = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    pieces = _gathered(numbered, "role", "text").join(_entry_states(numbered, template), "place")
+    pieces = _pieces(spoken, template, piece_turns)
 
     def emit(so_far: Column, turn: Column) -> Column:
         return F.struct(
@@ -122,10 +128,11 @@ def format_pieces(
     nothing = constant([], "array<struct<text: string, loss: boolean>>")
     run = F.aggregate("turns", F.struct("state", nothing.alias("segments")), emit)
     is_complete = F.col("final_state").isin(*template.final_states)
-    closing = F.when(F.col("is_last") & is_complete, template.closing).otherwise("")
+    is_last = F.col("piece") == F.col("n_pieces") - 1
+    closing = F.when(is_last & is_complete, template.closing).otherwise("")
     segments = F.concat(run.segments, F.array(_segment(closing, F.lit(False))))
     return pieces.select(
-        "place.*",
+        *_PIECE,
         "n_pieces",
         F.filter(segments, lambda segment: segment.text != "").alias("segments"),
         F.when(is_complete, "complete")
@@ -191,40 +198,66 @@ def round_trip_digests(
     )
 
 
-def _gathered(numbered: DataFrame, *columns: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("turn", *columns)))
-    return numbered.groupBy("place").agg(in_order.alias("turns"))
+def _pieces(spoken: DataFrame, template: ChatTemplate, size: int) -> DataFrame:
+    """Each piece's ``turns``, the ``state`` before them and its conversation's ``final_state``."""
+    counted = spoken.groupBy("conv_id").agg(F.ceil(F.count("*") / size).alias("n_pieces"))
+    parted = stored(counted.where(F.col("n_pieces") > 1))
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+    def after_turns(state: Column) -> Column:
+        return F.aggregate("turns.role", state, template.step)
 
+    def unparted(turns: DataFrame) -> DataFrame:
+        only_piece = {"piece": F.lit(0).cast("long"), "n_pieces": F.lit(1).cast("long")}
+        states = {"state": F.lit(START), "final_state": after_turns(F.lit(START))}
+        return turns.groupBy("conv_id").agg(in_order).withColumns(only_piece | states)
 
-def _entry_states(numbered: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each piece, the ``state`` it is entered in and its conversation's ``final_state``."""
+    (most_pieces,) = parted.select(F.max("n_pieces")).first()
+    if not most_pieces:
+        return unparted(spoken)
+    ranked = rank_per_group(lookup(spoken, parted, ["conv_id"]), ["conv_id"], _TURN_ORDER)
+    piece = F.floor((F.col(RANK) - 1) / size).alias("piece")
+    pieces = stored(ranked.groupBy("conv_id", "n_pieces", piece).agg(in_order))
     states = constant(template.states, "array<string>")
-    exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.step))
-    summaries = _gathered(numbered, "role").select("place.*", exits.alias("exits"))
-    conversations = summaries.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("piece", "exits"))).alias("pieces")
-    )
+    summaries = pieces.select(*_PIECE, F.transform(states, after_turns).alias("exits"))
+    entered = lookup(pieces, _entry_states(summaries, states, most_pieces, size), _PIECE)
+    return unparted(lookup(spoken, parted, ["conv_id"], "left_anti")).unionByName(entered)
+
+
+def _entry_states(pieces: DataFrame, states: Column, most_pieces: int, fan_in: int) -> DataFrame:
+    """The ``state`` and ``final_state`` of pieces whose ``exits`` say where each state leads.
+
+    Runs of ``fan_in`` pieces are summed up as one larger piece, until each conversation is a single
+    one, entered at ``START``. The states are then handed down again, level by level.
+    """
 
-    def follow(path: Column, piece: Column) -> Column:
-        entered = F.array_position(states, F.element_at(path, -1)).cast("int")
-        return F.array_append(path, F.element_at(piece.exits, entered))
-
-    path = F.aggregate("pieces", constant([START], "array<string>"), follow)
-    followed = computed(conversations, path=path)
-    return followed.select(
-        F.element_at("path", -1).alias("final_state"),
-        F.size("pieces").alias("n_pieces"),
-        F.inline(
-            F.transform(
-                "pieces",
-                lambda piece, at: F.struct(
-                    F.struct("conv_id", piece.piece.alias("piece")).alias("place"),
-                    F.col("path")[at].alias("state"),
-                    (at == F.size("pieces") - 1).alias("is_last"),
-                ),
-            )
-        ),
+    def leave(state: Column, exits: Column) -> Column:
+        return F.element_at(exits, F.array_position(states, state).cast("int"))
+
+    def after_parts(state: Column) -> Column:
+        return F.aggregate("parts.exits", state, leave)
+
+    def follow(path: Column, exits: Column) -> Column:
+        return F.array_append(path, leave(F.element_at(path, -1), exits))
+
+    part = F.struct("piece", "exits").alias("part")
+    runs = pieces.select("conv_id", F.floor(F.col("piece") / fan_in).alias("piece"), part)
+    runs = runs.groupBy(*_PIECE).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    if most_pieces <= fan_in:
+        runs = runs.withColumns({"state": F.lit(START), "final_state": after_parts(F.lit(START))})
+    else:
+        runs = stored(runs)
+        larger = runs.select(*_PIECE, F.transform(states, after_parts).alias("exits"))
+        entered = _entry_states(larger, states, math.ceil(most_pieces / fan_in), fan_in)
+        runs = lookup(runs, entered, _PIECE)
+
+    first = F.array("state").cast("array<string>")
+    followed = computed(runs, path=F.aggregate("parts.exits", first, follow))
+    parts = F.transform(
+        "parts.piece",
+        lambda piece, at: F.struct(piece.alias("piece"), F.col("path")[at].alias("state")),
     )
+    return followed.select("conv_id", "final_state", F.inline(parts))
 
 
 def _segment(text: Column, loss: Column) -> Column:

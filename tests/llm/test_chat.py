@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift.llm import chat
 from tests.llm.corpora import ODD_TEXTS, rows_of, with_clashing_columns
@@ -104,6 +105,32 @@ def test_the_order_of_roles_is_judged_across_pieces(spark):
     assert_same_rows(in_pairs, formatted(turns))
 
 
+@pytest.mark.parametrize(
+    "number", [lambda n: None, lambda n: 7, lambda n: n * 10**6], ids=["none", "tied", "sparse"]
+)
+def test_pieces_are_full_and_bounded_however_turns_are_numbered(spark, as_if_large, number):
+    rows = [(None, number(n), "assistant", f"turn {n % 50}") for n in range(1_000)]
+    pieces = chat.format_pieces(rows_of(spark, TURNS, rows), piece_turns=16)
+    texts = F.size(F.filter("segments", lambda segment: segment.loss))
+    assert [size for (size,) in pieces.orderBy("piece").select(texts).collect()] == [16] * 62 + [8]
+    digests = chat.round_trip_digests(chat.whole_conversations(pieces))
+    assert_same_rows(digests.drop("formatted_chars", "status"), list(plain_digests(rows)))
+
+
+def test_one_wrong_turn_marks_every_piece_of_a_long_conversation(spark):
+    def conversation(conv_id, turns, wrong=None):
+        roles = ("system" if n == wrong else ["user", "assistant"][n % 2] for n in range(turns))
+        return [(conv_id, n, role, "text") for n, role in enumerate(roles)]
+
+    rows = conversation(1, 100) + conversation(2, 99) + conversation(3, 100, wrong=71)
+    pieces = chat.format_pieces(rows_of(spark, TURNS, rows), piece_turns=3)
+    assert sorted(pieces.groupBy("conv_id", "status", "n_pieces").count().collect()) == [
+        (1, "complete", 34, 34),
+        (2, "unfinished", 33, 33),
+        (3, "out_of_order", 34, 34),
+    ]
+
+
 @pytest.mark.parametrize(
     "fields",
     [{"turn_end": "\n"}, {"controls": ("<says>", "</turn>", "###")}, {"controls": ("a\\b",)}],
