@@ -60,6 +60,13 @@ class Node:
             yield node
             pending += reversed(node.children)
 
+    def paths(self, above: str = "") -> Iterator[str]:
+        """For this node and each below it, the labels on the way there."""
+        path = f"{above}/{self.label}"
+        yield path
+        for child in self.children:
+            yield from child.paths(path)
+
     def shape(self) -> str:
         """The tree as text, which ``from_shape`` reads."""
         return f"{self.label}({''.join([child.shape() for child in self.children])})"

@@ -1,9 +1,9 @@
 """The main text of web pages, by inducing a wrapper for each host.
 
-The most common layouts of a host are merged into a template tree. All its pages are aligned with
-that tree by simple tree matching, and Spark counts which texts turn up in each of its slots. What
-stays the same, or rotates through a small stock, is template; what varies is content. Tasks only
-ever see one page at a time, so a host of any size is spread over the cluster.
+Layouts that together show a host's recurring elements are merged into a template tree. Its pages
+are aligned with that tree by simple tree matching, and Spark counts which texts turn up in each
+slot. What stays the same, or rotates through a small stock, is template; what varies is content.
+Tasks only ever see one page at a time, so a host of any size is spread over the cluster.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,9 +21,6 @@ from claimsift.llm.plumbing import stored
 from claimsift.llm.url_filter import host_of
 from claimsift.operators.joins import lookup
 
-# These bound a template's size. Nodes that it lacks are judged by their own page.
-_LAYOUTS_PER_TEMPLATE = 8
-_MAX_LAYOUT_CHARS = 20_000
 _REMEMBERED_ALIGNMENTS = 1024
 
 # A text is constant if this share of the pages that fill its slot have it there.
@@ -32,18 +29,30 @@ _CONSTANT_SHARE = 0.8
 _ROTATING_VARIETY = 0.25
 
 _BLOCK = "digest long, chars int, prose int"
+_OUTLINE = (
+    "host string, prose_digest long, shape string,"
+    f" blocks array<struct<node: int, block: struct<{_BLOCK}>>>"
+)
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
+def induce_wrappers(
+    pages: DataFrame, max_layouts: int = 16, max_layout_chars: int = 20_000
+) -> DataFrame:
     """For each ``host`` of ``pages`` (``url``, ``html``): its ``template`` and ``slots``.
 
     ``slots`` has, for each numbered node of the template that pages put text in, the digests of
     its ``constants``, whether it ``rotates``, and the ``usual_chars`` of new prose per page.
+    Pages with the same prose count once, or their copies would make it look constant.
+
+    A template merges at most ``max_layouts`` shapes of up to ``max_layout_chars``, which bounds its
+    size. The other pages are aligned and counted too; nodes that it lacks are judged by their page.
     """
-    schema = "host string, shape string, blocks array<struct<node: int, block: struct<{}>>>"
     known = pages.select(host_of(text_of("url")).alias("host"), _html()).where("host != ''")
-    outlines = stored(flat_map(known, _outline, schema.format(_BLOCK)))
-    templates = stored(_templates(outlines))
+    copies = flat_map(known, _outline, _OUTLINE).groupBy("host", "prose_digest")
+    one_each = copies.agg(F.min(F.struct("shape", "blocks")).alias("page"))
+    outlines = stored(one_each.select("host", "page.*"))
+    mergeable = outlines.where(F.length("shape") <= max_layout_chars)
+    templates = stored(_templates(mergeable, max_layouts))
     filled = flat_map(
         lookup(outlines, templates, ["host"]),
         partial(_fill_slots, _Aligner()),
@@ -80,8 +89,8 @@ def _html() -> Column:
     return F.make_valid_utf8(text_of("html")).alias("html")
 
 
-def _digest(block: Block) -> int:
-    return xxhash.xxh3_64_intdigest(block.text.encode()) - 2**63
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
 def _outline(host: str, html: str) -> Iterator[tuple]:
@@ -92,22 +101,45 @@ def _outline(host: str, html: str) -> Iterator[tuple]:
     outline = []
     for block in blocks:
         prose = 0 if block.node in apart else len(block.text) - block.link_chars
-        outline.append((number[block.node], (_digest(block), len(block.text), prose)))
-    yield host, root.shape(), outline
-
-
-def _templates(outlines: DataFrame) -> DataFrame:
-    most_common = Window.partitionBy("host").orderBy(F.desc("count"), "shape")
-    layouts = (
-        outlines.where(F.length("shape") <= _MAX_LAYOUT_CHARS)
-        .groupBy("host", "shape")
-        .count()
-        .withColumn("rank", F.row_number().over(most_common))
-        .where(F.col("rank") <= _LAYOUTS_PER_TEMPLATE)
+        outline.append((number[block.node], (_digest(block.text), len(block.text), prose)))
+    prose_digest = _digest(str([digest for _, (digest, _, prose) in outline if prose]))
+    yield host, prose_digest, root.shape(), outline
+
+
+def _templates(outlines: DataFrame, max_layouts: int) -> DataFrame:
+    """Merge the layouts that stand for the most pages, and then the most common other ones.
+
+    For each path of labels that recurs, the most common layout with it stands for all pages with
+    it. So a small section of a site isn't crowded out by the many variants of a large one.
+    """
+    counted = outlines.groupBy("host", "shape").agg(F.count("*").alias("pages"))
+    layouts = stored(counted.withColumn("layout", F.xxhash64("shape")))
+    standing = (
+        flat_map(layouts, _paths, "host string, path long, pages long, paths int, layout long")
+        .groupBy("host", "path")
+        .agg(
+            F.sum("pages").alias("pages"),
+            F.max(F.struct("pages", "paths", "layout")).layout.alias("layout"),
+        )
+        .where(F.col("pages") > 1)
+        .groupBy("host", "layout")
+        .agg(F.max("pages").alias("stands_for"))
+    )
+    best_first = Window.partitionBy("host").orderBy(F.desc("stands_for"), F.desc("pages"), "shape")
+    chosen = (
+        layouts.join(standing, ["host", "layout"], "left")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= max_layouts)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "shape"))).shape.alias("shapes"))
     )
-    return flat_map(layouts, _merge_layouts, "host string, template string")
+    return flat_map(chosen, _merge_layouts, "host string, template string")
+
+
+def _paths(host: str, shape: str, pages: int, layout: int) -> Iterator[tuple]:
+    paths = set(from_shape(shape).paths())
+    for path in paths:
+        yield host, _digest(path), pages, len(paths), layout
 
 
 def _merge_layouts(host: str, shapes: Sequence[str]) -> Iterator[tuple]:
@@ -224,7 +256,7 @@ def _is_template(block: Block, slot: dict | None) -> bool:
     # Articles may well draw their subheadings from a small stock.
     if slot["rotates"] and block.node.tag not in HEADINGS:
         return True
-    return bool(slot["constants"]) and _digest(block) in slot["constants"]
+    return bool(slot["constants"]) and _digest(block.text) in slot["constants"]
 
 
 def _is_reprint(

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import permutations
 
 import pytest
 
@@ -98,6 +99,26 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
     assert texts(spark, pages) == ["\n".join(blocks) for _, (_, blocks) in cases]
 
 
+@pytest.mark.parametrize("copies", [2, 40])
+def test_an_element_that_only_a_repeated_page_has_is_kept(spark, copies):
+    others = [("http://a.test/", page("flat", n, article(n))) for n in range(6)]
+    title, *paragraphs, quote = article("quoting")
+    plain = page("flat", 0, [title, *paragraphs, quote])
+    quoting = plain.replace(f"<p>{quote}</p>", f"<blockquote>{quote}</blockquote>")
+    found = texts(spark, [("http://a.test/", quoting)] * copies + others)
+    assert found[:copies] == ["\n".join([title, *paragraphs, quote])] * copies
+
+
+def test_a_rare_layout_is_learned_beside_many_variants_of_a_common_one(spark):
+    orders = list(permutations(["nav", "aside", "footer", "header"]))
+    frames = ["".join(f"<{tag}>{MENU}</{tag}>" for tag in order) for order in orders * 4]
+    common = [page("opaque", n, article(n)) + frame for n, frame in enumerate(frames)]
+    rare = [article(f"rare {n}") for n in range(3)]
+    pages = [page("in-between", 0, blocks) for blocks in rare] + common
+    found = texts(spark, [("http://a.test/", markup) for markup in pages])
+    assert found == ["\n".join(blocks) for blocks in [*rare, *map(article, range(len(frames)))]]
+
+
 def test_odd_markup(spark):
     long = [prose(n, 20) for n in range(5000)]
     cases = {
