@@ -1,13 +1,13 @@
 """Top-k lists, first rows and complete rankings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.operators.joins import lookup
 from claimsift.operators.slices import slice_count, slice_rows
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import checkpointed, materialize
 
 RANK = "row_rank"
 
@@ -46,6 +46,11 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     return _ranked_in_slices(rows, [], order, rows.count())
 
 
+def sorted_with_rank(rows: DataFrame, order: Order) -> DataFrame:
+    """The result of ``rank_all`` in order of rank, for the price of a single sort."""
+    return _ranked_in_slices(rows, [], order, rows.count(), pin=checkpointed)
+
+
 def rank_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """All rows with their ``RANK`` within their group, from 1 without gaps.
 
@@ -67,7 +72,13 @@ def _ranked_by_window(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
     return rows.withColumn(RANK, F.row_number().over(window).cast("bigint"))
 
 
-def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, total: int) -> DataFrame:
+def _ranked_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    total: int,
+    pin: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Sort across the cluster, number each slice on its own, and shift by the slices before it."""
     slices = slice_count(rows.sparkSession, total)
     if slices == 1:
@@ -82,7 +93,7 @@ def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, total:
     )
     place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Slice borders come from a sample, so they are pinned before the slices are read twice.
-    sliced = materialize(ordered.drop("_origin").withColumns(place))
+    sliced = pin(ordered.drop("_origin").withColumns(place))
 
     pieces = sliced.groupBy(*keys, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_place").alias("_last_place")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.functions.aggregates import lowest_first
-from claimsift.operators.ranking import RANK, descending, first_per_group, rank_all
+from claimsift.operators.ranking import descending, first_per_group, sorted_with_rank
 
 # Which of a claim's rows was received first.
 ARRIVAL_ORDER = (
@@ -45,4 +45,4 @@ def flagged_by_risk(claims: DataFrame) -> DataFrame:
         "claim_id", "claim_amount", "fraud_risk_score", "provider_region"
     )
     order = descending("fraud_risk_score", "claim_id", "claim_amount", "provider_region")
-    return rank_all(flagged, order).orderBy(RANK)
+    return sorted_with_rank(flagged, order)

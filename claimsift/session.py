@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes the checkpoints it wrote once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Senders may repeat a key inside a JSON value; its last value counts.
     DUPLICATE_KEYS_SETTING: "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.

@@ -46,6 +46,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows come back in the same partitions and the same order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @cache
 def _temporary_folder(spark: SparkSession) -> str:
     return str(Location(spark, application_folder(spark)).make_temporary_folder("steps"))

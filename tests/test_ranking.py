@@ -11,7 +11,7 @@ from claimsift import schemas
 from claimsift.operators import ranking
 from claimsift.operators.cumulative import exact_medians, running_totals
 from claimsift.operators.slices import ROWS_PER_TASK_SETTING
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, executed_plan, records, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -50,6 +50,13 @@ def test_rank_all(spark, rows):
     assert_same_rows(ranking.rank_all(table(spark, rows, SCHEMA), order()), ranked(rows, False))
 
 
+def test_sorted_ranks_need_no_second_sort(spark, rows):
+    result = ranking.sorted_with_rank(table(spark, rows, SCHEMA).drop("group"), order())
+    expected = [(row["score"], row["name"], row["row_rank"]) for row in ranked(rows, False)]
+    assert [tuple(row.values()) for row in records(result)] == expected
+    assert "Exchange rangepartitioning" not in executed_plan(result)
+
+
 @pytest.mark.parametrize("hot_group_rows", [0, 100, 10_000])
 def test_rank_per_group_whichever_groups_count_as_hot(spark, configure, rows, hot_group_rows):
     configure({ROWS_PER_TASK_SETTING: hot_group_rows})
