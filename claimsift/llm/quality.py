@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.documents import text_of, words_of
 from claimsift.llm.plumbing import array_sum, computed, constant, let, stored
+from claimsift.operators.joins import lookup
 
 REPEAT_WINDOW = 5
 
@@ -31,6 +32,15 @@ _CHAR_CLASSES = len(_CAPITALS_DIGITS_PUNCTUATION) + 3
 
 # A language's most common words are short, so longer ones always count as "other".
 _COMMON_WORD_CHARS = 4
+# A word is common only if this share of texts have it, however often a few others repeat it.
+_MIN_SPREAD = 0.1
+
+# Texts are sorted by their number of words into bands, each this factor above the one before.
+_BAND_FACTOR = 1.02
+# No band of a language weighs more than the one at this quantile of their sizes.
+_FULL_BAND_QUANTILE = 0.8
+# Percentiles take whole weights, so a text's full weight is split into this many parts.
+_WEIGHT_PARTS = 10**6
 
 _REFERENCES = (
     "array<struct<language: string, char_shares: array<double>,"
@@ -69,10 +79,11 @@ def fit_references(
 ) -> list[LanguageReference]:
     """A reference for each ``lang`` with ``min_texts`` different texts of ``min_words`` or more.
 
-    All such texts count, each once and with equal weight, and character shares are medians. So
-    neither a large group of copies nor a minority of junk sets the norm. Where junk may be most
-    of a language, fit on trusted documents instead. Languages are told apart by the two or three
-    letters their tag starts with, which bounds the result; untagged texts form one language.
+    All such texts count, each once, and character shares are medians. Near copies have about the
+    same length, so texts of an unusually common length weigh less. Thus neither a large group of
+    copies nor a minority of junk sets the norm. Where junk may be most of a language, fit on
+    trusted documents instead. Languages are told apart by the two or three letters their tag
+    starts with, which bounds the result; untagged texts form one language.
     """
     texts = documents.select(_language().alias("language"), text_of().alias("text"))
     profiles = _with_histograms(texts).where(F.col("n_words") >= max(min_words, 1))
@@ -85,22 +96,26 @@ def fit_references(
             F.array_join("short_words", " ").alias("short_words"),
         ).distinct()
     )
+    weighted = _weighted(profiles)
+    parts = F.ceil(F.col("weight") * _WEIGHT_PARTS)
     # Rounding bounds the number of values that a median has to remember.
-    medians = [F.median(F.round(F.col("char_shares")[i], 3)) for i in range(_CHAR_CLASSES)]
+    rounded = (F.round(F.col("char_shares")[i], 3) for i in range(_CHAR_CLASSES))
+    medians = F.array(*(F.percentile(share, 0.5, parts) for share in rounded))
     languages = (
-        profiles.groupBy("language")
-        .agg(F.count("*").alias("texts"), F.array(*medians).alias("medians"))
+        weighted.groupBy("language")
+        .agg(F.count("*").alias("texts"), F.round(F.sum("weight"), 6), medians.alias("medians"))
         .where(F.col("texts") >= min_texts)
-        .join(_commonest_words(profiles, common_words), "language", "left")
+        .join(_commonest_words(weighted, common_words), "language", "left")
     )
     references = []
-    for language, texts, medians, common in sorted(languages.collect()):
-        shares = [entry.weight / texts for entry in common or []]
+    for language, _, weight, medians, common in sorted(languages.collect()):
+        common = [entry for entry in common or [] if entry.spread >= _MIN_SPREAD * weight]
+        shares = [entry.uses / weight for entry in common]
         references.append(
             LanguageReference(
                 language,
                 char_shares=[median / sum(medians) for median in medians],
-                words=[entry.word for entry in common or []],
+                words=[entry.word for entry in common],
                 word_shares=[*shares, max(0.0, 1 - sum(shares))],
             )
         )
@@ -182,17 +197,32 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(complete, lambda count: count / F.greatest(total, F.lit(1)))
 
 
+def _weighted(profiles: DataFrame) -> DataFrame:
+    """Add each text's ``weight``: 1, or less if its band of lengths is overfull."""
+    banded = profiles.withColumn("band", F.floor(F.log(_BAND_FACTOR, "n_words")))
+    full = F.percentile("count", _FULL_BAND_QUANTILE).over(Window.partitionBy("language"))
+    weight = F.least(full / F.col("count"), F.lit(1.0)).alias("weight")
+    bands = banded.groupBy("language", "band").count().select("language", "band", weight)
+    return lookup(banded, stored(bands), ["language", "band"])
+
+
 def _commonest_words(profiles: DataFrame, count: int) -> DataFrame:
-    by_weight = Window.partitionBy("language").orderBy(F.desc("weight"), "word")
+    """The words in most texts, with those texts' weight as ``spread`` and their own as ``uses``."""
+    words, weight, nothing = F.split("short_words", " "), F.col("weight"), F.lit(0.0)
+    each_use = profiles.select("language", F.explode(words), weight / F.col("n_words"), nothing)
+    each_text = profiles.select("language", F.explode(F.array_distinct(words)), nothing, weight)
+    widest = Window.partitionBy("language").orderBy(F.desc("spread"), F.desc("uses"), "word")
+    entry = F.struct("rank", "word", "uses", "spread")
     return (
-        profiles.select("language", "n_words", F.explode(F.split("short_words", " ")).alias("word"))
+        each_use.union(each_text)
+        .toDF("language", "word", "uses", "spread")
         .where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
         .groupBy("language", "word")
-        .agg(F.round(F.sum(1 / F.col("n_words")), 6).alias("weight"))
-        .withColumn("rank", F.row_number().over(by_weight))
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("uses", "spread")))
+        .withColumn("rank", F.row_number().over(widest))
         .where(F.col("rank") <= count)
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("common"))
     )
 
 

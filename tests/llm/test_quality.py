@@ -87,6 +87,15 @@ def test_copies_do_not_set_the_norm(spark):
     assert once == often and once[1].words[0] == "the"
 
 
+def test_near_copies_do_not_set_the_norm(spark):
+    # Made-up spam, in which only the last word changes.
+    spam = [(100 + n, "BUY now " * 40 + str(n), "en") for n in range(500)]
+    references = quality.fit_references(documents(spark, CLEAN + spam))
+    assert references[1].words[0] == "the"
+    clean = documents(spark, CLEAN)
+    assert_same_rows(quality.keep_good(clean, references), clean)
+
+
 def test_filtering_keeps_rows_as_they_are(spark, references):
     good = [(None, CLEAN[0][1], None), CLEAN[1], CLEAN[1], (7, prose(0, 100_000), "en")]
     given, expected = (
