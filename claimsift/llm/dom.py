@@ -1,7 +1,7 @@
 """A forgiving reading of HTML as a tree of block elements, and simple tree matching."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -205,9 +205,10 @@ def match(first: Node, second: Node) -> list[tuple[Node, Node]]:
     return [(first, second), *best[-1]]
 
 
-def merged(trees: Sequence[Node]) -> Node:
+def merged(trees: Iterable[Node]) -> Node:
     """The first tree, grown by the nodes of the others that match none of its own."""
-    template, *others = trees
+    others = iter(trees)
+    template = next(others)
     for tree in others:
         partner = dict(match(tree, template))
         for node, twin in partner.items():

@@ -3,26 +3,25 @@
 Layouts that together show a host's recurring elements are merged into a template tree. Its pages
 are aligned with that tree by simple tree matching, and Spark counts which texts turn up in each
 slot. What stays the same, or rotates through a small stock, is template; what varies is content.
-Tasks only ever see one page at a time, so a host of any size is spread over the cluster.
+A page meets only the parts of the wrapper that it has, so a host is spread over the cluster.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.articles import declared_titles, furniture, main_blocks
-from claimsift.llm.batches import flat_map
+from claimsift.llm.batches import flat_map, flat_map_runs
 from claimsift.llm.documents import text_of
 from claimsift.llm.dom import HEADINGS, Block, Node, from_shape, match, merged, parse
 from claimsift.llm.plumbing import stored
 from claimsift.llm.url_filter import host_of
 from claimsift.operators.joins import lookup
 
-_REMEMBERED_ALIGNMENTS = 1024
-
 # A text is constant if this share of the pages that fill its slot have it there.
 _CONSTANT_SHARE = 0.8
 # A slot rotates if its share of new text is below this part of that of the host's main slot.
@@ -33,35 +32,50 @@ _OUTLINE = (
     "host string, prose_digest long, shape string,"
     f" blocks array<struct<node: int, block: struct<{_BLOCK}>>>"
 )
+_TEMPLATE = "host string, path long, nodes array<struct<slot: long, parent: long, label: string>>"
+_NO_PARENT = -1
 
+_PAGE = ["host", "page"]
+_LAYOUT = ["host", "layout"]
+_SLOT = ["host", "slot"]
 
-def induce_wrappers(
-    pages: DataFrame, max_layouts: int = 16, max_layout_chars: int = 20_000
-) -> DataFrame:
-    """For each ``host`` of ``pages`` (``url``, ``html``): its ``template`` and ``slots``.
 
-    ``slots`` has, for each numbered node of the template that pages put text in, the digests of
-    its ``constants``, whether it ``rotates``, and the ``usual_chars`` of new prose per page.
-    Pages with the same prose count once, or their copies would make it look constant.
+@dataclass(frozen=True)
+class Wrappers:
+    """What is known of each ``host``.
 
-    A template merges at most ``max_layouts`` shapes of up to ``max_layout_chars``, which bounds its
-    size. The other pages are aligned and counted too; nodes that it lacks are judged by their page.
+    ``templates`` has the ``nodes`` of its template by their ``path`` of labels. ``slots`` has the
+    ``usual_chars`` of new prose per page in each ``slot``. ``texts`` has the ``digest`` of each
+    text of a slot that ``is_constant``, or else recurs there as part of a rotating stock.
+    """
+
+    templates: DataFrame
+    slots: DataFrame
+    texts: DataFrame
+
+
+def induce_wrappers(pages: DataFrame, max_layout_chars: int = 20_000) -> Wrappers:
+    """The wrappers of all hosts of ``pages`` (``url``, ``html``).
+
+    Pages with the same prose count once, or their copies would make it look constant. Every
+    element gets a slot and has its texts counted, however many layouts its host has.
+    Only shapes of up to ``max_layout_chars`` enter the template.
     """
     known = pages.select(host_of(text_of("url")).alias("host"), _html()).where("host != ''")
     copies = flat_map(known, _outline, _OUTLINE).groupBy("host", "prose_digest")
     one_each = copies.agg(F.min(F.struct("shape", "blocks")).alias("page"))
-    outlines = stored(one_each.select("host", "page.*"))
-    mergeable = outlines.where(F.length("shape") <= max_layout_chars)
-    templates = stored(_templates(mergeable, max_layouts))
+    outlines = stored(one_each.select("host", "page.*").withColumn("layout", F.xxhash64("shape")))
+    layouts = _layouts(outlines)
+    templates = stored(_templates(layouts.where(F.length("shape") <= max_layout_chars)))
     filled = flat_map(
-        lookup(outlines, templates, ["host"]),
-        partial(_fill_slots, _Aligner()),
-        f"host string, slot int, opens_slot boolean, {_BLOCK}",
+        lookup(outlines, _aligned(layouts, templates), _LAYOUT).select("host", "blocks", "slots"),
+        _fill_slots,
+        f"host string, slot long, opens_slot boolean, {_BLOCK}",
     )
-    return stored(templates.join(_slots(filled), "host"))
+    return Wrappers(templates, *_slots_and_texts(filled))
 
 
-def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, wrappers: Wrappers) -> DataFrame:
     """For every page: ``page_id``, ``url``, the ``text`` of its article, and its ``n_chars``.
 
     The template is taken away first. Of what varies, menus, comments and the like are left out by
@@ -77,10 +91,13 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         F.col("url").cast("string"),
         _html(),
         host_of(text_of("url")).alias("host"),
-    )
+    ).withColumn("page", F.xxhash64("html"))
+    # With a row for each page, this table grows with the input and is not one to broadcast.
+    applied = _applied(wrappers, hosted.where("host != ''")).hint("shuffle_hash")
+    wrapped = lookup(hosted, applied, _PAGE, "left")
     return flat_map(
-        lookup(hosted, wrappers, ["host"], "left").drop("host"),
-        partial(_extract, _Aligner()),
+        wrapped.select("page_id", "url", "html", "usual_chars", "constant", "rotating"),
+        _extract,
         "page_id long, url string, text string, n_chars long, n_template_blocks long",
     )
 
@@ -106,76 +123,111 @@ def _outline(host: str, html: str) -> Iterator[tuple]:
     yield host, prose_digest, root.shape(), outline
 
 
-def _templates(outlines: DataFrame, max_layouts: int) -> DataFrame:
-    """Merge the layouts that stand for the most pages, and then the most common other ones.
+def _layouts(outlines: DataFrame) -> DataFrame:
+    return stored(outlines.groupBy(*_LAYOUT, "shape").agg(F.count("*").alias("pages")))
 
-    For each path of labels that recurs, the most common layout with it stands for all pages with
-    it. So a small section of a site isn't crowded out by the many variants of a large one.
+
+def _templates(layouts: DataFrame) -> DataFrame:
+    """Merge every layout that stands for a recurring element, those for the most pages first.
+
+    For each place in the tree that recurs, the most common layout with it stands for all pages with
+    it. So a template grows with the different elements of a site, not with their combinations.
     """
-    counted = outlines.groupBy("host", "shape").agg(F.count("*").alias("pages"))
-    layouts = stored(counted.withColumn("layout", F.xxhash64("shape")))
     standing = (
-        flat_map(layouts, _paths, "host string, path long, pages long, paths int, layout long")
-        .groupBy("host", "path")
+        flat_map(layouts, _places, "host string, place long, pages long, places int, layout long")
+        .groupBy("host", "place")
         .agg(
             F.sum("pages").alias("pages"),
-            F.max(F.struct("pages", "paths", "layout")).layout.alias("layout"),
+            F.max(F.struct("pages", "places", "layout")).layout.alias("layout"),
         )
         .where(F.col("pages") > 1)
-        .groupBy("host", "layout")
+        .groupBy(*_LAYOUT)
         .agg(F.max("pages").alias("stands_for"))
     )
-    best_first = Window.partitionBy("host").orderBy(F.desc("stands_for"), F.desc("pages"), "shape")
-    chosen = (
-        layouts.join(standing, ["host", "layout"], "left")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= max_layouts)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "shape"))).shape.alias("shapes"))
+    best_first = (
+        layouts.join(standing, _LAYOUT)
+        .repartition("host")
+        .sortWithinPartitions("host", F.desc("stands_for"), F.desc("pages"), "shape")
     )
-    return flat_map(chosen, _merge_layouts, "host string, template string")
-
-
-def _paths(host: str, shape: str, pages: int, layout: int) -> Iterator[tuple]:
-    paths = set(from_shape(shape).paths())
-    for path in paths:
-        yield host, _digest(path), pages, len(paths), layout
-
-
-def _merge_layouts(host: str, shapes: Sequence[str]) -> Iterator[tuple]:
-    yield host, merged([from_shape(shape) for shape in shapes]).shape()
+    return flat_map_runs(best_first.select("host", "shape"), _merge_layouts, _TEMPLATE)
+
+
+def _places(host: str, layout: int, shape: str, pages: int) -> Iterator[tuple]:
+    """A digest of the way to each node, which tells siblings with one label apart."""
+    root = from_shape(shape)
+    places = _named(root, {root: 0})
+    for place in places.values():
+        yield host, place, pages, len(places), layout
+
+
+def _named(root: Node, known: Mapping[Node, int]) -> dict[Node, int]:
+    """The ``known`` numbers, and for each other node a digest of its place among those."""
+    names = dict(known)
+    for node in root.walk():
+        after, alike = None, Counter()
+        for child in node.children:
+            if child in known:
+                after = known[child]
+            else:
+                way = f"{names[node]}/{after}/{child.label}"
+                alike[way] += 1
+                names[child] = _digest(f"{way}/{alike[way]}")
+    return names
+
+
+def _merge_layouts(host: str, shapes: Iterable[str]) -> Iterator[tuple]:
+    template = merged(map(from_shape, shapes))
+    parent, by_path = {template: _NO_PARENT}, defaultdict(list)
+    for slot, (node, path) in enumerate(zip(template.walk(), template.paths())):
+        parent.update(dict.fromkeys(node.children, slot))
+        by_path[_digest(path)].append((slot, parent.pop(node), node.label))
+    for path, nodes in by_path.items():
+        yield host, path, nodes
+
+
+def _aligned(layouts: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each layout, the ``slots`` of its nodes.
+
+    Only nodes with the same path of labels can match, so a layout is sent no others.
+    """
+    shapes = layouts.select(*_LAYOUT, "shape")
+    paths = flat_map(shapes, _paths, "host string, layout long, path long")
+    parts = (
+        lookup(paths, templates, ["host", "path"])
+        .groupBy(*_LAYOUT)
+        .agg(F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    )
+    met = shapes.join(parts, _LAYOUT, "left")
+    return stored(flat_map(met, _align, "host string, layout long, slots array<long>"))
 
 
-class _Aligner:
-    """Aligns shapes with templates. Most pages repeat a layout, so recent results are kept."""
+def _paths(host: str, layout: int, shape: str) -> Iterator[tuple]:
+    for path in set(from_shape(shape).paths()):
+        yield host, layout, _digest(path)
 
-    def __init__(self) -> None:
-        self._known: dict[tuple[str, str], list[int | None]] = {}
 
-    def slots(self, shape: str, template: str) -> list[int | None]:
-        """For each node of ``shape``, the number of the template's node that it matches."""
-        if (shape, template) not in self._known:
-            if len(self._known) == _REMEMBERED_ALIGNMENTS:
-                self._known.clear()
-            page, site = from_shape(shape), from_shape(template)
-            number = {node: at for at, node in enumerate(site.walk())}
-            slot = {node: number[twin] for node, twin in match(page, site)}
-            self._known[shape, template] = [slot.get(node) for node in page.walk()]
-        return self._known[shape, template]
+def _align(host: str, layout: int, shape: str, nodes: Sequence[dict] | None) -> Iterator[tuple]:
+    """A node that matches none, say for being out of order, gets a slot named after its place."""
+    site = {_NO_PARENT: Node("")}
+    for entry in nodes or []:
+        site[entry["slot"]] = Node(entry["label"])
+        site[entry["parent"]].children.append(site[entry["slot"]])
+    number = {node: slot for slot, node in site.items()}
+    page = from_shape(shape)
+    top = Node("", [page])
+    slots = _named(top, {node: number[twin] for node, twin in match(top, site[_NO_PARENT])})
+    yield host, layout, [slots[node] for node in page.walk()]
 
 
-def _fill_slots(
-    aligner: _Aligner, host: str, shape: str, blocks: Sequence[dict], template: str
-) -> Iterator[tuple]:
+def _fill_slots(host: str, blocks: Sequence[dict], slots: Sequence[int]) -> Iterator[tuple]:
     """Each different text that a page has in each slot. The first one counts the page itself."""
-    slots, opened = aligner.slots(shape, template), set()
+    opened = set()
     for slot, *block in {(slots[entry["node"]], *entry["block"].values()) for entry in blocks}:
-        if slot is not None:
-            yield host, slot, slot not in opened, *block
-            opened.add(slot)
+        yield host, slot, slot not in opened, *block
+        opened.add(slot)
 
 
-def _slots(filled: DataFrame) -> DataFrame:
+def _slots_and_texts(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = stored(
         filled.groupBy("host", "slot", "digest").agg(
             F.count("*").alias("pages"),
@@ -190,73 +242,99 @@ def _slots(filled: DataFrame) -> DataFrame:
         F.sum("prose").alias("new_prose"),
         (F.sum("chars") / F.sum(F.col("chars") * F.col("pages"))).alias("variety"),
     )
+    slots = stored(slots)
+    hosts = slots.groupBy("host").agg(
+        F.max(F.struct("new_prose", "variety")).variety.alias("main_variety"),
+        F.max("slot_pages").alias("host_pages"),
+    )
+    slots = lookup(slots, hosts, ["host"])
     pages = F.col("pages")
     # Two pages may share a paragraph by chance, so among two the whole slot has to agree.
     is_constant = (pages >= _CONSTANT_SHARE * F.col("slot_pages")) & (
         (pages > 2) | (F.col("rarest") == 2)
     )
-    constants = (
-        lookup(texts.where(pages > 1), slots, ["host", "slot"])
-        .where(is_constant)
-        .groupBy("host", "slot")
-        .agg(F.collect_list("digest").alias("constants"))
+    rotates = F.col("variety") < _ROTATING_VARIETY * F.col("main_variety")
+    recurring = (
+        lookup(texts, slots, _SLOT)
+        .where((is_constant & (pages > 1)) | rotates)
+        .select(*_SLOT, "digest", is_constant.alias("is_constant"))
+    )
+    usual_chars = (F.col("new_prose") / F.col("host_pages")).alias("usual_chars")
+    return slots.select(*_SLOT, usual_chars), stored(recurring)
+
+
+def _applied(wrappers: Wrappers, pages: DataFrame) -> DataFrame:
+    """For each different page: ``usual_chars`` by node, and which blocks the wrapper knows."""
+    schema = "host string, page long, shape string, nodes array<int>, digests array<long>"
+    outlines = flat_map(pages.select(*_PAGE, "html"), _digests, schema).distinct()
+    outlines = stored(outlines.withColumn("layout", F.xxhash64("shape")))
+    aligned = _aligned(_layouts(outlines), wrappers.templates)
+
+    nodes = aligned.select(*_LAYOUT, F.posexplode("slots").alias("node", "slot"))
+    by_node = F.sort_array(F.collect_list(F.struct("node", "usual_chars"))).usual_chars
+    usual = (
+        lookup(nodes, wrappers.slots, _SLOT, "left")
+        .groupBy(*_LAYOUT)
+        .agg(by_node.alias("usual_chars"))
+    )
+    slots = F.transform("nodes", lambda node: F.col("slots")[node]).alias("slot")
+    blocks = (
+        lookup(outlines, aligned, _LAYOUT)
+        .select(*_PAGE, slots, F.col("digests").alias("digest"))
+        .select(*_PAGE, F.posexplode(F.arrays_zip("slot", "digest")).alias("at", "block"))
+        .select(*_PAGE, "at", "block.*")
     )
-    hosts = (
-        slots.join(constants, ["host", "slot"], "left")
-        .groupBy("host")
+    is_constant, at = F.col("is_constant"), F.col("at")
+    found = (
+        lookup(blocks, wrappers.texts, [*_SLOT, "digest"])
+        .groupBy(*_PAGE)
         .agg(
-            F.collect_list(F.struct("slot", "constants", "variety", "new_prose")).alias("slots"),
-            F.max(F.struct("new_prose", "variety")).variety.alias("main_variety"),
-            F.max("slot_pages").alias("pages"),
+            F.collect_list(F.when(is_constant, at)).alias("constant"),
+            F.collect_list(F.when(~is_constant, at)).alias("rotating"),
         )
     )
-    judged = F.transform(
-        "slots",
-        lambda slot: F.struct(
-            slot.slot.alias("slot"),
-            F.coalesce(slot.constants, F.array()).alias("constants"),
-            (slot.variety < _ROTATING_VARIETY * F.col("main_variety")).alias("rotates"),
-            (slot.new_prose / pages).alias("usual_chars"),
-        ),
-    )
-    return hosts.select("host", judged.alias("slots"))
+    weighed = lookup(outlines.select(*_PAGE, "layout"), usual, _LAYOUT).drop("layout")
+    return stored(weighed.join(found, _PAGE, "left"))
+
+
+def _digests(host: str, page: int, html: str) -> Iterator[tuple]:
+    root, blocks = parse(html)
+    number = {node: at for at, node in enumerate(root.walk())}
+    nodes = [number[block.node] for block in blocks]
+    yield host, page, root.shape(), nodes, [_digest(block.text) for block in blocks]
 
 
 def _extract(
-    aligner: _Aligner,
     page_id: int | None,
     url: str | None,
     html: str,
-    template: str | None,
-    slots: Sequence[dict] | None,
+    usual_chars: Sequence[float | None] | None,
+    constant: Sequence[int] | None,
+    rotating: Sequence[int] | None,
 ) -> Iterator[tuple]:
     root, blocks = parse(html)
-    slot_of = {}
-    if template:
-        by_number = {slot["slot"]: slot for slot in slots}
-        aligned = zip(root.walk(), aligner.slots(root.shape(), template))
-        slot_of = {node: by_number[number] for node, number in aligned if number in by_number}
-    # A series of articles may well share one title.
-    for title in declared_titles(root):
-        slot_of.pop(title, None)
-    apart = furniture(root, blocks)
-    usual = {node: slot["usual_chars"] for node, slot in slot_of.items() if node not in apart}
-    varying = [block for block in blocks if not _is_template(block, slot_of.get(block.node))]
-    if _is_reprint(blocks, varying, usual):
-        varying = blocks
-    content = [block for block in varying if block.node not in apart]
-    usual = {block.node: usual.get(block.node, 0) for block in content}
-    text = "\n".join([block.text for block in main_blocks(root, content, usual)])
-    yield page_id, url, text, len(text), len(blocks) - len(varying)
-
-
-def _is_template(block: Block, slot: dict | None) -> bool:
-    if slot is None:
-        return False
-    # Articles may well draw their subheadings from a small stock.
-    if slot["rotates"] and block.node.tag not in HEADINGS:
-        return True
-    return bool(slot["constants"]) and _digest(block.text) in slot["constants"]
+    titles, apart = declared_titles(root), furniture(root, blocks)
+    usual = {
+        node: chars
+        for node, chars in zip(root.walk(), usual_chars or [])
+        if chars is not None and node not in titles and node not in apart
+    }
+    # A series of articles may well share one title, or draw its subheadings from a small stock.
+    constant = {at for at in constant or [] if blocks[at].node not in titles}
+    rotating = {at for at in rotating or [] if blocks[at].node.tag not in HEADINGS}
+
+    def without(some: set[int]) -> list[Block]:
+        return [block for at, block in enumerate(blocks) if at not in some]
+
+    def article_among(varying: Sequence[Block]) -> list[Block]:
+        content = [block for block in varying if block.node not in apart]
+        return main_blocks(root, content, {b.node: usual.get(b.node, 0) for b in content})
+
+    taken = constant | rotating
+    if _is_reprint(blocks, without(taken), usual):
+        taken = set()
+    text = "\n".join([block.text for block in article_among(without(taken))])
+    yield page_id, url, text, len(text), len(taken)
 
 
 def _is_reprint(

@@ -2,7 +2,8 @@
 
 import html
 import re
-from itertools import permutations
+from itertools import permutations, product
+from string import ascii_lowercase
 
 import pytest
 
@@ -13,6 +14,8 @@ from tests.support import assert_same_rows, records, stored_records
 
 LEGAL = prose("legal", 120)
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(5))
+# Class names without digits, which labels leave out.
+NAMES = ["x" + "".join(letters) for letters in product(ascii_lowercase, repeat=2)]
 
 # Sites that give no hint in their markup, and sites that do.
 LAYOUTS = {
@@ -119,6 +122,23 @@ def test_a_rare_layout_is_learned_beside_many_variants_of_a_common_one(spark):
     assert found == ["\n".join(blocks) for blocks in [*rare, *map(article, range(len(frames)))]]
 
 
+def test_every_section_of_a_host_is_learned(spark):
+    cases = [(name, article(f"{name}{n}")) for name in NAMES[:40] for n in range(3)]
+    section = '<div class="post category-{}">{}</div>'.format
+    pages = [("http://a.test/", section(name, page("in-between", 0, text))) for name, text in cases]
+    assert texts(spark, pages) == ["\n".join(blocks) for _, blocks in cases]
+
+
+def test_a_wrapper_serves_pages_that_it_was_not_induced_from(spark):
+    pages = [(n, "http://a.test/", page("in-between", n, article(n))) for n in range(4)]
+    known, new = (
+        rows_of(spark, "page_id long, url string, html string", some)
+        for some in (pages[:3], [(3, "http://a.test/", f"<nav>{MENU}</nav>{pages[3][2]}")])
+    )
+    (found,) = records(wrappers.extract_text(new, wrappers.induce_wrappers(known)))
+    assert found["text"] == "\n".join(article(3))
+
+
 def test_odd_markup(spark):
     long = [prose(n, 20) for n in range(5000)]
     cases = {
