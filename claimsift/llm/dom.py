@@ -1,6 +1,7 @@
 """A forgiving reading of HTML as a tree of block elements, and simple tree matching."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -195,12 +196,18 @@ def match(first: Node, second: Node) -> list[tuple[Node, Node]]:
     """The most pairs of equally labelled nodes that keep parents and order (Yang, 1991)."""
     if first.label != second.label:
         return []
+    places = {child.label: [] for child in first.children}
+    for at, other in enumerate(second.children):
+        if other.label in places:
+            places[other.label].append(at)
     best = [[]] * (len(second.children) + 1)
     for child in first.children:
-        row = [[]]
-        for at, other in enumerate(second.children):
-            pairs = match(child, other)
-            row.append(max(best[at + 1], row[at], pairs and best[at] + pairs, key=len))
+        row = best.copy()
+        # Only equal labels can improve a row, which spares wide trees most comparisons.
+        for at in places[child.label]:
+            pairs = best[at] + match(child, second.children[at])
+            end = bisect_left(row, len(pairs), at + 1, key=len)
+            row[at + 1 : end] = [pairs] * (end - at - 1)
         best = row
     return [(first, second), *best[-1]]
 

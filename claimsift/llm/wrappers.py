@@ -54,19 +54,18 @@ class Wrappers:
     texts: DataFrame
 
 
-def induce_wrappers(pages: DataFrame, max_layout_chars: int = 20_000) -> Wrappers:
+def induce_wrappers(pages: DataFrame) -> Wrappers:
     """The wrappers of all hosts of ``pages`` (``url``, ``html``).
 
     Pages with the same prose count once, or their copies would make it look constant. Every
-    element gets a slot and has its texts counted, however many layouts its host has.
-    Only shapes of up to ``max_layout_chars`` enter the template.
+    element gets a slot and has its texts counted, however many and large its host's layouts are.
     """
     known = pages.select(host_of(text_of("url")).alias("host"), _html()).where("host != ''")
     copies = flat_map(known, _outline, _OUTLINE).groupBy("host", "prose_digest")
     one_each = copies.agg(F.min(F.struct("shape", "blocks")).alias("page"))
     outlines = stored(one_each.select("host", "page.*").withColumn("layout", F.xxhash64("shape")))
     layouts = _layouts(outlines)
-    templates = stored(_templates(layouts.where(F.length("shape") <= max_layout_chars)))
+    templates = stored(_templates(layouts))
     filled = flat_map(
         lookup(outlines, _aligned(layouts, templates), _LAYOUT).select("host", "blocks", "slots"),
         _fill_slots,

@@ -129,6 +129,14 @@ def test_every_section_of_a_host_is_learned(spark):
     assert texts(spark, pages) == ["\n".join(blocks) for _, blocks in cases]
 
 
+def test_a_host_with_only_large_layouts_is_learned(spark):
+    boxes = "".join(f'<div class="decoration tile-of-the-grid {name}"></div>' for name in NAMES)
+    pages = [page("in-between", n, article(n)) + boxes for n in range(4)]
+    assert all(len(dom.parse(markup)[0].shape()) > 20_000 for markup in pages)
+    found = texts(spark, [("http://a.test/", markup) for markup in pages])
+    assert found == ["\n".join(article(n)) for n in range(4)]
+
+
 def test_a_wrapper_serves_pages_that_it_was_not_induced_from(spark):
     pages = [(n, "http://a.test/", page("in-between", n, article(n))) for n in range(4)]
     known, new = (
