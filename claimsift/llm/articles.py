@@ -86,6 +86,34 @@ def main_blocks(
     return [block for block in blocks if block.node not in beside]
 
 
+def article_nodes(root: Node, article: Sequence[Block], apart: set[Node]) -> set[Node]:
+    """The nodes of the container that holds the blocks of ``article``, or is the only one declared.
+
+    An article that stands in the body itself reaches from its first element to its last, and on
+    over the running text and tables next to those.
+    """
+    held = _totals(root, Counter(block.node for block in article))
+    declared = [node for node in root.walk() if node.tag == "article" and node not in apart]
+    around = [node for node in root.walk() if article and held[node] == len(article)]
+    stories = [node for node in around if not _STORY.isdisjoint(node.label.split("."))]
+    boxes = [node for node in around if node.tag not in PROSE and node.children]
+    tops = [node for node in around if node.tag == "article"][-1:]
+    tops = tops or [node for node in stories if node in boxes][-1:] or boxes[-1:]
+    inside = set(tops)
+    if tops == [root]:
+        parts = root.children
+        filled = [at for at, part in enumerate(parts) if held[part]] or [0, len(parts)]
+        start, end = filled[0], filled[-1] + 1
+        while start and parts[start - 1].tag in PROSE | {"table"}:
+            start -= 1
+        while end < len(parts) and parts[end].tag in PROSE | {"table"}:
+            end += 1
+        tops = parts[start:end]
+    if len(declared) == 1:
+        tops += declared
+    return inside.union(*(top.walk() for top in tops))
+
+
 class _TextWeights:
     """How much text, and of what kind, lies at and below each node of a page."""
 

@@ -2,7 +2,7 @@
 
 Layouts that together show a host's recurring elements are merged into a template tree. Its pages
 are aligned with that tree by simple tree matching, and Spark counts which texts turn up in each
-slot. What stays the same, or rotates through a small stock, is template; what varies is content.
+slot. What stays the same is template, as is what rotates through a small stock beside the article.
 A page meets only the parts of the wrapper that it has, so a host is spread over the cluster.
 """
 
@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.articles import declared_titles, furniture, main_blocks
+from claimsift.llm.articles import article_nodes, declared_titles, furniture, main_blocks
 from claimsift.llm.batches import flat_map, flat_map_runs
 from claimsift.llm.documents import text_of
 from claimsift.llm.dom import HEADINGS, Block, Node, from_shape, match, merged, parse
@@ -254,8 +254,8 @@ def _slots_and_texts(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     rotates = F.col("variety") < _ROTATING_VARIETY * F.col("main_variety")
     recurring = (
-        lookup(texts, slots, _SLOT)
-        .where((is_constant & (pages > 1)) | rotates)
+        lookup(texts.where(pages > 1), slots, _SLOT)
+        .where(is_constant | rotates)
         .select(*_SLOT, "digest", is_constant.alias("is_constant"))
     )
     usual_chars = (F.col("new_prose") / F.col("host_pages")).alias("usual_chars")
@@ -332,10 +332,24 @@ def _extract(
     taken = constant | rotating
     if _is_reprint(blocks, without(taken), usual):
         taken = set()
+    stock = rotating | _repeating_entries(blocks)
+    if doubtful := {at for at in taken & stock if blocks[at].node not in apart}:
+        inside = article_nodes(root, article_among(without(taken)), apart)
+        taken -= {at for at in doubtful if blocks[at].node in inside}
     text = "\n".join([block.text for block in article_among(without(taken))])
     yield page_id, url, text, len(text), len(taken)
 
 
+def _repeating_entries(blocks: Sequence[Block]) -> set[int]:
+    """The entries of lists and columns that repeat a value, such as "yes".
+
+    Entries share a slot, so if there are many, nearly every page has each value somewhere in it.
+    """
+    times = Counter((block.node, block.text) for block in blocks)
+    nodes = {node for (node, _), n in times.items() if n > 1 and node.tag in ("td", "li", "dd")}
+    return {at for at, block in enumerate(blocks) if block.node in nodes}
+
+
 def _is_reprint(
     blocks: Sequence[Block], varying: Sequence[Block], usual_chars: Mapping[Node, float]
 ) -> bool:

@@ -137,6 +137,26 @@ def test_a_host_with_only_large_layouts_is_learned(spark):
     assert found == ["\n".join(article(n)) for n in range(4)]
 
 
+def test_cells_and_items_from_a_small_stock_stay_in_the_article(spark):
+    frames = ["<article>{}</article>", '<div class="q">{}</div>', "{}"]
+    pages, expected = [], []
+    for (host, frame), n in product(enumerate(frames), range(60)):
+        item, cells = f"Grade {n % 5}", [["yes", "no"][n >> row % 6 & 1] for row in range(14)]
+        data = f"<ul><li>{item}</ul><table>{''.join(f'<tr><td>{cell}' for cell in cells)}</table>"
+        advert, body = page("rotating", n, article(n)).split("</div>")
+        pages.append((f"http://{host}.test/", f"{advert}</div>{frame.format(body + data)}"))
+        expected.append("\n".join([*article(n), item, *cells]))
+    assert texts(spark, pages) == expected
+
+
+def test_a_text_of_one_page_stays_in_a_rotating_slot(spark):
+    pages = [page("rotating", n, article(n)) for n in range(60)]
+    pages[0] = pages[0].replace(prose("stock 0", 12), "A lead of its own")
+    expected = [["A lead of its own", *article(0)], *map(article, range(1, 60))]
+    found = texts(spark, [("http://a.test/", markup) for markup in pages])
+    assert found == ["\n".join(blocks) for blocks in expected]
+
+
 def test_a_wrapper_serves_pages_that_it_was_not_induced_from(spark):
     pages = [(n, "http://a.test/", page("in-between", n, article(n))) for n in range(4)]
     known, new = (
