@@ -6,6 +6,8 @@ domain's supply, by projected gradient descent with momentum. Every document upd
 only one total per domain leaves the executors in each step. Everything runs in the JVM.
 """
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,8 @@ from claimsift.llm.domains import DomainClassifier
 from claimsift.llm.plumbing import constant, stored
 from claimsift.operators.joins import lookup
 
+log = logging.getLogger(__name__)
+
 # Each step adds a projection to the plan, so the rates are written out after this many.
 _STEPS_PER_WRITE = 12
 
@@ -48,16 +52,18 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
     seed: int = 0,
 ) -> Mixture:
-    """Rates from 0 to ``max_rate`` that share ``total_tokens`` among the domains by ``weights``.
+    """Nonnegative rates that share ``total_tokens`` among the domains by ``weights``.
 
     The total defaults to that of the corpus. Rates start at 1 and move no more than they must.
     The fit ends when all domains are within ``tolerance`` of the total from their target, or the
     totals stand still because the targets are out of reach; ``Mixture.expected`` tells which.
+    Rates have no upper limit unless ``max_rate`` is given. Any miss that remains, also after
+    ``max_steps``, is logged as a warning.
 
     Domains without a weight are mixed out. Weights of domains that the classifier doesn't know go
     to the others in proportion, and if it knows none, all rates stay 1. Null and empty texts have
@@ -77,6 +83,9 @@ def fit_mixture(
     state, expected, steps = _descend(
         state, supply, wanted, max_rate, tolerance * budget, max_steps
     )
+    for domain, have, want in zip(domains, expected, wanted):
+        if abs(have - want) > tolerance * budget:
+            log.warning("Domain %s gets %.0f tokens in place of %.0f", domain, have, want)
     plan = state.select(
         *KEY,
         "n_rows",

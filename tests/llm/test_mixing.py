@@ -84,6 +84,18 @@ def test_rates_are_optimal_with_soft_posteriors_even_if_out_of_reach(spark, clas
     assert [*mixture.expected.values()] == pytest.approx(best @ gives, abs=0.003 * supply.sum())
 
 
+def test_a_scarce_domain_reaches_its_share(spark, classifier, caplog):
+    rows = documents(spark, [row for row in ROWS if row[2] != "es" or row[0] < 100])
+    mixture = fit_mixture(rows, classifier, EVEN)
+    assert totals(records(mixture.plan)) == pytest.approx(mixture.wanted, rel=0.005)
+    assert "Domain" not in caplog.text
+
+
+def test_a_missed_share_is_reported(spark, classifier, caplog):
+    fit_mixture(documents(spark, ROWS), classifier, EVEN, max_rate=1.0)
+    assert "Domain es gets" in caplog.text
+
+
 def test_odd_rows(spark, classifier, as_if_large):
     odd = [(1000 + n, text) for n, text in enumerate([*ODD_TEXTS, prose(0, 100_000)])]
     given = ROWS[:50] + odd + [(None, ROWS[9][1])] * 3 + [ROWS[7], (7, "another text")]
