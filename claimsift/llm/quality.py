@@ -35,6 +35,12 @@ _COMMON_WORD_CHARS = 4
 # A word is common only if this share of texts have it, however often a few others repeat it.
 _MIN_SPREAD = 0.1
 
+# A language is established with this many texts, this share of all texts' weight, and this share
+# of common words. A stray tag on a few keyword lists would otherwise excuse such lists everywhere.
+_ESTABLISHED_TEXTS = 10
+_ESTABLISHED_WEIGHT = 0.01
+_ESTABLISHED_COMMON_WORDS = 0.05
+
 # Texts are sorted by their number of words into bands, each this factor above the one before.
 _BAND_FACTOR = 1.02
 # No band of a language weighs more than the one at this quantile of their sizes.
@@ -44,7 +50,7 @@ _WEIGHT_PARTS = 10**6
 
 _REFERENCES = (
     "array<struct<language: string, char_shares: array<double>,"
-    " words: array<string>, word_shares: array<double>>>"
+    " words: array<string>, word_shares: array<double>, is_established: boolean>>"
 )
 
 
@@ -66,12 +72,16 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's usual shares of characters, and of ``words`` followed by all other words."""
+    """A language's usual shares of characters, and of ``words`` followed by all other words.
+
+    Only a reference that ``is_established`` judges texts with another tag than its own.
+    """
 
     language: str
     char_shares: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
+    is_established: bool = True
 
 
 def fit_references(
@@ -107,8 +117,9 @@ def fit_references(
         .where(F.col("texts") >= min_texts)
         .join(_commonest_words(weighted, common_words), "language", "left")
     )
-    references = []
-    for language, _, weight, medians, common in sorted(languages.collect()):
+    references, found = [], sorted(languages.collect())
+    total_weight = sum(weight for _, _, weight, *_ in found)
+    for language, n_texts, weight, medians, common in found:
         common = [entry for entry in common or [] if entry.spread >= _MIN_SPREAD * weight]
         shares = [entry.uses / weight for entry in common]
         references.append(
@@ -117,6 +128,9 @@ def fit_references(
                 char_shares=[median / sum(medians) for median in medians],
                 words=[entry.word for entry in common],
                 word_shares=[*shares, max(0.0, 1 - sum(shares))],
+                is_established=n_texts >= _ESTABLISHED_TEXTS
+                and weight >= _ESTABLISHED_WEIGHT * total_weight
+                and sum(shares) >= _ESTABLISHED_COMMON_WORDS,
             )
         )
     return references
@@ -132,9 +146,10 @@ def assess(
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words in any five-word window that the text has twice. ``base_failed`` marks texts that are too
     short or too repetitive. The others are ``kept`` if they are near the reference of their
-    language or, as tags can be wrong, near any other; ``reference`` names the one that decided.
+    language or, as tags can be wrong, near any established one; ``reference`` names the one that
+    decided. A language without a reference is compared with the established ones alone.
 
-    A null text is empty and fails. In a language without a reference, the distances are null and
+    A null text is empty and fails. With no reference to compare with, the distances are null and
     only the base rules apply. Each row is judged alone, so null ids and repeated rows come through
     as they are, and an empty table gives an empty result. Other columns are ignored.
     """
@@ -246,7 +261,7 @@ def _judged(
 
 
 def _nearest(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    """The comparison with the document's own language if that passes, or else the best of all."""
+    """The comparison with the document's own language if that passes, or else the best rival."""
     everyone = constant([asdict(reference) for reference in references], _REFERENCES)
 
     def best_of(some: Column) -> Column:
@@ -254,8 +269,11 @@ def _nearest(references: Sequence[LanguageReference], rules: QualityRules) -> Co
 
     own = best_of(F.filter(everyone, lambda reference: reference.language == F.col("language")))
     # Untagged texts may be a blend of languages, which would be too lenient a reference for others.
-    rivals = F.filter(everyone, lambda one: (one.language != "") | (F.col("language") == ""))
-    return let(own, lambda found: F.when(found.excess > 1, best_of(rivals)).otherwise(found))
+    rivals = F.filter(
+        everyone,
+        lambda one: one.is_established & (one.language != "") | (one.language == F.col("language")),
+    )
+    return let(own, lambda found: F.when(found.excess <= 1, found).otherwise(best_of(rivals)))
 
 
 def _compare(reference: Column, rules: QualityRules) -> Column:

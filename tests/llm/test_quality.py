@@ -68,12 +68,23 @@ def test_junk_goes_and_prose_stays(spark, references):
         (text.replace(" ", "### "), "en"): False,
         (" ".join(word for word in text.split() if len(word) > 4), "en"): False,
         (" ".join(text.upper().split()[:12]), "en"): True,
-        (text.upper(), "xx"): True,
+        (text, "xx"): True,
+        (text.upper(), "xx"): False,
     }
     rows = documents(spark, [(n, *case) for n, case in enumerate(cases)])
     assert column(quality.assess(rows, references).orderBy("doc_id"), "kept") == [*cases.values()]
 
 
+@pytest.mark.parametrize("strays", [5, 30])
+def test_junk_under_a_stray_tag_excuses_no_junk_elsewhere(spark, strays):
+    # Made-up keyword lists: prose without its common words.
+    lists = [" ".join(w for w in prose(n, 200).split() if len(w) > 4) for n in range(strays + 1)]
+    stray = [(100 + n, text, "und") for n, text in enumerate(lists[1:])]
+    references = quality.fit_references(documents(spark, CLEAN + stray))
+    rows = documents(spark, [(1, lists[0], "en"), (2, lists[0], "xx")])
+    assert column(quality.assess(rows, references), "kept") == [False, False]
+
+
 def test_the_distance_is_jensen_shannons(spark):
     reference = quality.LanguageReference("en", [0.5, 0, 0.5, 0, 0, 0], ["a"], [1.0, 0.0])
     judged = only(quality.assess(documents(spark, [(1, "a b ", "en")]), [reference]))
