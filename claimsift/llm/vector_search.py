@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.draws import uniform
-from claimsift.llm.plumbing import array_sum, computed, constant, stored
+from claimsift.llm.plumbing import computed, constant, stored
 
 _MAX_PIVOTS = 1024
 _PIVOT_REFINEMENTS = 5
 _ANNULUS_ROWS = 256
 _QUERIES_PER_BLOCK = 1024
-# Keeps every score within 64 bits.
-_MAX_SQUARED_NORM = 2.0**62
+_OVERFLOW = "A score does not fit into 64 bits"
+# Also stands for all lower scores, which are an error only if they get a rank.
 _NO_FLOOR = -(2**63)
 # Bounds are widened by this share of the squared lengths, far more than rounding can move them.
 _SLACK = 1e-6
@@ -37,15 +37,20 @@ _HITS = "query_id long, key long, vec_id long, score long"
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id``, and as ``vector`` the ``embedding`` times ``scale``, rounded down.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the
-    vector is so long (2 ** 31) that its scores might not fit into 64 bits.
+    Rows take no part if their id or vector is null, or a component is null or not finite. A scaled
+    component that does not fit into 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = computed(embeddings.select("vec_id", "embedding"), scaled=scaled)
+
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error("A scaled component does not fit into 64 bits")
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)
+
+    values = F.col("embedding").cast("array<double>")
+    rows = computed(embeddings.select("vec_id", "embedding"), values=values)
     # Null compares to nothing and NaN is above everything, so this one test covers all cases.
-    is_usable = array_sum(F.transform("scaled", lambda x: x * x)) < _MAX_SQUARED_NORM
-    return rows.where(F.col("vec_id").isNotNull() & is_usable).select(
-        F.col("vec_id").cast("long"), F.transform("scaled", lambda x: F.floor(x)).alias("vector")
+    is_usable = F.col("vec_id").isNotNull() & F.forall("values", lambda x: F.abs(x) < math.inf)
+    return rows.where(is_usable).select(
+        F.col("vec_id").cast("long"), F.transform("values", whole).alias("vector")
     )
 
 
@@ -67,7 +72,8 @@ class PivotIndex:
         ``queries`` is ``quantized``, and never gathered in one place. Rows with a query's own id
         are no candidates for it, and ties go to the smaller id. A repeated candidate takes as many
         ranks as it has rows; a repeated query is answered once, and different queries with one id
-        each on their own. Shorter vectors count as padded with zeros.
+        each on their own. Shorter vectors count as padded with zeros. It is an error if one of
+        a query's ``k`` best scores does not fit into 64 bits.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -85,7 +91,9 @@ class PivotIndex:
 
         best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
         ranked = first_hits.union(later_hits).withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best = ranked.where(F.col("rank") <= k)
+        score = F.when(best.score > _NO_FLOOR, best.score).otherwise(F.raise_error(_OVERFLOW))
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
     def _other_cells(self, queries: DataFrame) -> DataFrame:
         """A row for each query and each cell, but its first, whose pivot it can't rule out."""
@@ -249,8 +257,9 @@ def _expand(
             asking = np.flatnonzero(goes_on & (upcoming == annulus))
             rows = slice(starts[annulus], starts[annulus] + _ANNULUS_ROWS)
             ids = cell["vec_id"][rows]
-            scores = _scores(queries["vector"][asking], cell["vector"][rows])
-            is_hit = (scores >= floors[asking, None]) & (ids != queries["vec_id"][asking, None])
+            is_candidate = ids != queries["vec_id"][asking, None]
+            scores = _scores(queries["vector"][asking], cell["vector"][rows], is_candidate)
+            is_hit = (scores >= floors[asking, None]) & is_candidate
             query, row = np.nonzero(is_hit)
             hits = np.array([asking[query], ids[row], scores[query, row]])
             found.append(np.repeat(hits, np.minimum(cell["count"][rows][row], k), axis=1))
@@ -262,14 +271,20 @@ def _expand(
     return pa.record_batch(asked | {"vec_id": vec_id, "score": score})
 
 
-def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+def _scores(queries: np.ndarray, candidates: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
     """Exact inner products. Doubles are much faster, and exact while all sums stay small."""
     largest = float(np.abs(queries).max()) * float(np.abs(candidates).max()) * queries.shape[1]
+    if largest >= 2**62:
+        scores = np.where(is_wanted, queries.astype(object) @ candidates.astype(object).T, 0)
+        if scores.max() >= 2**63:
+            raise OverflowError(_OVERFLOW)
+        return np.maximum(scores, _NO_FLOOR).astype(np.int64)
     kind = np.float64 if largest < 2**53 else np.int64
     return (queries.astype(kind) @ candidates.astype(kind).T).astype(np.int64)
 
 
 def _ranked(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Columns of (query, id, score) with each query's best first, and their ranks from 1."""
-    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    # Negating the lowest score would overflow; its complement does not.
+    hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
     return hits, 1 + np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])

@@ -58,13 +58,31 @@ def test_odd_vectors(spark):
 
 
 def test_unusable_embeddings_take_no_part(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (9, [0.5, -0.0001])]
     embeddings = rows_of(spark, "vec_id long, embedding array<float>", rows)
     given = with_clashing_columns(embeddings, "scaled")
     assert records(vector_search.quantized(given)) == [{"vec_id": 9, "vector": [512, -1]}]
 
 
+def best_for_first(spark, embeddings, k):
+    rows = rows_of(spark, "vec_id long, embedding array<float>", enumerate(embeddings))
+    vectors = vector_search.quantized(rows)
+    hits = vector_search.build_index(vectors).search(vectors.where("vec_id = 0"), k)
+    return {hit["vec_id"]: hit["score"] for hit in records(hits)}
+
+
+def test_long_vectors_take_part(spark):
+    embeddings = [[2.0**30, 1.0], [1.0, 0.5], [0.0, 2.0**40], [-(2.0**30), 0.0]]
+    assert best_for_first(spark, embeddings, 2) == {2: 2**60, 1: 2**50 + 2**19}
+
+
+@pytest.mark.parametrize("other", [2.0**30, -(2.0**30), 1e30])
+def test_a_best_score_beyond_64_bits_is_an_error(spark, other):
+    with pytest.raises(Exception, match="does not fit into 64 bits"):
+        best_for_first(spark, [[2.0**30, 1.0], [other, 1.0]], 1)
+
+
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, [1])]), ([(1, [1])], []), ([], [])])
 def test_empty_tables(spark, rows, asked):
     assert_exact(spark, rows, asked, 3)
