@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.draws import uniform
 from claimsift.llm.plumbing import computed, constant, stored
+from claimsift.operators.slices import slice_count
 
 _MAX_PIVOTS = 1024
 _PIVOT_REFINEMENTS = 5
@@ -99,8 +100,11 @@ class PivotIndex:
         """A row for each query and each cell, but its first, whose pivot it can't rule out."""
         schema = f"{queries.schema.toDDL()}, reach array<int>"
         reaching = stored(queries.mapInArrow(partial(_reach, self.pivots, self.extents), schema))
+        # A small file of queries can make a great many visits, so those decide the number of tasks.
+        tasks = slice_count(queries.sparkSession, reaching.count() * int(self.cell_counts.sum()))
         return (
-            reaching.withColumn("home", F.struct("pivot", "cell"))
+            reaching.repartition(tasks, "key")
+            .withColumn("home", F.struct("pivot", "cell"))
             .withColumn("pivot", F.explode("reach"))
             .withColumn("cell", F.explode(F.sequence(F.lit(0), _by_pivot(self.cell_counts) - 1)))
             .where(F.struct("pivot", "cell") != F.col("home"))
@@ -112,10 +116,14 @@ class PivotIndex:
         for pivot, count in visits.groupBy("pivot").count().collect():
             per_cell[pivot] = count / max(self.cell_counts[pivot], 1)
         block = F.pmod(F.xxhash64("key"), _by_pivot(np.ceil(per_cell / _QUERIES_PER_BLOCK)))
-        visitors = visits.groupBy("pivot", "cell", block).agg(
-            F.collect_list(F.struct("vec_id", "key", "floor", "vector")).alias("visitors")
+        place, query = ["pivot", "cell"], ["vec_id", "key", "floor", "vector"]
+        by_cell = visits.select(*place, *query).repartition(*place)
+        visitors = by_cell.groupBy(*place, block).agg(
+            F.collect_list(F.struct(*query)).alias("visitors")
         )
-        met = visitors.join(self.cells, ["pivot", "cell"]).select("pivot", "visitors", "members")
+        # Neither side may be broadcast. Spark would judge both by their files, which show neither
+        # a query's copies for all its cells nor how large a cell is once it is unpacked.
+        met = visitors.join(self.cells.hint("merge"), place).select("pivot", "visitors", "members")
         return met.mapInArrow(partial(_search_cells, self.pivots, k), _HITS)
 
 

@@ -1,13 +1,14 @@
 """The pivot index returns exactly what scoring every row returns."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from claimsift.llm import queries, vector_search
 from tests.llm.corpora import rows_of, run_sql, with_clashing_columns
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, executed_plan, records
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -51,6 +52,15 @@ def test_ties_lengths_and_a_hot_vector(spark, as_if_large, cell_values):
     assert_exact(spark, rows, rows[::75], 7, cell_values=cell_values, sample_rows=4)
 
 
+def test_visits_to_cells_pass_through_neither_a_broadcast_nor_one_task(spark):
+    points = np.random.default_rng(2).integers(-300, 300, (2000, 16))
+    vectors = rows_of(spark, VECTORS, enumerate(points.tolist()))
+    hits = vector_search.build_index(vectors).search(vectors.where("vec_id % 10 = 0"), 3)
+    plan = executed_plan(hits)
+    assert "Broadcast" not in plan
+    assert re.search(r"Generate explode\(reach.*Exchange hashpartitioning\(key", plan, re.DOTALL)
+
+
 def test_odd_vectors(spark):
     large = [(10, [2**30 + 1, 1]), (11, [2**30 + 1, 2]), (12, [2**30 + 1, 3])]
     rows = [(1, []), (2, [0, 0]), (3, [5]), (4, [1, -2, 3]), (4, [1, -2, 3]), (4, [9, 9]), *large]
