@@ -1,5 +1,7 @@
 """The forest that is grown on counts per cell, against single rows and against MLlib's forest."""
 
+import math
+import tracemalloc
 from functools import partial
 from itertools import product
 
@@ -24,6 +26,8 @@ from claimsift.sources.scratch import materialize
 from claimsift.sources.synthetic import ClaimGenerator
 from tests.support import NOW, claim, only, records, table
 
+SHAPE = (48, 48, 32, 3, 3, 3, 3)
+
 
 class WithoutBootstrap:
     """Dice that draw every row exactly once."""
@@ -65,6 +69,33 @@ def test_every_node_describes_its_rows_and_splits_at_the_best_place():
             assert node["rows"] >= limits.min_split_rows and node["gain"] == pytest.approx(best)
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_memory_of_a_tree_hardly_grows_with_the_occupied_cells():
+    def peak(occupied):
+        dice = np.random.default_rng(0)
+        pairs = np.sort(dice.choice(2 * math.prod(SHAPE), occupied, replace=False))
+        rows = dice.integers(1, 20, occupied)
+        counts = pa.table({"cell": pairs // 2, "label": pairs % 2, "rows": rows})
+        return peak_bytes(lambda: list(grow_tree(counts, SHAPE, TreeLimits(), (1.0, 1.0), dice)))
+
+    assert peak(1_000_000) < 1.5 * peak(100_000)
+
+
+@pytest.mark.parametrize("rows", [100, 200, 40_000, 3_000_000_000])
+def test_no_number_of_rows_overflows_a_tree(rows):
+    counts = pa.table({"cell": [0, 3], "label": [0, 1], "rows": [rows, rows]})
+    root, leaves = grow_tree(counts, (2, 2), TreeLimits(), (1.0, 1.0), WithoutBootstrap)
+    assert [*root["rows"], *leaves["rows"]] == [2 * rows, rows, rows]
+
+
 def test_the_score_table_says_what_the_trees_say(spark, sample_dir, awkward_dir, saved_model):
     model = saved_model.load()
     leaves = model.nodes.where("split_feature IS NULL").toPandas()
