@@ -16,7 +16,7 @@ from claimsift.functions.features import FEATURES
 from claimsift.model import training
 from claimsift.model.registry import SavedModel
 from claimsift.model.scoring import score_claims
-from claimsift.model.trees import TreeLimits, grow_tree
+from claimsift.model.trees import TreeLimits, grow_tree, votes_per_cell
 from claimsift.plans.claims import warehouse_rows
 from claimsift.queries import learning
 from claimsift.schemas import LABEL
@@ -89,6 +89,13 @@ def test_the_memory_of_a_tree_hardly_grows_with_the_occupied_cells():
     assert peak(1_000_000) < 1.5 * peak(100_000)
 
 
+def test_votes_are_added_up_without_a_copy_of_the_grid():
+    cells = math.prod(SHAPE)
+    leaves = pa.record_batch({"first_cell": [0], "last_cell": [cells - 1], "fraud_share": [0.5]})
+    assert (votes_per_cell([leaves], SHAPE) == 2**39).all()
+    assert peak_bytes(lambda: votes_per_cell([leaves], SHAPE)) < 1.1 * 8 * cells
+
+
 @pytest.mark.parametrize("rows", [100, 200, 40_000, 3_000_000_000])
 def test_no_number_of_rows_overflows_a_tree(rows):
     counts = pa.table({"cell": [0, 3], "label": [0, 1], "rows": [rows, rows]})
