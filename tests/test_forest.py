@@ -13,7 +13,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
 from claimsift.functions.features import FEATURES
-from claimsift.model import training
+from claimsift.model import forest, training
+from claimsift.model.grid import FeatureGrid
 from claimsift.model.registry import SavedModel
 from claimsift.model.scoring import score_claims
 from claimsift.model.trees import TreeLimits, grow_tree, votes_per_cell
@@ -24,7 +25,7 @@ from claimsift.session import side_by_side
 from claimsift.sources.catalog import read_table
 from claimsift.sources.scratch import materialize
 from claimsift.sources.synthetic import ClaimGenerator
-from tests.support import NOW, claim, only, records, table
+from tests.support import NOW, assert_same_rows, claim, executed_plan, only, records, table
 
 SHAPE = (48, 48, 32, 3, 3, 3, 3)
 
@@ -103,6 +104,24 @@ def test_no_number_of_rows_overflows_a_tree(rows):
     assert [*root["rows"], *leaves["rows"]] == [2 * rows, rows, rows]
 
 
+def test_tasks_pass_on_their_nodes_as_they_grow_whatever_the_order_of_the_counts(spark):
+    grid, settings = FeatureGrid(dict.fromkeys(FEATURES, [0.5])), forest.ForestSettings(trees=11)
+    pairs = np.arange(2 * math.prod(grid.shape))
+    counts = pa.table({"cell": pairs // 2, "label": pairs % 2, "rows": 1 + pairs**2 % 7})
+    shuffled = spark.createDataFrame(counts.take(np.random.default_rng(0).permutation(pairs)))
+    nodes = forest._grown_nodes(shuffled, grid, settings, (1.0, 1.0))
+    assert "FlatMapGroups" not in executed_plan(nodes)
+
+    grown = partial(grow_tree, counts, grid.shape, settings.limits, (1.0, 1.0))
+    expected = [
+        {"tree": tree, **node}
+        for tree in range(settings.trees)
+        for level in grown(np.random.default_rng([settings.seed, tree]))
+        for node in pa.table(level).to_pylist()
+    ]
+    assert_same_rows(nodes, expected)
+
+
 def test_the_score_table_says_what_the_trees_say(spark, sample_dir, awkward_dir, saved_model):
     model = saved_model.load()
     leaves = model.nodes.where("split_feature IS NULL").toPandas()
