@@ -1,12 +1,75 @@
 """Sums over each key's recent past that never put a large key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimsift.functions.aggregates import named
 from claimsift.operators.cumulative import running_totals
+from claimsift.operators.joins import lookup
+from claimsift.operators.slices import slice_rows
+from claimsift.session import side_by_side
+from claimsift.sources.scratch import materialize
+
+# For each span, or None for the whole past, the amounts to add up by the names of their sums.
+Pasts = Mapping[timedelta | None, Mapping[str, Column]]
+
+_MOMENT, _BLOCK, _REST = "_moment", "_block", "_rest_of_block"
+
+
+def with_sums_before(rows: DataFrame, key: str, time: str, pasts: Pasts) -> DataFrame:
+    """The rows with a ``time``, each with the ``sums_before`` it. They are read several times.
+
+    Ordinary keys take one shuffle and windows. Hot keys, found by counting the keys first, are
+    summed up in slices, and their rows look the sums up.
+    """
+    spark, rows = rows.sparkSession, rows.where(F.col(time).isNotNull())
+    is_hot = F.col("count") > slice_rows(spark, rows.count())
+    hot_keys = materialize(rows.groupBy(key).count().where(is_hot))
+    if hot_keys.isEmpty():
+        return _summed_by_windows(rows, key, time, pasts)
+    ordinary = _summed_by_windows(lookup(rows, hot_keys, [key], "left_anti"), key, time, pasts)
+    hot = materialize(lookup(rows, hot_keys, [key], "left_semi"))
+    in_slices = [
+        partial(sums_before, hot.select(key, time, *named(amounts)), key, time, list(amounts), span)
+        for span, amounts in pasts.items()
+    ]
+    for sums in side_by_side(spark, in_slices):
+        hot = lookup(hot, sums, [key, time])
+    return ordinary.unionByName(hot)
+
+
+def _summed_by_windows(rows: DataFrame, key: str, time: str, pasts: Pasts) -> DataFrame:
+    """Uses the blocks of ``sums_before``, as Spark adds up a sliding frame anew for every row."""
+
+    def up_to(end: int, order: Column, *within: str) -> WindowSpec:
+        window = Window.partitionBy(key, *within).orderBy(order)
+        return window.rangeBetween(Window.unboundedPreceding, end)
+
+    def sums(amounts: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+        return {name: F.zeroifnull(F.sum(amount).over(window)) for name, amount in amounts.items()}
+
+    moment, rest = F.col(_MOMENT), F.col(_REST)
+    rows = rows.repartition(key).withColumn(_MOMENT, F.unix_micros(time))
+    for span, amounts in pasts.items():
+        if span is None:
+            rows = rows.withColumns(sums(amounts, up_to(-1, moment)))
+            continue
+        length = span // timedelta(microseconds=1)
+        own_block = sums(amounts, up_to(-1, moment, _BLOCK))
+        from_here_on = sums(amounts, up_to(0, moment.desc(), _BLOCK))
+        block_before = F.when(rest[_BLOCK] < F.col(_BLOCK), rest)
+        rows = (
+            rows.withColumn(_BLOCK, moment - F.pmod(moment, F.lit(length)))
+            .withColumn(_REST, F.struct(_BLOCK, *named(from_here_on)))
+            # Each row takes over the rest of the block from the oldest row within its span.
+            .withColumn(_REST, F.last(rest).over(up_to(length, moment.desc())))
+            .withColumns({n: F.zeroifnull(block_before[n]) + own_block[n] for n in amounts})
+        )
+    return rows.drop(_MOMENT, _BLOCK, _REST)
 
 
 def sums_before(
@@ -33,7 +96,7 @@ def sums_before(
             F.lit(backwards).alias("backwards"),
             place.alias("place"),
             F.when(F.lit(asks), F.col(time)).alias(time),
-            *((F.col(name) * int(not asks)).alias(name) for name in amounts),
+            *((F.lit(0) if asks else F.zeroifnull(name)).alias(name) for name in amounts),
         )
 
     marks = [mark(block, False, offset, asks=True), mark(block, False, offset + 1, asks=False)]

@@ -1,18 +1,14 @@
 """What was known about a claim's provider and patient when the claim came in."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.aggregates import named
 from claimsift.functions.features import is_labelled, is_labelled_fraud
-from claimsift.operators.joins import lookup
 from claimsift.operators.ranking import first_per_group
-from claimsift.operators.trailing import sums_before
+from claimsift.operators.trailing import with_sums_before
 from claimsift.schemas import LABEL
-from claimsift.session import side_by_side
 from claimsift.sources.scratch import materialize
 
 PROVIDER_SPAN = timedelta(days=7)
@@ -37,20 +33,10 @@ def with_track_records(claims: DataFrame) -> DataFrame:
         "frauds": F.when(is_labelled_fraud(), one).otherwise(0),
     }
     spending = {"patient_claims_30d": one, "patient_amount_30d": F.col("claim_amount")}
-
-    def past(key: str, amounts: dict, span: timedelta | None) -> tuple[str, DataFrame]:
-        rows = once.select(key, _PROCESSED, *named(amounts))
-        return key, sums_before(rows, key, _PROCESSED, list(amounts), span)
-
-    pasts = [
-        partial(past, "provider_id", record, None),
-        partial(past, "provider_id", {"provider_claims_7d": one}, PROVIDER_SPAN),
-        partial(past, "patient_id", spending, PATIENT_SPAN),
-    ]
-    joined = once
-    for key, sums in side_by_side(claims.sparkSession, pasts):
-        joined = lookup(joined, sums, [key, _PROCESSED])
-    return joined.select(
+    provider_pasts = {None: record, PROVIDER_SPAN: {"provider_claims_7d": one}}
+    by_provider = materialize(with_sums_before(once, "provider_id", _PROCESSED, provider_pasts))
+    by_both = with_sums_before(by_provider, "patient_id", _PROCESSED, {PATIENT_SPAN: spending})
+    return by_both.select(
         "claim_id",
         "provider_id",
         "patient_id",
