@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.functions.features import FEATURES, FLAG_FEATURES
+from claimsift.model.grid import DEFAULT_MAX_BINS, FeatureGrid
 from claimsift.operators.cumulative import exact_medians
 from claimsift.operators.joins import lookup
 from claimsift.operators.oversampling import oversample
@@ -36,6 +38,18 @@ def test_messages_are_handled_in_compiled_code_without_a_shuffle(message_steps,
         assert max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
+def test_cells_of_a_full_grid_are_counted_in_compiled_code(spark, capsys):
+    bins = {name: 3 if name in FLAG_FEATURES else DEFAULT_MAX_BINS for name in FEATURES}
+    grid = FeatureGrid({name: [float(n) for n in range(bins[name] - 1)] for name in FEATURES})
+    rows = spark.range(50).select(*(F.col("id").alias(name) for name in FEATURES))
+    counts = rows.groupBy(grid.cell()).count()
+    cells = [sum(grid.stride(name) * min(n, bins[name] - 1) for name in bins) for n in range(50)]
+    assert dict(counts.collect()) == {cell: cells.count(cell) for cell in cells}
+    counts.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
 def test_any_column_of_the_message_steps_can_be_taken_alone(message_steps):
     for step in message_steps[2:]:
         for name in step.columns:
