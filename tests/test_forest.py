@@ -17,7 +17,7 @@ from claimsift.model import forest, training
 from claimsift.model.grid import FeatureGrid
 from claimsift.model.registry import SavedModel
 from claimsift.model.scoring import score_claims
-from claimsift.model.trees import TreeLimits, grow_tree, votes_per_cell
+from claimsift.model.trees import TreeLimits, grow_tree, votes_of_cells, votes_per_cell
 from claimsift.plans.claims import warehouse_rows
 from claimsift.queries import learning
 from claimsift.schemas import LABEL
@@ -97,6 +97,32 @@ def test_votes_are_added_up_without_a_copy_of_the_grid():
     assert peak_bytes(lambda: votes_per_cell([leaves], SHAPE)) < 1.1 * 8 * cells
 
 
+def cells_with_whole_flags() -> np.ndarray:
+    return FeatureGrid({name: range(n - 1) for name, n in zip(FEATURES, SHAPE)}).real_cells()
+
+
+def test_a_tree_takes_no_memory_for_bins_in_which_a_class_has_no_rows():
+    dice = np.random.default_rng(0)
+    cells = np.sort(dice.choice(cells_with_whole_flags(), 20_000, replace=False))
+    counts = pa.table({"cell": cells, "label": dice.integers(0, 2, 20_000), "rows": [9] * 20_000})
+    peak = peak_bytes(lambda: list(grow_tree(counts, SHAPE, TreeLimits(), (1.0, 1.0), dice)))
+    assert peak < 0.5 * 8 * math.prod(SHAPE)
+
+
+def test_the_votes_of_some_cells_are_added_up_without_the_whole_grid():
+    dice, cells = np.random.default_rng(0), cells_with_whole_flags()
+    corners = np.sort(dice.integers(0, SHAPE, (2, 500, len(SHAPE))), axis=0)
+    first, last = (np.ravel_multi_index(corner.T, SHAPE) for corner in corners)
+    boxes = {"first_cell": first, "last_cell": last, "fraud_share": dice.random(500)}
+    leaves = [pa.record_batch(boxes)]
+
+    found = pa.Table.from_batches(votes_of_cells(leaves, SHAPE, cells))
+    np.testing.assert_array_equal(found["cell"], cells)
+    np.testing.assert_array_equal(found["votes"], votes_per_cell(leaves, SHAPE)[cells])
+    peak = peak_bytes(lambda: sum(map(len, votes_of_cells(leaves, SHAPE, cells))))
+    assert peak < 0.4 * 8 * math.prod(SHAPE)
+
+
 @pytest.mark.parametrize("rows", [100, 200, 40_000, 3_000_000_000])
 def test_no_number_of_rows_overflows_a_tree(rows):
     counts = pa.table({"cell": [0, 3], "label": [0, 1], "rows": [rows, rows]})

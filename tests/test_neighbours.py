@@ -3,13 +3,15 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimsift import schemas
 from claimsift.functions.features import FEATURES
 from claimsift.operators.boxes import Boxes
-from claimsift.operators.neighbours import nearest_neighbours
+from claimsift.operators.neighbours import _Search, nearest_neighbours
 from claimsift.operators.oversampling import oversample
+from claimsift.operators.ranking import RANK
 from claimsift.queries import learning
 from tests.support import assert_same_rows, records, table
 
@@ -70,6 +72,28 @@ def test_a_shorter_reach_stays_close(spark, shape):
     assert np.mean(found <= best[:, -1:] + 1e-9) >= 0.9
 
 
+def test_a_region_answers_its_visitors_as_they_arrive():
+    dice = np.random.default_rng(0)
+    points, visitors = dice.random((300, 3)), dice.random((9_700, 3))
+    rows = {
+        "id": [*range(300), *[None] * len(visitors)],
+        "point": np.r_[points, visitors].tolist(),
+        RANK: [1] * 300 + [None] * len(visitors),
+        "radius": [None] * 300 + [3.0] * len(visitors),
+    }
+    waiting = pa.table(rows).to_batches(2_500)
+    arriving = (waiting.pop(0) for _ in range(len(waiting)))
+    answers = _Search(Boxes.around(points, 300), wanted=6, reach=1.0).find(arriving)
+    first = next(answers)
+    assert len(waiting) == 3 and len(first) < 2_000
+
+    finds = pa.Table.from_batches([first, *answers]).to_pylist()
+    assert sorted(row["point"] for row in finds) == sorted(visitors.tolist())
+    for row in finds:
+        nearest = np.linalg.norm(points - row["point"], axis=1).argsort()[:6]
+        assert [found["id"] for found in row["found"]] == nearest.tolist()
+
+
 @pytest.mark.parametrize("shape", ["long tail", "lattice full of ties", "flat but for outliers"])
 def test_boxes_stay_near_their_size(shape):
     points = np.unique(clouds()[shape], axis=0)
